@@ -1,0 +1,74 @@
+"""The choice of centres for a kernel model that is about to be trained.
+
+A centre for every training row would mean an n by n kernel matrix. Polynomial kernels need only a handful to
+be exact. RBF kernels get as many as it takes to span the region that the data occupies, up to a budget: the
+Nystrom method (Williams and Seeger, 2001). Every row still trains.
+"""
+
+import math
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import quote, sql_double
+from fitloom.operators.kernels import Kernel, PolynomialKernel, RbfKernel
+
+MAX_CENTRES = 1024
+CELLS_PER_CENTRE = 8
+# The side of a grid cell, in units of the kernel's width 1 / sqrt(gamma).
+CELL_SIDE = 0.25
+# Centres are added until they leave this share of the kernel's variance over the rows unexplained ...
+UNEXPLAINED_SHARE = 1e-6
+# ... but none that the others already explain to within this, since it would make their matrix singular.
+MIN_NOVELTY = 1e-5
+
+
+def choose_centres(
+    points: DataFrame, features: Sequence[str], count: str, kernel: Kernel, max_centres: int = MAX_CENTRES
+) -> np.ndarray:
+    """Centres for points that each stand for `count` rows."""
+    if isinstance(kernel, PolynomialKernel):
+        return spanning_directions(len(features), kernel.degree)
+    side = CELL_SIDE / math.sqrt(kernel.gamma)
+    return _select(*_fullest_cells(points, features, count, side, CELLS_PER_CENTRE * max_centres), kernel, max_centres)
+
+
+def spanning_directions(dimensions: int, degree: int) -> np.ndarray:
+    """Unit vectors c whose powers (c . x) ^ degree are a basis of the homogeneous polynomials of that degree."""
+    exponents = combinations_with_replacement(range(dimensions), degree)
+    lattice = np.array([np.bincount(axes, minlength=dimensions) for axes in exponents], dtype=float)
+    return lattice / np.linalg.norm(lattice, axis=1, keepdims=True)
+
+
+def _fullest_cells(
+    points: DataFrame, features: Sequence[str], count: str, side: float, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The centre of mass and the number of rows of the fullest cells of a grid."""
+    cell = F.expr(f"array({', '.join(f'floor({quote(name)} / {sql_double(side)})' for name in features)})")
+    n = quote(count)
+    cells = points.groupBy(cell.alias("_cell")).agg(
+        F.expr(f"sum({n}) AS _rows"),
+        *(F.expr(f"sum({n} * {quote(name)}) / sum({n}) AS {quote(name)}") for name in features),
+    )
+    fullest = cells.orderBy(F.desc("_rows"), "_cell").limit(limit).toArrow()
+    return np.column_stack([fullest[name].to_numpy() for name in features]), fullest["_rows"].to_numpy()
+
+
+def _select(candidates: np.ndarray, rows: np.ndarray, kernel: RbfKernel, budget: int) -> np.ndarray:
+    """Pivoted Cholesky: each next centre is the candidate with the most unexplained variance over its rows."""
+    unexplained = np.ones(len(candidates))
+    factor = np.empty((budget, len(candidates)))
+    chosen = []
+    while len(chosen) < budget:
+        gains = np.where(unexplained > MIN_NOVELTY, unexplained * rows, 0)
+        if gains.sum() <= UNEXPLAINED_SHARE * rows.sum():
+            break
+        best, earlier = int(gains.argmax()), factor[: len(chosen)]
+        novel = kernel(candidates[[best]], candidates)[0] - earlier[:, best] @ earlier
+        factor[len(chosen)] = novel / math.sqrt(unexplained[best])
+        unexplained -= factor[len(chosen)] ** 2
+        chosen.append(best)
+    return candidates[chosen]

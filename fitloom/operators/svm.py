@@ -1,0 +1,178 @@
+"""Support-vector and logistic classifiers, linear or with a kernel, trained to a stated accuracy.
+
+Each model minimises |w|^2 / 2 + C * (summed loss), with an unpenalised bias, by Newton's method in the primal
+(Chapelle, 2007). A pass sums the gradient and Hessian over the distinct training points, for all models at
+once. The hinge is replaced by a softplus that is sharpened from pass to pass, and training ends when the
+duality gap shows the true hinge objective to be within the tolerance of its minimum. That takes 5 to 20
+passes, where first-order solvers such as MLlib's take hundreds and give no such bound.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import quote
+from fitloom.operators.blocks import Block, RowBlocks, add_parts, cached, tiles
+from fitloom.operators.centres import MAX_CENTRES, choose_centres
+from fitloom.operators.descent.losses import miss_probability, softplus
+from fitloom.operators.kernels import LINEAR, Kernel, KernelModel
+
+MAX_PASSES = 200
+SHARPENING = 0.3
+# The shares of a Newton step whose objective each pass measures, in case the whole step overshoots.
+STEP_SHARES = np.array([1, 0.7, 0.5, 0.35, 0.25, 0.12, 0.06, 0.03, 1e-2, 1e-3, 1e-4, 1e-6, 0])
+# Points whose loss is this close to straight add nothing to the Hessian that would steer a step.
+MIN_BEND = 1e-9
+POINTS_PER_TILE = 512
+# Every task returns a Hessian per model, which is only worth it for a fair number of points.
+MIN_POINTS_PER_TASK = 1024
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A model to train. `tolerance` is how far, relatively, its objective may stay above the minimum."""
+
+    name: str
+    kernel: Kernel = LINEAR
+    loss: str = "hinge"
+    c: float = 1.0
+    tolerance: float = 1e-5
+    max_centres: int = MAX_CENTRES
+
+    def __post_init__(self):
+        if self.loss not in ("hinge", "logistic"):
+            raise ValueError(f"The loss must be 'hinge' or 'logistic', not '{self.loss}'.")
+
+
+class Solution(NamedTuple):
+    """A trained model with its objective on the training rows."""
+
+    model: KernelModel
+    objective: float
+
+
+@dataclass(frozen=True)
+class _Trial:
+    """What a task measures about a `step` from `weights`, under a softplus loss of the given `width`."""
+
+    classifier: Classifier
+    centres: np.ndarray
+    weights: np.ndarray
+    step: np.ndarray
+    width: float = 1.0
+
+    def measure(self, points: np.ndarray, signs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The loss at each share of the step and, at its end, derivatives and the sums for the duality gap."""
+        size = len(self.weights)
+        losses, hinge_sums = np.zeros(len(STEP_SHARES)), np.zeros(2)
+        slopes, hessian = np.zeros((2, size)), np.zeros((size, size))
+        tried = self.weights + np.outer(STEP_SHARES, self.step)
+        wanted_margin = 1.0 if self.classifier.loss == "hinge" else 0.0
+        for tile in tiles(len(points), POINTS_PER_TILE):
+            sign, cost = signs[tile], self.classifier.c * counts[tile]
+            terms = np.column_stack([np.ones(len(sign)), self.classifier.kernel(points[tile], self.centres)])
+            shortfalls = wanted_margin - sign * (tried @ terms.T)
+            losses += self.width * softplus(shortfalls / self.width) @ cost
+
+            shortfall = shortfalls[0]
+            pull = miss_probability(-shortfall / self.width)
+            bend = pull * (1 - pull)
+            curvature = cost * bend / self.width
+            hinge_sums += np.maximum(shortfall, 0) @ cost, (pull * shortfall) @ cost
+            # The gradient, and how it changes with the logarithm of the width.
+            slopes += (sign * np.array([-cost * pull, curvature * shortfall])) @ terms
+            bent = terms[bend > MIN_BEND] * np.sqrt(curvature[bend > MIN_BEND, None])
+            hessian += bent.T @ bent
+        return losses, hinge_sums, slopes, hessian
+
+
+class _Newton:
+    """The state of one classifier between passes."""
+
+    def __init__(self, classifier: Classifier, features: Sequence[str], centres: np.ndarray):
+        self.features = tuple(features)
+        self.penalty = np.pad(classifier.kernel(centres, centres), (1, 0))
+        self.trial = _Trial(classifier, centres, np.zeros(len(centres) + 1), np.zeros(len(centres) + 1))
+        self.solution: Solution | None = None
+
+    def advance(self, losses: np.ndarray, hinge_sums: np.ndarray, slopes: np.ndarray, hessian: np.ndarray) -> None:
+        """Shorten a step that overshot; otherwise take it, and either finish or plan the next."""
+        trial, classifier = self.trial, self.trial.classifier
+        tried = trial.weights + np.outer(STEP_SHARES, trial.step)
+        penalties = ((tried @ self.penalty) * tried).sum(axis=1) / 2
+        objectives = losses + penalties
+        if objectives[0] > objectives[-1] * (1 + 1e-12):
+            self.trial = replace(trial, step=STEP_SHARES[objectives.argmin()] * trial.step)
+            return
+
+        weights = tried[0]
+        gradient = slopes[0] + self.penalty @ weights
+        hessian = hessian + self.penalty
+        hessian[0, 0] += MIN_BEND
+        newton_step, per_log_width = -np.linalg.solve(hessian, np.column_stack([gradient, slopes[1]])).T
+        newton_gap = -gradient @ newton_step
+        if classifier.loss == "hinge":
+            objective, smoothing_gap = penalties[0] + hinge_sums[0], hinge_sums[0] - hinge_sums[1]
+        else:
+            objective, smoothing_gap = objectives[0], 0.0
+
+        if newton_gap + smoothing_gap <= classifier.tolerance * objective:
+            model = KernelModel(
+                classifier.name, self.features, classifier.kernel, trial.centres, weights[1:], float(weights[0])
+            )
+            self.solution = Solution(model, float(objective))
+        elif newton_gap < smoothing_gap / 2:
+            step = newton_step + (SHARPENING - 1) * per_log_width
+            self.trial = replace(trial, weights=weights, step=step, width=SHARPENING * trial.width)
+        else:
+            self.trial = replace(trial, weights=weights, step=newton_step)
+
+
+def fit_classifiers(
+    frame: DataFrame, features: Sequence[str], label: str, classifiers: Sequence[Classifier]
+) -> list[Solution]:
+    """Train on standardised features without gaps; a label above zero is the positive class.
+
+    Equal rows are merged into one point with a count first, so a heavily repeated point costs nothing extra.
+    """
+    features = list(features)
+    sign = F.expr(f"2 * double(double({quote(label)}) > 0) - 1 AS _sign")
+    distinct = frame.groupBy(*(F.expr(f"double({quote(name)}) AS {quote(name)}") for name in features), sign)
+    with cached(distinct.agg(F.count("*").alias("_rows"))) as points:
+        n_points = _check_points(points, features)
+        blocks = RowBlocks(points.coalesce(max(1, min(n_points // MIN_POINTS_PER_TASK, 2**31 - 1))))
+        solvers = [
+            _Newton(each, features, choose_centres(points, features, "_rows", each.kernel, each.max_centres))
+            for each in classifiers
+        ]
+        for _ in range(MAX_PASSES):
+            unfinished = [solver for solver in solvers if solver.solution is None]
+            if not unfinished:
+                return [solver.solution for solver in solvers]
+            for solver, sums in zip(unfinished, _measure(blocks, features, [each.trial for each in unfinished])):
+                solver.advance(*sums)
+    names = [solver.trial.classifier.name for solver in unfinished]
+    raise ArithmeticError(f"{names} did not reach their tolerance in {MAX_PASSES} passes.")
+
+
+def _check_points(points: DataFrame, features: Sequence[str]) -> int:
+    n_points, n_complete, both_classes = points.selectExpr(
+        "count(*)", f"count(_sign, {', '.join(map(quote, features))})", "min(_sign) < max(_sign)"
+    ).first()
+    if n_complete < n_points:
+        raise ValueError("The features or the label have gaps.")
+    if not both_classes:
+        raise ValueError("Training needs rows of both classes.")
+    return n_points
+
+
+def _measure(blocks: RowBlocks, features: Sequence[str], trials: Sequence[_Trial]) -> list[tuple]:
+    def summarise(block: Block) -> list[tuple]:
+        points = np.column_stack([block[name] for name in features])
+        return [trial.measure(points, block["_sign"], block["_rows"]) for trial in trials]
+
+    return blocks.reduce(summarise, lambda left, right: list(map(add_parts, left, right)))
