@@ -63,17 +63,16 @@ class RowBlocks:
             if first is not None:
                 yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
 
+        def merge_found(left: Summary | None, right: Summary | None) -> Summary | None:
+            return right if left is None else left if right is None else merge(left, right)
+
         partials = self.frame.mapInArrow(summarise_partition, "summary binary")
         if self.partitions <= FAN_IN:
-            return reduce(_skipping_none(merge), (pickle.loads(row.summary) for row in partials.collect()), None)
+            return reduce(merge_found, (pickle.loads(cell.as_buffer()) for cell in partials.toArrow()["summary"]), None)
         depth = math.ceil(math.log(self.partitions, FAN_IN))
         summaries = partials.rdd.map(lambda row: pickle.loads(row.summary))
-        return summaries.treeAggregate(None, _skipping_none(merge), _skipping_none(merge), depth)
+        return summaries.treeAggregate(None, merge_found, merge_found, depth)
 
 
 def _as_block(batch: pa.RecordBatch) -> Block:
     return {name: values.to_numpy(zero_copy_only=False) for name, values in zip(batch.schema.names, batch.columns)}
-
-
-def _skipping_none(merge: Callable) -> Callable:
-    return lambda left, right: right if left is None else left if right is None else merge(left, right)

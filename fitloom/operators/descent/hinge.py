@@ -35,7 +35,7 @@ class MarginProbe:
         gap = np.where(at_start * at_end > 0, np.minimum(np.abs(at_start), np.abs(at_end)), 0)
         clearance = gap / np.linalg.norm(rows, axis=1)
         budget = int(self.share * len(rows))
-        radius = np.partition(clearance, budget)[budget]
+        radius = np.partition(clearance, budget)[budget] if len(rows) else math.inf
         listed = clearance < radius
         active = (at_start < 0) & ~listed
         return active @ rows, int(active.sum()), rows[listed], float(radius)

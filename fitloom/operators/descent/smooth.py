@@ -21,11 +21,11 @@ from fitloom.operators.descent.progress import Progress
 
 # Distances between guess and replay, as the largest change that one weight makes to a typical score.
 CONFIRMED_DRIFT = 1e-9
-SETTLED_DRIFT = 1e-3
+SETTLED_DRIFT = 1e-2
 TRUSTED_DRIFT = 4.0
 
 MIN_CHECKED_STEPS = 16
-ANCHOR_SPACING = 1.5
+ANCHOR_SPACING = 1.4
 # Intermediate matrices of this many numbers stay in a core's cache.
 TILE_SIZE = 65_536
 
@@ -51,7 +51,7 @@ class PathProbe:
             if self.n_losses:
                 losses += self.loss.value(margins[: self.n_losses]).sum(axis=1)
 
-        hessians = np.zeros((len(self.anchors), width, width))
+        hessians = np.zeros((len(self.anchors), width, width), dtype=np.float32)
         for tile in tiles(len(rows), max(64, TILE_SIZE // width)):
             coarse = np.ascontiguousarray(rows[tile].T, dtype=np.float32)
             curvatures = self.loss.curvature(self.anchors @ rows[tile].T).astype(np.float32)
@@ -87,7 +87,7 @@ class SmoothStepper:
     def advance(self, gradients: np.ndarray, losses: np.ndarray, hessians: np.ndarray) -> None:
         """Accept the steps that the measurements confirm, and improve the guess for the others."""
         with np.errstate(over="ignore", invalid="ignore"):
-            replay = self._replay(gradients, hessians)
+            replay = self._replay(gradients, hessians.astype(float))
             moves = replay - self.guess
             drift = np.abs(moves * self.feature_sizes).max(axis=1)
 

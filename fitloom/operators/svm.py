@@ -3,7 +3,7 @@
 Each model minimises |w|^2 / 2 + C * (summed loss), with an unpenalised bias, by Newton's method in the primal
 (Chapelle, 2007). A pass sums the gradient and Hessian over the distinct training points, for all models at
 once. The hinge is replaced by a softplus that is sharpened from pass to pass, and training ends when the
-duality gap shows the true hinge objective to be within the tolerance of its minimum. That takes 5 to 20
+duality gap shows the true hinge objective to be within the tolerance of its minimum. That takes 5 to 25
 passes, where first-order solvers such as MLlib's take hundreds and give no such bound.
 """
 
@@ -22,7 +22,7 @@ from fitloom.operators.descent.losses import miss_probability, softplus
 from fitloom.operators.kernels import LINEAR, Kernel, KernelModel
 
 MAX_PASSES = 200
-SHARPENING = 0.3
+SHARPENING = 0.5
 # The shares of a Newton step whose objective each pass measures, in case the whole step overshoots.
 STEP_SHARES = np.array([1, 0.7, 0.5, 0.35, 0.25, 0.12, 0.06, 0.03, 1e-2, 1e-3, 1e-4, 1e-6, 0])
 # Points whose loss is this close to straight add nothing to the Hessian that would steer a step.
@@ -87,7 +87,7 @@ class _Trial:
             slopes += (sign * np.array([-cost * pull, curvature * shortfall])) @ terms
             bent = terms[bend > MIN_BEND] * np.sqrt(curvature[bend > MIN_BEND, None])
             hessian += bent.T @ bent
-        return losses, hinge_sums, slopes, hessian
+        return losses, hinge_sums, slopes, hessian[np.tri(size, dtype=bool)]
 
 
 class _Newton:
@@ -99,7 +99,7 @@ class _Newton:
         self.trial = _Trial(classifier, centres, np.zeros(len(centres) + 1), np.zeros(len(centres) + 1))
         self.solution: Solution | None = None
 
-    def advance(self, losses: np.ndarray, hinge_sums: np.ndarray, slopes: np.ndarray, hessian: np.ndarray) -> None:
+    def advance(self, losses: np.ndarray, hinge_sums: np.ndarray, slopes: np.ndarray, triangle: np.ndarray) -> None:
         """Shorten a step that overshot; otherwise take it, and either finish or plan the next."""
         trial, classifier = self.trial, self.trial.classifier
         tried = trial.weights + np.outer(STEP_SHARES, trial.step)
@@ -111,7 +111,7 @@ class _Newton:
 
         weights = tried[0]
         gradient = slopes[0] + self.penalty @ weights
-        hessian = hessian + self.penalty
+        hessian = _symmetric(triangle, len(weights)) + self.penalty
         hessian[0, 0] += MIN_BEND
         newton_step, per_log_width = -np.linalg.solve(hessian, np.column_stack([gradient, slopes[1]])).T
         newton_gap = -gradient @ newton_step
@@ -132,6 +132,12 @@ class _Newton:
             self.trial = replace(trial, weights=weights, step=newton_step)
 
 
+def _symmetric(triangle: np.ndarray, size: int) -> np.ndarray:
+    matrix, lower = np.empty((size, size)), np.tri(size, dtype=bool)
+    matrix[lower] = matrix.T[lower] = triangle
+    return matrix
+
+
 def fit_classifiers(
     frame: DataFrame, features: Sequence[str], label: str, classifiers: Sequence[Classifier]
 ) -> list[Solution]:

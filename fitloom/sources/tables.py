@@ -47,7 +47,8 @@ def conform(frame: DataFrame, dataset: Dataset) -> DataFrame:
         value = quote(sources[name]) if sources[name] else "NULL"
         if (stored.get(sources[name]), data_type) == ("boolean", "string"):
             value = f"initcap(string({value}))"
-        return f"CAST({value} AS {data_type}) AS {quote(name)}"
+        # A cast would match the fields of a struct by position, so they are left as stored and read by name.
+        return f"{value if 'struct' in data_type else f'CAST({value} AS {data_type})'} AS {quote(name)}"
 
     typed = frame.selectExpr(*(declared(name, data_type) for name, data_type in dataset.columns.items()))
     return typed.withColumns(_finite_doubles(dataset))
