@@ -58,9 +58,9 @@ def gap_count(names: Iterable[str]) -> Column:
     return F.expr(" + ".join(f"int({quote(name)} IS NULL)" for name in names))
 
 
-def text_flag(name: str) -> Column:
+def text_flag(text: Column) -> Column:
     """Exactly 'True' or 'False' as a boolean, anything else as null. A cast would also accept 'yes' and '0'."""
-    return F.expr(f"CASE {quote(name)} WHEN 'True' THEN true WHEN 'False' THEN false END")
+    return F.when(text == "True", True).when(text == "False", False)
 
 
 def signed_label(name: str) -> Column:

@@ -34,30 +34,23 @@ def split_fields(name: str) -> Column:
     )
 
 
-def unquoted_sql(field: str) -> str:
-    """SQL for the text of a well-formed field, given SQL for the field."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+def unquoted(field: Column) -> Column:
+    """The text of a well-formed field. Case and spaces are kept."""
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def header_names(name: str) -> Column:
-    """An array of header fields without their quoting. Case and spaces are kept."""
-    return F.expr(f"transform({quote(name)}, field -> {unquoted_sql('field')})")
+def field_text(field: Column) -> Column:
+    """The text of a well-formed field, or null if it spells a missing value."""
+    missing = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]
+    return F.when(~field.isin(missing), unquoted(field))
 
 
-def field_text(name: str) -> Column:
-    """A field without its quoting, or null if it spells a missing value."""
-    field = quote(name)
-    missing = ", ".join(f"""'{token}', '"{token}"'""" for token in MISSING_TOKENS)
-    return F.expr(f"IF({field} IN ({missing}), NULL, {unquoted_sql(field)})")
+def decimal_number(text: Column) -> Column:
+    """The decimal number that a text spells, infinite if it is too large, or null. A cast would accept '1d' too."""
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
-def decimal_number(name: str) -> Column:
-    """The finite decimal number that a text spells, or null. A cast would also accept '1d' and 'Infinity'."""
-    number = f"try_cast({quote(name)} AS double)"
-    return F.expr(f"IF({quote(name)} RLIKE r'{DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)")
-
-
-def whole_number(name: str) -> Column:
-    """The 64-bit integer that a text spells, or null."""
-    return F.expr(f"IF({quote(name)} RLIKE r'{INTEGER}', try_cast({quote(name)} AS bigint), NULL)")
+def whole_number(text: Column) -> Column:
+    """The 64-bit integer that a text spells in digits alone, or null."""
+    return F.when(text.rlike(INTEGER), text.try_cast("bigint"))

@@ -2,24 +2,27 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fitloom.functions.columns import vector
+
 Block = dict[str, np.ndarray]
 
 # No process merges more than about this many partition summaries.
 FAN_IN = 32
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is too small to be split by the scan. Large ones are untouched."""
+def spread(frame: DataFrame, tasks_per_core: float = 0.5) -> DataFrame:
+    """Share an input evenly among all cores, unless its scan already yields more tasks per core than this."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() <= cores // 2 else frame
+    return frame.repartition(cores) if frame.rdd.getNumPartitions() <= tasks_per_core * cores else frame
 
 
 @contextmanager
@@ -37,35 +40,58 @@ def tiles(length: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + size, length)) for start in range(0, length, size))
 
 
+def as_columns(vectors: pa.Array, width: int) -> np.ndarray:
+    """Arrow vectors of one width as a matrix with one line per position, with NaN for null."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).T.copy()
+
+
 def add_parts(left: tuple, right: tuple) -> tuple:
     """Merge two summaries whose parts are all sums."""
     return tuple(a + b for a, b in zip(left, right))
 
 
+@dataclass(frozen=True)
 class RowBlocks:
-    """A frame of numeric and boolean columns, seen by tasks as blocks of NumPy columns. Null appears as NaN."""
+    """Numeric and boolean columns, which tasks see as blocks of NumPy doubles, with NaN for null."""
 
-    def __init__(self, frame: DataFrame):
-        self.frame = frame
+    names: Sequence[str]
+    frame: DataFrame
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> "RowBlocks":
+        """All columns of a frame. They leave the JVM as one array, which is several times faster than one by one."""
+        return cls(frame.columns, frame.select(vector(frame.columns).alias("row")))
 
     @cached_property
     def partitions(self) -> int:
         return self.frame.rdd.getNumPartitions()
 
+    @contextmanager
+    def cached(self) -> Iterator["RowBlocks"]:
+        """The same rows for many passes. They are cached as whole matrices, so no pass converts them row by row."""
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"matrix": [matrix.tobytes()]}) for matrix in _matrices(batches, width))
+
+        width = len(self.names)
+        with cached(self.frame.mapInArrow(pack, "matrix binary")) as packed:
+            yield RowBlocks(self.names, packed)
+
     def reduce[Summary](
         self, summarise: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary]
     ) -> Summary | None:
         """Summarise all rows in one job; None if there are none. A summary must not grow with the rows."""
-
-        def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summaries = (summarise(_as_block(batch)) for batch in batches if batch.num_rows)
-            first = next(summaries, None)
-            if first is not None:
-                yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
+        names = self.names
 
         def merge_found(left: Summary | None, right: Summary | None) -> Summary | None:
             return right if left is None else left if right is None else merge(left, right)
 
+        def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (dict(zip(names, matrix)) for matrix in _matrices(batches, len(names)))
+            summary = reduce(merge_found, map(summarise, blocks), None)
+            if summary is not None:
+                yield pa.record_batch({"summary": [pickle.dumps(summary)]})
+
         partials = self.frame.mapInArrow(summarise_partition, "summary binary")
         if self.partitions <= FAN_IN:
             return reduce(merge_found, (pickle.loads(cell.as_buffer()) for cell in partials.toArrow()["summary"]), None)
@@ -74,5 +100,10 @@ class RowBlocks:
         return summaries.treeAggregate(None, merge_found, merge_found, depth)
 
 
-def _as_block(batch: pa.RecordBatch) -> Block:
-    return {name: values.to_numpy(zero_copy_only=False) for name, values in zip(batch.schema.names, batch.columns)}
+def _matrices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """Each batch of rows, or each cached matrix, as an array with one line per column."""
+    for batch in batches:
+        if "matrix" in batch.schema.names:
+            yield from (np.frombuffer(cell.as_buffer()).reshape(width, -1) for cell in batch["matrix"])
+        elif batch.num_rows:
+            yield as_columns(batch["row"], width)

@@ -1,73 +1,114 @@
-"""Pearson correlations, each over the rows where both of its columns are present."""
+"""Pearson correlations, each over the rows where both of its columns are present.
+
+Spark's `corr` takes one aggregate per pair and fails on a constant column, and MLlib's matrix cannot skip gaps
+pair by pair. Here a few matrix products per Arrow batch give the moments of all pairs in one scan.
+"""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import column, constant, local_table, quote, vector
+from fitloom.operators.blocks import Block, RowBlocks
 
+# Square matrices. Entry [a, b] describes column a on the rows where column b is present too.
+Moments = dict[str, np.ndarray]
 
-def pair_correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row per listed pair, all from one scan. `r` is null where either column does not vary."""
-    entries = ", ".join(
-        f"struct({number} AS pair, double({quote(a)}) AS a, double({quote(b)}) AS b)"
-        for number, (a, b) in enumerate(pairs)
-    )
-    # Spark's `corr` fails on a constant column, and only the extremes tell exactly whether a column is one.
-    r = "IF(min(a) < max(a) AND min(b) < max(b), try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)), NULL)"
-    measured = (
-        frame.selectExpr(f"inline(array({entries}))")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("pair")
-        .agg(F.expr("count(*) AS n_pairs"), F.expr(f"{r} AS r"))
-    )
-    named = local_table(
-        frame.sparkSession,
-        [(number, a, b) for number, (a, b) in enumerate(pairs)],
-        "pair int, column_a string, column_b string",
-    )
-    return named.join(F.broadcast(measured), "pair", "left").selectExpr(
-        "column_a",
-        "column_b",
-        "coalesce(n_pairs, 0) AS n_pairs",
-        "IF(column_a = column_b OR abs(r) > 1, signum(r), r) AS r",
-    )
 
+@dataclass(frozen=True)
+class Correlations:
+    """The number of complete rows and r for every ordered pair of columns; r is None if either does not vary."""
 
-def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every ordered pair of the columns. Each correlation is computed once and mirrored."""
-    upper = pair_correlations(frame, list(combinations_with_replacement(columns, 2)))
-    both_ways = "array(struct(column_a, column_b), struct(column_b AS column_a, column_a AS column_b))"
-    return upper.selectExpr(f"inline(array_distinct({both_ways}))", "n_pairs", "r")
+    n_pairs: dict[tuple[str, str], int]
+    r: dict[tuple[str, str], float | None]
 
+    @classmethod
+    def of(cls, frame: DataFrame, columns: Sequence[str]) -> "Correlations":
+        """Measure all pairs of the columns."""
 
-def rank_by_correlation(frame: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """The features by falling size of their correlation with the target, with the two signed extremes marked."""
-    return rank_correlations(pair_correlations(frame, [(feature, target) for feature in features]), features, target)
+        def summarise(block: Block) -> Moments:
+            return _moments(np.array([block[name] for name in columns]))
 
+        blocks = RowBlocks.of(frame.select(*map(column, columns)))
+        moments = blocks.reduce(summarise, _merge) or _moments(np.full((len(columns), 1), np.nan))
+        # Sums leave a trace of variance in a constant column; only the extremes tell exactly.
+        varies = moments["low"] < moments["high"]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            r = np.clip(moments["products"] / np.sqrt(moments["squares"] * moments["squares"].T), -1, 1)
+        np.fill_diagonal(r, 1)
+        defined = varies & varies.T & np.isfinite(r)
+        pairs = {(a, b): (min(i, j), max(i, j)) for i, a in enumerate(columns) for j, b in enumerate(columns)}
+        return cls(
+            {pair: int(moments["n"][entry]) for pair, entry in pairs.items()},
+            {pair: float(r[entry]) if defined[entry] else None for pair, entry in pairs.items()},
+        )
 
-def rank_correlations(pairs: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Like `rank_by_correlation`, from correlations that have been computed already."""
-    correlations = pairs.where(F.col("column_a").isin(*features) & (F.col("column_b") == target))
-    listed_order = F.array_position(constant(features, "array<string>"), F.col("column_a"))
-    strongest_first = Window.orderBy(F.abs("r").desc_nulls_last(), listed_order)
-    ranked = correlations.withColumn("place", F.row_number().over(strongest_first))
-    return ranked.selectExpr(
-        "column_a AS feature",
-        "r",
-        "place",
-        "r IS NOT NULL AND row_number() OVER (ORDER BY r DESC NULLS LAST, place) = 1 AS is_highest",
-        "r IS NOT NULL AND row_number() OVER (ORDER BY r ASC NULLS LAST, place) = 1 AS is_lowest",
-    )
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The whole matrix, a row per ordered pair."""
+        rows = [(*pair, self.n_pairs[pair], r) for pair, r in self.r.items()]
+        return local_table(spark, rows, "column_a string, column_b string, n_pairs bigint, r double")
+
+    def strongest(self, target: str) -> dict[str, float | None]:
+        """The other columns by falling size of their r with the target, undefined ones last, ties as listed."""
+        others = {a: r for (a, b), r in self.r.items() if b == target != a}
+        return dict(sorted(others.items(), key=lambda item: 1 if item[1] is None else -abs(item[1])))
+
+    def ranking(self, spark: SparkSession, target: str) -> DataFrame:
+        """`strongest` as a table, with the most positive and the most negative correlation marked."""
+        ranked = self.strongest(target)
+        defined = [feature for feature, r in ranked.items() if r is not None]
+        highest, lowest = (extreme(defined, key=ranked.get, default=None) for extreme in (max, min))
+        rows = [
+            (feature, r, place, feature == highest, feature == lowest)
+            for place, (feature, r) in enumerate(ranked.items(), start=1)
+        ]
+        return local_table(spark, rows, "feature string, r double, place int, is_highest boolean, is_lowest boolean")
+
+
+def _moments(values: np.ndarray) -> Moments:
+    """Of columns given as rows, with NaN for gaps. Sums are taken near the mean, so that they do not cancel."""
+    present = ~np.isnan(values)
+    centre = np.nansum(values, axis=1, keepdims=True) / np.maximum(present.sum(axis=1, keepdims=True), 1)
+    offsets, weights = np.where(present, values - centre, 0), present.astype(float)
+    n, sums = weights @ weights.T, offsets @ weights.T
+    mean_offsets = sums / np.maximum(n, 1)
+    low, high = np.empty((2, *n.shape))
+    for other, rows in enumerate(present):
+        paired = values + np.where(rows, 0, np.nan)
+        low[:, other], high[:, other] = np.fmin.reduce(paired, axis=1), np.fmax.reduce(paired, axis=1)
+    return {
+        "n": n,
+        "means": centre + mean_offsets,
+        "squares": offsets**2 @ weights.T - sums * mean_offsets,
+        "products": offsets @ offsets.T - sums * mean_offsets.T,
+        "low": low,
+        "high": high,
+    }
+
+
+def _merge(left: Moments, right: Moments) -> Moments:
+    """The pairwise update of Chan, Golub and LeVeque (1979)."""
+    n = left["n"] + right["n"]
+    right_share = right["n"] / np.maximum(n, 1)
+    apart = right["means"] - left["means"]
+    return {
+        "n": n,
+        "means": left["means"] + right_share * apart,
+        "squares": left["squares"] + right["squares"] + left["n"] * right_share * apart**2,
+        "products": left["products"] + right["products"] + left["n"] * right_share * apart * apart.T,
+        "low": np.fmin(left["low"], right["low"]),
+        "high": np.fmax(left["high"], right["high"]),
+    }
 
 
 def top_feature_points(frame: DataFrame, row_id: str, features: Sequence[str], target: str, count: int) -> DataFrame:
     """Every (feature, target) point of the `count` features that correlate most strongly with the target."""
-    ranked = rank_by_correlation(frame, features, target)
-    chosen = [row.asDict() for row in ranked.where(f"r IS NOT NULL AND place <= {count}").collect()]
-    values = vector(row["feature"] for row in chosen)
+    ranked = Correlations.of(frame, [*features, target]).strongest(target)
+    chosen = [{"feature": feature, "r": r} for feature, r in ranked.items() if r is not None][:count]
+    values = vector(choice["feature"] for choice in chosen)
     points = frame.select(column(row_id), column(target), F.posexplode(values).alias("position", "x"))
     choice = F.get(constant(chosen, "array<struct<feature string, r double>>"), "position")
     return points.where(f"x IS NOT NULL AND {quote(target)} IS NOT NULL").select(

@@ -54,8 +54,8 @@ class HingeStepper:
 
     def probe(self) -> MarginProbe:
         """What the next pass is to measure."""
-        weights = self.progress.weights
-        return MarginProbe(weights, weights + self.stretch, min(MAX_LISTED_SHARE, MAX_LISTED_ROWS / self.progress.n_rows))
+        share = min(MAX_LISTED_SHARE, MAX_LISTED_ROWS / self.progress.n_rows)
+        return MarginProbe(self.progress.weights, self.progress.weights + self.stretch, share)
 
     def advance(self, active_sum: np.ndarray, n_active: int, listed: np.ndarray, radius: float) -> None:
         """Step for as long as the weights stay within `radius` of the stretch."""

@@ -4,10 +4,10 @@ The gradients at a thousand guessed weights are two matrix products, and cost on
 Descent is then replayed from those gradients, each corrected by the local Hessian for the distance between the
 guess and the replay. As far as the two coincide, the replay used true gradients and is accepted; the rest of it
 is the next guess. This is Newton's method applied to the whole path. It typically confirms a few thousand
-steps in about ten passes, and never fewer than one per pass, because the path starts at known weights.
+steps in about a dozen passes, and never fewer than one per pass, because the path starts at known weights.
 
-The Hessians only steer the guess, so they are computed at a few anchor steps and in single precision. While a
-part of the guess is still moving, its gradients are measured at those anchors alone.
+Only checking needs the gradient at every step. While a part of the guess is still moving, its gradients are
+interpolated from a mesh of steps. Hessians only ever steer the guess, so a coarser mesh and single precision do.
 """
 
 import math
@@ -21,13 +21,19 @@ from fitloom.operators.descent.progress import Progress
 
 # Distances between guess and replay, as the largest change that one weight makes to a typical score.
 CONFIRMED_DRIFT = 1e-9
-SETTLED_DRIFT = 1e-2
+START_CHECKING_DRIFT = 1e-6
+KEEP_CHECKING_DRIFT = 1e-2
 TRUSTED_DRIFT = 4.0
-
 MIN_CHECKED_STEPS = 16
-ANCHOR_SPACING = 1.4
+
+# Descent slows down as it goes, so each step of a mesh is later than the one before by this factor.
+GRADIENT_SPACING = 1.08
+HESSIAN_SPACING = 1.5
+INTERPOLATION_POINTS = 10
+
 # Intermediate matrices of this many numbers stay in a core's cache.
 TILE_SIZE = 65_536
+MIN_TILE_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -42,22 +48,22 @@ class PathProbe:
     merge = staticmethod(add_parts)
 
     def measure(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sum over rows of y * [1, x]."""
-        width = rows.shape[1]
+        """Sums over rows of y * [1, x]. Of each Hessian, only the upper triangle is returned."""
         gradients, losses = np.zeros_like(self.points), np.zeros(self.n_losses)
-        for tile in tiles(len(rows), max(64, TILE_SIZE // len(self.points))):
+        for tile in tiles(len(rows), max(MIN_TILE_ROWS, TILE_SIZE // len(self.points))):
             margins = self.points @ rows[tile].T
             gradients -= self.loss.pull(margins) @ rows[tile]
             if self.n_losses:
                 losses += self.loss.value(margins[: self.n_losses]).sum(axis=1)
 
-        hessians = np.zeros((len(self.anchors), width, width), dtype=np.float32)
-        for tile in tiles(len(rows), max(64, TILE_SIZE // width)):
-            coarse = np.ascontiguousarray(rows[tile].T, dtype=np.float32)
-            curvatures = self.loss.curvature(self.anchors @ rows[tile].T).astype(np.float32)
-            for hessian, curvature in zip(hessians, curvatures):
-                hessian += (coarse * curvature) @ coarse.T
-        return gradients, losses, hessians
+        firsts, seconds = np.triu_indices(rows.shape[1])
+        triangles = np.zeros((len(self.anchors), len(firsts)), dtype=np.float32)
+        for tile in tiles(len(rows), max(MIN_TILE_ROWS, 2 * TILE_SIZE // len(firsts))):
+            features = np.ascontiguousarray(rows[tile].T, dtype=np.float32)
+            products = features[firsts]
+            products *= features[seconds]
+            triangles += self.loss.curvature(self.anchors @ rows[tile].T).astype(np.float32) @ products.T
+        return gradients, losses, triangles
 
 
 class SmoothStepper:
@@ -66,17 +72,15 @@ class SmoothStepper:
     def __init__(self, progress: Progress, feature_sizes: np.ndarray):
         self.progress = progress
         self.feature_sizes = feature_sizes
-        self._adopt(np.tile(progress.weights, (progress.remaining + 1, 1)), settled=0)
+        self._adopt(np.tile(progress.weights, (progress.remaining + 1, 1)), to_check=0)
 
-    def _adopt(self, guess: np.ndarray, settled: int) -> None:
-        last = len(guess) - 1
+    def _adopt(self, guess: np.ndarray, to_check: int) -> None:
         self.guess = guess
-        self.checked = min(last, max(settled, MIN_CHECKED_STEPS))
-        # Descent slows down as it goes, so anchors lie further apart at later steps.
-        start = self.progress.visited + 1
-        spaced = np.geomspace(start, start + last, 3 + int(math.log(1 + last / start, ANCHOR_SPACING)))
-        self.anchors = np.unique(np.rint(spaced).astype(int)) - start
-        self.measured = np.union1d(np.arange(self.checked), self.anchors)
+        self.checked = min(len(guess) - 1, max(to_check, MIN_CHECKED_STEPS))
+        self.log_steps = np.log1p(self.progress.visited + np.arange(len(guess)))
+        self.mesh = _mesh(self.log_steps, GRADIENT_SPACING, at_least=INTERPOLATION_POINTS)
+        self.anchors = _mesh(self.log_steps, HESSIAN_SPACING, at_least=3)
+        self.measured = np.union1d(np.arange(self.checked), self.mesh)
 
     def probe(self) -> PathProbe:
         """What the next pass is to measure."""
@@ -84,10 +88,10 @@ class SmoothStepper:
         n_losses = self.checked if descent.record_losses else 0
         return PathProbe(descent.loss, self.guess[self.measured], n_losses, self.guess[self.anchors])
 
-    def advance(self, gradients: np.ndarray, losses: np.ndarray, hessians: np.ndarray) -> None:
+    def advance(self, gradients: np.ndarray, losses: np.ndarray, triangles: np.ndarray) -> None:
         """Accept the steps that the measurements confirm, and improve the guess for the others."""
         with np.errstate(over="ignore", invalid="ignore"):
-            replay = self._replay(gradients, hessians.astype(float))
+            replay = self._replay(*self._gradient_of_every_step(gradients), triangles)
             moves = replay - self.guess
             drift = np.abs(moves * self.feature_sizes).max(axis=1)
 
@@ -98,37 +102,55 @@ class SmoothStepper:
 
         trusted = max(confirmed + 1, _leading(drift <= TRUSTED_DRIFT))
         replay[trusted:] = replay[trusted - 1]
-        self._adopt(replay[confirmed:], _leading(drift[confirmed:] <= SETTLED_DRIFT))
-
-    def _replay(self, gradients: np.ndarray, hessians: np.ndarray) -> np.ndarray:
-        """Descend with each step's gradient taken as a linear function of the weights."""
-        progress = self.progress
-        rate = progress.descent.step_size * progress.loss_scale
-        decay = np.diag(1 - progress.descent.step_size * progress.penalty)
+        limits = np.where(np.arange(len(drift)) < self.checked, KEEP_CHECKING_DRIFT, START_CHECKING_DRIFT)
+        self._adopt(replay[confirmed:], _leading((drift <= limits)[confirmed:]))
+
+    def _gradient_of_every_step(self, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weights near the guess and the gradient there: as measured for checked steps, else interpolated."""
+        shares = _interpolation(self.log_steps[self.mesh], self.log_steps[self.checked :])
+        measured = np.hstack([self.guess[self.measured], gradients])
+        on_mesh = measured[np.searchsorted(self.measured, self.mesh)]
+        return np.hsplit(np.vstack([measured[: self.checked], shares @ on_mesh]), 2)
+
+    def _replay(self, points: np.ndarray, gradients: np.ndarray, triangles: np.ndarray) -> np.ndarray:
+        """Descend with each step's gradient taken as a linear function of the weights around its point."""
+        progress, width = self.progress, points.shape[1]
+        firsts, seconds = np.triu_indices(width)
+        hessians = np.empty((len(triangles), width, width))
+        hessians[:, firsts, seconds] = hessians[:, seconds, firsts] = triangles
+        curvatures = progress.loss_scale * hessians + np.diag(progress.penalty)
+        # What one step makes of a small offset from its point.
+        carries = np.eye(width) - progress.descent.step_size * curvatures
+
+        stepped = progress.step_from(points, gradients)
         path = [progress.weights]
-        for index, (first, last) in enumerate(zip(self.anchors, self.anchors[1:])):
-            for tile in tiles(last - first, max(1, TILE_SIZE // decay.size)):
-                steps = np.arange(first, last)[tile]
-                slopes, offsets = self._linearise(steps, first, last, gradients, *hessians[index : index + 2])
-                for matrix, shift in zip(decay - rate * slopes, rate * offsets):
-                    path.append(matrix.dot(path[-1]) - shift)
+        for first, last, before, after in zip(self.anchors, self.anchors[1:], carries, carries[1:]):
+            both = np.array([before, after])
+            share = np.interp(self.log_steps[first:last], self.log_steps[[first, last]], [0, 1])
+            for blend, point, landing in zip(np.column_stack([1 - share, share]), points[first:], stepped[first:]):
+                path.append(landing + blend.dot(both @ (path[-1] - point)))
         return np.array(path)
 
-    def _linearise(
-        self, steps: np.ndarray, first: int, last: int, gradients: np.ndarray, before: np.ndarray, after: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient as slope @ weights + offset, for steps between two anchors with the given Hessians."""
-        share = ((steps - first) / (last - first))[:, None]
-        slopes = before + share[:, None] * (after - before)
-
-        chord = self.guess[last] - self.guess[first]
-        at_first, at_last = gradients[np.searchsorted(self.measured, [first, last])]
-        points = self.guess[first] + share * chord
-        values = at_first + share * (at_last - at_first) - share * (1 - share) / 2 * ((after - before) @ chord)
-
-        checked = steps[steps < self.checked]
-        points[: len(checked)], values[: len(checked)] = self.guess[checked], gradients[checked]
-        return slopes, values - (slopes @ points[:, :, None])[:, :, 0]
+
+def _mesh(log_steps: np.ndarray, spacing: float, at_least: int) -> np.ndarray:
+    """Positions from the first step to the last, about evenly spaced on the logarithmic scale."""
+    count = max(at_least, 2 + int((log_steps[-1] - log_steps[0]) / math.log(spacing)))
+    return np.unique(np.searchsorted(log_steps, np.linspace(log_steps[0], log_steps[-1], count)))
+
+
+def _interpolation(nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The share of each node in each target's value, by the Lagrange polynomial through the nodes around it."""
+    size = min(INTERPOLATION_POINTS, len(nodes))
+    starts = np.clip(np.searchsorted(nodes, targets) - size // 2, 0, len(nodes) - size)
+    stencils = np.add.outer(np.arange(size), starts)
+    distances = targets - nodes[stencils]
+    shares = np.ones(stencils.shape)
+    for shift in range(1, size):
+        others = distances[np.arange(size) - shift]
+        shares *= others / (others - distances)
+    matrix = np.zeros((len(targets), len(nodes)))
+    matrix[np.arange(len(targets)), stencils] = shares
+    return matrix
 
 
 def _leading(holds: np.ndarray) -> int:

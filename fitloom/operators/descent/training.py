@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import local_table, quote
-from fitloom.operators.blocks import Block, RowBlocks, add_parts, cached, spread
+from fitloom.operators.blocks import Block, RowBlocks, add_parts, spread
 from fitloom.operators.descent.hinge import HingeStepper
 from fitloom.operators.descent.losses import HINGE, SmoothLoss
 from fitloom.operators.descent.progress import Descent, Progress
@@ -46,12 +46,11 @@ def descend(
     """Run the descents to their last step. Those named in `resume` continue from where they were saved."""
     conditions = dict.fromkeys(descent.where for descent in descents)
     columns = dict.fromkeys(name for descent in descents for name in (*descent.features, descent.label))
-    inputs = frame.selectExpr(
-        *(f"double({quote(name)}) AS {quote(name)}" for name in columns),
-        *(f"coalesce({condition}, false) AS {quote(_mask_column(condition))}" for condition in conditions),
+    inputs = spread(frame, tasks_per_core=1).selectExpr(
+        *map(quote, columns),
+        *(f"({condition}) AS {quote(_mask_column(condition))}" for condition in conditions),
     )
-    with cached(spread(inputs)) as rows:
-        blocks = RowBlocks(rows)
+    with RowBlocks.of(inputs).cached() as blocks:
         censuses = _measure(blocks, [(descent, _Census) for descent in descents])
         steppers = [_stepper(descent, *census, resume or {}) for descent, census in zip(descents, censuses)]
         everything = [stepper.progress for stepper in steppers]
@@ -107,7 +106,7 @@ def _mask_column(condition: str) -> str:
 
 def _signed_rows(block: Block, features: Sequence[str], label: str, condition: str) -> np.ndarray:
     """Rows of y * [1, x] with y = +-1, whose product with the weights is the margin."""
-    chosen = block[_mask_column(condition)]
+    chosen = np.flatnonzero(block[_mask_column(condition)] == 1)
     labels = block[label][chosen]
     signs = np.select([labels > 0, labels <= 0], [1.0, -1.0], np.nan)
     return np.array([signs, *(block[name][chosen] * signs for name in features)]).T

@@ -32,7 +32,8 @@ class Objective:
 def with_margins(scored: DataFrame, label: str) -> DataFrame:
     """Add `margin`: the score where the label is above zero, its negative elsewhere, null without a label."""
     positive = f"double({quote(label)}) > 0"
-    return scored.withColumn("margin", F.expr(f"CASE WHEN {positive} THEN score WHEN NOT {positive} THEN 0 - score END"))
+    margin = f"CASE WHEN {positive} THEN score WHEN NOT {positive} THEN 0 - score END"
+    return scored.withColumn("margin", F.expr(margin))
 
 
 def with_support_flags(margins: DataFrame) -> DataFrame:

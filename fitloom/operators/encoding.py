@@ -15,7 +15,7 @@ MAX_CATEGORIES = 1000
 def parse_flags(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make the columns boolean. Those that hold text keep only exactly 'True' and 'False'."""
     types = dict(frame.dtypes)
-    return frame.withColumns({name: text_flag(name) for name in columns if types[name] != "boolean"})
+    return frame.withColumns({name: text_flag(column(name)) for name in columns if types[name] != "boolean"})
 
 
 def encode_flags(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

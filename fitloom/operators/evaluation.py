@@ -15,8 +15,8 @@ def accuracy(correct: Column, among: Column | None = None) -> Column:
 
 def split_accuracies(scored: DataFrame, correct: Column, splits: Sequence[str]) -> DataFrame:
     """One row per model, with a column `<split>_accuracy` for each of the splits."""
-    judged = scored.withColumn("_correct", correct)
-    return judged.groupBy("model").agg(
+    marked = scored.withColumn("_correct", correct)
+    return marked.groupBy("model").agg(
         *(accuracy(column("_correct"), column("split") == split).alias(f"{split}_accuracy") for split in splits)
     )
 

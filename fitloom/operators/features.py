@@ -18,8 +18,13 @@ def monomials(features: Sequence[str], degree: int) -> list[tuple[str, ...]]:
     return [factors for size in range(1, degree + 1) for factors in combinations_with_replacement(features, size)]
 
 
+def gaps_as_nan(frame: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Make the features non-nullable. With a null check per factor, a polynomial is too long for the JVM to compile."""
+    return frame.withColumns({name: F.expr(f"coalesce({quote(name)}, double('NaN'))") for name in features})
+
+
 def polynomial_terms(features: Sequence[str], degree: int) -> Column:
-    """The values of `monomials` as one array."""
+    """The values of `monomials` as one array; fastest after `gaps_as_nan`."""
     return F.expr(f"array({', '.join(map(_product, monomials(features, degree)))})")
 
 

@@ -11,11 +11,12 @@ from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import quote, sql_double
-from fitloom.operators.blocks import Block, RowBlocks
+from fitloom.functions.columns import column, vector
+from fitloom.operators.blocks import Block, RowBlocks, as_columns
 from fitloom.operators.features import monomials
 from fitloom.operators.scaling import Scaler
 
@@ -43,15 +44,15 @@ class PolynomialModel:
         return float(self.weights @ self.weights)
 
     def prediction(self) -> Column:
-        """The model's value for a row, nested by Horner's rule into one multiplication per term."""
-        weights = dict(zip([(), *monomials(self.features, self.degree)], self.weights))
+        """The model's value for a row, null if it has a gap. As one SQL expression it would be too long to compile."""
+        terms = monomials(self.features, self.degree)
 
-        def nested(factors: tuple[str, ...]) -> str:
-            longer = [name for name in self.features if (*factors, name) in weights]
-            parts = [f"{quote(name)} * ({nested((*factors, name))})" for name in longer]
-            return " + ".join([sql_double(weights[factors]), *parts])
+        @F.arrow_udf("double")
+        def predict(rows: pa.Array) -> pa.Array:
+            block = dict(zip(self.features, as_columns(rows, len(self.features))))
+            return pa.array(self.weights @ _term_values(block, terms, np.ones(len(rows))), from_pandas=True)
 
-        return F.expr(nested(()))
+        return predict(vector(self.features))
 
 
 @dataclass(frozen=True)
@@ -118,14 +119,15 @@ def factorise(
     Polynomial terms are formed inside the tasks, so only the features themselves leave the JVM.
     """
     features = tuple(features)
-    terms = monomials(features, degree)
+    terms_and_label = [*monomials(features, degree), (label,)]
 
     def summarise(block: Block) -> dict[int, tuple[np.ndarray, int]]:
         factors = {}
         for key in np.unique(block["_group"]):
             members = block["_group"] == key
             rows = {name: values[members] for name, values in block.items()}
-            factors[int(key)] = _triangular(_weighted_design(rows, terms, label)), int(members.sum())
+            design = _term_values(rows, terms_and_label, np.sqrt(rows["_weight"])).T
+            factors[int(key)] = _triangular(design), len(design)
         return factors
 
     def merge(left: dict, right: dict) -> dict:
@@ -135,23 +137,22 @@ def factorise(
         }
         return left | right | shared
 
-    inputs = frame.withColumn("_group", F.lit(0) if group is None else group).selectExpr(
-        *(f"double({quote(name)}) AS {quote(name)}" for name in (*features, label)),
-        f"double({quote(weight) if weight else 1}) AS _weight",
-        "_group",
-    )
-    found = RowBlocks(inputs).reduce(summarise, merge) or {}
+    added = {"_group": F.lit(0) if group is None else group, "_weight": column(weight) if weight else F.lit(1)}
+    inputs = frame.withColumns(added).select(*map(column, features), column(label), *added)
+    found = RowBlocks.of(inputs).reduce(summarise, merge) or {}
     if not all(np.isfinite(r).all() for r, _ in found.values()):
         raise ValueError("Least squares needs rows without gaps, and weights that are not negative.")
     return {key: Factor(features, degree, r, n_rows) for key, (r, n_rows) in found.items()}
 
 
-def _weighted_design(rows: Block, terms: Sequence[tuple[str, ...]], label: str) -> np.ndarray:
-    """Rows of sqrt(weight) * [1, terms, label]. Each term is an earlier one times one more feature."""
-    columns = {(): np.sqrt(rows["_weight"])}
-    for factors in terms:
-        columns[factors] = columns[factors[:-1]] * rows[factors[-1]]
-    return np.array([*columns.values(), columns[()] * rows[label]]).T
+def _term_values(rows: Block, terms: Sequence[tuple[str, ...]], multiplier: np.ndarray) -> np.ndarray:
+    """A line for the bias and for each term, all times `multiplier`. A term is an earlier one times a feature."""
+    positions = {factors: position for position, factors in enumerate([(), *terms])}
+    values = np.empty((len(terms) + 1, len(multiplier)))
+    values[0] = multiplier
+    for line, factors in zip(values[1:], terms):
+        np.multiply(values[positions[factors[:-1]]], rows[factors[-1]], out=line)
+    return values
 
 
 def _triangular(matrix: np.ndarray) -> np.ndarray:

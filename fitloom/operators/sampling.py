@@ -4,7 +4,9 @@ A row's draw is the hex MD5 of '<purpose>:<seed>:<id>'. Unlike `rand`, it is the
 and after any retry, and draws for different purposes are independent.
 
 Parts of exact size would seem to need a sort of all draws. Only the draws at the boundaries are needed,
-though, and those are found by counting draws per prefix. The rows themselves are never shuffled.
+though, and those are found by counting draws per prefix. Draws are uniform, so it is known roughly where a
+boundary will fall, and prefixes are longest there. One pass is usually enough for a small table, and two are
+enough for a trillion rows. The rows themselves are never shuffled.
 """
 
 import math
@@ -24,9 +26,11 @@ NOISE_SEED = 0
 # The fold of the rows left over by equal folds: they always train and never validate.
 NO_FOLD = -1
 
-# Each pass counts 16 ** 3 longer prefixes per boundary, so four passes are enough for a trillion rows.
-DIGITS_PER_PASS = 3
 DRAW_DIGITS = 32
+# Among fewer than 16 ** 16 rows, chance moves a boundary by more than its eighth digit.
+EXPECTED_DIGITS = 8
+# A pass counts prefixes that are this much longer than what is known or expected of a boundary.
+DIGITS_PER_PASS = 3
 # Once this few rows share a prefix, their whole draws are counted and the search ends.
 MAX_WHOLE_DRAWS = 20_000
 ABOVE_ALL_DRAWS = "g"
@@ -88,8 +92,7 @@ def equal_folds(frame: DataFrame, row_id: str, folds: int = 5, seed: int = DEFAU
 def deal(frame: DataFrame, draws: Column, sizes_for: Callable[[int], Mapping]) -> Deal:
     """Find where to cut the draws into parts of the sizes that `sizes_for` gives for the number of rows."""
     drawn = frame.select(draws.alias("draw"))
-    digits = DIGITS_PER_PASS
-    counts = _count_prefixes(drawn, digits)
+    counts = _count_prefixes(drawn, _first_prefix_length(sizes_for))
     sizes = sizes_for(sum(counts.values()))
     if min(sizes.values()) < 0:
         raise ValueError(f"The shares leave a part with fewer than no rows: {sizes}")
@@ -103,16 +106,28 @@ def deal(frame: DataFrame, draws: Column, sizes_for: Callable[[int], Mapping]) -
         straddling = {prefixes[place] for place, rank in zip(places, ranks) if rows_before[place] != rank}
         if not straddling:
             return Deal(draws, sizes, [prefixes[place] for place in places])
-        if digits >= DRAW_DIGITS:
+        known_digits = max(map(len, straddling))
+        if known_digits == DRAW_DIGITS:
             raise ValueError("Parts of exact size need row ids that are unique.")
-        inside = drawn.where(F.expr(f"left(draw, {digits})").isin(*straddling))
+        inside = drawn.where(F.col("draw").rlike(f"^({'|'.join(sorted(straddling))})"))
         largest = max([counts.pop(prefix) for prefix in straddling])
-        digits = DRAW_DIGITS if largest <= MAX_WHOLE_DRAWS else digits + DIGITS_PER_PASS
-        counts |= _count_prefixes(inside, digits)
+        counts |= _count_prefixes(inside, DRAW_DIGITS if largest <= MAX_WHOLE_DRAWS else known_digits + DIGITS_PER_PASS)
+
+
+def _first_prefix_length(sizes_for: Callable[[int], Mapping]) -> str:
+    """SQL for a length that grows with the digits that a draw shares with a boundary among perfectly even draws."""
+    *expected, _ = accumulate(sizes_for(16**EXPECTED_DIGITS).values())
+    sides = [f"{side:0{EXPECTED_DIGITS}x}" for boundary in expected for side in (boundary - 1, boundary)]
+    cases = []
+    for shared in range(EXPECTED_DIGITS):
+        longer = ", ".join(sorted({f"'{side[: shared + 1]}'" for side in sides}))
+        length = shared + DIGITS_PER_PASS if shared else 1
+        cases.append(f"WHEN left(draw, {shared + 1}) NOT IN ({longer}) THEN {length}")
+    return f"CASE {' '.join(cases)} ELSE {EXPECTED_DIGITS + DIGITS_PER_PASS} END"
 
 
-def _count_prefixes(drawn: DataFrame, digits: int) -> dict[str, int]:
-    table = drawn.groupBy(F.expr(f"left(draw, {digits}) AS prefix")).count().toArrow()
+def _count_prefixes(drawn: DataFrame, digits: int | str) -> dict[str, int]:
+    table = drawn.selectExpr(f"left(draw, {digits}) AS prefix").groupBy("prefix").count().toArrow()
     if table["prefix"].null_count:
         raise ValueError("Row ids must not be null.")
     return dict(zip(table["prefix"].to_pylist(), table["count"].to_pylist()))

@@ -36,7 +36,9 @@ def grid(spark: SparkSession, ranges: Sequence[Range], step: float = GRID_STEP)
     tasks = min(1 + n_u * n_v // POINTS_PER_TASK, MAX_GRID_TASKS)
     cells = spark.range(0, n_u * n_v, 1, tasks).selectExpr(f"int(id div {n_v}) AS i", f"int(id % {n_v}) AS j")
     return cells.selectExpr(
-        "*", f"{sql_double(u_start)} + {sql_double(step)} * i AS u", f"{sql_double(v_start)} + {sql_double(step)} * j AS v"
+        "*",
+        f"{sql_double(u_start)} + {sql_double(step)} * i AS u",
+        f"{sql_double(v_start)} + {sql_double(step)} * j AS v",
     )
 
 

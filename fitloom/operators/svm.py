@@ -150,7 +150,7 @@ def fit_classifiers(
     distinct = frame.groupBy(*(F.expr(f"double({quote(name)}) AS {quote(name)}") for name in features), sign)
     with cached(distinct.agg(F.count("*").alias("_rows"))) as points:
         n_points = _check_points(points, features)
-        blocks = RowBlocks(points.coalesce(max(1, min(n_points // MIN_POINTS_PER_TASK, 2**31 - 1))))
+        blocks = RowBlocks.of(points.coalesce(max(1, min(n_points // MIN_POINTS_PER_TASK, 2**31 - 1))))
         solvers = [
             _Newton(each, features, choose_centres(points, features, "_rows", each.kernel, each.max_centres))
             for each in classifiers

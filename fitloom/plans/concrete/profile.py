@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators import correlation, distributions, profiling
+from fitloom.operators.correlation import Correlations
 from fitloom.plans.concrete.experiment import FEATURES, MEASUREMENTS, STRENGTH
 from fitloom.sources.catalog import CONCRETE_TESTS
 from fitloom.sources.tables import read_table
@@ -44,12 +45,12 @@ def age_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every pair of measured columns, to reveal collinear ingredients."""
-    return correlation.correlation_matrix(read_table(spark, data_dir, CONCRETE_TESTS), MEASUREMENTS)
+    return Correlations.of(read_table(spark, data_dir, CONCRETE_TESTS), MEASUREMENTS).to_frame(spark)
 
 
 def target_correlation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by the size of their correlation with strength."""
-    return correlation.rank_by_correlation(read_table(spark, data_dir, CONCRETE_TESTS), FEATURES, STRENGTH)
+    return Correlations.of(read_table(spark, data_dir, CONCRETE_TESTS), MEASUREMENTS).ranking(spark, STRENGTH)
 
 
 def top_feature_points(spark: SparkSession, data_dir: str) -> DataFrame:

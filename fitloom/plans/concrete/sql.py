@@ -83,7 +83,8 @@ TRAIN_AGE_HISTOGRAM = f"""
     SELECT * FROM {histogram(stacked("train", ["age"]), "column_name", 30)}"""
 
 POLYNOMIAL_FEATURES = f"""
-    WITH {_TABLES}, scaled AS (SELECT sample_id, [{each("{0}", FEATURES)}] AS x FROM {standardised("complete", FEATURES)})
+    WITH {_TABLES},
+    scaled AS (SELECT sample_id, [{each("{0}", FEATURES)}] AS x FROM {standardised("complete", FEATURES)})
     SELECT sample_id,
            x || flatten([[x[i] * x[j] FOR j IN range(i, 9)] FOR i IN range(1, 9)])
              || flatten([flatten([[x[i] * x[j] * x[k] FOR k IN range(j, 9)] FOR j IN range(i, 9)])

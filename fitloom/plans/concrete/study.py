@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.columns import all_present, local_table
-from fitloom.operators import correlation, profiling
+from fitloom.operators import profiling
+from fitloom.operators.correlation import Correlations
 from fitloom.operators.distributions import histograms
-from fitloom.plans.concrete.experiment import FEATURES, MEASUREMENTS, STRENGTH, StrengthExperiment
+from fitloom.plans.concrete.experiment import MEASUREMENTS, STRENGTH, StrengthExperiment
 from fitloom.plans.concrete.models import ranked_weights
 from fitloom.plans.concrete.profile import BINS, feature_zero_shares, measurement_histograms
 from fitloom.sources.catalog import CONCRETE_TESTS
@@ -26,19 +27,20 @@ def strength_study(spark: SparkSession, data_dir: str, output_dir: str | None =
             summary_statistics=lambda: profiling.describe(tests, MEASUREMENTS),
             histograms=lambda: measurement_histograms(tests),
             zero_shares=lambda: feature_zero_shares(tests),
-            correlations=lambda: correlation.correlation_matrix(tests, MEASUREMENTS),
         )
+        correlations = Correlations.of(tests, MEASUREMENTS)
         experiment = StrengthExperiment(tests, with_folds=True)
         lam = experiment.best_penalty
         linear = experiment.train.fit(1)
         reports.start(
+            correlations=lambda: correlations.to_frame(spark),
+            strength_correlations=lambda: correlations.ranking(spark, STRENGTH),
             scaling_audit=experiment.scaling_audit,
             train_age_counts=lambda: profiling.value_counts(experiment.raw_train, "age"),
             train_age_histogram=lambda: histograms(experiment.raw_train, ["age"], BINS),
             ridge_path=experiment.ridge_path,
             ridge_cv=experiment.ridge_cv,
             largest_linear_weight=lambda: ranked_weights(spark, linear).where("place = 1"),
-            strength_correlations=lambda: correlation.rank_correlations(reports["correlations"], FEATURES, STRENGTH),
         )
         models = [
             ("linear", None, linear),

@@ -6,7 +6,8 @@ from fitloom.sources.catalog import HEART_FEATURES
 _EXAMS = finite_table("heart_exams", HEART_FEATURES)
 _EACH_MODEL = "unnest((SELECT list(model) FROM kernel_models)) AS model"
 _SCORE = """bias + coalesce(list_sum([
-    c.coef * IF(kernel = 'rbf', exp(-gamma * ((u - c.u) ** 2 + (v - c.v) ** 2)), (gamma * (u * c.u + v * c.v)) ** degree)
+    c.coef * IF(kernel = 'rbf', exp(-gamma * ((u - c.u) ** 2 + (v - c.v) ** 2)),
+                (gamma * (u * c.u + v * c.v)) ** degree)
     FOR c IN centers]), 0 * (u + v))"""
 
 SUMMARY_STATISTICS = summary_statistics(_EXAMS, [*HEART_FEATURES, "target"])

@@ -75,7 +75,8 @@ CATEGORY_RATES = f"""
 
 SPEND_BOXES = f"""
     WITH {PASSENGER_TABLES},
-    amounts AS (SELECT column_name AS feature, transported, value FROM {stacked("people", SPENDS)} WHERE value NOT NULL),
+    amounts AS (
+        SELECT column_name AS feature, transported, value FROM {stacked("people", SPENDS)} WHERE value NOT NULL),
     boxes AS (
         SELECT feature, transported, count(*) AS n_values, quantile_cont(value, 0.25) AS q1,
                quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3

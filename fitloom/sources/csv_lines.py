@@ -4,15 +4,17 @@ Every file has its own header in line 1. A header is reduced to a narrow layout,
 file's lines wherever they lie, so a huge file is parsed by as many tasks as a thousand small ones.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import column, constant, quote, text_flag
+from fitloom.functions.columns import constant, quote, text_flag
 from fitloom.functions.csv_fields import (
     decimal_number,
     field_text,
-    header_names,
     split_fields,
+    unquoted,
     whole_number,
     without_carriage_return,
 )
@@ -49,51 +51,61 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """The column `names` of each file whose line 1 is among the clean lines; null if its quoting is broken."""
-    fields = lines.where("line_no = 1").withColumn("fields", split_fields("line_text"))
-    return fields.select("file_name", header_names("fields").alias("names"))
+    names = F.transform(split_fields("line_text"), unquoted)
+    return lines.where("line_no = 1").select("file_name", names.alias("names"))
 
 
 def parse_lines(lines: DataFrame, headers: DataFrame, dataset: Dataset) -> DataFrame:
-    """Each clean line after the header, with `status`, `reason` and the dataset's columns, null unless 'ok'."""
-    names = list(dataset.columns)
-    split = _with_fields(lines, _layouts(headers, dataset), "left")
-    picked = split.selectExpr(
-        "*", *(f"get(fields, positions[{index}]) AS {quote(name)}" for index, name in enumerate(names))
-    )
-    texts = picked.withColumns({name: field_text(name) for name in names})
-    values = F.struct(*(_typed(name, data_type).alias(name) for name, data_type in dataset.columns.items()))
+    """Each clean line after the header: its `status`, and either the dataset's columns or its `reason` and text.
+
+    The fields of each type are converted as one array. An expression per column would generate a method too
+    long for the JVM to compile, and run several times slower.
+    """
+    by_type: dict[str, list[str]] = {}
+    for name, data_type in dataset.columns.items():
+        by_type.setdefault(data_type, []).append(name)
+
+    split = _with_fields(lines, _layouts(headers, dataset, by_type), "left")
+    picked = {kind: F.expr(f"transform({kind}_positions, position -> get(fields, position))") for kind in by_type}
+    texts = split.withColumns({f"{kind}_texts": F.transform(fields, field_text) for kind, fields in picked.items()})
+    typed = texts.withColumns({f"{kind}_values": _converted(F.expr(f"{kind}_texts"), kind) for kind in by_type})
 
     # A flag that is neither True nor False is a gap, not a reason to reject its line.
-    strict = [quote(name) for name, data_type in dataset.columns.items() if data_type not in ("string", "boolean")]
-    faults = (
-        "usable IS NULL",
-        "NOT usable",
-        "fields IS NULL",
-        "size(fields) <> n_fields",
-        " OR ".join(f"({name} IS NOT NULL AND _values.{name} IS NULL)" for name in strict) or "false",
-    )
-    reason = " ".join(f"WHEN {fault} THEN '{reason}'" for fault, reason in zip(faults, STATUS_BY_REASON))
+    unreadable = [
+        f"size(array_compact({kind}_values)) < size(array_compact({kind}_texts))"
+        for kind in by_type
+        if kind not in ("string", "boolean")
+    ]
+    faults = "usable IS NULL", "NOT usable", "fields IS NULL", "size(fields) <> n_fields", " OR ".join(unreadable)
+    reason = " ".join(f"WHEN {fault} THEN '{reason}'" for fault, reason in zip(faults, STATUS_BY_REASON) if fault)
     status = " ".join(f"WHEN '{reason}' THEN '{status}'" for reason, status in STATUS_BY_REASON.items())
-    judged = texts.withColumn("_values", values).withColumn("reason", F.expr(f"CASE {reason} END"))
-    return judged.selectExpr(
+    return typed.withColumn("reason", F.expr(f"CASE {reason} END")).selectExpr(
         *LINE_KEY,
         f"CASE reason {status} ELSE 'ok' END AS status",
         "reason",
-        "line_text",
-        *(f"IF(reason IS NULL, _values.{quote(name)}, NULL) AS {quote(name)}" for name in names),
+        "IF(reason IS NULL, NULL, line_text) AS line_text",
+        *(
+            f"IF(reason IS NULL, {kind}_values[{by_type[kind].index(name)}], NULL) AS {quote(name)}"
+            for name, kind in dataset.columns.items()
+        ),
     )
 
 
-def _layouts(headers: DataFrame, dataset: Dataset) -> DataFrame:
-    """For each file, its number of fields, the index of each column (-1 if absent), and whether that will do."""
-    wanted = constant([dataset.header(name) for name in dataset.columns], "array<string>")
-    needed = constant([dataset.header(name) for name in dataset.columns if name not in dataset.optional], "array<string>")
-    names = F.col("names")
+def _layouts(headers: DataFrame, dataset: Dataset, by_type: dict[str, list[str]]) -> DataFrame:
+    """For each file, its number of fields, whether all needed columns are there, and their indexes (-1 if not)."""
+
+    def spelt(columns: list[str]) -> Column:
+        return constant([dataset.header(name) for name in columns], "array<string>")
+
+    def index(header: Column) -> Column:
+        return F.array_position("names", header).cast("int") - 1
+
+    needed = spelt([name for name in dataset.columns if name not in dataset.optional])
     return headers.select(
         "file_name",
-        F.array_size(names).alias("n_fields"),
-        F.transform(wanted, lambda header: F.array_position(names, header).cast("int") - 1).alias("positions"),
-        F.array_size(F.array_except(needed, names)).eqNullSafe(0).alias("usable"),
+        F.array_size("names").alias("n_fields"),
+        F.array_size(F.array_except(needed, "names")).eqNullSafe(0).alias("usable"),
+        *(F.transform(spelt(columns), index).alias(f"{kind}_positions") for kind, columns in by_type.items()),
     )
 
 
@@ -102,18 +114,22 @@ def _with_fields(lines: DataFrame, layouts: DataFrame, how: str) -> DataFrame:
     return records.withColumn("fields", split_fields("line_text"))
 
 
-def _typed(name: str, data_type: str) -> Column:
-    """The value of the declared type that a text spells, or null."""
-    if data_type == "boolean":
-        return text_flag(name)
-    if data_type == "double":
-        return decimal_number(name)
-    if data_type in ("int", "bigint"):
-        number = decimal_number(name)
-        return F.coalesce(whole_number(name), F.when(number == F.rint(number), number).try_cast("bigint")).try_cast(
-            data_type
-        )
-    return column(name).try_cast(data_type)
+def _converted(texts: Column, data_type: str) -> Column:
+    """An array of texts as values of the declared type, with null for each text that spells none."""
+    match data_type:
+        case "boolean":
+            return F.transform(texts, text_flag)
+        case "double":
+            return F.transform(F.transform(texts, decimal_number), lambda x: F.when(F.abs(x) < math.inf, x))
+        case "int" | "bigint":
+            return F.transform(texts, lambda text: _integer(text).try_cast(data_type))
+    return texts.try_cast(f"array<{data_type}>")
+
+
+def _integer(text: Column) -> Column:
+    """Also accepts '28.0', which is how many tools write the integers of a column that has gaps."""
+    number = decimal_number(text)
+    return F.coalesce(whole_number(text), F.when(number == F.rint(number), number).try_cast("bigint"))
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
@@ -121,20 +137,25 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     headers = file_headers(lines).where("names IS NOT NULL")
     shapes = headers.selectExpr("file_name", "size(names) AS n_fields")
     fields = _with_fields(lines, shapes, "inner").selectExpr(
-        "file_name", "posexplode(IF(array_size(fields) = n_fields, fields, NULL)) AS (position, text)"
+        "file_name", "posexplode(IF(array_size(fields) = n_fields, fields, NULL)) AS (position, field)"
+    )
+    text = F.col("text")
+    kind = (
+        F.when(whole_number(text).isNotNull(), "whole")
+        .when(F.abs(decimal_number(text)) < math.inf, "decimal")
+        .when(text_flag(text).isNotNull(), "flag")
     )
-    named = headers.selectExpr("file_name", "posexplode(names) AS (position, column_name)")
     counts = (
-        fields.withColumn("text", field_text("text"))
+        fields.withColumn("text", field_text(F.col("field")))
+        .withColumn("kind", kind)
         .groupBy("file_name", "position")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count("text").alias("n_values"),
-            F.count(whole_number("text")).alias("n_whole"),
-            F.count(decimal_number("text")).alias("n_decimal"),
-            F.count(text_flag("text")).alias("n_flags"),
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(text) AS n_values"),
+            *(F.expr(f"count_if(kind = '{name}') AS n_{name}") for name in ("whole", "decimal", "flag")),
         )
     )
+    named = headers.selectExpr("file_name", "posexplode(names) AS (position, column_name)")
     return (
         named.join(counts, ["file_name", "position"], "left")
         .fillna(0)
@@ -142,8 +163,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
             "file_name",
             "position + 1 AS ordinal",
             "column_name",
-            """CASE n_values WHEN 0 THEN 'double' WHEN n_whole THEN 'bigint' WHEN n_decimal THEN 'double'
-                             WHEN n_flags THEN 'boolean' ELSE 'string' END AS inferred_type""",
+            """CASE n_values WHEN 0 THEN 'double' WHEN n_whole THEN 'bigint' WHEN n_whole + n_decimal THEN 'double'
+                             WHEN n_flag THEN 'boolean' ELSE 'string' END AS inferred_type""",
             "n_rows",
             "n_rows - n_values AS n_missing",
         )

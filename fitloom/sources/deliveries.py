@@ -16,7 +16,7 @@ class DeliveryLoader:
     """Keeps three Parquet tables in a folder: `accepted`, `quarantine` and `headers`.
 
     Lines may come in any order, in any number of loads, and more than once. A line that comes before its file's
-    header is quarantined for that reason, and is judged again when the header arrives. A load that was stopped
+    header is quarantined for that reason, and is parsed again when the header arrives. A load that was stopped
     halfway is completed by running it again.
     """
 
@@ -45,10 +45,9 @@ class DeliveryLoader:
             released = join_lookup(waiting, new_headers.select("file_name"), "file_name")
             lines = lines.select(*LINE_KEY, "line_text").union(released.select(*LINE_KEY, "line_text"))
 
-        parsed = parse_lines(clean_lines(lines), headers, self.dataset)
-        with cached(parsed.withColumn("line_text", F.expr("IF(status = 'ok', NULL, line_text)"))) as judged:
-            self.accepted.append_new(judged.where("status = 'ok'").select(*LINE_KEY, *self.dataset.columns), overlap)
-            self.quarantine.append_new(judged.where("status <> 'ok'").drop(*self.dataset.columns), overlap)
+        with cached(parse_lines(clean_lines(lines), headers, self.dataset)) as parsed:
+            self.accepted.append_new(parsed.where("status = 'ok'").select(*LINE_KEY, *self.dataset.columns), overlap)
+            self.quarantine.append_new(parsed.where("status <> 'ok'").drop(*self.dataset.columns), overlap)
         # Headers go last: until one is stored, another attempt releases the lines that wait for it again.
         self.headers.append_new(new_headers, overlap)
 

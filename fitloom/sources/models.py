@@ -25,10 +25,11 @@ MAX_STORED_MODELS = 10_000
 def read_linear_models(spark: SparkSession, data_dir: str, dataset: str, features: Sequence[str]) -> list[LinearModel]:
     """The stored linear models for a dataset, by name. Their lists follow the order of `features`."""
     stored = read_table(spark, data_dir, LINEAR_MODELS).where(F.col("dataset") == dataset)
-    return [
-        LinearModel(row.model, tuple(features), _per_feature(row, "weights", features), row.bias, _scaler(row, features))
-        for row in _registry(stored)
-    ]
+    models = []
+    for row in _registry(stored):
+        weights = _per_feature(row, "weights", features)
+        models.append(LinearModel(row.model, tuple(features), weights, row.bias, _scaler(row, features)))
+    return models
 
 
 def write_linear_models(spark: SparkSession, folder: str, dataset: str, models: Sequence[LinearModel]) -> None:

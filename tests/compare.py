@@ -34,7 +34,7 @@ def assert_same_rows(actual: Table, expected: Table, rtol: float = 1e-9, atol: f
     actual, expected = _to_arrow(actual), _to_arrow(expected)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    expected = pa.table([expected[field.name].cast(_nullable(field.type)) for field in actual.schema], actual.column_names)
+    expected = pa.table({field.name: expected[field.name].cast(_nullable(field.type)) for field in actual.schema})
 
     scalars = [field for field in actual.schema if not pa.types.is_list(field.type)]
     order = [(field.name, "ascending") for field in sorted(scalars, key=lambda each: pa.types.is_floating(each.type))]

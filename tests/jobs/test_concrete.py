@@ -83,7 +83,9 @@ def test_least_squares(spark, odd_dir, whole):
 
 
 def test_ridge_weights(spark, odd_dir, whole):
-    expected = pd.concat(pd.DataFrame({"lam": lam, "term": TERM_NAMES, "weight": whole.fit(3, lam)}) for lam in PENALTIES)
+    expected = pd.concat(
+        pd.DataFrame({"lam": lam, "term": TERM_NAMES, "weight": whole.fit(3, lam)}) for lam in PENALTIES
+    )
     assert_same_rows(concrete.ridge_weights(spark, odd_dir), expected, atol=1e-8)
 
 

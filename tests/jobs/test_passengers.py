@@ -159,7 +159,7 @@ def test_study(spark, odd_dir, dense, tmp_path):
         assert_same_rows(reports[name], table)
     assert reports["completeness"].n_left_out.item() == made_up.TABLES["passengers"]["transported"].null_count
     assert list(reports["prepared_features"].n_missing) == [0] * (len(FULL_TERMS) - 1)
-    assert reports["loss_curves"].groupby("loss_name").size().to_dict() == {"cross_entropy": 1000, "squared_error": 1000}
+    assert dict(reports["loss_curves"].loss_name.value_counts()) == {"cross_entropy": 1000, "squared_error": 1000}
     assert len(reports["histograms"]) == 6 * 40
 
 

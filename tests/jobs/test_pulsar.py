@@ -16,6 +16,7 @@ from tests.compare import assert_same_rows, run_sql, to_pandas
 
 FEATURES = list(PULSAR_FEATURES)
 LOSSES = ("hinge", "logistic")
+SPLITS = ("train", "validation", "test")
 PENALTIES = [1e-4, 1e-3, 0.01, 0.1, 1.0, 10.0]
 
 
@@ -40,7 +41,7 @@ class DenseMargins:
 
     def results(self, weights):
         correct = self.rows.y * (self.design @ weights) > 0
-        shares = {f"{name}_accuracy": correct[self.rows.split == name].mean() for name in ("train", "validation", "test")}
+        shares = {f"{name}_accuracy": correct[self.rows.split == name].mean() for name in SPLITS}
         return {**shares, "weight_norm": np.sqrt(weights[1:] @ weights[1:])}
 
     def sweep(self):

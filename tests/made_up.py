@@ -29,7 +29,8 @@ def add_file(folder: Path, name: str, table: pa.Table, number: int) -> None:
 
 
 def _spoil(random: np.random.Generator, values, gaps: list = GAPS, share: float = 0.03) -> list:
-    return [gaps[random.integers(len(gaps))] if random.random() < share else value for value in np.array(values).tolist()]
+    values = np.array(values).tolist()
+    return [gaps[random.integers(len(gaps))] if random.random() < share else value for value in values]
 
 
 def _pick(random: np.random.Generator, options: list, size: int) -> list:
@@ -57,7 +58,8 @@ def concrete_tests(size: int = 903) -> pa.Table:
 def passengers(size: int = 400, seed: int = 2) -> pa.Table:
     random = np.random.default_rng(seed)
     asleep = random.random(size) < 0.35
-    spends = np.round(random.exponential(400, (len(SPENDS), size))) * (random.random((len(SPENDS), size)) < 0.5) * ~asleep
+    shape = len(SPENDS), size
+    spends = np.round(random.exponential(400, shape)) * (random.random(shape) < 0.5) * ~asleep
     spends[0, :3] = -900
     odds = np.exp(1.5 * asleep + (spends[1] - spends[3] - spends[4]) / 500)
     return pa.table(
@@ -119,7 +121,7 @@ def pulsars(size: int, seed: int, unlabelled: float) -> pa.Table:
     shifts = np.linspace(-0.9, 1.1, len(PULSAR_FEATURES))[:, None]
     features = np.round(np.exp(random.normal(shifts * is_pulsar, 0.6)) * 10 - 5, 3)
     features[:, :10] = features[:, 10:20]
-    columns = {name: [*_spoil(random, values[:-1], share=0.06), None] for name, values in zip(PULSAR_FEATURES, features)}
+    columns = {name: [*_spoil(random, line[:-1], share=0.06), None] for name, line in zip(PULSAR_FEATURES, features)}
     labels = _spoil(random, is_pulsar[:-1] * 1.0, [*GAPS, 2.0, 0.5], unlabelled)
     return pa.table({"candidate_id": random.permutation(size) + 1, **columns, "target_class": [*labels, 0.0]})
 

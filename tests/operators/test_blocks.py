@@ -10,18 +10,28 @@ from fitloom.operators.blocks import FAN_IN, RowBlocks, add_parts, cached, sprea
 @pytest.mark.parametrize("partitions", [1, 3, FAN_IN + 9])
 def test_all_rows_are_summarised_once(spark, partitions):
     numbers = spark.range(0, 1000, 1, partitions).where("id < 900")
-    count, total = RowBlocks(numbers).reduce(lambda block: (len(block["id"]), block["id"].sum()), add_parts)
+    count, total = RowBlocks.of(numbers).reduce(lambda block: (len(block["id"]), block["id"].sum()), add_parts)
     assert (count, total) == (900, sum(range(900)))
 
 
 @pytest.mark.parametrize("partitions", [2, FAN_IN + 1])
 def test_no_rows_give_no_summary(spark, partitions):
-    assert RowBlocks(spark.range(0, 99, 1, partitions).where("id % 2 = 5")).reduce(len, max) is None
+    assert RowBlocks.of(spark.range(0, 99, 1, partitions).where("id % 2 = 5")).reduce(len, max) is None
 
 
 def test_null_arrives_as_nan(spark):
     frame = spark.sql("SELECT explode(array(1D, NULL)) AS x")
-    assert RowBlocks(frame).reduce(lambda block: (np.isnan(block["x"]).sum(),), add_parts) == (1,)
+    assert RowBlocks.of(frame).reduce(lambda block: (np.isnan(block["x"]).sum(),), add_parts) == (1,)
+
+
+def test_cached_blocks_are_rebuilt_when_the_cache_is_lost(spark):
+    def sums(block):
+        return block["id"].sum(), block["even"].sum()
+
+    with RowBlocks.of(spark.range(0, 25_001, 1, 2).selectExpr("id", "id % 2 = 0 AS even")).cached() as blocks:
+        first = blocks.reduce(sums, add_parts)
+        spark.catalog.clearCache()
+        assert blocks.reduce(sums, add_parts) == first == (sum(range(25_001)), 12_501)
 
 
 def test_a_failed_task_is_not_counted_twice(spark):
@@ -30,7 +40,7 @@ def test_a_failed_task_is_not_counted_twice(spark):
             raise RuntimeError("made-up loss of a task after its first batch")
         return (len(block["id"]),)
 
-    assert RowBlocks(spark.range(0, 50_000, 1, 2)).reduce(count_at_second_attempt, add_parts) == (50_000,)
+    assert RowBlocks.of(spark.range(0, 50_000, 1, 2)).reduce(count_at_second_attempt, add_parts) == (50_000,)
 
 
 def test_only_narrow_inputs_are_spread(spark):

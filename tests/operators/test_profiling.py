@@ -70,8 +70,9 @@ def test_whiskers_leave_out_outliers_but_never_end_inside_the_box(spark):
     ]
 
 
-def test_correlation_is_null_without_variation(table):
-    found = {row[:2]: row[2:] for row in correlation.correlation_matrix(table.repartition(3), table.columns).collect()}
+def test_correlation_is_null_without_variation(spark, table):
+    matrix = correlation.Correlations.of(table.repartition(3), table.columns).to_frame(spark)
+    found = {row[:2]: row[2:] for row in matrix.collect()}
     assert len(found) == 9
     assert found[AWKWARD, AWKWARD] == (4, 1.0)
     assert found[AWKWARD, "constant"] == found["constant", AWKWARD] == (4, None)
@@ -83,13 +84,13 @@ def test_correlation_keeps_its_precision_far_from_zero(spark):
     random = np.random.default_rng(0)
     a, noise = random.normal(size=(2, 500))
     frame = local_table(spark, zip(1e8 + a, 1e8 + a + noise), "a double, b double").repartition(3)
-    (row,) = correlation.pair_correlations(frame, [("a", "b")]).collect()
-    assert row.r == pytest.approx(np.corrcoef(a, a + noise)[0, 1], abs=1e-7)
+    r = correlation.Correlations.of(frame, ["a", "b"]).r["a", "b"]
+    assert r == pytest.approx(np.corrcoef(a, a + noise)[0, 1], abs=1e-7)
 
 
 def test_equal_correlations_rank_in_the_listed_order(spark):
     frame = spark.range(9).selectExpr("1 AS flat", "-id AS z", "id AS m", "id AS a", "id * id AS y")
-    ranked = correlation.rank_by_correlation(frame, ["flat", "z", "m", "a"], "y").drop("r")
+    ranked = correlation.Correlations.of(frame, frame.columns).ranking(spark, "y").drop("r")
     assert rows_of(ranked, "place") == [
         ("z", 1, False, True),
         ("m", 2, True, False),

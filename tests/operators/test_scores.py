@@ -38,7 +38,8 @@ def test_row_losses_stay_finite_at_any_score(spark, loss):
 def test_pull_and_curvature_are_the_derivatives_of_a_loss(loss):
     margins, h = np.linspace(-6, 6, 25), 1e-5
     for function, derivative in (loss.value, loss.pull), (loss.pull, loss.curvature):
-        np.testing.assert_allclose((function(margins - h) - function(margins + h)) / (2 * h), derivative(margins), atol=1e-8)
+        decline = (function(margins - h) - function(margins + h)) / (2 * h)
+        np.testing.assert_allclose(decline, derivative(margins), atol=1e-8)
 
 
 def test_models_without_rows_still_get_their_counts(spark):

@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fitloom.functions.columns import local_table
-from fitloom.functions.csv_fields import header_names, split_fields
+from fitloom.functions.csv_fields import split_fields, unquoted
 from fitloom.plans import ingest
 from fitloom.sources.catalog import HEART_DELIVERY
 from fitloom.sources.deliveries import DeliveryLoader
@@ -37,7 +38,7 @@ def test_fields_survive_being_written_as_csv(spark, records):
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows(records)
     fields = local_table(spark, zip(text.getvalue().splitlines()), "line string").withColumn("f", split_fields("line"))
-    assert [row[0] for row in fields.select(header_names("f")).collect()] == records
+    assert [row[0] for row in fields.select(F.transform("f", unquoted)).collect()] == records
 
 
 def test_rejected_lines_keep_their_text_and_reason(spark, lines, tmp_path):
