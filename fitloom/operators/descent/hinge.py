@@ -1,77 +1,110 @@
 """Many steps per pass for the hinge loss, exactly.
 
 A row's subgradient is constant until its margin crosses 1. So a pass adds up the rows that cannot cross while
-the weights stay near the stretch that they are expected to cover next, and lists the few that can. Descent
+the weights stay near the course that they are expected to take next, and lists the few that can. Descent
 continues on that sum and that list until the weights leave the region in which the sum is proven to hold.
 
-The list has a fixed budget. The budget decides only how large the region is, and so how many passes are needed;
+The list has a bounded budget. The budget decides only how large the region is, and so how many passes are needed;
 every row counts in every step, and a pass always yields at least one step.
 """
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from fitloom.operators.descent.progress import Progress
 
-MAX_LISTED_ROWS = 65_536
+# The list grows with the square root of the rows, which balances the cost of stepping against that of a pass.
+LISTED_PER_ROOT = 64
+MAX_LISTED_ROWS = 250_000
 MAX_LISTED_SHARE = 0.2
-# The next stretch is expected to be this many times as long as the last.
+# Rows near the margin are spread unevenly, so each block may offer this many beyond its share of the budget.
+SPARE_ROWS_PER_BLOCK = 16
+# The next stretch of the course is expected to be this many times as long as the last.
 STRETCH_GROWTH = 1.5
 
 
-@dataclass(frozen=True)
-class MarginProbe:
-    """What a task measures along the line from `start` to `end`, listing at most `share` of its rows."""
+class Tally(NamedTuple):
+    """Rows of y * [1, x]: the sum and number of the active ones that are not `listed`, valid within `radius`."""
 
-    start: np.ndarray
-    end: np.ndarray
-    share: float
+    active_sum: np.ndarray
+    n_active: int
+    listed: np.ndarray
+    radius: float
 
-    def measure(self, rows: np.ndarray) -> tuple[np.ndarray, int, np.ndarray, float]:
-        """Of rows y * [1, x]: the sum and count of the unlisted active ones, the list, and the proven radius."""
-        at_start, at_end = rows @ self.start - 1, rows @ self.end - 1
-        gap = np.where(at_start * at_end > 0, np.minimum(np.abs(at_start), np.abs(at_end)), 0)
+
+@dataclass(frozen=True)
+class MarginProbe:
+    """What a task measures about the region between some `corners`, the first of which is the current weights."""
+
+    corners: np.ndarray
+    budget: int
+    n_rows: int
+
+    def measure(self, rows: np.ndarray) -> tuple:
+        """The `Tally` of one block."""
+        offered = SPARE_ROWS_PER_BLOCK + self.budget * len(rows) // self.n_rows
+        return tuple(self._tally(rows, min(offered, self.budget, int(MAX_LISTED_SHARE * len(rows)))))
+
+    def merge(self, left: tuple, right: tuple) -> tuple:
+        """The `Tally` of two sets of rows. Where their lists exceed the budget, the furthest rows join the sum."""
+        left, right = Tally(*left), Tally(*right)
+        pooled = self._tally(np.vstack([left.listed, right.listed]), self.budget)
+        active_sums, active_counts, _, radii = zip(left, right, pooled)
+        return sum(active_sums), sum(active_counts), pooled.listed, min(radii)
+
+    def _tally(self, rows: np.ndarray, budget: int) -> Tally:
+        if len(rows) <= budget:
+            return Tally(np.zeros(rows.shape[1]), 0, rows, math.inf)
+        excess = self.corners @ rows.T - 1
+        gap = np.maximum(np.maximum(excess.min(axis=0), -excess.max(axis=0)), 0)
         clearance = gap / np.linalg.norm(rows, axis=1)
-        budget = int(self.share * len(rows))
-        radius = np.partition(clearance, budget)[budget] if len(rows) else math.inf
+        radius = np.partition(clearance, budget)[budget]
         listed = clearance < radius
-        active = (at_start < 0) & ~listed
-        return active @ rows, int(active.sum()), rows[listed], float(radius)
-
-    @staticmethod
-    def merge(left: tuple, right: tuple) -> tuple:
-        return left[0] + right[0], left[1] + right[1], np.vstack([left[2], right[2]]), min(left[3], right[3])
+        active = (excess[0] < 0) & ~listed
+        return Tally(active @ rows, int(active.sum()), rows[listed], float(radius))
 
 
 class HingeStepper:
-    """Keeps the stretch that one descent is expected to cover next."""
+    """Keeps the course that one descent is expected to take: a straight `stretch` from each of its `origins`.
+
+    Descent often zigzags between two parallel lines; the course then follows both.
+    """
 
     def __init__(self, progress: Progress):
         self.progress = progress
+        self.recent = [progress.weights] * 3
+        self.origins = np.array([progress.weights])
         self.stretch = np.zeros_like(progress.weights)
 
     def probe(self) -> MarginProbe:
         """What the next pass is to measure."""
-        share = min(MAX_LISTED_SHARE, MAX_LISTED_ROWS / self.progress.n_rows)
-        return MarginProbe(self.progress.weights, self.progress.weights + self.stretch, share)
+        n_rows = self.progress.n_rows
+        budget = min(MAX_LISTED_ROWS, LISTED_PER_ROOT * math.isqrt(n_rows))
+        return MarginProbe(np.vstack([self.origins, self.origins + self.stretch]), budget, n_rows)
 
     def advance(self, active_sum: np.ndarray, n_active: int, listed: np.ndarray, radius: float) -> None:
-        """Step for as long as the weights stay within `radius` of the stretch."""
+        """Step for as long as the weights stay within `radius` of the course."""
         progress = self.progress
         path, losses = [progress.weights], []
-        while not losses or (len(losses) < progress.remaining and self._distance(path[-1] - path[0]) < radius):
+        while not losses or (len(losses) < progress.remaining and self._distance(path[-1]) < radius):
             weights = path[-1]
             active = listed @ weights < 1
             pull = active_sum + active @ listed
             losses.append(n_active + np.count_nonzero(active) - pull @ weights)
             path.append(progress.step_from(weights, -pull))
         progress.accept(np.array(path), np.array(losses))
-        # Steps often alternate in direction, which cancels out over an even number of them.
-        self.stretch = STRETCH_GROWTH * (path[-1] - path[len(losses) % 2])
 
-    def _distance(self, offset: np.ndarray) -> float:
-        squared_length = self.stretch @ self.stretch
-        along = min(max(offset @ self.stretch / squared_length, 0), 1) if squared_length else 0
-        return math.hypot(*(offset - along * self.stretch))
+        visited = [*self.recent, *path[1:]]
+        earlier, previous, current = self.recent = visited[-3:]
+        zigzags = (current - previous) @ (previous - earlier) < 0
+        self.origins = np.array([current, previous] if zigzags else [current])
+        # A zigzag cancels out over an even number of steps.
+        self.stretch = STRETCH_GROWTH * (current - path[len(losses) % 2])
+
+    def _distance(self, weights: np.ndarray) -> float:
+        offsets = weights - self.origins
+        along = (offsets @ self.stretch / (self.stretch @ self.stretch or 1)).clip(0, 1)
+        return min(math.hypot(*beside) for beside in offsets - along[:, None] * self.stretch)

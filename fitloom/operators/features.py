@@ -6,6 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom import storage
 from fitloom.functions.columns import column, quote
 from fitloom.operators.joins import join_lookup
 
@@ -47,5 +48,6 @@ def total_features(amounts: Sequence[str]) -> tuple[Column, Column, Column]:
 def with_inverse_frequency_weights(frame: DataFrame, key: str) -> DataFrame:
     """Weight the N rows that have a key by N / `n_same_key`, so that every key carries the same total `weight`."""
     keyed = frame.where(column(key).isNotNull())
-    counts = keyed.groupBy(column(key)).agg(F.count("*").alias("n_same_key"))
-    return join_lookup(keyed, counts, key).withColumn("weight", F.lit(keyed.count()) / F.col("n_same_key"))
+    counts = storage.stage(keyed.groupBy(column(key)).agg(F.count("*").alias("n_same_key")), "key-counts")
+    (n_rows,) = counts.agg(F.sum("n_same_key")).first()
+    return join_lookup(keyed, counts, key).withColumn("weight", F.lit(n_rows) / F.col("n_same_key"))

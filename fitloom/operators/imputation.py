@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import column, quote
 from fitloom.operators.encoding import stack_categories
-from fitloom.operators.profiling import SKETCH_ACCURACY
-from fitloom.operators.quantiles import exact_quantiles
+from fitloom.operators.quantiles import approximate_quantiles, exact_quantiles
 from fitloom.operators.series import Series
 
 
 def column_means(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The mean of each column."""
-    return dict(zip(columns, frame.selectExpr(*(f"avg({quote(name)})" for name in columns)).first()))
+    """The mean of each column, kept within its extremes so that filling a constant column leaves it constant."""
+    means = (f"least(greatest(avg({name}), min({name})), max({name}))" for name in map(quote, columns))
+    return dict(zip(columns, frame.selectExpr(*means).first()))
 
 
 def column_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -25,8 +25,7 @@ def column_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float
 
 def approximate_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """A value near the middle of each column, from a sketch, in a single scan."""
-    sketches = (f"percentile_approx(double({quote(name)}), 0.5D, {SKETCH_ACCURACY})" for name in columns)
-    return dict(zip(columns, frame.selectExpr(*sketches).first()))
+    return {name: median for name, (median,) in zip(columns, approximate_quantiles(frame, columns, [0.5]))}
 
 
 def column_modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, str | bool | None]:

@@ -14,8 +14,8 @@ def join_lookup(
 ) -> DataFrame:
     """Inner or left join of `rows`, whose key is never null, to a lookup with one narrow row per key.
 
-    A lookup within the limit is broadcast. Of a larger one, only the most frequent keys are; the other keys
-    are shuffled, and none of them can hold more than one in `max_broadcast_rows` of the rows.
+    A lookup within the limit is broadcast. Of a larger one, only the keys that hold more than one in
+    `max_broadcast_rows` of the rows are, and there cannot be more of them than that. The rest is shuffled.
     """
     head = lookup.limit(max_broadcast_rows + 1).toArrow()
     if head.num_rows <= max_broadcast_rows:
@@ -23,8 +23,8 @@ def join_lookup(
 
     lookup = storage.stage(lookup, "lookup")
     frequencies = rows.groupBy(column(key)).agg(F.count("*").alias("_rows"))
-    most_frequent = frequencies.orderBy(F.desc("_rows")).limit(max_broadcast_rows).drop("_rows")
-    hot_keys = F.broadcast(storage.stage(most_frequent, "hot-keys"))
+    frequent = frequencies.where(F.col("_rows") > rows.count() // max_broadcast_rows).drop("_rows")
+    hot_keys = F.broadcast(storage.stage(frequent, "hot-keys"))
     hot = rows.join(hot_keys, key, "left_semi").join(F.broadcast(lookup.join(hot_keys, key, "left_semi")), key, how)
     cold = rows.join(hot_keys, key, "left_anti").join(lookup, key, how)
     return hot.unionByName(cold)

@@ -6,18 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fitloom.functions.columns import column, constant, lookup, quote, sql_double
+from fitloom.functions.columns import column, constant, local_table, lookup, quote, sql_double
 from fitloom.operators.encoding import stack_categories
-from fitloom.operators.quantiles import exact_quantiles
+from fitloom.operators.quantiles import approximate_quantiles, exact_quantiles
 from fitloom.operators.ranking import number_rows
 from fitloom.operators.series import Series
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The rank error of a sketched quantile is at most one part in this many.
-SKETCH_ACCURACY = 4000
 # 2 ** 14 registers estimate a distinct count with a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
+# The sketches of all tasks merge in this many groups first, so that no single task receives them all.
+SKETCH_GROUPS = 512
 
 KINDS = ((T.IntegralType, "integer"), (T.FractionalType, "float"), (T.BooleanType, "boolean"), (T.StringType, "text"))
 
@@ -91,9 +91,13 @@ def require_no_gaps(report: DataFrame) -> None:
         raise ValueError(f"These columns still have gaps: {gaps}")
 
 
-def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column."""
-    quartiles = exact_quantiles(Series.of_columns(frame, columns), list(QUARTILES.values()))
+def describe(frame: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles of each column; the last are estimates unless `exact`."""
+    probabilities = list(QUARTILES.values())
+    if exact:
+        quartiles = exact_quantiles(Series.of_columns(frame, columns), probabilities)
+    else:
+        quartiles = approximate_quantiles(frame, columns, probabilities)
     moments = column_statistics(
         frame,
         columns,
@@ -108,22 +112,6 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return moments.selectExpr("column_name", "n_values", "mean", "std", "min_value", *quartile_fields(), "max_value")
 
 
-def approximate_quartiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact count and extremes of each column, with quartiles from a sketch, in a single scan."""
-    probabilities = ", ".join(map(sql_double, QUARTILES.values()))
-    sketched = column_statistics(
-        frame,
-        columns,
-        {
-            "n_values": "count({0})",
-            "min_value": "double(min({0}))",
-            "quartiles": f"percentile_approx(double({{0}}), array({probabilities}), {SKETCH_ACCURACY})",
-            "max_value": "double(max({0}))",
-        },
-    )
-    return sketched.selectExpr("column_name", "n_values", "min_value", *quartile_fields(), "max_value")
-
-
 def quartile_fields() -> list[str]:
     """SQL that unpacks an array column `quartiles` into named columns."""
     return [f"quartiles[{position}] AS {name}" for position, name in enumerate(QUARTILES)]
@@ -133,8 +121,17 @@ def approximate_distinct(frame: DataFrame) -> DataFrame:
     """The number of values in each column and an estimate of how many of them differ."""
     # The sketch takes neither doubles nor booleans and ignores empty text, so it is fed hashes.
     sketch = f"hll_sketch_agg(IF({{0}} IS NULL, NULL, xxhash64({{0}})), {DISTINCT_SKETCH_BITS})"
-    statistics = {"n_values": "count({0})", "approx_distinct": f"hll_sketch_estimate({sketch})"}
-    return column_statistics(frame, frame.columns, statistics).drop("ordinal")
+    grouped = frame.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS)
+    partial = column_statistics(grouped, frame.columns, {"n_values": "count({0})", "sketch": sketch}, by=["_group"])
+    zeros = local_table(frame.sparkSession, [(name, 0) for name in frame.columns], "column_name string, n_values long")
+    return (
+        partial.unionByName(zeros, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
+    )
 
 
 def value_shares(frame: DataFrame, columns: Sequence[str], value: float) -> DataFrame:

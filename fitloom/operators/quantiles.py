@@ -1,4 +1,4 @@
-"""Exact quantiles of columns of any size, without sorting or shuffling their values.
+"""Quantiles of columns of any size, without sorting or shuffling their values.
 
 Spark's `percentile` gathers all distinct values of a column in one task. Here each pass only counts values
 per bucket. The counts show which bucket holds a wanted rank, and the next pass subdivides that bucket, until
@@ -14,11 +14,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.columns import quote
 from fitloom.operators.series import Series, per_series
 
 # The first pass knows no range, so its buckets lie on a logarithmic scale that covers every double.
 BUCKETS_PER_LOG_UNIT = 256
 BUCKETS_PER_RANGE = 4096
+# The rank of a sketched quantile is off by at most this share of the values.
+SKETCH_RANK_ERROR = 2.5e-4
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,14 @@ def exact_quantiles(series: Series, probabilities: Sequence[float]) -> list[list
     ]
 
 
+def approximate_quantiles(
+    frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+) -> list[list[float | None]]:
+    """Estimates for each column from one scan. The sketches merge in a tree; `percentile_approx` uses one task."""
+    estimates = frame.approxQuantile([quote(name) for name in columns], list(probabilities), SKETCH_RANK_ERROR)
+    return [found or [None] * len(probabilities) for found in estimates]
+
+
 def _subdivide(series: Series, searches: dict[tuple, _Search]) -> dict[tuple, _Search]:
     """Advance all searches in one pass. Those in the same range share its buckets."""
     spans = sorted({search.span for search in searches.values()})

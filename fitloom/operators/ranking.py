@@ -46,3 +46,10 @@ def latest_rows(frame: DataFrame, keys: Sequence[str], precedence: Sequence[str]
     winner = F.max_by(F.struct(*map(column, others)), F.struct(*map(column, precedence)))
     latest = frame.groupBy(*map(column, keys)).agg(winner.alias("_winner"))
     return latest.select(*map(column, keys), "_winner.*").select(*map(column, frame.columns))
+
+
+def merge_latest(stored: DataFrame, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """`latest_rows` of both, where `stored` has one row per key. If the changes are few, it is not shuffled."""
+    changed_keys = changes.select(*map(column, keys)).distinct()
+    contested = stored.join(changed_keys, list(keys), "left_semi").unionByName(changes)
+    return stored.join(changed_keys, list(keys), "left_anti").unionByName(latest_rows(contested, keys, precedence))

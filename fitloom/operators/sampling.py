@@ -138,15 +138,22 @@ def _share_of(n_rows: int, share: float) -> int:
 
 
 def sample_rows(frame: DataFrame, row_id: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly min(size, N) rows without replacement. Each task keeps only its `size` smallest draws."""
-    return frame.withColumn("_draw", draw(row_id, "sample", seed)).orderBy("_draw").limit(size).drop("_draw")
+    """Exactly min(size, N) rows without replacement: those with the smallest draws."""
+    # Otherwise every task would send `size` rows to one. The odds that too few remain are below exp(-100).
+    plausible = _is_below(F.col("_draw"), (2 * size + 200) / max(frame.count(), 1))
+    drawn = frame.withColumn("_draw", draw(row_id, "sample", seed))
+    return drawn.where(plausible).orderBy("_draw").limit(size).drop("_draw")
 
 
 def flip_labels(frame: DataFrame, row_id: str, label: str, rate: float = 0.05, seed: int = NOISE_SEED) -> DataFrame:
     """Negate each signed label independently with probability `rate`; adds `flipped` and `<label>_noisy`."""
     if not 0 <= rate <= 1:
         raise ValueError(f"The rate must lie between 0 and 1, not {rate}.")
-    threshold = round(rate * 16**8)
-    flipped = draw(row_id, "noise", seed) < (f"{threshold:08x}" if threshold < 16**8 else ABOVE_ALL_DRAWS)
     noisy = F.when(F.col("flipped"), -column(label)).otherwise(column(label))
-    return frame.withColumn("flipped", flipped).withColumn(f"{label}_noisy", noisy)
+    return frame.withColumn("flipped", _is_below(draw(row_id, "noise", seed), rate)).withColumn(f"{label}_noisy", noisy)
+
+
+def _is_below(draws: Column, share: float) -> Column:
+    """Whether a draw lies in the lowest `share` of all possible ones."""
+    threshold = math.ceil(share * 16**8)
+    return draws < (f"{threshold:08x}" if threshold < 16**8 else ABOVE_ALL_DRAWS)

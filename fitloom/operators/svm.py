@@ -2,9 +2,9 @@
 
 Each model minimises |w|^2 / 2 + C * (summed loss), with an unpenalised bias, by Newton's method in the primal
 (Chapelle, 2007). A pass sums the gradient and Hessian over the distinct training points, for all models at
-once. The hinge is replaced by a softplus that is sharpened from pass to pass, and training ends when the
-duality gap shows the true hinge objective to be within the tolerance of its minimum. That takes 5 to 25
-passes, where first-order solvers such as MLlib's take hundreds and give no such bound.
+once. The hinge is replaced by a softplus that is sharpened from pass to pass. Training ends when an estimate of
+the duality gap puts the true hinge objective within the tolerance of its minimum. That takes 5 to 25 passes,
+where a first-order solver such as MLlib's needs far more, and cannot tell how close it has come.
 """
 
 from collections.abc import Sequence
@@ -19,14 +19,17 @@ from fitloom.functions.columns import quote
 from fitloom.operators.blocks import Block, RowBlocks, add_parts, cached, tiles
 from fitloom.operators.centres import MAX_CENTRES, choose_centres
 from fitloom.operators.descent.losses import miss_probability, softplus
-from fitloom.operators.kernels import LINEAR, Kernel, KernelModel
+from fitloom.operators.kernels import LINEAR, TILE_SIZE, Kernel, KernelModel
 
 MAX_PASSES = 200
 SHARPENING = 0.5
 # The shares of a Newton step whose objective each pass measures, in case the whole step overshoots.
 STEP_SHARES = np.array([1, 0.7, 0.5, 0.35, 0.25, 0.12, 0.06, 0.03, 1e-2, 1e-3, 1e-4, 1e-6, 0])
-# Points whose loss is this close to straight add nothing to the Hessian that would steer a step.
-MIN_BEND = 1e-9
+# Far from the margin a loss is straight, and Newton's method would let the score there jump without limit. So a
+# point is given at least this share of the curvature of a parabola that bounds its loss; more after an overshoot.
+FIRST_DAMPING = 0.04
+# Raising the Hessian's diagonal by this share keeps it positive definite in floating point.
+JITTER = 1e-13
 POINTS_PER_TILE = 512
 # Every task returns a Hessian per model, which is only worth it for a fair number of points.
 MIN_POINTS_PER_TASK = 1024
@@ -64,6 +67,7 @@ class _Trial:
     weights: np.ndarray
     step: np.ndarray
     width: float = 1.0
+    damping: float = FIRST_DAMPING
 
     def measure(self, points: np.ndarray, signs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         """The loss at each share of the step and, at its end, derivatives and the sums for the duality gap."""
@@ -72,21 +76,25 @@ class _Trial:
         slopes, hessian = np.zeros((2, size)), np.zeros((size, size))
         tried = self.weights + np.outer(STEP_SHARES, self.step)
         wanted_margin = 1.0 if self.classifier.loss == "hinge" else 0.0
+        buffer = np.empty((POINTS_PER_TILE, size))
         for tile in tiles(len(points), POINTS_PER_TILE):
             sign, cost = signs[tile], self.classifier.c * counts[tile]
-            terms = np.column_stack([np.ones(len(sign)), self.classifier.kernel(points[tile], self.centres)])
+            terms = buffer[: len(sign)]
+            terms[:, 0] = 1
+            for part in tiles(len(sign), max(1, TILE_SIZE // size)):
+                terms[part, 1:] = self.classifier.kernel(points[tile][part], self.centres)
             shortfalls = wanted_margin - sign * (tried @ terms.T)
             losses += self.width * softplus(shortfalls / self.width) @ cost
 
             shortfall = shortfalls[0]
             pull = miss_probability(-shortfall / self.width)
-            bend = pull * (1 - pull)
-            curvature = cost * bend / self.width
+            curvature = pull * (1 - pull) / self.width
             hinge_sums += np.maximum(shortfall, 0) @ cost, (pull * shortfall) @ cost
             # The gradient, and how it changes with the logarithm of the width.
-            slopes += (sign * np.array([-cost * pull, curvature * shortfall])) @ terms
-            bent = terms[bend > MIN_BEND] * np.sqrt(curvature[bend > MIN_BEND, None])
-            hessian += bent.T @ bent
+            slopes += (sign * cost * np.array([-pull, curvature * shortfall])) @ terms
+            bounding = np.abs(pull - 0.5) / np.maximum(np.abs(shortfall), self.width)
+            terms *= np.sqrt(cost * np.maximum(curvature, self.damping * bounding))[:, None]
+            hessian += terms.T @ terms
         return losses, hinge_sums, slopes, hessian[np.tri(size, dtype=bool)]
 
 
@@ -106,13 +114,14 @@ class _Newton:
         penalties = ((tried @ self.penalty) * tried).sum(axis=1) / 2
         objectives = losses + penalties
         if objectives[0] > objectives[-1] * (1 + 1e-12):
-            self.trial = replace(trial, step=STEP_SHARES[objectives.argmin()] * trial.step)
+            shorter = STEP_SHARES[objectives.argmin()] * trial.step
+            self.trial = replace(trial, step=shorter, damping=min(1.5 * trial.damping, 1))
             return
 
         weights = tried[0]
         gradient = slopes[0] + self.penalty @ weights
         hessian = _symmetric(triangle, len(weights)) + self.penalty
-        hessian[0, 0] += MIN_BEND
+        hessian[np.diag_indices_from(hessian)] *= 1 + JITTER
         newton_step, per_log_width = -np.linalg.solve(hessian, np.column_stack([gradient, slopes[1]])).T
         newton_gap = -gradient @ newton_step
         if classifier.loss == "hinge":

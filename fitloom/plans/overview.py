@@ -17,7 +17,8 @@ __all__ = ["numeric_histograms", "table_overview"]
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at every dataset: its size, and the kind and gaps of each column."""
     datasets = (CONCRETE_TESTS, PASSENGERS, HEART_EXAMS, PULSAR_TRAIN, PULSAR_TEST)
-    return _by_table({each.name: profiling.overview(read_table(spark, data_dir, each)) for each in datasets})
+    tables = {each.name: read_table(spark, data_dir, each, as_stored=True) for each in datasets}
+    return _by_table({name: profiling.overview(table) for name, table in tables.items()})
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,7 @@ def feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     table = KeyedTable(Versions(spark, f"{folder}/passengers"), MERGED_SCHEMA, ["passengerid"], RECORD_PRECEDENCE)
     records = parse_flags(feed.where("passengerid IS NOT NULL"), ROLES.flags)
-    rows = records.select(*PASSENGERS.columns, *RECORD_PRECEDENCE)
-    if not table.exists:
-        rows = rows.unionByName(read_table(spark, data_dir, PASSENGERS), allowMissingColumns=True)
-    table.upsert(rows)
+    without_record = "CAST(NULL AS timestamp) AS recorded_at", "CAST(NULL AS bigint) AS record_id"
+    passengers = read_table(spark, data_dir, PASSENGERS).selectExpr("*", *without_record)
+    table.upsert(records.select(*passengers.columns), initial=passengers)
     return table.read().drop("recorded_at")

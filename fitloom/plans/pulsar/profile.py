@@ -46,6 +46,6 @@ def class_densities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of every feature in a single scan, where exact ones take several."""
-    quartiles = profiling.approximate_quartiles(append_files(*read_files(spark, data_dir)), FEATURES)
-    return quartiles.withColumnRenamed("column_name", "feature")
+    """Estimate the quartiles of every feature from sketches, which take one scan where exact ones take several."""
+    statistics = profiling.describe(append_files(*read_files(spark, data_dir)), FEATURES, exact=False)
+    return statistics.drop("mean", "std").withColumnRenamed("column_name", "feature")

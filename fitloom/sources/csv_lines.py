@@ -44,15 +44,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Drop carriage returns and empty lines, and count a line that was delivered twice only once."""
+    """Drop carriage returns and empty lines."""
     stripped = lines.select(*LINE_KEY, without_carriage_return("line_text").alias("line_text"))
-    return stripped.where("line_text <> ''").distinct()
+    return stripped.where("line_text <> ''")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """The column `names` of each file whose line 1 is among the clean lines; null if its quoting is broken."""
     names = F.transform(split_fields("line_text"), unquoted)
-    return lines.where("line_no = 1").select("file_name", names.alias("names"))
+    return lines.where("line_no = 1").distinct().select("file_name", names.alias("names"))
 
 
 def parse_lines(lines: DataFrame, headers: DataFrame, dataset: Dataset) -> DataFrame:
@@ -136,7 +136,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     """For each file and header field, the narrowest type that fits all of the file's well-formed clean lines."""
     headers = file_headers(lines).where("names IS NOT NULL")
     shapes = headers.selectExpr("file_name", "size(names) AS n_fields")
-    fields = _with_fields(lines, shapes, "inner").selectExpr(
+    fields = _with_fields(lines.distinct(), shapes, "inner").selectExpr(
         "file_name", "posexplode(IF(array_size(fields) = n_fields, fields, NULL)) AS (position, field)"
     )
     text = F.col("text")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from fitloom import storage
 from fitloom.functions.columns import local_table
-from fitloom.operators.ranking import latest_rows
+from fitloom.operators.ranking import latest_rows, merge_latest
 
 logger = logging.getLogger(__name__)
 
@@ -84,7 +84,8 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def append_new(self, rows: DataFrame, overlap: Column | None = None) -> None:
-        """Add the rows whose keys are not stored yet. Only stored rows that meet `overlap` are compared."""
+        """Add a row for each key that is not stored yet. Only stored rows that meet `overlap` are compared."""
+        rows = rows.dropDuplicates(list(self.keys))
         if self.exists:
             stored = self.read() if overlap is None else self.read().where(overlap)
             rows = rows.join(stored, list(self.keys), "left_anti").select(*rows.columns)
@@ -120,8 +121,9 @@ class Versions:
 class KeyedTable:
     """A table that holds, for each key, the row that is greatest in `precedence`.
 
-    An upsert writes only its own rows, and readers merge those with the last full version; every `max_changes`
-    upserts, a new full version is written. As the greatest row wins, upserts may repeat and come in any order.
+    An upsert writes only its own rows, and readers merge those with the last full version. Once more than
+    `max_changes` have piled up, a new full version is written. As the greatest row wins, upserts may repeat and
+    come in any order.
     """
 
     versions: Versions
@@ -130,25 +132,24 @@ class KeyedTable:
     precedence: Sequence[str]
     max_changes: int = 16
 
-    @property
-    def exists(self) -> bool:
-        return bool(self.versions.complete())
-
     def read(self) -> DataFrame:
         """The current rows."""
         paths = self._current_paths()
-        rows = self._rows(paths)
-        return rows if len(paths) < 2 else latest_rows(rows, self.keys, self.precedence)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge rows in, all or none."""
-        paths = self._current_paths()
-        if 0 < len(paths) <= self.max_changes:
-            self.versions.publish(latest_rows(rows, self.keys, self.precedence), "changes")
+        full = self._rows(paths[:1])
+        return merge_latest(full, self._rows(paths[1:]), self.keys, self.precedence) if paths[1:] else full
+
+    def upsert(self, rows: DataFrame, initial: DataFrame | None = None) -> None:
+        """Merge rows in, all or none. A table that does not exist yet starts from `initial`, whose keys are unique."""
+        n_versions = len(self._current_paths())
+        if not n_versions and initial is not None:
+            self.versions.publish(merge_latest(initial, rows, self.keys, self.precedence))
         else:
-            self.versions.publish(latest_rows(rows.unionByName(self._rows(paths)), self.keys, self.precedence))
+            self.versions.publish(latest_rows(rows, self.keys, self.precedence), "changes" if n_versions else "full")
+        if n_versions > self.max_changes:
+            self.versions.publish(self.read())
 
     def _current_paths(self) -> list[str]:
+        """The last full version, followed by the changes since."""
         paths = self.versions.complete()
         return paths[max((index for index, path in enumerate(paths) if path.endswith("-full")), default=0) :]
 

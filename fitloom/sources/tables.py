@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom import storage
@@ -16,12 +16,13 @@ class SchemaError(ValueError):
     """The input does not fit the dataset's declared schema."""
 
 
-def read_table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """The dataset's declared columns, with NaN and infinite numbers turned into null."""
+def read_table(spark: SparkSession, data_dir: str, dataset: Dataset, as_stored: bool = False) -> DataFrame:
+    """The dataset's declared columns, or all columns `as_stored`, with NaN and infinite numbers turned into null."""
     parquet, csv = (f"{data_dir}/{dataset.name}.{suffix}" for suffix in ("parquet", "csv"))
     if not storage.exists(spark, parquet) and storage.exists(spark, csv):
         return read_csv(spark, csv, dataset)
-    return conform(spark.read.parquet(parquet), dataset)
+    stored = spark.read.parquet(parquet)
+    return finite_numbers(stored) if as_stored else conform(stored, dataset)
 
 
 def stream_table(spark: SparkSession, data_dir: str, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
@@ -50,12 +51,12 @@ def conform(frame: DataFrame, dataset: Dataset) -> DataFrame:
         # A cast would match the fields of a struct by position, so they are left as stored and read by name.
         return f"{value if 'struct' in data_type else f'CAST({value} AS {data_type})'} AS {quote(name)}"
 
-    typed = frame.selectExpr(*(declared(name, data_type) for name, data_type in dataset.columns.items()))
-    return typed.withColumns(_finite_doubles(dataset))
+    return finite_numbers(frame.selectExpr(*(declared(*entry) for entry in dataset.columns.items())))
 
 
-def _finite_doubles(dataset: Dataset) -> dict[str, Column]:
-    return {name: finite(name) for name, data_type in dataset.columns.items() if data_type == "double"}
+def finite_numbers(frame: DataFrame) -> DataFrame:
+    """Turn NaN and infinite values into null in every floating-point column."""
+    return frame.withColumns({name: finite(name) for name, kind in frame.dtypes if kind in ("float", "double")})
 
 
 def read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:

@@ -56,7 +56,8 @@ def test_scaling_uses_the_population_deviation(spark):
 
 @pytest.mark.parametrize(("offset", "scale"), [(0.0, 1.0), (1e-8, 1e-8)])
 def test_a_constant_column_scales_to_exactly_zero(spark, offset, scale):
-    frame = spark.range(0, 1001, 1, 7).selectExpr("0.1D AS x")
+    with_gap = spark.range(0, 1001, 1, 7).selectExpr("IF(id = 5, NULL, 0.1D) AS x")
+    frame = imputation.fill_gaps(with_gap, imputation.column_means(with_gap, ["x"]))
     scaler = Scaler.fit(frame, ["x"], offset)
     assert scaler.scales == (scale,)
     assert rows_of(scaler.apply(frame).distinct()) == [(0.0,)]

@@ -27,7 +27,7 @@ def test_describe(table):
 def test_a_table_without_rows(table):
     nothing = table.limit(0)
     assert rows_of(profiling.describe(nothing, ["constant"])) == [("constant", 0, *[None] * 7)]
-    assert rows_of(profiling.approximate_quartiles(nothing, ["constant"])) == [("constant", 0, *[None] * 5)]
+    assert rows_of(profiling.describe(nothing, [AWKWARD], exact=False)) == [(AWKWARD, 0, *[None] * 7)]
     assert rows_of(profiling.approximate_distinct(nothing.select("empty"))) == [("empty", 0, 0)]
     assert rows_of(profiling.value_shares(nothing, ["constant"], 0)) == [("constant", 0, None)]
     assert rows_of(profiling.value_counts(nothing, "constant")) == []

@@ -47,6 +47,16 @@ def test_many_distinct_points_train_in_several_tasks_on_few_centres(spark):
     assert np.mean((model.score(held_out) > 0) == (np.hypot(*held_out.T) < 1.2)) > 0.97
 
 
+def test_training_converges_when_each_point_stands_for_millions_of_rows(spark):
+    random = np.random.default_rng(2)
+    points = np.round(random.normal(size=(900, 2)), 1)
+    labels = random.random(900) < brute_force.probability(2 * points[:, 0])
+    heavy = [Classifier("model", each, c=1e7, tolerance=2e-4) for each in (LINEAR, RbfKernel(0.1), RbfKernel(10.0))]
+    solutions = fit(spark, points, labels * 1.0, *heavy)
+    straight, smooth, wiggly = (solution.objective for solution in solutions)
+    assert wiggly < smooth < straight
+
+
 def test_training_that_cannot_work_fails_clearly(spark):
     with pytest.raises(ValueError, match="both classes"):
         fit(spark, np.eye(2), [1, 1], Classifier("model"))
