@@ -63,6 +63,11 @@ def text_flag(text: Column) -> Column:
     return F.when(text == "True", True).when(text == "False", False)
 
 
+def flag_text_sql(flag: str) -> str:
+    """The inverse of `text_flag`, as SQL text."""
+    return f"CASE {flag} WHEN true THEN 'True' WHEN false THEN 'False' END"
+
+
 def signed_label(name: str) -> Column:
     """+1 for class 1 and -1 for everything else, a missing label included."""
     return F.expr(f"IF({quote(name)} = 1, 1, -1)")

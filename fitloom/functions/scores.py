@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import quote
 
+# Scores are clipped to this size before they are exponentiated.
 SCORE_CLIP = 500.0
 
 

@@ -3,7 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -17,6 +17,9 @@ Block = dict[str, np.ndarray]
 
 # No process merges more than about this many partition summaries.
 FAN_IN = 32
+MIN_CACHED_BLOCK_ROWS = 8192
+# Intermediate matrices of this many numbers stay in a core's cache.
+TILE_SIZE = 32_768
 
 
 def spread(frame: DataFrame, tasks_per_core: float = 0.5) -> DataFrame:
@@ -45,6 +48,11 @@ def as_columns(vectors: pa.Array, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).T.copy()
 
 
+def as_matrix(block: Block) -> np.ndarray:
+    """A block as a matrix with one line per column."""
+    return np.array(list(block.values()))
+
+
 def add_parts(left: tuple, right: tuple) -> tuple:
     """Merge two summaries whose parts are all sums."""
     return tuple(a + b for a, b in zip(left, right))
@@ -66,16 +74,26 @@ class RowBlocks:
     def partitions(self) -> int:
         return self.frame.rdd.getNumPartitions()
 
-    @contextmanager
-    def cached(self) -> Iterator["RowBlocks"]:
+    def cached(self) -> AbstractContextManager["RowBlocks"]:
         """The same rows for many passes. They are cached as whole matrices, so no pass converts them row by row."""
+        return self.derived(as_matrix, self.names)
+
+    @contextmanager
+    def derived(
+        self, transform: Callable[[Block], np.ndarray], names: Sequence[str], share: float = 1.0
+    ) -> Iterator["RowBlocks"]:
+        """Cache what `transform` makes of each block: a matrix with a line per name, for about `share` of the rows."""
+        source_names, source = self.names, self.frame
+        if share < 1:
+            cores = source.sparkSession.sparkContext.defaultParallelism
+            source = source.coalesce(max(cores, math.ceil(share * self.partitions)))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch({"matrix": [matrix.tobytes()]}) for matrix in _matrices(batches, width))
+            for matrix in _joined(map(transform, _blocks(batches, source_names))):
+                yield pa.record_batch({"matrix": [matrix.tobytes()]})
 
-        width = len(self.names)
-        with cached(self.frame.mapInArrow(pack, "matrix binary")) as packed:
-            yield RowBlocks(self.names, packed)
+        with cached(source.mapInArrow(pack, "matrix binary")) as packed:
+            yield RowBlocks(names, packed)
 
     def reduce[Summary](
         self, summarise: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary]
@@ -87,8 +105,7 @@ class RowBlocks:
             return right if left is None else left if right is None else merge(left, right)
 
         def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (dict(zip(names, matrix)) for matrix in _matrices(batches, len(names)))
-            summary = reduce(merge_found, map(summarise, blocks), None)
+            summary = reduce(merge_found, map(summarise, _blocks(batches, names)), None)
             if summary is not None:
                 yield pa.record_batch({"summary": [pickle.dumps(summary)]})
 
@@ -100,10 +117,24 @@ class RowBlocks:
         return summaries.treeAggregate(None, merge_found, merge_found, depth)
 
 
-def _matrices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
-    """Each batch of rows, or each cached matrix, as an array with one line per column."""
+def _blocks(batches: Iterator[pa.RecordBatch], names: Sequence[str]) -> Iterator[Block]:
+    """A block for each batch of rows, or for each cached matrix."""
     for batch in batches:
         if "matrix" in batch.schema.names:
-            yield from (np.frombuffer(cell.as_buffer()).reshape(width, -1) for cell in batch["matrix"])
+            for cell in batch["matrix"]:
+                yield dict(zip(names, np.frombuffer(cell.as_buffer()).reshape(len(names), -1)))
         elif batch.num_rows:
-            yield as_columns(batch["row"], width)
+            yield dict(zip(names, as_columns(batch["row"], len(names))))
+
+
+def _joined(matrices: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join small matrices side by side, and leave out empty ones."""
+    pending, n_rows = [], 0
+    for matrix in matrices:
+        pending.append(matrix)
+        n_rows += matrix.shape[1]
+        if n_rows >= MIN_CACHED_BLOCK_ROWS:
+            yield np.hstack(pending)
+            pending, n_rows = [], 0
+    if n_rows:
+        yield np.hstack(pending)

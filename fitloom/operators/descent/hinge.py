@@ -1,110 +1,204 @@
 """Many steps per pass for the hinge loss, exactly.
 
 A row's subgradient is constant until its margin crosses 1. So a pass adds up the rows that cannot cross while
-the weights stay near the course that they are expected to take next, and lists the few that can. Descent
-continues on that sum and that list until the weights leave the region in which the sum is proven to hold.
+the weights stay near the course that they are expected to take next. Descent then needs only that sum and the
+rows that can cross, until the weights leave the region in which the sum is proven to hold.
 
-The list has a bounded budget. The budget decides only how large the region is, and so how many passes are needed;
-every row counts in every step, and a pass always yields at least one step.
+In a large table those rows are a band that is cached on the executors and treated in the same way, ever more
+narrowly. Only the few rows nearest the margin of a small table or band are listed in the result of a pass.
+The sizes chosen here decide how many passes are needed, never the outcome: every row counts in every step.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 
+from fitloom.operators.blocks import Block, RowBlocks, as_matrix
 from fitloom.operators.descent.progress import Progress
 
+# More rows than this are narrowed to a band of about that share of them.
+MAX_DIRECT_ROWS = 4_000_000
+BAND_SHARE = 0.1
 # The list grows with the square root of the rows, which balances the cost of stepping against that of a pass.
-LISTED_PER_ROOT = 64
-MAX_LISTED_ROWS = 250_000
+LISTED_PER_ROOT = 32
+MAX_LISTED_ROWS = 50_000
 MAX_LISTED_SHARE = 0.2
-# Rows near the margin are spread unevenly, so each block may offer this many beyond its share of the budget.
+# Rows near the margin are spread unevenly, so each block may offer this many beyond its share of the list.
 SPARE_ROWS_PER_BLOCK = 16
-# The next stretch of the course is expected to be this many times as long as the last.
+# The length of the next stretch relative to the last, and of a band's first stretch relative to the whole band's.
 STRETCH_GROWTH = 1.5
+FIRST_STRETCH_IN_BAND = 0.3
+
+
+@dataclass(frozen=True)
+class Course:
+    """Where the weights are expected to go: a straight `stretch` from each of the `origins`.
+
+    The first origin is the current weights. Descent often zigzags between two parallel lines, and the previous
+    weights are then a second origin.
+    """
+
+    origins: np.ndarray
+    stretch: np.ndarray
+
+    @classmethod
+    def after(cls, path: Sequence[np.ndarray], n_steps: int) -> "Course":
+        """The course that continues the last `n_steps` steps of a path."""
+        zigzags = len(path) > 2 and (path[-1] - path[-2]) @ (path[-2] - path[-3]) < 0
+        # A zigzag cancels out over an even number of steps.
+        covered = path[-1] - path[-1 - n_steps // 2 * 2]
+        return cls(np.array([path[-1], path[-2]] if zigzags else [path[-1]]), STRETCH_GROWTH * covered)
+
+    def distance(self, weights: np.ndarray) -> float:
+        """How far some weights are off this course."""
+        offsets = weights - self.origins
+        along = (offsets @ self.stretch / (self.stretch @ self.stretch or 1)).clip(0, 1)
+        return min(math.hypot(*beside) for beside in offsets - along[:, None] * self.stretch)
+
+    def clearance(self, rows: np.ndarray) -> np.ndarray:
+        """For rows of y * [1, x], how far the weights must at least get off this course to move a margin past 1."""
+        excess = np.vstack([self.origins, self.origins + self.stretch]) @ rows.T - 1
+        return np.maximum(np.maximum(excess.min(axis=0), -excess.max(axis=0)), 0) / np.linalg.norm(rows, axis=1)
 
 
 class Tally(NamedTuple):
-    """Rows of y * [1, x]: the sum and number of the active ones that are not `listed`, valid within `radius`."""
+    """The `active_sums` of the rows that are not `listed`, which hold within `radius` of the course."""
 
-    active_sum: np.ndarray
-    n_active: int
+    sums: np.ndarray
     listed: np.ndarray
     radius: float
+    n_rows: int = 0
+    # The radius that a band would have, times `n_rows`, so that adding tallies averages it.
+    band_radii: float = 0.0
+
+
+def active_sums(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The sum of the rows whose margin is below 1, followed by their number."""
+    active = rows @ weights < 1
+    return np.append(active @ rows, np.count_nonzero(active))
 
 
 @dataclass(frozen=True)
 class MarginProbe:
-    """What a task measures about the region between some `corners`, the first of which is the current weights."""
+    """What a task measures about `n_rows` rows along a course: a `Tally`, as a plain tuple."""
 
-    corners: np.ndarray
-    budget: int
+    course: Course
     n_rows: int
 
+    @property
+    def budget(self) -> int:
+        return min(MAX_LISTED_ROWS, LISTED_PER_ROOT * math.isqrt(self.n_rows))
+
     def measure(self, rows: np.ndarray) -> tuple:
-        """The `Tally` of one block."""
-        offered = SPARE_ROWS_PER_BLOCK + self.budget * len(rows) // self.n_rows
-        return tuple(self._tally(rows, min(offered, self.budget, int(MAX_LISTED_SHARE * len(rows)))))
+        """Tally one block."""
+        if not len(rows):
+            return tuple(Tally(np.zeros(rows.shape[1] + 1), rows, math.inf))
+        clearance = self.course.clearance(rows)
+        offered = min(SPARE_ROWS_PER_BLOCK + self.budget * len(rows) // self.n_rows, self.budget)
+        ranks = [min(offered, int(MAX_LISTED_SHARE * len(rows))), int(BAND_SHARE * len(rows))]
+        radius, band_radius = np.partition(clearance, ranks)[ranks]
+        return *self._split(rows, clearance < radius), radius, len(rows), band_radius * len(rows)
 
     def merge(self, left: tuple, right: tuple) -> tuple:
-        """The `Tally` of two sets of rows. Where their lists exceed the budget, the furthest rows join the sum."""
+        """Add two tallies. Where their lists exceed the budget, the rows furthest from the margin join the sums."""
         left, right = Tally(*left), Tally(*right)
-        pooled = self._tally(np.vstack([left.listed, right.listed]), self.budget)
-        active_sums, active_counts, _, radii = zip(left, right, pooled)
-        return sum(active_sums), sum(active_counts), pooled.listed, min(radii)
-
-    def _tally(self, rows: np.ndarray, budget: int) -> Tally:
-        if len(rows) <= budget:
-            return Tally(np.zeros(rows.shape[1]), 0, rows, math.inf)
-        excess = self.corners @ rows.T - 1
-        gap = np.maximum(np.maximum(excess.min(axis=0), -excess.max(axis=0)), 0)
-        clearance = gap / np.linalg.norm(rows, axis=1)
-        radius = np.partition(clearance, budget)[budget]
-        listed = clearance < radius
-        active = (excess[0] < 0) & ~listed
-        return Tally(active @ rows, int(active.sum()), rows[listed], float(radius))
+        sums, radius = left.sums + right.sums, min(left.radius, right.radius)
+        listed = np.vstack([left.listed, right.listed])
+        if len(listed) > self.budget:
+            clearance = self.course.clearance(listed)
+            radius = min(radius, np.partition(clearance, self.budget)[self.budget])
+            dropped_sums, listed = self._split(listed, clearance < radius)
+            sums += dropped_sums
+        return sums, listed, radius, left.n_rows + right.n_rows, left.band_radii + right.band_radii
 
+    def _split(self, rows: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights = self.course.origins[0]
+        return active_sums(rows, weights) - active_sums(rows[near], weights), rows[near]
 
-class HingeStepper:
-    """Keeps the course that one descent is expected to take: a straight `stretch` from each of its `origins`.
 
-    Descent often zigzags between two parallel lines; the course then follows both.
-    """
+@dataclass
+class HingeStepper:
+    """Steps one descent on about `n_rows` rows of a table or band; `rows_of` turns a block into y * [1, x]."""
 
-    def __init__(self, progress: Progress):
-        self.progress = progress
-        self.recent = [progress.weights] * 3
-        self.origins = np.array([progress.weights])
-        self.stretch = np.zeros_like(progress.weights)
+    progress: Progress
+    blocks: RowBlocks
+    rows_of: Callable[[Block], np.ndarray]
+    n_rows: int
+    path: list[np.ndarray]
+    course: Course
+    # For a band: each (course, radius) that encloses it, and the sums of the rows outside it, which hold in there.
+    bounds: Sequence[tuple[Course, float]] = ()
+    outside_sums: np.ndarray | float = 0.0
+
+    @classmethod
+    def on_table(cls, progress: Progress, blocks: RowBlocks, rows_of: Callable[[Block], np.ndarray]) -> "HingeStepper":
+        """A stepper for all the training rows, with no course to expect yet."""
+        standing = Course(np.array([progress.weights]), np.zeros_like(progress.weights))
+        return cls(progress, blocks, rows_of, progress.n_rows, [progress.weights], standing)
 
     def probe(self) -> MarginProbe:
         """What the next pass is to measure."""
-        n_rows = self.progress.n_rows
-        budget = min(MAX_LISTED_ROWS, LISTED_PER_ROOT * math.isqrt(n_rows))
-        return MarginProbe(np.vstack([self.origins, self.origins + self.stretch]), budget, n_rows)
-
-    def advance(self, active_sum: np.ndarray, n_active: int, listed: np.ndarray, radius: float) -> None:
-        """Step for as long as the weights stay within `radius` of the course."""
-        progress = self.progress
-        path, losses = [progress.weights], []
-        while not losses or (len(losses) < progress.remaining and self._distance(path[-1]) < radius):
-            weights = path[-1]
-            active = listed @ weights < 1
-            pull = active_sum + active @ listed
-            losses.append(n_active + np.count_nonzero(active) - pull @ weights)
-            path.append(progress.step_from(weights, -pull))
-        progress.accept(np.array(path), np.array(losses))
-
-        visited = [*self.recent, *path[1:]]
-        earlier, previous, current = self.recent = visited[-3:]
-        zigzags = (current - previous) @ (previous - earlier) < 0
-        self.origins = np.array([current, previous] if zigzags else [current])
-        # A zigzag cancels out over an even number of steps.
-        self.stretch = STRETCH_GROWTH * (current - path[len(losses) % 2])
-
-    def _distance(self, weights: np.ndarray) -> float:
-        offsets = weights - self.origins
-        along = (offsets @ self.stretch / (self.stretch @ self.stretch or 1)).clip(0, 1)
-        return min(math.hypot(*beside) for beside in offsets - along[:, None] * self.stretch)
+        return MarginProbe(self.course, self.n_rows)
+
+    def advance(self, *measurements) -> None:
+        """Take as many steps as the pass has proven, and at least one."""
+        tally, start = Tally(*measurements), len(self.path)
+        # A band that equal rows have kept from shrinking is not narrowed again.
+        if MAX_DIRECT_ROWS < tally.n_rows < self.n_rows / BAND_SHARE / 2 and tally.band_radii:
+            self._step_in_band(tally)
+        else:
+            self._step_on_list(tally)
+        self.course = Course.after(self.path, len(self.path) - start)
+
+    def _step_on_list(self, tally: Tally) -> None:
+        progress, bounds = self.progress, [(self.course, tally.radius), *self.bounds]
+        losses = []
+        while not losses or (len(losses) < progress.remaining and _within(bounds, self.path[-1])):
+            weights = self.path[-1]
+            sums = self.outside_sums + tally.sums + active_sums(tally.listed, weights)
+            pull, n_active = sums[:-1], sums[-1]
+            losses.append(n_active - pull @ weights)
+            self.path.append(progress.step_from(weights, -pull))
+        progress.accept(np.array(self.path[-1 - len(losses) :]), np.array(losses))
+
+    def _step_in_band(self, tally: Tally) -> None:
+        course, radius, rows_of = self.course, tally.band_radii / tally.n_rows, self.rows_of
+
+        def band_of(block: Block) -> np.ndarray:
+            rows = rows_of(block)
+            return rows[course.clearance(rows) < radius].T
+
+        terms = [f"term_{index}" for index in range(len(course.stretch))]
+        with self.blocks.derived(band_of, terms, BAND_SHARE) as band:
+            inner = replace(
+                self,
+                blocks=band,
+                rows_of=_band_rows,
+                n_rows=math.ceil(BAND_SHARE * tally.n_rows),
+                course=Course(course.origins, FIRST_STRETCH_IN_BAND * course.stretch),
+                bounds=[(course, radius), *self.bounds],
+            )
+            first = inner._measure()
+            inner.outside_sums = self.outside_sums + self._total(tally) - self._total(first)
+            inner.advance(*first)
+            while self.progress.remaining and _within(inner.bounds, self.path[-1]):
+                inner.advance(*inner._measure())
+
+    def _total(self, tally: Tally) -> np.ndarray:
+        return tally.sums + active_sums(tally.listed, self.path[-1])
+
+    def _measure(self) -> Tally:
+        probe, rows_of = self.probe(), self.rows_of
+        found = self.blocks.reduce(lambda block: probe.measure(rows_of(block)), probe.merge)
+        return Tally(*(found or probe.measure(np.empty((0, len(self.path[-1]))))))
+
+
+def _band_rows(block: Block) -> np.ndarray:
+    return as_matrix(block).T
+
+
+def _within(bounds: Sequence[tuple[Course, float]], weights: np.ndarray) -> bool:
+    return all(course.distance(weights) < radius for course, radius in bounds)

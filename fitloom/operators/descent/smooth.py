@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from fitloom.operators.blocks import add_parts, tiles
+from fitloom.operators.blocks import TILE_SIZE, add_parts, tiles
 from fitloom.operators.descent.losses import SmoothLoss
 from fitloom.operators.descent.progress import Progress
 
@@ -31,8 +31,6 @@ GRADIENT_SPACING = 1.08
 HESSIAN_SPACING = 1.5
 INTERPOLATION_POINTS = 10
 
-# Intermediate matrices of this many numbers stay in a core's cache.
-TILE_SIZE = 65_536
 MIN_TILE_ROWS = 64
 
 

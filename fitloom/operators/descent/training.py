@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -52,7 +53,7 @@ def descend(
     )
     with RowBlocks.of(inputs).cached() as blocks:
         censuses = _measure(blocks, [(descent, _Census) for descent in descents])
-        steppers = [_stepper(descent, *census, resume or {}) for descent, census in zip(descents, censuses)]
+        steppers = [_stepper(blocks, descent, *census, resume or {}) for descent, census in zip(descents, censuses)]
         everything = [stepper.progress for stepper in steppers]
         while unfinished := [stepper for stepper in steppers if stepper.progress.remaining]:
             probes = [(stepper.progress.descent, stepper.probe()) for stepper in unfinished]
@@ -65,7 +66,7 @@ def descend(
 
 
 def _stepper(
-    descent: Descent, n_rows: int, squares: np.ndarray, resume: Mapping[str, Progress]
+    blocks: RowBlocks, descent: Descent, n_rows: int, squares: np.ndarray, resume: Mapping[str, Progress]
 ) -> SmoothStepper | HingeStepper:
     if not n_rows:
         raise ValueError(f"There are no rows to train '{descent.name}' on.")
@@ -77,7 +78,7 @@ def _stepper(
     if isinstance(descent.loss, SmoothLoss):
         return SmoothStepper(progress, np.sqrt(squares / n_rows))
     if descent.loss is HINGE:
-        return HingeStepper(progress)
+        return HingeStepper.on_table(progress, blocks, partial(_signed_rows, descent))
     raise ValueError(f"The loss of '{descent.name}' is neither smooth nor the hinge.")
 
 
@@ -89,7 +90,7 @@ def _measure(blocks: RowBlocks, probes: Sequence[tuple]) -> list[tuple]:
         for descent, probe in probes:
             inputs = descent.features, descent.label, descent.where
             if inputs != last_inputs:
-                last_inputs, rows = inputs, _signed_rows(block, *inputs)
+                last_inputs, rows = inputs, _signed_rows(descent, block)
             summaries.append(probe.measure(rows))
         return summaries
 
@@ -104,12 +105,12 @@ def _mask_column(condition: str) -> str:
     return f"_where_{condition.encode().hex()}"
 
 
-def _signed_rows(block: Block, features: Sequence[str], label: str, condition: str) -> np.ndarray:
-    """Rows of y * [1, x] with y = +-1, whose product with the weights is the margin."""
-    chosen = np.flatnonzero(block[_mask_column(condition)] == 1)
-    labels = block[label][chosen]
+def _signed_rows(descent: Descent, block: Block) -> np.ndarray:
+    """A descent's rows as y * [1, x] with y = +-1, whose product with the weights is the margin."""
+    chosen = np.flatnonzero(block[_mask_column(descent.where)] == 1)
+    labels = block[descent.label][chosen]
     signs = np.select([labels > 0, labels <= 0], [1.0, -1.0], np.nan)
-    return np.array([signs, *(block[name][chosen] * signs for name in features)]).T
+    return np.array([signs, *(block[name][chosen] * signs for name in descent.features)]).T
 
 
 def loss_curves(spark: SparkSession, finished: Sequence[Progress], after_update: bool) -> DataFrame:

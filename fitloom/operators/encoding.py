@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import column, constant, quote, text_flag
+from fitloom.functions.columns import column, constant, flag_text_sql, quote, text_flag
 
 # Every category becomes a column, so a column with more values than this is taken for an identifier.
 MAX_CATEGORIES = 1000
@@ -27,7 +27,7 @@ def stack_categories(frame: DataFrame, columns: Sequence[str], keep: Sequence[st
     """The non-null values of the columns as rows of (column_name, category). Booleans read 'True' or 'False'."""
     types = dict(frame.dtypes)
     texts = ", ".join(
-        f"initcap(string({quote(name)}))" if types[name] == "boolean" else f"string({quote(name)})" for name in columns
+        flag_text_sql(quote(name)) if types[name] == "boolean" else f"string({quote(name)})" for name in columns
     )
     stacked = frame.selectExpr(*map(quote, keep), f"posexplode(array({texts})) AS (_position, category)")
     name = F.get(constant(columns, "array<string>"), "_position")

@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import constant, quote
-from fitloom.operators.blocks import tiles
+from fitloom.operators.blocks import TILE_SIZE, tiles
 from fitloom.operators.linear import LinearModel
 from fitloom.operators.scaling import Scaler
 
-# Kernel matrices of this many numbers stay in a core's cache.
-TILE_SIZE = 65_536
 # Similarities below exp(-300) count as 0: their products would be subnormal numbers, which are very slow.
 MIN_EXPONENT = -300.0
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import column
 
+# The seed of splits, folds and samples, and that of label noise.
 DEFAULT_SEED = 42
 NOISE_SEED = 0
 # The fold of the rows left over by equal folds: they always train and never validate.

@@ -15,14 +15,16 @@ from fitloom.operators.linear import LinearModel
 
 Range = tuple[float, float] | None
 
+# The spacing of a grid and how far it extends past the data, in scaled units, and the points of a boundary line.
 GRID_STEP = 0.02
 GRID_PADDING = 0.5
-POINTS_PER_TASK = 131_072
-MAX_GRID_TASKS = 10_000
 BOUNDARY_POINTS = 200
 # With a weight this small on the vertical axis, the boundary is too steep to be drawn as y of x.
 MIN_VERTICAL_WEIGHT = 1e-6
 
+POINTS_PER_TASK = 65_536
+MAX_GRID_TASKS = 10_000
+
 
 def feature_ranges(frame: DataFrame, features: Sequence[str]) -> list[Range]:
     """The smallest and largest value of each feature, or None without values."""

@@ -21,7 +21,7 @@ CELLS_PER_CENTRE = 8
 # The side of a grid cell, in units of the kernel's width 1 / sqrt(gamma).
 CELL_SIDE = 0.25
 # Centres are added until they leave this share of the kernel's variance over the rows unexplained ...
-UNEXPLAINED_SHARE = 1e-6
+UNEXPLAINED_SHARE = 1e-5
 # ... but none that the others already explain to within this, since it would make their matrix singular.
 MIN_NOVELTY = 1e-5
 

@@ -17,9 +17,9 @@ from fitloom.sources.catalog import CONCRETE_FEATURES as FEATURES
 STRENGTH = "csmpa"
 MEASUREMENTS = (*FEATURES, STRENGTH)
 
+# The highest polynomial degree, the number of folds, and the ridge penalties that are compared.
 MAX_DEGREE = 3
 FOLDS = 5
-# The ridge penalties that are compared.
 PENALTIES = (1e-4, 1e-3, 0.01, 0.1, 1.0, 10.0, 100.0)
 
 _TEST_GROUP = FOLDS

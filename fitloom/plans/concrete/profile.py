@@ -8,6 +8,7 @@ from fitloom.plans.concrete.experiment import FEATURES, MEASUREMENTS, STRENGTH
 from fitloom.sources.catalog import CONCRETE_TESTS
 from fitloom.sources.tables import read_table
 
+# Bins per histogram, the share of zeros that counts as many, and how many features get a scatter chart.
 BINS = 30
 MANY_ZEROS_SHARE = 0.1
 TOP_FEATURES = 3

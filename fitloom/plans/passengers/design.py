@@ -18,6 +18,7 @@ ZERO_SPEND = "ZeroSpend"
 LOG_SPEND = "LogSpend"
 SPLITS = ("train", "validation", "test")
 
+# The number and size of the descent steps.
 STEPS = 1000
 STEP_SIZE = 0.1
 

@@ -8,6 +8,7 @@ from fitloom.plans.passengers.design import LABEL, ROLES
 from fitloom.sources.catalog import PASSENGERS, SPENDS
 from fitloom.sources.tables import read_table
 
+# Bins per histogram, and rows in a preview.
 BINS = 40
 PREVIEW_ROWS = 5
 

@@ -17,9 +17,10 @@ from fitloom.plans.passengers.design import LABEL, SPLITS, STEPS, ZERO_SPEND, Pa
 from fitloom.sources.catalog import PASSENGERS
 from fitloom.sources.tables import read_table
 
-# The L2 penalties that are compared.
+# The L2 penalties that are compared, and the steps of a cross-validation fit.
 PENALTIES = (0.0, 1e-4, 1e-3, 0.01, 0.1, 1.0)
 CV_STEPS = 500
+# How many weights explain the tuned model, and the two features in which its boundary is drawn.
 TOP_WEIGHTS = 3
 BOUNDARY_AXES = ("cryosleep", ZERO_SPEND)
 

@@ -20,14 +20,15 @@ from fitloom.sources.tables import read_table
 LABEL = "target_class"
 LOSSES = (HINGE, LOGISTIC)
 
+# The share of the train file that trains, and what is added to each deviation so that none is zero.
 TRAIN_SHARE = 0.75
-# Added to every deviation, so that a constant feature is not divided by zero.
 DEVIATION_OFFSET = 1e-8
+# The number and largest size of the descent steps, the usual L2 penalty, and the penalties that are compared.
 STEPS = 2000
 MAX_STEP_SIZE = 1e-3
 PENALTY = 1e-3
-# The L2 penalties that are compared.
 PENALTIES = (1e-4, 1e-3, 0.01, 0.1, 1.0, 10.0)
+# Rows in a sample for inspection or for a chart.
 SAMPLE_SIZE = 3000
 
 

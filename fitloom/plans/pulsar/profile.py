@@ -7,6 +7,7 @@ from fitloom.operators import distributions, profiling
 from fitloom.plans.pulsar.experiment import FEATURES, LABEL, append_files, read_files
 from fitloom.plans.pulsar.preparation import median_imputation
 
+# Bins per histogram.
 BINS = 40
 
 

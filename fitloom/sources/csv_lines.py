@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom import storage
 from fitloom.functions.columns import constant, quote, text_flag
 from fitloom.functions.csv_fields import (
     decimal_number,
@@ -134,8 +135,8 @@ def _integer(text: Column) -> Column:
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """For each file and header field, the narrowest type that fits all of the file's well-formed clean lines."""
-    headers = file_headers(lines).where("names IS NOT NULL")
-    shapes = headers.selectExpr("file_name", "size(names) AS n_fields")
+    headers = storage.stage(file_headers(lines), "headers")
+    shapes = headers.selectExpr("file_name", "array_size(names) AS n_fields")
     fields = _with_fields(lines.distinct(), shapes, "inner").selectExpr(
         "file_name", "posexplode(IF(array_size(fields) = n_fields, fields, NULL)) AS (position, field)"
     )

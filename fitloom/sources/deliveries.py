@@ -33,23 +33,20 @@ class DeliveryLoader:
 
     def load(self, lines: DataFrame) -> None:
         """Add rows of (file_name, line_no, line_text)."""
-        headers = new_headers = file_headers(clean_lines(lines))
-        overlap = None
-        if self.accepted.exists:
+        lines = clean_lines(lines)
+        headers = file_headers(lines)
+        overlap = F.lit(True)
+        if self.quarantine.exists:
             # Parquet statistics then skip the earlier deliveries whose names lie outside this load's range.
             overlap = F.col("file_name").between(*lines.agg(F.min("file_name"), F.max("file_name")).first())
-            known_headers = self.headers.read().where(overlap)
-            new_headers = new_headers.join(known_headers, "file_name", "left_anti")
-            headers = known_headers.unionByName(new_headers)
             waiting = self.quarantine.read().where(overlap & (F.col("reason") == NO_HEADER))
-            released = join_lookup(waiting, new_headers.select("file_name"), "file_name")
-            lines = lines.select(*LINE_KEY, "line_text").union(released.select(*LINE_KEY, "line_text"))
+            released = join_lookup(waiting, headers.select("file_name"), "file_name")
+            lines = lines.unionByName(released.select(*lines.columns))
 
-        with cached(parse_lines(clean_lines(lines), headers, self.dataset)) as parsed:
+        self.headers.append_new(headers, overlap)
+        with cached(parse_lines(lines, self.headers.read().where(overlap), self.dataset)) as parsed:
             self.accepted.append_new(parsed.where("status = 'ok'").select(*LINE_KEY, *self.dataset.columns), overlap)
             self.quarantine.append_new(parsed.where("status <> 'ok'").drop(*self.dataset.columns), overlap)
-        # Headers go last: until one is stored, another attempt releases the lines that wait for it again.
-        self.headers.append_new(new_headers, overlap)
 
     def rejected(self) -> DataFrame:
         """The lines that are in quarantine now, with their text and reason."""

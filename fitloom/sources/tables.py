@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom import storage
-from fitloom.functions.columns import constant, finite, quote
+from fitloom.functions.columns import constant, finite, flag_text_sql, quote
 from fitloom.operators.ranking import number_rows
 from fitloom.sources import csv_lines
 from fitloom.sources.catalog import Dataset
@@ -47,7 +47,7 @@ def conform(frame: DataFrame, dataset: Dataset) -> DataFrame:
     def declared(name: str, data_type: str) -> str:
         value = quote(sources[name]) if sources[name] else "NULL"
         if (stored.get(sources[name]), data_type) == ("boolean", "string"):
-            value = f"initcap(string({value}))"
+            value = flag_text_sql(value)
         # A cast would match the fields of a struct by position, so they are left as stored and read by name.
         return f"{value if 'struct' in data_type else f'CAST({value} AS {data_type})'} AS {quote(name)}"
 

@@ -73,6 +73,24 @@ def test_the_hinge_is_exact_on_any_budget(spark, monkeypatch, budget):
     assert_step_by_step(progress, features, positive)
 
 
+@pytest.mark.parametrize(("step_size", "depth"), [(0.3, 2), (2.0, 1)], ids=["steady", "zigzagging"])
+def test_the_hinge_is_exact_in_nested_bands(spark, monkeypatch, step_size, depth):
+    depths = set()
+    step_on_list = hinge.HingeStepper._step_on_list
+
+    def note_depth(stepper, tally):
+        depths.add(len(stepper.bounds))
+        step_on_list(stepper, tally)
+
+    monkeypatch.setattr(hinge, "MAX_DIRECT_ROWS", 500)
+    monkeypatch.setattr(hinge.HingeStepper, "_step_on_list", note_depth)
+    features, positive = make_rows(30_000)
+    descent = replace(BASE, loss=HINGE, steps=60, step_size=step_size)
+    (progress,) = descend(as_frame(spark, features, positive), [descent])
+    assert_step_by_step(progress, features, positive)
+    assert max(depths) >= depth
+
+
 def test_each_descent_sees_only_its_own_rows(spark):
     features, positive = make_rows()
     descents = [replace(BASE, where="id % 2 = 0"), replace(BASE, loss=HINGE, where="id = 599", steps=5)]
