@@ -13,7 +13,7 @@ import numpy as np
 
 from fitloom.operators.blocks import TILE_SIZE, tiles
 from fitloom.operators.descent.losses import miss_probability, softplus
-from fitloom.operators.kernels import LINEAR, Kernel, KernelModel
+from fitloom.operators.kernels import LINEAR, Kernel, KernelModel, RbfKernel
 from fitloom.operators.svm.centres import MAX_CENTRES
 
 # Each sharpening multiplies the width of the softplus by this.
@@ -27,6 +27,8 @@ DAMPING_GROWTH = 1.5
 # Relative sizes of floating-point noise: in an objective, and in the diagonal of a Hessian.
 OBJECTIVE_NOISE = 1e-12
 HESSIAN_NOISE = 1e-13
+# No point is near two centres that are less similar than this, so their entry in the Hessian is noise.
+MIN_SIMILARITY = HESSIAN_NOISE**2
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ class Sums(NamedTuple):
     # The gradient of the softplus loss, and how it changes with the logarithm of the width.
     gradient: np.ndarray
     gradient_per_log_width: np.ndarray
-    hessian_triangle: np.ndarray
+    hessian_entries: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,8 @@ class Trial:
 
     classifier: Classifier
     centres: np.ndarray
+    # The flat positions in the Hessian that are worth sending back.
+    entries: np.ndarray
     weights: np.ndarray
     step: np.ndarray
     width: float = 1.0
@@ -102,8 +106,8 @@ class Trial:
 
         bounding_curvature = np.abs(pull - 0.5) / np.maximum(np.abs(shortfall), self.width)
         terms *= np.sqrt(costs * np.maximum(curvature, self.damping * bounding_curvature))[:, None]
-        triangle = (terms.T @ terms)[np.tri(len(self.weights), dtype=bool)]
-        return tuple(Sums(losses, hinge @ costs, (hinge - pull * shortfall) @ costs, *slopes, triangle))
+        hessian_entries = (terms.T @ terms).take(self.entries)
+        return tuple(Sums(losses, hinge @ costs, (hinge - pull * shortfall) @ costs, *slopes, hessian_entries))
 
 
 class Newton:
@@ -113,7 +117,11 @@ class Newton:
         self.classifier = classifier
         self.features = tuple(features)
         self.penalty = np.pad(classifier.kernel(centres, centres), (1, 0))
-        self.trial = Trial(classifier, centres, np.zeros(len(centres) + 1), np.zeros(len(centres) + 1))
+        wanted = np.tri(len(self.penalty), dtype=bool)
+        if isinstance(classifier.kernel, RbfKernel):
+            wanted[1:, 1:] &= self.penalty[1:, 1:] > MIN_SIMILARITY
+        zeros = np.zeros(len(self.penalty))
+        self.trial = Trial(classifier, centres, np.flatnonzero(wanted).astype(np.int32), weights=zeros, step=zeros)
         self.solution: Solution | None = None
 
     def advance(self, sums: Sums) -> None:
@@ -145,9 +153,8 @@ class Newton:
             self.trial = replace(trial, weights=weights, step=newton_step)
 
     def _hessian(self, sums: Sums) -> np.ndarray:
-        hessian, lower = np.empty_like(self.penalty), np.tri(len(self.penalty), dtype=bool)
-        hessian[lower] = hessian.T[lower] = sums.hessian_triangle
-        hessian += self.penalty
+        hessian, entries = self.penalty.copy(), self.trial.entries
+        hessian.flat[entries] = hessian.T.flat[entries] = hessian.take(entries) + sums.hessian_entries
         hessian[np.diag_indices_from(hessian)] *= 1 + HESSIAN_NOISE
         return hessian
 

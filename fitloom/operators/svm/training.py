@@ -14,9 +14,9 @@ from fitloom.operators.svm.newton import Classifier, Newton, Solution, Sums, Tri
 
 MAX_PASSES = 200
 # Every task returns a Hessian per model, which is only worth it for a fair number of points.
-MIN_POINTS_PER_TASK = 1500
+MIN_POINTS_PER_TASK = 750
 # A task expands this many points to their similarities with all centres at a time.
-POINTS_PER_TILE = 2048
+POINTS_PER_TILE = 500
 
 
 def fit_classifiers(

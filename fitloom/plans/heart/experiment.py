@@ -25,7 +25,11 @@ GAMMAS = (0.1, 1.0, 10.0, 100.0)
 LOGISTIC = Classifier("logistic", loss="logistic", tolerance=1e-16)
 LINEAR_SVM = Classifier("linear")
 POLYNOMIAL_SVMS = [Classifier(f"poly_{degree}", PolynomialKernel(1 / len(FEATURES), degree)) for degree in DEGREES]
-RBF_SVMS = {gamma: Classifier(f"rbf_{gamma:g}", RbfKernel(gamma), tolerance=2e-4) for gamma in GAMMAS}
+# Only the narrowest kernel needs more than 512 centres to classify like the exact model.
+RBF_SVMS = {
+    gamma: Classifier(f"rbf_{gamma:g}", RbfKernel(gamma), tolerance=2e-4, max_centres=1024 if gamma > 10 else 512)
+    for gamma in GAMMAS
+}
 
 # A standardised point far from any exam, at which an RBF model has nothing left but its bias.
 FAR_POINT = (10.0, 10.0)
