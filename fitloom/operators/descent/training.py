@@ -102,6 +102,7 @@ def _measure(blocks: RowBlocks, probes: Sequence[tuple]) -> list[tuple]:
 
 
 def _mask_column(condition: str) -> str:
+    """A column name that tells conditions apart even if they differ only in case, which Spark's names ignore."""
     return f"_where_{condition.encode().hex()}"
 
 

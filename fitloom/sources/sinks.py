@@ -1,9 +1,11 @@
 """Parquet outputs that a job can write again after a stop. Nothing here ever deletes or replaces a file."""
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +34,8 @@ class Reports:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        if storage.matching_paths(spark, f"{folder}/*/_SUCCESS"):
+            raise FileExistsError(f"{folder} already holds tables; give each run a folder of its own.")
         self.spark = spark
         self.folder = folder
         self._pool = ThreadPoolExecutor(CONCURRENT_REPORTS)
@@ -66,7 +70,11 @@ class Reports:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A plain Parquet table to which each key is added only once."""
+    """A plain Parquet table to which each key is added only once.
+
+    Each append gets a partition `load` of its own. In a shared folder, Hadoop would commit the leftovers of a
+    killed append together with the next one, and so repeat their rows.
+    """
 
     spark: SparkSession
     path: str
@@ -81,7 +89,7 @@ class AppendTable:
         """The rows written so far."""
         if not self.exists:
             return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def append_new(self, rows: DataFrame, overlap: Column | None = None) -> None:
         """Add a row for each key that is not stored yet. Only stored rows that meet `overlap` are compared."""
@@ -89,7 +97,7 @@ class AppendTable:
         if self.exists:
             stored = self.read() if overlap is None else self.read().where(overlap)
             rows = rows.join(stored, list(self.keys), "left_anti").select(*rows.columns)
-        rows.write.mode("append").parquet(self.path)
+        rows.write.parquet(f"{self.path}/load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
 
 
 @dataclass(frozen=True)

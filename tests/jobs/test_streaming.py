@@ -33,7 +33,7 @@ def test_exam_lines_wait_for_headers_that_arrive_last(spark, odd_dir, tmp_path):
     expected = run_sql(odd_dir, sql.LOADED_EXAMS)
     assert_same_rows(result, expected)
     accepted = expected.to_pandas().query("status == 'ok'").drop(columns="status")
-    assert_same_rows(pd.read_parquet(tmp_path / "out" / "accepted"), accepted)
+    assert_same_rows(pd.read_parquet(tmp_path / "out" / "accepted").drop(columns="load"), accepted)
 
 
 def test_each_candidate_is_scored_once(spark, odd_dir, tmp_path):

@@ -72,8 +72,8 @@ def test_a_stopped_load_is_completed_by_running_it_again(spark, lines, tmp_path,
 
 def test_loading_again_adds_nothing(spark, odd_dir, tmp_path):
     ingest.load_passengers(spark, odd_dir, str(tmp_path))
-    first = {path: pd.read_parquet(path) for path in tmp_path.iterdir()}
+    first = {path: pd.read_parquet(path).astype({"load": str}) for path in tmp_path.iterdir()}
     ingest.load_passengers(spark, odd_dir, str(tmp_path))
     for path, table in first.items():
         assert len(table)
-        assert_same_rows(pd.read_parquet(path), table)
+        assert_same_rows(pd.read_parquet(path).astype({"load": str}), table)

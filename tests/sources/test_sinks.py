@@ -9,7 +9,7 @@ from fitloom import storage
 from fitloom.functions.columns import local_table
 from fitloom.operators.descent import LOGISTIC, Descent, descend
 from fitloom.sources.models import TrainingLog
-from fitloom.sources.sinks import KeyedTable, Reports, Versions
+from fitloom.sources.sinks import AppendTable, KeyedTable, Reports, Versions
 from tests.compare import rows_of
 
 SCHEMA = "key string, version int"
@@ -44,6 +44,20 @@ def test_a_half_written_version_is_neither_read_nor_reused(spark, tmp_path):
     assert not list((tmp_path / "0000000001-full").iterdir())
 
 
+def test_files_of_a_killed_append_do_not_join_the_next_one(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, ["key"])
+    rows = local_table(spark, [("a", 1), ("b", 1)], SCHEMA)
+    table.append_new(rows)
+    # Made up: the state after a kill between the commit of the tasks and that of the job.
+    for written in list(tmp_path.rglob("part-*")):
+        task_folder = written.parent / "_temporary" / "0" / "task_202501010000_0001_m_000000"
+        task_folder.mkdir(parents=True, exist_ok=True)
+        written.rename(task_folder / written.name)
+    assert rows_of(table.read()) == []
+    table.append_new(rows)
+    assert rows_of(table.read()) == [("a", 1), ("b", 1)]
+
+
 def test_upserts_in_any_order_across_full_versions(spark, tmp_path):
     table = KeyedTable(Versions(spark, str(tmp_path)), SCHEMA, ["key"], ["version"], max_changes=2)
     assert rows_of(table.read()) == []
@@ -61,6 +75,13 @@ def test_a_report_that_fails_in_the_background_fails_the_job(spark, tmp_path):
         assert reports["good"].count() == 2
 
 
+def test_a_used_report_folder_is_refused_before_any_work(spark, tmp_path):
+    with Reports(spark, str(tmp_path)) as reports:
+        reports.save("summary", spark.range(1))
+    with pytest.raises(FileExistsError):
+        Reports(spark, str(tmp_path))
+
+
 def test_progress_is_not_resumed_with_other_settings_or_rows(spark, tmp_path):
     rows = spark.range(10).selectExpr("id / 10 AS x", "id % 2 AS y")
     saved, longer = (Descent("model", ("x",), "y", LOGISTIC, steps, step_size=0.1) for steps in (1, 2))

@@ -27,7 +27,7 @@ def test_a_missing_column_is_named(spark, tmp_path):
 def test_csv_files_without_ids_are_numbered_in_order(spark, tmp_path):
     (tmp_path / "heart_exams.csv").mkdir()
     (tmp_path / "heart_exams.csv" / "b.csv").write_text("target,thalach,oldpeak\r\n1.0,120,NA\r\n")
-    (tmp_path / "heart_exams.csv" / "a.csv").write_text("﻿thalach,oldpeak,target\n150,2.5,0\n\n150,2.5,0")
+    (tmp_path / "heart_exams.csv" / "a.csv").write_text("\ufeffthalach,oldpeak,target\n150,2.5,0\n\n150,2.5,0")
     exams = read_table(spark, str(tmp_path), HEART_EXAMS)
     assert dict(exams.dtypes) == HEART_EXAMS.columns
     assert rows_of(exams) == [(1, 150, 2.5, 0), (2, 150, 2.5, 0), (3, 120, None, 1)]
