@@ -2,7 +2,7 @@
 
 The hinge is replaced by a softplus that is sharpened from pass to pass; the logistic loss is a softplus already.
 Training ends when an estimate of the duality gap puts the true objective within the tolerance of its minimum,
-which typically takes 5 to 20 passes, however many rows there are.
+which typically takes 5 to 25 passes, however many rows there are.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,9 @@ SHARPENING = 0.5
 STEP_SHARES = np.array([1, 0.7, 0.5, 0.35, 0.25, 0.12, 0.06, 0.03, 1e-2, 1e-3, 1e-4, 1e-6, 0])
 # Far from the margin a loss is straight, and Newton's method would let the score there jump without limit. So a
 # point is given at least this share of the curvature of a parabola that bounds its loss; more after an overshoot.
-FIRST_DAMPING = 0.04
+# A polynomial must be free to give outliers huge scores, and gets only enough to keep its Hessian regular.
+RBF_DAMPING = 0.04
+POLYNOMIAL_DAMPING = 1e-12
 DAMPING_GROWTH = 1.5
 # Relative sizes of floating-point noise: in an objective, and in the diagonal of a Hessian.
 OBJECTIVE_NOISE = 1e-12
@@ -82,8 +84,8 @@ class Trial:
     entries: np.ndarray
     weights: np.ndarray
     step: np.ndarray
+    damping: float
     width: float = 1.0
-    damping: float = FIRST_DAMPING
 
     @property
     def tried(self) -> np.ndarray:
@@ -117,11 +119,12 @@ class Newton:
         self.classifier = classifier
         self.features = tuple(features)
         self.penalty = np.pad(classifier.kernel(centres, centres), (1, 0))
-        wanted = np.tri(len(self.penalty), dtype=bool)
+        wanted, damping = np.tri(len(self.penalty), dtype=bool), POLYNOMIAL_DAMPING
         if isinstance(classifier.kernel, RbfKernel):
             wanted[1:, 1:] &= self.penalty[1:, 1:] > MIN_SIMILARITY
-        zeros = np.zeros(len(self.penalty))
-        self.trial = Trial(classifier, centres, np.flatnonzero(wanted).astype(np.int32), weights=zeros, step=zeros)
+            damping = RBF_DAMPING
+        entries, zeros = np.flatnonzero(wanted).astype(np.int32), np.zeros(len(self.penalty))
+        self.trial = Trial(classifier, centres, entries, weights=zeros, step=zeros, damping=damping)
         self.solution: Solution | None = None
 
     def advance(self, sums: Sums) -> None:

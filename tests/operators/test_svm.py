@@ -38,6 +38,16 @@ def test_objectives_reach_the_exact_minimum_in_three_features(spark, c):
         assert 1 <= solution.objective / brute_force.exact_svm(gram, signs, c)[2] <= 1.005
 
 
+def test_far_outliers_on_the_right_side_cost_nothing(spark):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(300, 2))
+    signs = np.sign(points[:, 0] - points[:, 1] + random.normal(size=300))
+    minimum = brute_force.exact_svm((points @ points.T / 2) ** 5, signs)[2]
+    with_outliers = np.vstack([points, [(60, 0), (0, 60)]]), [*signs, 1, -1]
+    (solution,) = fit(spark, *with_outliers, Classifier("model", PolynomialKernel(0.5, 5)))
+    assert 1 <= solution.objective / minimum <= 1.001
+
+
 def test_many_distinct_points_train_in_several_tasks_on_few_centres(spark):
     random = np.random.default_rng(1)
     points, held_out = random.normal(size=(2, 6000, 2))
