@@ -25,16 +25,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/fitloom/{label}-{uuid.uuid4().hex}"
 
 
-def save(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def save(frame: DataFrame, path: str, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing table is an error, never replaced."""
-    frame.write.parquet(path, partitionBy=partition_by)
+    frame.write.parquet(path, partitionBy=partition_by, compression=compression)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return stored.select(*frame.columns) if partition_by else stored
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
+def stage(frame: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
-    return save(frame, new_folder(frame.sparkSession, label))
+    return save(frame, new_folder(frame.sparkSession, label), compression=compression)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -49,6 +49,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it names the same place on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
