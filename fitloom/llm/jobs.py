@@ -1,13 +1,21 @@
 """Each operator as a job over a folder of tables, with the settings that the corpus is built with."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.llm import exact_dedup, sharding, simhash
+from fitloom import storage
+from fitloom.llm import bpe, exact_dedup, sharding, simhash, token_files, warc
 from fitloom.llm.decontamination import BenchmarkIndex
 from fitloom.llm.rows import text_or_empty
+from fitloom.llm.word_tokenizer import WordTokenizer
 
 SHARDS = 8
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -15,6 +23,45 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
+    """A file in the given folder, or else in the one that the environment variable TOKENIZER_DIR names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def digested_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's byte-level BPE `ids`, with their number and digests of them and of the text they decode to."""
+    tokenizer = bpe.ByteBpe.load(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    return bpe.encode_documents(docs, tokenizer, with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document with byte-level BPE and decode it again, and report digests of both results."""
+    return digested_tokens(read(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def web_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC files, with revisits for repeated payloads, and list the records read back from them."""
+    folder = output_dir or storage.new_folder(spark, "warc")
+    warc.write_archive(read(spark, data_dir, "pages"), folder)
+    return warc.read_archive(spark, folder).drop("payload")
+
+
+def token_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all token ids as Huffman-coded files, and report each document's place and checksum as read back."""
+    folder = output_dir or storage.new_folder(spark, "token-files")
+    tokenizer = WordTokenizer.load(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    token_files.write_tokens(read(spark, data_dir, "documents"), tokenizer, END_OF_DOCUMENT, folder)
+    return token_files.read_tokens(spark, folder, with_ids=False)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each benchmark item that has leaked into a document: 80% or more of its five-word shingles are there."""
     index = BenchmarkIndex.build(read(spark, data_dir, "benchmark"))

@@ -19,6 +19,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The text, safe to decode in Python: null is empty, and bytes that are not UTF-8 have become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def row_key() -> Column:
     """Finds a document again in another scan. It is never null, and tells apart texts that share an id."""
     return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash"))

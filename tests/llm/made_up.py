@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable, Sequence
 
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,12 @@ ODD_DOCUMENTS = [
     (-(2**63), prose(14, 30, "east")),
     (2**63 - 1, prose(14, 30, "east")),
 ]
+AWKWARD_PIECES = [
+    *" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000\u200b\u0301\u030c\x00",
+    *"aJÉßÿµªİΣς漢😀7²½.,!'<|>_-×",
+    *[" ", " ", "'s", "'ll", "'T", "the", " Word", "aaaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
+]
+AWKWARD_TEXTS = st.lists(st.sampled_from(AWKWARD_PIECES) | st.text(max_size=2), max_size=25).map("".join)
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], more_columns: str = "") -> DataFrame:
