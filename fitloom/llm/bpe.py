@@ -50,7 +50,8 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        ids, bounds = unpack(encode_words(*split_before_spaces(texts), self._stems.lookup, self._rests.lookup), np.int32)
+        packed = encode_words(*split_before_spaces(texts), self._stems.lookup, self._rests.lookup)
+        ids, bounds = unpack(packed, np.int32)
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitloom import storage
-from fitloom.llm.rows import row_key, stage_numbered, text_or_empty, without_rows
+from fitloom.llm.rows import key_set, row_key, stage_numbered, text_or_empty, without_rows
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # The sketches of a candidate agree in at least this many hashes, so that one stock phrase does not make one.
@@ -111,7 +111,7 @@ class BenchmarkIndex:
         """Count the shared shingles of each candidate. A document is shingled once, however many items it may hold."""
         item_shingles = self.items.select("item", "item_id", "size", "required", F.explode("shingles").alias("shingle"))
         item_shingles = item_shingles.withColumn("shingle", F.array_join("shingle", " "))
-        suspects = _shingled(texts.join(candidates, "key", "left_semi"), self._probes())
+        suspects = _shingled(texts.join(key_set(candidates), "key", "left_semi"), self._probes())
         present = (
             suspects.select("key", F.array_join("shingle", " ").alias("shingle"))
             .join(self._hinted(item_shingles.select("shingle")), "shingle", "left_semi")

@@ -3,16 +3,20 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom import storage
-from fitloom.llm import bpe, exact_dedup, sharding, simhash, token_files, warc
+from fitloom.llm import bpe, exact_dedup, language_model, sharding, simhash, token_files, warc
 from fitloom.llm.decontamination import BenchmarkIndex
+from fitloom.llm.language_id import LanguageIdentifier
+from fitloom.llm.pii.detection import Detector
+from fitloom.llm.pii.rules import RULES
 from fitloom.llm.rows import text_or_empty
 from fitloom.llm.word_tokenizer import WordTokenizer
 
 SHARDS = 8
+FOLDS = 5
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -40,6 +44,16 @@ def digested_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     )
 
 
+def in_fold(fold: int) -> Column:
+    """Whether the CRC-32 of a document's id, written in decimal, leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(fold)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by a log-bilinear model and by word counts, both learnt from four fifths of the corpus."""
+    return language_model.score_documents(read(spark, data_dir, "documents"), learn_from=~in_fold(1))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again, and report digests of both results."""
     return digested_tokens(read(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
@@ -68,6 +82,29 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.find_leaks(read(spark, data_dir, "documents")).drop("key")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the personal data in each document, and count and digest the part of it that fixed rules find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read(spark, data_dir, "documents")
+    by_rule = F.filter("spans", lambda span: span.by_rule)
+    found = Detector.for_corpus(docs).detect(docs)
+    digest = F.sha2(listed(by_rule), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, RULES), digest, listed(F.col("spans")).alias("spans"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language from its text, with centroids learnt from four fifths of the corpus."""
+    docs = read(spark, data_dir, "documents")
+    predicted = LanguageIdentifier.fit(docs.where(~in_fold(0))).predict(docs)
+    return predicted.select("doc_id", in_fold(0).alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash, and the smallest id that links of at most two differing bits lead to."""
     found = simhash.find_near_copies(read(spark, data_dir, "documents"))

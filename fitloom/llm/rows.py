@@ -7,6 +7,7 @@ from fitloom import storage
 
 HOT_GROUP_ROWS = 200
 MAX_HOT_GROUPS = 10_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def doc_id() -> Column:
@@ -49,9 +50,14 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, na
     return joined.select(*rows.columns, F.coalesce("_hot", "_cold").alias(name))
 
 
+def key_set(keys: DataFrame) -> DataFrame:
+    """The fixed-width column `key` of a staged table, to filter texts by: broadcast if it is short, else shuffled."""
+    return F.broadcast(keys.select("key")) if keys.count() <= MAX_BROADCAST_KEYS else keys.select("key")
+
+
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose `row_key` is not in the column `key` of `keys`."""
-    return _packed(docs).join(keys.select("key"), "key", "left_anti").select("document.*")
+    """The documents, with all their columns, whose `row_key` is not in the `key_set` of `keys`."""
+    return _packed(docs).join(key_set(keys), "key", "left_anti").select("document.*")
 
 
 def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     untouched, repeated = without_rows(docs, losers), losers.where("one_stays")
     if repeated.isEmpty():
         return untouched
-    thinned = _packed(docs).join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    thinned = _packed(docs).join(key_set(repeated), "key", "left_semi").dropDuplicates(["key"])
     return untouched.union(thinned.select("document.*"))
 
 

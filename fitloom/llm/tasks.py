@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -50,6 +50,22 @@ def text_function(compute: Callable[[list[str]], pa.Array], data_type: str, max_
     return over_texts.asNondeterministic()
 
 
+def sum_counts(rows: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], size: int) -> np.ndarray:
+    """`size` counters, to which `count` has added every batch. A task sends on only those that it has touched."""
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(size, np.int64)
+        for batch in batches:
+            count(batch, seen)
+        yield pa.record_batch({"place": np.flatnonzero(seen), "count": seen[seen > 0]})
+
+    partial = rows.mapInArrow(count_partition, "place long, count long")
+    totals = partial.groupBy("place").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(size, np.int64)
+    counts[totals["place"].to_numpy()] = totals["count"].to_numpy()
+    return counts
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -24,7 +24,7 @@ from fitloom import storage
 from fitloom.llm import files
 from fitloom.llm.huffman import DEFAULT_MAX_BITS, CodedDocuments, HuffmanCode, block_counts
 from fitloom.llm.rows import doc_id, stage_numbered, valid_text
-from fitloom.llm.tasks import bounds_of, pack, per_worker, small_batches, unpack
+from fitloom.llm.tasks import bounds_of, pack, per_worker, small_batches, sum_counts, unpack
 from fitloom.llm.word_tokenizer import WordTokenizer
 from fitloom.operators.blocks import spread
 
@@ -35,6 +35,7 @@ FRAME_BYTES = 1 << 20
 TEXT_BYTES_AT_ONCE = 8 << 20
 ID_BYTES_AT_ONCE = 1 << 18
 INDEX_BYTES_PER_DOCUMENT = 33
+MANIFEST_SCHEMA = "range int, file string, bytes long, sha256 string, documents long, tokens long"
 
 
 def write_tokens(
@@ -81,8 +82,7 @@ def write_tokens(
 
     schema = "range int, key string, doc_id long, n_tokens long, checkpoints binary, data binary"
     ordered = ranges.sort(tokens.select("key", "doc_id", "ids").mapInArrow(encode, schema))
-    written = ordered.mapInArrow(write, "range int, file string, bytes long, sha256 string, documents long, tokens long")
-    return files.commit_manifest(written, folder)
+    return files.commit_manifest(ordered.mapInArrow(write, MANIFEST_SCHEMA), folder)
 
 
 def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
@@ -167,16 +167,10 @@ def _tokenize(docs: DataFrame, tokenizer: WordTokenizer, end_id: int) -> DataFra
 
 
 def _count_ids(tokens: DataFrame, id_type: np.dtype, vocabulary_size: int) -> np.ndarray:
-    """How often each id occurs in the corpus. Each task sends on one count for each id that it has seen."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(vocabulary_size, np.int64)
-        for batch in small_batches(batches, "ids", 4 * ID_BYTES_AT_ONCE):
-            seen += np.bincount(unpack(batch["ids"], id_type)[0], minlength=vocabulary_size)
-        yield pa.record_batch({"id": np.flatnonzero(seen), "count": seen[seen > 0]})
-
-    partial = tokens.select("ids").mapInArrow(count, "id long, count long")
-    totals = partial.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(vocabulary_size, np.int64)
-    counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
-    return counts
+    """How often each id occurs in the corpus."""
+
+    def count(batch: pa.RecordBatch, counts: np.ndarray) -> None:
+        for piece in small_batches([batch], "ids", 4 * ID_BYTES_AT_ONCE):
+            counts += np.bincount(unpack(piece["ids"], id_type)[0], minlength=vocabulary_size)
+
+    return sum_counts(tokens.select("ids"), count, vocabulary_size)
