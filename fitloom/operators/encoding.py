@@ -2,14 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import column, constant, flag_text_sql, quote, text_flag
+from fitloom import storage
+from fitloom.functions.columns import column, constant, flag_text_sql, local_table, lookup, quote, text_flag
+from fitloom.operators.joins import join_lookup
+from fitloom.operators.ranking import number_rows
 
-# Every category becomes a column, so a column with more values than this is taken for an identifier.
-MAX_CATEGORIES = 1000
+# Up to this many categories are a literal in the plan. More stay a table, and are joined.
+MAX_LISTED_CATEGORIES = 100
 
 
 def parse_flags(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,17 +39,26 @@ def stack_categories(frame: DataFrame, columns: Sequence[str], keep: Sequence[st
     return stacked.where("category IS NOT NULL").select(name.alias("column_name"), "category", *map(column, keep))
 
 
-def category_counts(
-    frame: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES
-) -> dict[str, dict[str, int]]:
-    """The rows of every category of each column, in code point order. Too many categories are an error."""
-    counts = stack_categories(frame, columns).groupBy("column_name", "category").count()
-    found = {name: {} for name in columns}
-    for name, category, n_rows in sorted(counts.limit(max_categories * len(columns) + 1).collect()):
-        found[name][category] = n_rows
-    if too_wide := [name for name in columns if len(found[name]) > max_categories]:
-        raise ValueError(f"More than {max_categories} categories in {too_wide}; these look like identifiers.")
-    return found
+def category_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every `column_name` and `category` with its `count` of rows."""
+    return stack_categories(frame, columns).groupBy("column_name", "category").count()
+
+
+def most_frequent(counts: DataFrame) -> dict[str, str]:
+    """From `category_counts`, the commonest category of each column that has any; the smallest on ties."""
+    return dict(counts.groupBy("column_name").agg(F.expr("min_by(category, struct(-count, category))")).collect())
+
+
+def numbered_categories(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`category_counts`, computed once, with an `ordinal` from 0 in each column's code point order."""
+    counts = category_counts(frame, columns)
+    few = counts.limit(MAX_LISTED_CATEGORIES + 1).collect()
+    if len(few) > MAX_LISTED_CATEGORIES:
+        numbered = number_rows(counts, "ordinal", ["category"], within=["column_name"])
+        return storage.stage(numbered.withColumn("ordinal", F.expr("int(ordinal - 1)")), "categories")
+    by_column = groupby(sorted(few), lambda row: row.column_name)
+    rows = [(*row, ordinal) for _, found in by_column for ordinal, row in enumerate(found)]
+    return local_table(frame.sparkSession, rows, "column_name string, category string, count long, ordinal int")
 
 
 @dataclass(frozen=True)
@@ -56,36 +70,95 @@ class Indicator:
     """
 
     source: str
-    category: str
-    column: str
+    ordinal: int
     name: str
 
+    @property
+    def column(self) -> str:
+        return f"{self.source}_{self.ordinal}"
+
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """An indicator for every category but the first. Null and unseen values give only zeros."""
+    """An indicator for every category but the first. Null and unseen values give only zeros.
+
+    `prefixes` maps the encoded columns to the start of their indicators' names. `categories` is a table of
+    `column_name`, `ordinal` and `category` of any length.
+    """
 
     prefixes: Mapping[str, str]
-    categories: Mapping[str, Sequence[str]]
+    categories: DataFrame
 
     @classmethod
     def fit(cls, frame: DataFrame, prefixes: Mapping[str, str]) -> "OneHotEncoder":
-        """Learn the categories of the columns that `prefixes` maps to the start of their indicators' names."""
-        counts = category_counts(frame, list(prefixes))
-        return cls(prefixes, {name: list(counts[name]) for name in prefixes})
-
-    @property
+        """Learn the categories of the columns in `prefixes`."""
+        return cls(prefixes, numbered_categories(frame, list(prefixes)))
+
+    @cached_property
+    def widths(self) -> dict[str, int]:
+        """The number of indicators of each column."""
+        if self._listed is None:
+            highest = dict(self.categories.groupBy("column_name").agg(F.max("ordinal")).collect())
+        else:
+            highest = {name: ordinal for name, ordinal, _ in self._listed}
+        return {name: highest.get(name, 0) for name in self.prefixes}
+
+    @cached_property
     def indicators(self) -> list[Indicator]:
+        """All indicators as a list, for a model that has a weight for each of them anyway."""
+        entries = sorted(self._entries.collect()) if self._listed is None else self._listed
         return [
-            Indicator(source, category, f"{source}_{number}", prefix + category)
+            Indicator(source, ordinal, prefix + category)
             for source, prefix in self.prefixes.items()
-            for number, category in enumerate(self.categories[source][1:], start=1)
+            for name, ordinal, category in entries
+            if name == source and ordinal
         ]
 
     def apply(self, frame: DataFrame) -> DataFrame:
-        """Replace the categorical columns by their indicators."""
-        encoded = {
-            indicator.column: F.equal_null(column(indicator.source), F.lit(indicator.category)).cast("double")
-            for indicator in self.indicators
-        }
-        return frame.withColumns(encoded).drop(*self.prefixes)
+        """Replace the categorical columns by a column for each of the `indicators`."""
+        encoded = {each.column: F.expr(f"double({quote(each.source)} <=> {each.ordinal})") for each in self.indicators}
+        return self._as_ordinals(frame).withColumns(encoded).drop(*self.prefixes)
+
+    def apply_as_array(self, frame: DataFrame, name: str) -> DataFrame:
+        """Replace the categorical columns by one array of all indicators. The plan does not grow with their number."""
+
+        def block(source: str, width: int) -> Column:
+            ordinal, zero = column(source), F.lit(0.0)
+            one = F.concat(F.array_repeat(zero, ordinal - 1), F.lit([1.0]), F.array_repeat(zero, width - ordinal))
+            return F.when(ordinal > 0, one).otherwise(F.array_repeat(zero, width))
+
+        blocks = [block(*entry) for entry in self.widths.items()] or [F.array().cast("array<double>")]
+        return self._as_ordinals(frame).withColumn(name, F.concat(*blocks)).drop(*self.prefixes)
+
+    def apply_as_rows(self, frame: DataFrame) -> DataFrame:
+        """Repeat each row for each indicator, with its `ordinal` from 1, name `indicator` and value `encoded`."""
+        widths = list(self.widths.values())
+        offsets = {source: sum(widths[:place]) for place, source in enumerate(self.widths)}
+        names = self.categories.where("ordinal > 0").select(
+            (lookup("column_name", offsets, "int") + F.col("ordinal")).alias("ordinal"),
+            F.concat(lookup("column_name", self.prefixes, "string"), "category").alias("indicator"),
+        )
+        rows = self.apply_as_array(frame, "_values").selectExpr("*", "posexplode(_values) AS (ordinal, encoded)")
+        return join_lookup(rows.drop("_values").withColumn("ordinal", F.col("ordinal") + 1), names, "ordinal")
+
+    @property
+    def _entries(self) -> DataFrame:
+        return self.categories.select("column_name", "ordinal", "category")
+
+    @cached_property
+    def _listed(self) -> list[tuple[str, int, str]] | None:
+        few = self._entries.take(MAX_LISTED_CATEGORIES + 1)
+        return sorted(few) if len(few) <= MAX_LISTED_CATEGORIES else None
+
+    def _as_ordinals(self, frame: DataFrame) -> DataFrame:
+        """Replace each category by its ordinal; a value without one becomes null or negative."""
+        for source in self.prefixes:
+            value = column(source).cast("string")
+            if self._listed is None:
+                known = self._entries.toDF("_source", "_ordinal", "_value").where(F.col("_source") == source)
+                frame = join_lookup(frame.withColumn("_value", value), known.drop("_source"), "_value", "left")
+                frame = frame.withColumn(source, F.col("_ordinal")).drop("_value", "_ordinal")
+            else:
+                listed = constant([category for name, _, category in self._listed if name == source], "array<string>")
+                frame = frame.withColumn(source, F.array_position(listed, value).cast("int") - 1)
+        return frame

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import column, quote
-from fitloom.operators.encoding import stack_categories
+from fitloom.operators.encoding import category_counts, most_frequent
 from fitloom.operators.quantiles import approximate_quantiles, exact_quantiles
 from fitloom.operators.series import Series
 
@@ -33,10 +33,9 @@ def column_modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, str | bo
 
     Values are counted by a grouped aggregate; Spark's `mode` would hold all of a column's values in one task.
     """
-    counts = stack_categories(frame, columns).groupBy("column_name", "category").count()
-    modes = counts.groupBy("column_name").agg(F.expr("min_by(category, struct(-count, category))"))
+    modes = most_frequent(category_counts(frame, columns))
     types = dict(frame.dtypes)
-    found = {name: text == "True" if types[name] == "boolean" else text for name, text in modes.collect()}
+    found = {name: text == "True" if types[name] == "boolean" else text for name, text in modes.items()}
     return {name: found.get(name) for name in columns}
 
 

@@ -12,16 +12,19 @@ MAX_BROADCAST_ROWS = 100_000
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """Inner or left join of `rows`, whose key is never null, to a lookup with one narrow row per key.
+    """Inner or left join of `rows` to a lookup with one narrow row per key.
 
     A lookup within the limit is broadcast. Of a larger one, only the keys that hold more than one in
     `max_broadcast_rows` of the rows are, and there cannot be more of them than that. The rest is shuffled.
+    The keys of a stream cannot be counted ahead, so there a large lookup is joined plainly.
     """
     head = lookup.limit(max_broadcast_rows + 1).toArrow()
     if head.num_rows <= max_broadcast_rows:
         return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), key, how)
 
     lookup = storage.stage(lookup, "lookup")
+    if rows.isStreaming:
+        return rows.join(lookup, key, how)
     frequencies = rows.groupBy(column(key)).agg(F.count("*").alias("_rows"))
     frequent = frequencies.where(F.col("_rows") > rows.count() // max_broadcast_rows).drop("_rows")
     hot_keys = F.broadcast(storage.stage(frequent, "hot-keys"))

@@ -4,9 +4,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fitloom.functions.columns import local_table
-from fitloom.operators.encoding import OneHotEncoder, category_counts, encode_flags, parse_flags
+from fitloom.functions.columns import local_table, vector
+from fitloom.operators.encoding import OneHotEncoder, encode_flags, most_frequent, numbered_categories, parse_flags
 from fitloom.operators.imputation import column_means, fill_gaps
 
 STATE_SCHEMA = "kind string, column_name string, ordinal int, number_value double, text_value string"
@@ -29,7 +30,7 @@ class ColumnRoles:
 class Preprocessor:
     """Fills numbers with means and the rest with modes, then encodes flags and categories.
 
-    Applying it is a projection with literals, so it works on streams too and never shuffles.
+    It can be applied to streams too. Unless there are many categories, that is a projection with literals.
     """
 
     roles: ColumnRoles
@@ -40,9 +41,9 @@ class Preprocessor:
     @classmethod
     def fit(cls, frame: DataFrame, roles: ColumnRoles) -> "Preprocessor":
         """Learn the means, the modes (the smallest on ties) and the categories."""
-        counts = category_counts(parse_flags(frame, roles.flags), [*roles.flags, *roles.categories])
-        modes = {name: max(found, key=found.get, default=None) for name, found in counts.items()}
-        encoder = OneHotEncoder(roles.categories, {name: list(counts[name]) for name in roles.categories})
+        counts = numbered_categories(parse_flags(frame, roles.flags), [*roles.flags, *roles.categories])
+        modes = dict.fromkeys([*roles.flags, *roles.categories]) | most_frequent(counts)
+        encoder = OneHotEncoder(roles.categories, counts.where(F.col("column_name").isin(list(roles.categories))))
         return cls(roles, column_means(frame, roles.numbers), modes, encoder)
 
     @property
@@ -57,34 +58,35 @@ class Preprocessor:
 
     def apply(self, frame: DataFrame) -> DataFrame:
         """Produce the feature columns; others pass through. A column that had no values to learn from gives 0."""
+        return self.encoder.apply(self._filled(frame))
+
+    def apply_as_vector(self, frame: DataFrame, name: str = "features") -> DataFrame:
+        """Like `apply`, but with all the features in one array, which suits any number of categories."""
+        plain = vector([*self.roles.numbers, *self.roles.flags])
+        return self.encoder.apply_as_array(self._filled(frame), name).withColumn(name, F.concat(plain, name))
+
+    def _filled(self, frame: DataFrame) -> DataFrame:
         fills = {
             **{name: self.means[name] or 0.0 for name in self.roles.numbers},
             **{name: float(self.modes[name] == "True") for name in self.roles.flags},
             **{name: self.modes[name] for name in self.roles.categories},
         }
-        return self.encoder.apply(fill_gaps(encode_flags(frame, self.roles.flags), fills))
+        return fill_gaps(encode_flags(frame, self.roles.flags), fills)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The learned state as a table with one row per value."""
         rows = [
             *(("mean", name, 0, mean, None) for name, mean in self.means.items()),
             *(("mode", name, 0, None, mode) for name, mode in self.modes.items()),
-            *(
-                ("category", name, ordinal, None, category)
-                for name, categories in self.encoder.categories.items()
-                for ordinal, category in enumerate(categories)
-            ),
         ]
-        return local_table(spark, rows, STATE_SCHEMA)
+        categories = self.encoder.categories.selectExpr("'category'", "column_name", "ordinal", "NULL", "category")
+        return local_table(spark, rows, STATE_SCHEMA).union(categories)
 
     @classmethod
     def from_frame(cls, state: DataFrame, roles: ColumnRoles) -> "Preprocessor":
         """The inverse of `to_frame`."""
-        rows = sorted(state.collect(), key=lambda row: row.ordinal)
+        rows = state.where("kind <> 'category'").collect()
         means = {row.column_name: row.number_value for row in rows if row.kind == "mean"}
         modes = {row.column_name: row.text_value for row in rows if row.kind == "mode"}
-        categories = {
-            name: [row.text_value for row in rows if (row.kind, row.column_name) == ("category", name)]
-            for name in roles.categories
-        }
+        categories = state.where("kind = 'category'").withColumnRenamed("text_value", "category")
         return cls(roles, means, modes, OneHotEncoder(roles.categories, categories))

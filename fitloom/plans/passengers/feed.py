@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import constant, vector
 from fitloom.operators.encoding import OneHotEncoder, encode_flags, parse_flags
 from fitloom.operators.preprocessing import Preprocessor
 from fitloom.plans.passengers.design import LABEL, ROLES
@@ -30,21 +29,15 @@ def flag_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each record's planet and destination by the categories of the passenger table, a row per indicator."""
     encoder = OneHotEncoder.fit(read_table(spark, data_dir, PASSENGERS), ROLES.categories)
-    encoded = encoder.apply(distinct_records(spark, data_dir, *ROLES.categories))
-    values = vector(indicator.column for indicator in encoder.indicators)
-    names = constant([indicator.name for indicator in encoder.indicators], "array<string>")
-    return encoded.select("record_id", F.posexplode(values).alias("position", "encoded")).select(
-        "record_id", F.expr("position + 1 AS ordinal"), F.get(names, "position").alias("indicator"), "encoded"
-    )
+    encoded = encoder.apply_as_rows(distinct_records(spark, data_dir, *ROLES.categories))
+    return encoded.select("record_id", "ordinal", "indicator", "encoded")
 
 
 def preprocess_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record as a complete feature vector, prepared only with what was learned from the passenger table."""
     preprocessor = Preprocessor.fit(read_table(spark, data_dir, PASSENGERS), ROLES)
-    prepared = preprocessor.apply(distinct_records(spark, data_dir, *ROLES.columns, LABEL))
-    return prepared.select(
-        "record_id", vector(preprocessor.features).alias("features"), F.expr(f"double({LABEL}) AS label")
-    )
+    prepared = preprocessor.apply_as_vector(distinct_records(spark, data_dir, *ROLES.columns, LABEL))
+    return prepared.select("record_id", "features", F.expr(f"double({LABEL}) AS label"))
 
 
 def feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

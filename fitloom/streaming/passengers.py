@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import all_present, utc_date, vector
+from fitloom.functions.columns import all_present, utc_date
 from fitloom.operators.encoding import parse_flags
 from fitloom.operators.preprocessing import Preprocessor
 from fitloom.plans.passengers.design import LABEL, ROLES
@@ -31,9 +31,7 @@ def latest_features(spark: SparkSession, data_dir: str, output_dir: str | None =
         write_preprocessor(spark, folder, preprocessor)
 
     records = stream_table(spark, data_dir, PASSENGER_FEED, pace.files_per_batch).where("passengerid IS NOT NULL")
-    vectors = preprocessor.apply(records).select(
-        "passengerid", *RECORD_PRECEDENCE, vector(preprocessor.features).alias("features")
-    )
+    vectors = preprocessor.apply_as_vector(records).select("passengerid", *RECORD_PRECEDENCE, "features")
     table = KeyedTable(Versions(spark, f"{folder}/features"), FEATURES_SCHEMA, ["passengerid"], RECORD_PRECEDENCE)
     run_stream(spark, vectors.writeStream.foreachBatch(lambda batch, _: table.upsert(batch)), folder, pace)
     return table.read().drop("recorded_at")

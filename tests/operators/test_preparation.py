@@ -30,23 +30,22 @@ def test_only_exact_flag_texts_count(spark):
     assert [flag for _, flag in rows_of(encoding.encode_flags(frame, ["f"]))] == [1.0, 0.0, *[None] * 6]
 
 
-def test_dropped_unseen_and_null_categories_are_all_zeros(spark):
+@pytest.mark.parametrize("max_listed", [100, 1], ids=["literal", "joined"])
+def test_dropped_unseen_and_null_categories_are_all_zeros(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(encoding, "MAX_LISTED_CATEGORIES", max_listed)
     encoder = encoding.OneHotEncoder.fit(local_table(spark, zip(["b.1", "A", "B.1", None]), "c string"), {"c": "C_"})
     assert [indicator.name for indicator in encoder.indicators] == ["C_B.1", "C_b.1"]
     later = local_table(spark, enumerate(["A", "z", None, "b.1"]), "id int, c string")
     assert rows_of(encoder.apply(later)) == [(0, 0, 0), (1, 0, 0), (2, 0, 0), (3, 0, 1)]
-
-
-def test_an_identifier_is_not_encoded(spark):
-    with pytest.raises(ValueError, match=r"\['id'\]"):
-        encoding.category_counts(spark.range(500).selectExpr("id", "id % 2 AS parity"), ["parity", "id"], 10)
+    assert rows_of(encoder.apply_as_array(later, "all")) == [(0, [0, 0]), (1, [0, 0]), (2, [0, 0]), (3, [0, 1])]
 
 
 def test_preparation_leaves_no_gaps_even_without_values_to_learn_from(spark):
     frame = local_table(spark, [(None, None, None)], "number double, flag boolean, text string")
     preprocessor = Preprocessor.fit(frame, ColumnRoles(["number"], ["flag"], {"text": "T_"}))
-    assert Preprocessor.from_frame(preprocessor.to_frame(spark), preprocessor.roles) == preprocessor
-    assert rows_of(preprocessor.apply(frame)) == [(0.0, 0.0)]
+    loaded = Preprocessor.from_frame(preprocessor.to_frame(spark), preprocessor.roles)
+    assert rows_of(loaded.to_frame(spark)) == rows_of(preprocessor.to_frame(spark))
+    assert rows_of(preprocessor.apply(frame)) == rows_of(loaded.apply(frame)) == [(0.0, 0.0)]
 
 
 def test_scaling_uses_the_population_deviation(spark):
