@@ -4,10 +4,12 @@ Spark's `from_csv` repairs broken quoting silently and needs one column order fo
 tell a broken line from a good one and leave it to the caller to pick fields by each file's own header.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import quote
+from fitloom.functions.columns import quote, text_flag
 
 # The spellings of a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
@@ -54,3 +56,18 @@ def decimal_number(text: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """The 64-bit integer that a text spells in digits alone, or null."""
     return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
+
+
+def typed_value(text: Column, data_type: str) -> Column:
+    """The value of a declared type that a text spells, or null."""
+    number = decimal_number(text)
+    match data_type:
+        case "boolean":
+            return text_flag(text)
+        case "double":
+            return F.when(F.abs(number) < math.inf, text.try_cast("double"))
+        case "int" | "bigint":
+            # '28.0' is how many tools write the integers of a column that has gaps.
+            whole = F.when(number == F.rint(number), number).try_cast("bigint")
+            return F.coalesce(whole_number(text), whole).try_cast(data_type)
+    return text.try_cast(data_type)

@@ -18,16 +18,17 @@ def number_rows(frame: DataFrame, name: str, order: Sequence[Column | str], with
     return number_runs(ordered, name, "_range", within).drop("_range")
 
 
-def number_runs(frame: DataFrame, name: str, run: str, within: Sequence[str] = ()) -> DataFrame:
+def number_runs(frame: DataFrame, name: str, run: str, within: Sequence[str] = (), reused: bool = False) -> DataFrame:
     """Number rows from 1 that already lie in order, in runs that each sit unbroken in one partition.
 
-    The column `run` orders the runs of a group. Only their sizes meet in a window, never their rows.
+    The column `run` orders the runs of a group. Only their sizes meet in a window, never their rows. If the
+    result is to be `reused`, those sizes are staged too, and not counted anew for every use.
     """
     rows = storage.stage(frame.withColumn("_position", F.monotonically_increasing_id()), "numbered")
     runs = rows.groupBy(*within, run).agg(F.count("*").alias("_size"), F.max("_position").alias("_last"))
     rows_so_far = F.sum("_size").over(Window.partitionBy(*within).orderBy(run))
     shifts = runs.select(*within, run, (rows_so_far - F.col("_last")).alias("_shift"))
-    numbered = rows.join(shifts, [*within, run])
+    numbered = rows.join(storage.stage(shifts, "run-sizes") if reused else shifts, [*within, run])
     return numbered.select(*map(column, frame.columns), F.expr("_position + _shift").alias(name))
 
 

@@ -1,7 +1,7 @@
 """Jobs that turn delivered CSV lines into typed tables.
 
-Each load keeps the tables `accepted`, `quarantine` and `headers` in its output folder, and returns every line
-loaded so far with its status and values. Loading the same lines again adds nothing.
+Each load keeps the tables of a `DeliveryLoader` in its output folder, and returns every line loaded so far
+with its status and values. Loading the same lines again adds nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -6,7 +6,7 @@ file's lines wherever they lie, so a huge file is parsed by as many tasks as a t
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom import storage
@@ -15,12 +15,12 @@ from fitloom.functions.csv_fields import (
     decimal_number,
     field_text,
     split_fields,
+    typed_value,
     unquoted,
     whole_number,
     without_carriage_return,
 )
 from fitloom.operators.joins import join_lookup
-from fitloom.operators.ranking import number_runs
 from fitloom.sources.catalog import Dataset
 
 LINE_KEY = ["file_name", "line_no"]
@@ -36,24 +36,18 @@ STATUS_BY_REASON = {
 }
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a text file, or of all files in a folder. Large files are read in parallel."""
-    pieces = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_block_start AS piece", "value AS line_text"
-    )
-    return number_runs(pieces, "line_no", "piece", ["file_name"]).select(*LINE_KEY, "line_text")
-
-
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Drop carriage returns and empty lines."""
     stripped = lines.select(*LINE_KEY, without_carriage_return("line_text").alias("line_text"))
     return stripped.where("line_text <> ''")
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """The column `names` of each file whose line 1 is among the clean lines; null if its quoting is broken."""
-    names = F.transform(split_fields("line_text"), unquoted)
-    return lines.where("line_no = 1").distinct().select("file_name", names.alias("names"))
+def delivered_files(lines: DataFrame) -> DataFrame:
+    """Each file of some clean lines: whether it `has_header` among them, and its column `names` unless unreadable."""
+    headers = lines.select("file_name", F.expr("IF(line_no = 1, line_text, NULL) AS header")).distinct()
+    files = headers.groupBy("file_name").agg(F.max("header").alias("header"))
+    names = F.transform(split_fields("header"), unquoted)
+    return files.select("file_name", F.isnotnull("header").alias("has_header"), names.alias("names"))
 
 
 def parse_lines(lines: DataFrame, headers: DataFrame, dataset: Dataset) -> DataFrame:
@@ -117,25 +111,12 @@ def _with_fields(lines: DataFrame, layouts: DataFrame, how: str) -> DataFrame:
 
 def _converted(texts: Column, data_type: str) -> Column:
     """An array of texts as values of the declared type, with null for each text that spells none."""
-    match data_type:
-        case "boolean":
-            return F.transform(texts, text_flag)
-        case "double":
-            return F.transform(F.transform(texts, decimal_number), lambda x: F.when(F.abs(x) < math.inf, x))
-        case "int" | "bigint":
-            return F.transform(texts, lambda text: _integer(text).try_cast(data_type))
-    return texts.try_cast(f"array<{data_type}>")
-
-
-def _integer(text: Column) -> Column:
-    """Also accepts '28.0', which is how many tools write the integers of a column that has gaps."""
-    number = decimal_number(text)
-    return F.coalesce(whole_number(text), F.when(number == F.rint(number), number).try_cast("bigint"))
+    return texts if data_type == "string" else F.transform(texts, lambda text: typed_value(text, data_type))
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """For each file and header field, the narrowest type that fits all of the file's well-formed clean lines."""
-    headers = storage.stage(file_headers(lines), "headers")
+    headers = storage.stage(delivered_files(lines.where("line_no = 1")), "headers")
     shapes = headers.selectExpr("file_name", "array_size(names) AS n_fields")
     fields = _with_fields(lines.distinct(), shapes, "inner").selectExpr(
         "file_name", "posexplode(IF(array_size(fields) = n_fields, fields, NULL)) AS (position, field)"

@@ -6,55 +6,60 @@ from pyspark.sql import functions as F
 from fitloom.operators.blocks import cached
 from fitloom.operators.joins import join_lookup
 from fitloom.sources.catalog import Dataset
-from fitloom.sources.csv_lines import LINE_KEY, NO_HEADER, clean_lines, file_headers, parse_lines
-from fitloom.sources.sinks import AppendTable
+from fitloom.sources.csv_lines import LINE_KEY, NO_HEADER, STATUS_BY_REASON, clean_lines, delivered_files, parse_lines
+from fitloom.sources.sinks import AppendTable, KeyedTable, Versions, new_load
 
 KEY_SCHEMA = "file_name string, line_no bigint"
+FILES_SCHEMA = "file_name string, load string, has_header boolean, names array<string>"
 
 
 class DeliveryLoader:
-    """Keeps three Parquet tables in a folder: `accepted`, `quarantine` and `headers`.
+    """Keeps the plain Parquet tables `accepted` and `quarantine` in a folder, and two tables of its own.
 
     Lines may come in any order, in any number of loads, and more than once. A line that comes before its file's
-    header is quarantined for that reason, and is parsed again when the header arrives. A load that was stopped
-    halfway is completed by running it again.
+    header is kept in `waiting`, and is parsed when the header arrives. `files` tells which loads had lines of each
+    file, so a load opens only those. A load that was stopped halfway is completed by running it again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dataset: Dataset):
+        def table(name: str, columns: str) -> AppendTable:
+            return AppendTable(spark, f"{folder}/{name}", f"{KEY_SCHEMA}, {columns}", LINE_KEY)
+
         self.dataset = dataset
-        self.accepted = AppendTable(spark, f"{folder}/accepted", f"{KEY_SCHEMA}, {dataset.schema}", LINE_KEY)
-        self.quarantine = AppendTable(
-            spark,
-            f"{folder}/quarantine",
-            f"{KEY_SCHEMA}, status string, reason string, line_text string",
-            [*LINE_KEY, "reason"],
-        )
-        self.headers = AppendTable(spark, f"{folder}/headers", "file_name string, names array<string>", ["file_name"])
+        self.accepted = table("accepted", dataset.schema)
+        self.quarantine = table("quarantine", "status string, reason string, line_text string")
+        self.waiting = table("waiting", "line_text string")
+        self.files = KeyedTable(Versions(spark, f"{folder}/files"), FILES_SCHEMA, ["file_name", "load"], ["has_header"])
 
     def load(self, lines: DataFrame) -> None:
         """Add rows of (file_name, line_no, line_text)."""
-        lines = clean_lines(lines)
-        headers = file_headers(lines)
-        overlap = F.lit(True)
-        if self.quarantine.exists:
-            # Parquet statistics then skip the earlier deliveries whose names lie outside this load's range.
-            overlap = F.col("file_name").between(*lines.agg(F.min("file_name"), F.max("file_name")).first())
-            waiting = self.quarantine.read().where(overlap & (F.col("reason") == NO_HEADER))
-            released = join_lookup(waiting, headers.select("file_name"), "file_name")
-            lines = lines.unionByName(released.select(*lines.columns))
-
-        self.headers.append_new(headers, overlap)
-        with cached(parse_lines(lines, self.headers.read().where(overlap), self.dataset)) as parsed:
-            self.accepted.append_new(parsed.where("status = 'ok'").select(*LINE_KEY, *self.dataset.columns), overlap)
-            self.quarantine.append_new(parsed.where("status <> 'ok'").drop(*self.dataset.columns), overlap)
+        lines, load = clean_lines(lines), new_load()
+        # The load is noted before it writes any line, so that a later one finds all that it may have left.
+        self.files.upsert(delivered_files(lines).withColumn("load", F.lit(load)))
+        noted = self.files.read()
+        own = noted.where(F.col("load") == load)
+        related = noted.join(own.select("file_name"), "file_name", "left_semi")
+        earlier = []
+        if self.accepted.exists:
+            earlier = [row.load for row in related.where(F.col("load") != load).select("load").distinct().collect()]
+        if earlier:
+            released = join_lookup(self.waiting.read(earlier), own.where("has_header").select("file_name"), "file_name")
+            lines = lines.unionByName(released)
+
+        headers = (related if earlier else own).where("has_header").select("file_name", "names").distinct()
+        with cached(parse_lines(lines, headers, self.dataset)) as parsed:
+            accepted = parsed.where("status = 'ok'").select(*LINE_KEY, *self.dataset.columns)
+            others, must_wait = parsed.drop(*self.dataset.columns), F.col("reason") == NO_HEADER
+            self.accepted.append_new(accepted, load, earlier)
+            self.quarantine.append_new(others.where(~must_wait), load, earlier)
+            self.waiting.append_new(others.where(must_wait).drop("status", "reason"), load, earlier)
 
     def rejected(self) -> DataFrame:
-        """The lines that are in quarantine now, with their text and reason."""
-        entries = self.quarantine.read()
-        waiting = F.col("reason") == NO_HEADER
-        arrived = self.headers.read().select("file_name", F.lit(True).alias("has_header"))
-        still_waiting = join_lookup(entries.where(waiting), arrived, "file_name", "left").where("has_header IS NULL")
-        return entries.where(~waiting).unionByName(still_waiting.drop("has_header"))
+        """The lines that are not accepted now, with text and reason: the quarantine, and those still waiting."""
+        headed = self.files.read().where("has_header").select("file_name", "has_header").distinct()
+        waiting = join_lookup(self.waiting.read(), headed, "file_name", "left").where("has_header IS NULL")
+        verdict = {"status": F.lit(STATUS_BY_REASON[NO_HEADER]), "reason": F.lit(NO_HEADER)}
+        return self.quarantine.read().unionByName(waiting.drop("has_header").withColumns(verdict))
 
     def outcomes(self) -> DataFrame:
         """Every line loaded so far with its `status` and, if that is 'ok', its values."""

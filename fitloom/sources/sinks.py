@@ -68,6 +68,11 @@ class Reports:
             self._started[name] = self._pool.submit(inheritable_thread_target(self.spark)(build_and_save), name)
 
 
+def new_load() -> str:
+    """A name for an append that no other has, and that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A plain Parquet table to which each key is added only once.
@@ -85,19 +90,19 @@ class AppendTable:
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The rows written so far."""
-        if not self.exists:
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+    def read(self, loads: Sequence[str] | None = None) -> DataFrame:
+        """The rows written so far; with `loads`, no other partitions are even listed."""
+        folders = [self.path] if loads is None else [f"{self.path}/load={load}" for load in loads]
+        if found := [folder for folder in folders if storage.exists(self.spark, folder)]:
+            return self.spark.read.schema(self.schema).parquet(*found, recursiveFileLookup=True)
+        return local_table(self.spark, [], self.schema)
 
-    def append_new(self, rows: DataFrame, overlap: Column | None = None) -> None:
-        """Add a row for each key that is not stored yet. Only stored rows that meet `overlap` are compared."""
+    def append_new(self, rows: DataFrame, load: str | None = None, earlier: Sequence[str] | None = None) -> None:
+        """Add a row for each key that is not stored yet; if only some `earlier` loads can hold them, name those."""
         rows = rows.dropDuplicates(list(self.keys))
-        if self.exists:
-            stored = self.read() if overlap is None else self.read().where(overlap)
-            rows = rows.join(stored, list(self.keys), "left_anti").select(*rows.columns)
-        rows.write.parquet(f"{self.path}/load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+        if self.exists and earlier != []:
+            rows = rows.join(self.read(earlier), list(self.keys), "left_anti").select(*rows.columns)
+        rows.write.parquet(f"{self.path}/load={load or new_load()}")
 
 
 @dataclass(frozen=True)

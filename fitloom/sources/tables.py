@@ -1,37 +1,37 @@
 """Reads a dataset from a folder, as `<name>.parquet` or as headed CSV in `<name>.csv`; either may be a folder."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fitloom import storage
-from fitloom.functions.columns import constant, finite, flag_text_sql, quote
-from fitloom.operators.ranking import number_rows
-from fitloom.sources import csv_lines
-from fitloom.sources.catalog import Dataset
-
+from fitloom.functions.columns import finite, flag_text_sql, quote
+from fitloom.sources.catalog import Dataset, SchemaError
+from fitloom.sources.csv_files import read_csv
 
-class SchemaError(ValueError):
-    """The input does not fit the dataset's declared schema."""
 
+def read_table(
+    spark: SparkSession, data_dir: str, dataset: Dataset, as_stored: bool = False, where: str = "true"
+) -> DataFrame:
+    """The dataset's declared columns, or all columns `as_stored`, with NaN and infinite numbers turned into null.
 
-def read_table(spark: SparkSession, data_dir: str, dataset: Dataset, as_stored: bool = False) -> DataFrame:
-    """The dataset's declared columns, or all columns `as_stored`, with NaN and infinite numbers turned into null."""
+    `where` sees the numbers before that, so that it can be pushed down to the files.
+    """
     parquet, csv = (f"{data_dir}/{dataset.name}.{suffix}" for suffix in ("parquet", "csv"))
     if not storage.exists(spark, parquet) and storage.exists(spark, csv):
-        return read_csv(spark, csv, dataset)
+        return read_csv(spark, csv, dataset).where(where)
     stored = spark.read.parquet(parquet)
-    return finite_numbers(stored) if as_stored else conform(stored, dataset)
+    return finite_numbers((stored if as_stored else conform(stored, dataset)).where(where))
 
 
 def stream_table(spark: SparkSession, data_dir: str, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
-    """Like `read_table` for Parquet, but as a stream that also picks up files added later."""
-    reader = spark.readStream.schema(spark.read.parquet(f"{data_dir}/{dataset.name}.parquet").schema)
+    """Like `read_table` for Parquet, but as a stream that also picks up files and partitions added later."""
+    path = f"{data_dir}/{dataset.name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return conform(reader.parquet(f"{data_dir}/{dataset.name}[.]parquet"), dataset)
+    if storage.is_file(spark, path):
+        # A file stream refuses the path of a single file, but takes a pattern that matches one.
+        path = f"{data_dir}/{dataset.name}[.]parquet"
+    return finite_numbers(conform(reader.parquet(path), dataset))
 
 
 def conform(frame: DataFrame, dataset: Dataset) -> DataFrame:
@@ -51,39 +51,9 @@ def conform(frame: DataFrame, dataset: Dataset) -> DataFrame:
         # A cast would match the fields of a struct by position, so they are left as stored and read by name.
         return f"{value if 'struct' in data_type else f'CAST({value} AS {data_type})'} AS {quote(name)}"
 
-    return finite_numbers(frame.selectExpr(*(declared(*entry) for entry in dataset.columns.items())))
+    return frame.selectExpr(*(declared(*entry) for entry in dataset.columns.items()))
 
 
 def finite_numbers(frame: DataFrame) -> DataFrame:
     """Turn NaN and infinite values into null in every floating-point column."""
     return frame.withColumns({name: finite(name) for name, kind in frame.dtypes if kind in ("float", "double")})
-
-
-def read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """Parse CSV files once into the shared folder, matching columns by each file's own header.
-
-    A line that does not fit is an error. To set such lines aside, use `deliveries.DeliveryLoader`.
-    """
-    if dataset.row_id:
-        dataset = replace(dataset, optional=(*dataset.optional, dataset.row_id))
-    lines = csv_lines.clean_lines(csv_lines.read_lines(spark, path))
-    parsed = csv_lines.parse_lines(lines, _in_csv_spelling(csv_lines.file_headers(lines), dataset), dataset)
-    rows = storage.stage(parsed.drop("line_text"), dataset.name)
-    if bad := rows.where("reason IS NOT NULL").orderBy(*csv_lines.LINE_KEY).first():
-        raise SchemaError(f"Line {bad.line_no} of {bad.file_name} does not fit {dataset.name}: {bad.reason}.")
-
-    if dataset.row_id:
-        n_rows, n_ids = rows.agg(F.count("*"), F.count(dataset.row_id)).first()
-        if n_ids == 0:
-            numbered = number_rows(rows.drop(dataset.row_id), dataset.row_id, csv_lines.LINE_KEY)
-            rows = storage.stage(numbered, dataset.name)
-        elif n_ids < n_rows:
-            raise SchemaError(f"Only {n_ids} of the {n_rows} rows of {dataset.name} have a {dataset.row_id}.")
-    return rows.select(*dataset.columns)
-
-
-def _in_csv_spelling(headers: DataFrame, dataset: Dataset) -> DataFrame:
-    """Let files that were exported from a table keep the table's column names."""
-    spellings = constant(dataset.headers, "map<string, string>")
-    respelt = F.transform("names", lambda name: F.coalesce(F.try_element_at(spellings, name), name))
-    return headers.withColumn("names", respelt)

@@ -43,6 +43,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is that of a file, not of a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _resolve(spark, pattern)

@@ -13,7 +13,7 @@ from fitloom.streaming.runner import ONCE, Pace, run_stream
 def ingest_exams(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = ONCE) -> DataFrame:
     """Append delivered exam lines to `accepted` or to `quarantine`, and return the status of every line.
 
-    Lines that arrive before their header wait in the quarantine table, not in streaming state, where all the
+    Lines that arrive before their header wait in a table of their own, not in streaming state, where all the
     lines of a file would have to fit in one task.
     """
     folder = output_folder(spark, output_dir, "heart-deliveries")

@@ -1,7 +1,5 @@
 """Streams give the batch result, however their input is divided, ordered, stopped and replayed."""
 
-from pathlib import Path
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,36 +12,44 @@ from tests import brute_force, made_up
 from tests.compare import assert_same_rows, run_sql
 
 
-def run_in_instalments(spark, job, name, table, tmp_path: Path):
-    """Deliver a table in three files over two runs. The first run seems to have died just before its commit."""
+@pytest.fixture(params=["flat", "partitioned"])
+def run_in_instalments(request, spark, tmp_path):
+    """Deliver a table in three files or partitions over two runs. The first seems to die just before its commit."""
     data_dir, output = tmp_path / "in", tmp_path / "out"
-    third = table.num_rows // 3
-    made_up.add_file(data_dir, name, table[:third], 0)
-    job(spark, str(data_dir), str(output))
-    for commit in (output / "checkpoint" / "commits").glob("*0*"):
-        commit.unlink()
-    made_up.add_file(data_dir, name, table[third : 2 * third], 1)
-    made_up.add_file(data_dir, name, table[2 * third :], 2)
-    return job(spark, str(data_dir), str(output), Pace(files_per_batch=1))
+
+    def deliver(name, rows, number):
+        made_up.add_file(data_dir, name, rows, number, f"day={number}" if request.param == "partitioned" else "")
+
+    def run(job, name, table):
+        third = table.num_rows // 3
+        deliver(name, table[:third], 0)
+        job(spark, str(data_dir), str(output))
+        for commit in (output / "checkpoint" / "commits").glob("*0*"):
+            commit.unlink()
+        deliver(name, table[third : 2 * third], 1)
+        deliver(name, table[2 * third :], 2)
+        return job(spark, str(data_dir), str(output), Pace(files_per_batch=1))
+
+    return run
 
 
-def test_exam_lines_wait_for_headers_that_arrive_last(spark, odd_dir, tmp_path):
+def test_exam_lines_wait_for_headers_that_arrive_last(run_in_instalments, odd_dir, tmp_path):
     lines = made_up.TABLES["csv_lines"].sort_by([("line_no", "descending")])
-    result = run_in_instalments(spark, streaming.ingest_exams, "csv_lines", lines, tmp_path)
+    result = run_in_instalments(streaming.ingest_exams, "csv_lines", lines)
     expected = run_sql(odd_dir, sql.LOADED_EXAMS)
     assert_same_rows(result, expected)
     accepted = expected.to_pandas().query("status == 'ok'").drop(columns="status")
     assert_same_rows(pd.read_parquet(tmp_path / "out" / "accepted").drop(columns="load"), accepted)
 
 
-def test_each_candidate_is_scored_once(spark, odd_dir, tmp_path):
+def test_each_candidate_is_scored_once(run_in_instalments, odd_dir, tmp_path):
     made_up.add_file(tmp_path / "in", "linear_models", made_up.TABLES["linear_models"], 0)
     candidates = made_up.TABLES["pulsar_test"]
-    result = run_in_instalments(spark, streaming.score_candidates, "pulsar_test", candidates, tmp_path)
+    result = run_in_instalments(streaming.score_candidates, "pulsar_test", candidates)
     assert_same_rows(result, run_sql(odd_dir, sql.CANDIDATE_SCORES))
 
 
-def test_features_keep_their_first_preparation(spark, odd_dir, tmp_path):
+def test_features_keep_their_first_preparation(run_in_instalments, odd_dir, tmp_path):
     def run_then_change_the_training_table(*arguments):
         result = streaming.latest_features(*arguments)
         made_up.add_file(tmp_path / "in", "passengers", made_up.passengers(50, seed=99), 1)
@@ -51,23 +57,23 @@ def test_features_keep_their_first_preparation(spark, odd_dir, tmp_path):
 
     made_up.add_file(tmp_path / "in", "passengers", made_up.TABLES["passengers"], 0)
     feed = made_up.TABLES["passenger_feed"]
-    result = run_in_instalments(spark, run_then_change_the_training_table, "passenger_feed", feed, tmp_path)
+    result = run_in_instalments(run_then_change_the_training_table, "passenger_feed", feed)
     assert_same_rows(result, run_sql(odd_dir, sql.LATEST_FEATURES))
 
 
-def test_daily_profile_counts_late_and_repeated_records_once(spark, odd_dir, tmp_path):
+def test_daily_profile_counts_late_and_repeated_records_once(spark, run_in_instalments, odd_dir):
     feed = made_up.TABLES["passenger_feed"]
-    result = run_in_instalments(spark, streaming.daily_profile, "passenger_feed", feed, tmp_path)
+    result = run_in_instalments(streaming.daily_profile, "passenger_feed", feed)
     assert_same_rows(result, run_sql(odd_dir, sql.DAILY_PROFILE))
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
 @pytest.mark.parametrize("constant_water", [False, True])
-def test_running_regression_equals_one_fit(spark, tmp_path, constant_water):
+def test_running_regression_equals_one_fit(run_in_instalments, tmp_path, constant_water):
     table = made_up.TABLES["concrete_tests"]
     if constant_water:
         table = table.set_column(table.column_names.index("water"), "water", [[180.1] * table.num_rows])
-    result = run_in_instalments(spark, streaming.update_regression, "concrete_tests", table, tmp_path)
+    result = run_in_instalments(streaming.update_regression, "concrete_tests", table)
 
     tests = brute_force.load(tmp_path / "in", "concrete_tests").dropna()
     raw = tests[list(CONCRETE_FEATURES)]

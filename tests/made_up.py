@@ -22,10 +22,10 @@ def write_tables(folder: Path, tables: dict[str, pa.Table], parts: int = 2) -> N
             add_file(folder, name, table.take(rows), number)
 
 
-def add_file(folder: Path, name: str, table: pa.Table, number: int) -> None:
-    """Add one Parquet file to a table."""
-    (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"{name}.parquet" / f"part-{number}.parquet")
+def add_file(folder: Path, name: str, table: pa.Table, number: int, partition: str = "") -> None:
+    """Add one Parquet file to a table, or to one of its partitions."""
+    (folder / f"{name}.parquet" / partition).mkdir(parents=True, exist_ok=True)
+    pq.write_table(table, folder / f"{name}.parquet" / partition / f"part-{number}.parquet")
 
 
 def _spoil(random: np.random.Generator, values, gaps: list = GAPS, share: float = 0.03) -> list:

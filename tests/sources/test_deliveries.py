@@ -13,6 +13,7 @@ from fitloom.functions.columns import local_table
 from fitloom.functions.csv_fields import split_fields, unquoted
 from fitloom.plans import ingest
 from fitloom.sources.catalog import HEART_DELIVERY
+from fitloom.sources.csv_lines import infer_schemas
 from fitloom.sources.deliveries import DeliveryLoader
 from fitloom.sources.sinks import AppendTable
 from tests.compare import assert_same_rows, rows_of
@@ -52,7 +53,42 @@ def test_rejected_lines_keep_their_text_and_reason(spark, lines, tmp_path):
     assert [row[-2:] for row in rows_of(loader.rejected())] == list(zip(reasons, LINES[2:]))
 
 
-@pytest.mark.parametrize("table", ["accepted", "quarantine", "headers"])
+@pytest.mark.parametrize("order", [("line_no = 1", "line_no > 1"), ("line_no > 1", "line_no = 1", "line_no > 0")])
+def test_the_stored_quarantine_does_not_depend_on_when_the_header_comes(spark, lines, tmp_path, order):
+    for part in order:
+        DeliveryLoader(spark, str(tmp_path), HEART_DELIVERY).load(lines.where(part))
+    quarantine = pd.read_parquet(tmp_path / "quarantine").sort_values("line_no")
+    assert list(zip(quarantine.line_no, quarantine.status)) == [outcome[1:3] for outcome in OUTCOMES[1:]]
+    assert pd.read_parquet(tmp_path / "accepted").line_no.tolist() == [2]
+
+
+def test_a_load_of_new_files_opens_no_earlier_load(spark, lines, tmp_path):
+    loader = DeliveryLoader(spark, str(tmp_path), HEART_DELIVERY)
+    loader.load(lines.withColumn("file_name", F.explode(F.lit(["a", "z"]))))
+    stored = {path: path.read_bytes() for path in tmp_path.glob("*/load=*/*.parquet")}
+    for path in stored:
+        path.write_bytes(b"made unreadable for the test")
+    loader.load(lines)
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert rows_of(loader.outcomes()) == [(name, *outcome[1:]) for name in "afz" for outcome in OUTCOMES]
+
+
+def test_inferred_types_are_the_narrowest_that_fit(spark):
+    texts = ["id,size,ok,note,void,huge", "1,2,True,x,,1", "-3,2.5,NA,7,NaN,1e999", "4,null,False,True,,2", "cut,short"]
+    rows = [("f", number, text) for number, text in enumerate(texts, start=1)]
+    inferred = infer_schemas(local_table(spark, [*rows, rows[1]], "file_name string, line_no bigint, line_text string"))
+    assert [row[1:] for row in rows_of(inferred)] == [
+        (1, "id", "bigint", 3, 0),
+        (2, "size", "double", 3, 1),
+        (3, "ok", "boolean", 3, 1),
+        (4, "note", "string", 3, 0),
+        (5, "void", "double", 3, 3),
+        (6, "huge", "string", 3, 0),
+    ]
+
+
+@pytest.mark.parametrize("table", ["accepted", "quarantine", "waiting"])
 def test_a_stopped_load_is_completed_by_running_it_again(spark, lines, tmp_path, monkeypatch, table):
     loader = DeliveryLoader(spark, str(tmp_path), HEART_DELIVERY)
     loader.load(lines.where("line_no IN (2, 3)"))
@@ -72,7 +108,8 @@ def test_a_stopped_load_is_completed_by_running_it_again(spark, lines, tmp_path,
 
 def test_loading_again_adds_nothing(spark, odd_dir, tmp_path):
     ingest.load_passengers(spark, odd_dir, str(tmp_path))
-    first = {path: pd.read_parquet(path).astype({"load": str}) for path in tmp_path.iterdir()}
+    paths = [tmp_path / table for table in ("accepted", "quarantine", "waiting")]
+    first = {path: pd.read_parquet(path).astype({"load": str}) for path in paths}
     ingest.load_passengers(spark, odd_dir, str(tmp_path))
     for path, table in first.items():
         assert len(table)

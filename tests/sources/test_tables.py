@@ -3,9 +3,10 @@
 import pyarrow as pa
 import pytest
 
-from fitloom.sources import csv_lines
-from fitloom.sources.catalog import HEART_EXAMS
-from fitloom.sources.tables import SchemaError, read_table
+from fitloom import storage
+from fitloom.plans import pulsar
+from fitloom.sources.catalog import HEART_EXAMS, Dataset, SchemaError
+from fitloom.sources.tables import read_table
 from tests import made_up
 from tests.compare import rows_of
 
@@ -36,9 +37,11 @@ def test_csv_files_without_ids_are_numbered_in_order(spark, tmp_path):
 @pytest.mark.parametrize(
     ("text", "message"),
     [
-        ("thalach,target\n150,1", "Line 2 .* header lacks a column"),
-        ("thalach,oldpeak,target\n150,0,1\n150,0", "Line 3 .* wrong number of fields"),
-        ("thalach,oldpeak,target\n150,0,0.5", "Line 2 .* unreadable value"),
+        ("thalach,target\n150,1", "lacks the column 'oldpeak'"),
+        ("thalach,oldpeak,target\n150,0,1\n150,0", "wrong number of fields in 150,0$"),
+        ("thalach,oldpeak,target,remarks\n150,0,1,a,b", "wrong number of fields"),
+        ('thalach,oldpeak,target\n150,0,"1\n150,0,1', "broken quoting"),
+        ("thalach,oldpeak,target\n150,0,0.5", "unreadable value in 150,0,0.5"),
         ("exam_id,thalach,oldpeak,target\n1,150,0,1\n,150,0,1", "Only 1 of the 2 rows"),
     ],
 )
@@ -48,9 +51,27 @@ def test_csv_that_does_not_fit_is_refused(spark, tmp_path, text, message):
         read_table(spark, str(tmp_path), HEART_EXAMS)
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split(spark, setting, tmp_path):
-    setting("spark.sql.files.maxPartitionBytes", "700")
-    for name in "ab":
-        (tmp_path / name).write_text("\n".join(map(str, range(1, 1001))))
-    lines = csv_lines.read_lines(spark, str(tmp_path))
-    assert rows_of(lines.groupBy(lines.line_no == lines.line_text.cast("int")).count()) == [(True, 2000)]
+def test_split_files_are_numbered_in_order_and_staged_once(spark, setting, monkeypatch, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", "2000")
+    (tmp_path / "heart_exams.csv").mkdir()
+    for name, first in (("a 1.csv", 1), ("b%41.csv", 1001)):
+        records = (f"{number},0,1" for number in range(first, first + 1000))
+        (tmp_path / "heart_exams.csv" / name).write_text("\n".join(["thalach,oldpeak,target", *records]))
+    staged, stage = [], storage.stage
+    monkeypatch.setattr(storage, "stage", lambda *arguments: staged.append(stage(*arguments)) or staged[-1])
+    assert rows_of(read_table(spark, str(tmp_path), HEART_EXAMS)) == [(n, n, 0, 1) for n in range(1, 2001)]
+    assert sum(table.count() for table in staged) < 2050
+
+
+def test_quoted_line_breaks_commas_and_quotes_load(spark, tmp_path):
+    (tmp_path / "notes.csv").mkdir()
+    (tmp_path / "notes.csv" / "a.csv").write_text('note,flag\r\n"two\nlines, ""quoted""",True\r\n \\ ,yes\r\n')
+    (tmp_path / "notes.csv" / "b.csv").write_text('flag,note\nFalse,"a,b"\n')
+    notes = Dataset("notes", {"id": "bigint", "note": "string", "flag": "boolean"}, row_id="id")
+    expected = [(1, 'two\nlines, "quoted"', True), (2, " \\ ", None), (3, "a,b", False)]
+    assert rows_of(read_table(spark, str(tmp_path), notes)) == expected
+
+
+def test_the_label_filter_reaches_the_files(spark, sample_dir, capsys):
+    pulsar.gradient_norms(spark, sample_dir).explain("formatted")
+    assert "PushedFilters: [In(target_class" in capsys.readouterr().out
