@@ -109,18 +109,19 @@ def model_name(models: Sequence[KernelModel], model_no: str) -> Column:
 
 
 def with_kernel_scores(frame: DataFrame, features: Sequence[str], models: Sequence[KernelModel]) -> DataFrame:
-    """Repeat each row for each model, adding `model` and `score`."""
+    """Repeat each row for each model, adding `model`, its `bias` and `score`."""
     unscaled = Scaler(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
     scalers = [model.scaler or unscaled for model in models]
-    entries = [{"means": scaler.means, "scales": scaler.scales} for scaler in scalers]
-    each_model = F.posexplode(constant(entries, "array<struct<means array<double>, scales array<double>>>"))
+    entries = [{"bias": model.bias, "means": own.means, "scales": own.scales} for model, own in zip(models, scalers)]
+    entry_type = "struct<bias double, means array<double>, scales array<double>>"
+    each_model = F.posexplode(constant(entries, f"array<{entry_type}>"))
     coordinates = [
-        F.expr(f"({quote(name)} - _scaler.means[{index}]) / _scaler.scales[{index}]")
+        F.expr(f"({quote(name)} - _model.means[{index}]) / _model.scales[{index}]")
         for index, name in enumerate(features)
     ]
     return (
-        frame.select("*", each_model.alias("_model_no", "_scaler"))
-        .withColumn("model", model_name(models, "_model_no"))
+        frame.select("*", each_model.alias("_model_no", "_model"))
+        .withColumns({"model": model_name(models, "_model_no"), "bias": F.col("_model.bias")})
         .withColumn("score", kernel_score(models, "_model_no", coordinates))
-        .drop("_model_no", "_scaler")
+        .drop("_model_no", "_model")
     )

@@ -2,13 +2,12 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import local_table, quote, sql_double
+from fitloom.functions.columns import constant, local_table, quote, sql_double
 from fitloom.functions.scores import margin_band
 from fitloom.operators.kernels import KernelModel, kernel_score, model_name
 from fitloom.operators.linear import LinearModel
@@ -33,14 +32,29 @@ def feature_ranges(frame: DataFrame, features: Sequence[str]) -> list[Range]:
 
 
 def grid(spark: SparkSession, ranges: Sequence[Range], step: float = GRID_STEP) -> DataFrame:
-    """Points (i, j, u, v) that cover two ranges with some padding. One range of numbers is split into i and j."""
-    (u_start, n_u), (v_start, n_v) = (_axis(extremes, step) for extremes in ranges)
-    tasks = min(1 + n_u * n_v // POINTS_PER_TASK, MAX_GRID_TASKS)
-    cells = spark.range(0, n_u * n_v, 1, tasks).selectExpr(f"int(id div {n_v}) AS i", f"int(id % {n_v}) AS j")
+    """Points (i, j, u, v) that cover two ranges with some padding."""
+    return grids(spark, [ranges], step).drop("grid_no")
+
+
+def grids(spark: SparkSession, ranges: Sequence[Sequence[Range]], step: float = GRID_STEP) -> DataFrame:
+    """A `grid` for each pair of ranges, by `grid_no`. One range of numbers is cut among them and into i and j."""
+    layouts, n_points = [], 0
+    for pair in ranges:
+        (u_start, n_u), (v_start, n_v) = (_axis(extremes, step) for extremes in pair)
+        layouts.append({"first": n_points, "n_v": n_v, "u": u_start, "v": v_start})
+        n_points += n_u * n_v
+    listed = constant(layouts, "array<struct<first long, n_v long, u double, v double>>")
+    points = spark.range(0, n_points, 1, min(1 + n_points // POINTS_PER_TASK, MAX_GRID_TASKS))
+    points = points.withColumn("grid_no", F.lit(0))
+    for power in reversed(range((len(layouts) - 1).bit_length())):
+        later = F.col("grid_no") + 2**power
+        has_begun = F.get(listed, later)["first"] <= F.col("id")
+        points = points.withColumn("grid_no", F.when(has_begun, later).otherwise(F.col("grid_no")))
+    cells = points.withColumn("layout", F.get(listed, "grid_no")).selectExpr(
+        "*", "int((id - layout.first) div layout.n_v) AS i", "int((id - layout.first) % layout.n_v) AS j"
+    )
     return cells.selectExpr(
-        "*",
-        f"{sql_double(u_start)} + {sql_double(step)} * i AS u",
-        f"{sql_double(v_start)} + {sql_double(step)} * j AS v",
+        "grid_no", "i", "j", f"layout.u + {sql_double(step)} * i AS u", f"layout.v + {sql_double(step)} * j AS v"
     )
 
 
@@ -57,15 +71,10 @@ def _axis(extremes: Range, step: float) -> tuple[float, int]:
 
 def decision_surfaces(spark: SparkSession, models: Sequence[KernelModel], ranges: Sequence[Range]) -> DataFrame:
     """Each model's score and margin band on a grid over the ranges, in the model's own scaled units."""
-    grids = [
-        grid(spark, _scaled_ranges(model, ranges)).withColumn("model_no", F.lit(number))
-        for number, model in enumerate(models)
-    ]
-    no_points = grid(spark, [None, None]).withColumn("model_no", F.lit(0))
-    scored = reduce(DataFrame.union, grids, no_points).select(
-        model_name(models, "model_no").alias("model"),
+    scored = grids(spark, [_scaled_ranges(model, ranges) for model in models]).select(
+        model_name(models, "grid_no").alias("model"),
         *("i", "j", "u", "v"),
-        kernel_score(models, "model_no", ["u", "v"]).alias("score"),
+        kernel_score(models, "grid_no", ["u", "v"]).alias("score"),
     )
     return scored.withColumn("band", margin_band(F.col("score")))
 

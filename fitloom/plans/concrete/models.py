@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import local_table
 from fitloom.operators.evaluation import for_every_model, mark_best, mean_squared_error
 from fitloom.operators.least_squares import Factor, PolynomialModel, combine, factorise
-from fitloom.operators.linear import largest_weights, with_scores
+from fitloom.operators.linear import LinearModel, largest_weights, with_scores
 from fitloom.plans.concrete.experiment import (
     FEATURES,
     MAX_DEGREE,
@@ -17,7 +17,7 @@ from fitloom.plans.concrete.experiment import (
     standardised_tests,
 )
 from fitloom.sources.catalog import CONCRETE_TESTS
-from fitloom.sources.models import read_linear_models
+from fitloom.sources.models import linear_registry
 from fitloom.sources.tables import read_table
 
 
@@ -88,9 +88,10 @@ def best_ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean squared error of every stored strength model on all tests, with the best one marked."""
-    models = read_linear_models(spark, data_dir, "concrete", FEATURES)
-    scored = with_scores(complete_tests(read_table(spark, data_dir, CONCRETE_TESTS)), models)
-    errors = scored.groupBy("model").agg(
-        F.count("*").alias("n_rows"), mean_squared_error(F.col("score"), F.col(STRENGTH)).alias("mse")
-    )
-    return mark_best(for_every_model(errors, models, ["n_rows"]), "mse", "model")
+    tests = complete_tests(read_table(spark, data_dir, CONCRETE_TESTS))
+    measures = F.count("*").alias("n_rows"), mean_squared_error(F.col("score"), F.col(STRENGTH)).alias("mse")
+
+    def errors(models: list[LinearModel]) -> DataFrame:
+        return for_every_model(with_scores(tests, models).groupBy("model").agg(*measures), models, ["n_rows"])
+
+    return mark_best(linear_registry(spark, data_dir, "concrete", FEATURES).apply(errors), "mse", "model")

@@ -3,28 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import all_present, lookup
+from fitloom.functions.columns import all_present
 from fitloom.functions.scores import positive_class
 from fitloom.operators import surfaces
 from fitloom.operators.blocks import spread
 from fitloom.operators.kernels import with_kernel_scores
 from fitloom.sources.catalog import HEART_EXAMS, HEART_FEATURES
-from fitloom.sources.models import read_kernel_models
+from fitloom.sources.models import kernel_registry
 from fitloom.sources.tables import read_table
 
 
 def kernel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every exam with every stored model. A `bias_gap` near 0 means that no RBF centre lies near the exam."""
-    models = read_kernel_models(spark, data_dir, HEART_FEATURES)
-    scored = with_kernel_scores(spread(read_table(spark, data_dir, HEART_EXAMS)), HEART_FEATURES, models)
-    score, bias = F.col("score"), lookup("model", {model.name: model.bias for model in models}, "double")
-    return scored.select(
-        "model", "exam_id", score, positive_class(score).alias("predicted"), F.abs(score - bias).alias("bias_gap")
+    exams, score = spread(read_table(spark, data_dir, HEART_EXAMS)), F.col("score")
+    results = score, positive_class(score).alias("predicted"), F.abs(score - F.col("bias")).alias("bias_gap")
+    return kernel_registry(spark, data_dir, HEART_FEATURES).apply(
+        lambda models: with_kernel_scores(exams, HEART_FEATURES, models).select("model", "exam_id", *results)
     )
 
 
 def decision_surfaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the decision regions and margins of every stored model on a fine grid over the range of the exams."""
     exams = read_table(spark, data_dir, HEART_EXAMS).where(all_present(HEART_FEATURES))
-    models = read_kernel_models(spark, data_dir, HEART_FEATURES)
-    return surfaces.decision_surfaces(spark, models, surfaces.feature_ranges(exams, HEART_FEATURES))
+    ranges = surfaces.feature_ranges(exams, HEART_FEATURES)
+    registry = kernel_registry(spark, data_dir, HEART_FEATURES)
+    return registry.apply(lambda models: surfaces.decision_surfaces(spark, models, ranges))

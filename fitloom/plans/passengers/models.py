@@ -15,7 +15,7 @@ from fitloom.operators.scaling import Scaler
 from fitloom.plans.passengers.design import LABEL, ROLES, sigmoid_descent
 from fitloom.plans.passengers.feed import distinct_records
 from fitloom.sources.catalog import PASSENGERS
-from fitloom.sources.models import read_linear_models, read_preprocessor, write_linear_models, write_preprocessor
+from fitloom.sources.models import linear_registry, read_preprocessor, write_linear_models, write_preprocessor
 from fitloom.sources.sinks import output_folder
 from fitloom.sources.tables import read_table
 from fitloom.storage import save
@@ -66,8 +66,8 @@ def predict(records: DataFrame, model_dir: str) -> DataFrame:
     preprocessor = read_preprocessor(spark, model_dir, ROLES)
     if preprocessor is None:
         raise FileNotFoundError(f"No classifier has been saved in {model_dir}.")
-    models = read_linear_models(spark, model_dir, PASSENGERS.name, preprocessor.features)
-    scored = with_scores(preprocessor.apply(records), models).withColumn("probability", sigmoid(F.col("score")))
+    model = linear_registry(spark, model_dir, PASSENGERS.name, preprocessor.features).named(CROSS_ENTROPY.name)
+    scored = with_scores(preprocessor.apply(records), [model]).withColumn("probability", sigmoid(F.col("score")))
     return scored.withColumn("predicted", F.col("probability") >= 0.5)
 
 

@@ -47,6 +47,6 @@ def class_densities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of every feature from sketches, which take one scan where exact ones take several."""
+    """Estimate the quartiles of every feature from one scan of sketches, and count its values in a second."""
     statistics = profiling.describe(append_files(*read_files(spark, data_dir)), FEATURES, exact=False)
     return statistics.drop("mean", "std").withColumnRenamed("column_name", "feature")

@@ -1,5 +1,8 @@
 """Applying and diagnosing the stored pulsar models. Each scales the features itself and takes a gap for its mean."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ from fitloom.plans.pulsar.experiment import (
     weight_norm,
 )
 from fitloom.sources.catalog import PULSAR_TEST, PULSAR_TRAIN
-from fitloom.sources.models import read_linear_models
+from fitloom.sources.models import Registry, linear_registry
 from fitloom.sources.tables import read_table
 
 IS_LABELLED = f"{LABEL} IN (0, 1)"
@@ -33,29 +36,33 @@ OBJECTIVES = {
 }
 
 
-def stored_models(spark: SparkSession, data_dir: str) -> list[LinearModel]:
-    """The stored pulsar models, by name."""
-    return read_linear_models(spark, data_dir, "pulsar", FEATURES)
+def stored_models(spark: SparkSession, data_dir: str) -> Registry[LinearModel]:
+    """The stored pulsar models."""
+    return linear_registry(spark, data_dir, "pulsar", FEATURES)
 
 
-def _train_margins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[LinearModel]]:
-    """The labelled rows of the train file with their margin under each stored model, and those models."""
-    models = stored_models(spark, data_dir)
-    labelled = read_table(spark, data_dir, PULSAR_TRAIN).where(IS_LABELLED).withColumn("y", signed_label(LABEL))
-    return margins_of(labelled, models), models
+def _diagnose(
+    spark: SparkSession, data_dir: str, report: Callable[[DataFrame, list[LinearModel]], DataFrame]
+) -> DataFrame:
+    """A report on all stored models, from their margins on the labelled rows of the train file."""
+    labelled = read_table(spark, data_dir, PULSAR_TRAIN, where=IS_LABELLED).withColumn("y", signed_label(LABEL))
+    return stored_models(spark, data_dir).apply(lambda models: report(margins_of(labelled, models), models))
 
 
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, probability, class under both rules, and margin of every test candidate under every stored model."""
-    scored = with_scores(read_table(spark, data_dir, PULSAR_TEST), stored_models(spark, data_dir))
-    score = F.col("score")
-    return diagnostics.with_margins(scored, LABEL).select(
-        *("model", "candidate_id", "score"),
-        sigmoid(score).alias("probability"),
-        threshold_class(score).alias("threshold_class"),
-        sign_class(score).alias("sign_class"),
-        F.expr(f"IF({IS_LABELLED}, margin, NULL) AS margin"),
-    )
+    candidates, score = read_table(spark, data_dir, PULSAR_TEST), F.col("score")
+
+    def classify(models: list[LinearModel]) -> DataFrame:
+        return diagnostics.with_margins(with_scores(candidates, models), LABEL).select(
+            *("model", "candidate_id", "score"),
+            sigmoid(score).alias("probability"),
+            threshold_class(score).alias("threshold_class"),
+            sign_class(score).alias("sign_class"),
+            F.expr(f"IF({IS_LABELLED}, margin, NULL) AS margin"),
+        )
+
+    return stored_models(spark, data_dir).apply(classify)
 
 
 def stored_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,36 +70,36 @@ def stored_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `accuracy` takes a missing label for a negative, which flatters timid models; `labelled_accuracy` does not.
     """
-    models = stored_models(spark, data_dir)
     candidates = read_table(spark, data_dir, PULSAR_TEST).withColumn("y", signed_label(LABEL))
     correct = is_correct()
-    accuracies = (
-        with_scores(candidates, models)
-        .groupBy("model")
-        .agg(accuracy(correct).alias("accuracy"), accuracy(correct, F.expr(IS_LABELLED)).alias("labelled_accuracy"))
-    )
+    measures = accuracy(correct).alias("accuracy"), accuracy(correct, F.expr(IS_LABELLED)).alias("labelled_accuracy")
+
+    def assess(models: list[LinearModel]) -> DataFrame:
+        accuracies = with_scores(candidates, models).groupBy("model").agg(*measures)
+        return for_every_model(accuracies, models).select("*", weight_norm(models))
+
     place = F.row_number().over(Window.orderBy(F.desc("accuracy"), "model"))
-    return for_every_model(accuracies, models).select("*", weight_norm(models), place.alias("place"))
+    return stored_models(spark, data_dir).apply(assess).withColumn("place", place)
 
 
 def loss_and_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four training losses and their gradients at each stored model, to show how far it is from an optimum."""
-    scored, models = _train_margins(spark, data_dir)
-    return diagnostics.loss_and_gradient(scored, models, FEATURES, LABEL, OBJECTIVES)
+    report = partial(diagnostics.loss_and_gradient, features=FEATURES, label=LABEL, objectives=OBJECTIVES)
+    return _diagnose(spark, data_dir, report)
 
 
 def margin_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored model, the train rows beyond its margin, which would no longer push a hinge fit."""
-    return activity_by_class(*_train_margins(spark, data_dir))
+    return _diagnose(spark, data_dir, activity_by_class)
 
 
 def gradient_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each train row pulls on each stored model, under hinge and under logistic loss."""
-    margins, _ = _train_margins(spark, data_dir)
-    return gradient_norm_table(margins)
+    return _diagnose(spark, data_dir, lambda margins, _: gradient_norm_table(margins))
 
 
 def vanishing_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored model, the train rows that a logistic fit could no longer learn from."""
-    margins, models = _train_margins(spark, data_dir)
-    return diagnostics.vanishing_gradients(gradient_norm_table(margins), models)
+    return _diagnose(
+        spark, data_dir, lambda margins, models: diagnostics.vanishing_gradients(gradient_norm_table(margins), models)
+    )

@@ -1,39 +1,74 @@
 """Models and training progress as Parquet tables."""
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom import storage
 from fitloom.functions.columns import local_table
 from fitloom.operators.descent import Descent, Progress
 from fitloom.operators.kernels import Kernel, KernelModel, PolynomialKernel, RbfKernel
 from fitloom.operators.linear import LinearModel
 from fitloom.operators.preprocessing import ColumnRoles, Preprocessor
+from fitloom.operators.ranking import number_rows
 from fitloom.operators.scaling import Scaler
-from fitloom.sources.catalog import KERNEL_MODELS, LINEAR_MODELS
+from fitloom.sources.catalog import KERNEL_MODELS, LINEAR_MODELS, SchemaError
 from fitloom.sources.sinks import Versions
-from fitloom.sources.tables import SchemaError, read_table
+from fitloom.sources.tables import read_table
 
-# Stored models travel with every task, so a registry with more rows than this is refused.
-MAX_STORED_MODELS = 10_000
+# Stored models travel with every task, so a registry is worked through in groups of about this size.
+MAX_GROUP_BYTES = 2 << 20
 
 
-def read_linear_models(spark: SparkSession, data_dir: str, dataset: str, features: Sequence[str]) -> list[LinearModel]:
-    """The stored linear models for a dataset, by name. Their lists follow the order of `features`."""
-    stored = read_table(spark, data_dir, LINEAR_MODELS).where(F.col("dataset") == dataset)
-    models = []
-    for row in _registry(stored):
+@dataclass(frozen=True)
+class Registry[Model]:
+    """A table of any number of stored models, and the way to read one of its rows."""
+
+    stored: DataFrame
+    parse: Callable[[Row], Model]
+
+    def named(self, name: str) -> Model:
+        """One model; no other is fetched."""
+        row = self.stored.where(F.col("model") == name).first()
+        if row is None:
+            raise LookupError(f"There is no stored model '{name}'.")
+        return self.parse(row)
+
+    def apply(self, job: Callable[[list[Model]], DataFrame]) -> DataFrame:
+        """The rows that a job gives for all the models. Only one group of them is ever held in memory."""
+        n_models, largest = self.stored.selectExpr("count(*)", "max(octet_length(to_json(struct(*))))").first()
+        group_size = max(MAX_GROUP_BYTES // (largest or 1), 1)
+        if n_models <= group_size:
+            return job(self._fetch(self.stored))
+
+        spark = self.stored.sparkSession
+        numbered = storage.stage(number_rows(self.stored, "place", ["model"]), "registry")
+        folder = storage.new_folder(spark, "by-model-group")
+        for first in range(1, n_models + 1, group_size):
+            result = job(self._fetch(numbered.where(F.col("place").between(first, first + group_size - 1))))
+            result.write.parquet(f"{folder}/{first}")
+        return spark.read.schema(result.schema).parquet(folder, recursiveFileLookup=True)
+
+    def _fetch(self, group: DataFrame) -> list[Model]:
+        return [self.parse(row) for row in sorted(group.collect(), key=lambda row: row.model)]
+
+
+def linear_registry(spark: SparkSession, data_dir: str, dataset: str, features: Sequence[str]) -> Registry[LinearModel]:
+    """The stored linear models for a dataset. Their lists follow the order of `features`."""
+
+    def parse(row: Row) -> LinearModel:
         weights = _per_feature(row, "weights", features)
-        models.append(LinearModel(row.model, tuple(features), weights, row.bias, _scaler(row, features)))
-    return models
+        return LinearModel(row.model, tuple(features), weights, row.bias, _scaler(row, features))
+
+    return Registry(read_table(spark, data_dir, LINEAR_MODELS).where(F.col("dataset") == dataset), parse)
 
 
 def write_linear_models(spark: SparkSession, folder: str, dataset: str, models: Sequence[LinearModel]) -> None:
-    """Store models that carry their scalers, for `read_linear_models`."""
+    """Store models that carry their scalers, for `linear_registry`."""
     rows = [(each.name, dataset, each.bias, each.weights, each.scaler.means, each.scaler.scales) for each in models]
     local_table(spark, rows, LINEAR_MODELS.schema).write.parquet(f"{folder}/{LINEAR_MODELS.name}.parquet")
 
@@ -49,22 +84,16 @@ def read_preprocessor(spark: SparkSession, folder: str, roles: ColumnRoles) -> P
     return None if state is None else Preprocessor.from_frame(state, roles)
 
 
-def read_kernel_models(spark: SparkSession, data_dir: str, features: Sequence[str]) -> list[KernelModel]:
-    """The stored kernel models in two features, by name."""
-    models = []
-    for row in _registry(read_table(spark, data_dir, KERNEL_MODELS)):
+def kernel_registry(spark: SparkSession, data_dir: str, features: Sequence[str]) -> Registry[KernelModel]:
+    """The stored kernel models in two features."""
+
+    def parse(row: Row) -> KernelModel:
         centres = np.array([(centre.u, centre.v) for centre in row.centers]).reshape(-1, 2)
         coefficients = np.array([centre.coef for centre in row.centers])
         scaler = _scaler(row, features)
-        models.append(KernelModel(row.model, tuple(features), _kernel(row), centres, coefficients, row.bias, scaler))
-    return models
-
+        return KernelModel(row.model, tuple(features), _kernel(row), centres, coefficients, row.bias, scaler)
 
-def _registry(stored: DataFrame) -> list[Row]:
-    rows = stored.take(MAX_STORED_MODELS + 1)
-    if len(rows) > MAX_STORED_MODELS:
-        raise SchemaError(f"More than {MAX_STORED_MODELS} stored models; apply them in groups.")
-    return sorted(rows, key=lambda row: row.model)
+    return Registry(read_table(spark, data_dir, KERNEL_MODELS), parse)
 
 
 def _per_feature(row: Row, name: str, features: Sequence[str]) -> tuple[float, ...]:

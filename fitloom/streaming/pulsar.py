@@ -18,12 +18,10 @@ CURRENT_MODEL = "pulsar_current"
 def score_candidates(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = ONCE) -> DataFrame:
     """Classify arriving candidates with the current stored model, appending each to `scores` exactly once."""
     folder = output_folder(spark, output_dir, "pulsar-scores")
-    models = [model for model in stored_models(spark, data_dir) if model.name == CURRENT_MODEL]
-    if not models:
-        raise LookupError(f"There is no stored model '{CURRENT_MODEL}'.")
+    model = stored_models(spark, data_dir).named(CURRENT_MODEL)
     candidates = stream_table(spark, data_dir, PULSAR_TEST, pace.files_per_batch)
     score = F.col("score")
-    scored = with_scores(candidates.withColumn("n_gaps", gap_count(PULSAR_FEATURES)), models).select(
+    scored = with_scores(candidates.withColumn("n_gaps", gap_count(PULSAR_FEATURES)), [model]).select(
         "candidate_id", score, sigmoid(score).alias("probability"), (score > 0).alias("is_pulsar"), "n_gaps"
     )
     run_stream(spark, scored.writeStream.format("parquet").option("path", f"{folder}/scores"), folder, pace)
