@@ -15,8 +15,9 @@ from fitloom.functions.columns import vector
 
 Block = dict[str, np.ndarray]
 
-# No process merges more than about this many partition summaries.
+# No process merges more than about this many partition summaries, or more than about this many bytes of them.
 FAN_IN = 32
+FAN_IN_BYTES = 128 << 20
 MIN_CACHED_BLOCK_ROWS = 8192
 # Intermediate matrices of this many numbers stay in a core's cache.
 TILE_SIZE = 32_768
@@ -96,9 +97,9 @@ class RowBlocks:
             yield RowBlocks(names, packed)
 
     def reduce[Summary](
-        self, summarise: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary]
+        self, summarise: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary], n_bytes: int = 0
     ) -> Summary | None:
-        """Summarise all rows in one job; None if there are none. A summary must not grow with the rows."""
+        """Summarise all rows in one job; None if there are none. Give the `n_bytes` of a summary if it is large."""
         names = self.names
 
         def merge_found(left: Summary | None, right: Summary | None) -> Summary | None:
@@ -110,9 +111,10 @@ class RowBlocks:
                 yield pa.record_batch({"summary": [pickle.dumps(summary)]})
 
         partials = self.frame.mapInArrow(summarise_partition, "summary binary")
-        if self.partitions <= FAN_IN:
+        fan_in = min(max(FAN_IN_BYTES // (n_bytes + 1), 2), FAN_IN)
+        if self.partitions <= fan_in:
             return reduce(merge_found, (pickle.loads(cell.as_buffer()) for cell in partials.toArrow()["summary"]), None)
-        depth = math.ceil(math.log(self.partitions, FAN_IN))
+        depth = math.ceil(math.log(self.partitions, fan_in))
         summaries = partials.rdd.map(lambda row: pickle.loads(row.summary))
         return summaries.treeAggregate(None, merge_found, merge_found, depth)
 

@@ -92,6 +92,10 @@ class MarginProbe:
     def budget(self) -> int:
         return min(MAX_LISTED_ROWS, LISTED_PER_ROOT * math.isqrt(self.n_rows))
 
+    @property
+    def summary_bytes(self) -> int:
+        return self.budget * self.course.stretch.nbytes
+
     def measure(self, rows: np.ndarray) -> tuple:
         """Tally one block."""
         if not len(rows):

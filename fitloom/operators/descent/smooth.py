@@ -8,9 +8,13 @@ steps in about a dozen passes, and never fewer than one per pass, because the pa
 
 Only checking needs the gradient at every step. While a part of the guess is still moving, its gradients are
 interpolated from a mesh of steps. Hessians only ever steer the guess, so a coarser mesh and single precision do.
+
+A few far outliers can throw the weights back and forth in a way that no guess follows. Guessing then stalls, and
+gives way to plain steps of one gradient each until the path has run calmly for a while.
 """
 
 import math
+from collections import deque
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +37,13 @@ INTERPOLATION_POINTS = 10
 
 MIN_TILE_ROWS = 64
 
+# Guessing has stalled if so many passes confirm fewer than so many steps.
+STALL_PASSES, STALL_STEPS = 12, 96
+# The calm steps that it takes to guess again, and the factor by which each stall raises that number.
+FIRST_PAUSE, PAUSE_GROWTH = 32, 4
+# For a wider model, the Hessians cost more than the passes that they save.
+MAX_GUESSED_WIDTH = 256
+
 
 @dataclass(frozen=True)
 class PathProbe:
@@ -45,6 +56,10 @@ class PathProbe:
 
     merge = staticmethod(add_parts)
 
+    @property
+    def summary_bytes(self) -> int:
+        return self.points.nbytes + 2 * self.anchors.size * self.anchors.shape[1]
+
     def measure(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sums over rows of y * [1, x]. Of each Hessian, only the upper triangle is returned."""
         gradients, losses = np.zeros_like(self.points), np.zeros(self.n_losses)
@@ -53,6 +68,8 @@ class PathProbe:
             gradients -= self.loss.pull(margins) @ rows[tile]
             if self.n_losses:
                 losses += self.loss.value(margins[: self.n_losses]).sum(axis=1)
+        if not len(self.anchors):
+            return gradients, losses, self.anchors
 
         firsts, seconds = np.triu_indices(rows.shape[1])
         triangles = np.zeros((len(self.anchors), len(firsts)), dtype=np.float32)
@@ -70,7 +87,14 @@ class SmoothStepper:
     def __init__(self, progress: Progress, feature_sizes: np.ndarray):
         self.progress = progress
         self.feature_sizes = feature_sizes
-        self._adopt(np.tile(progress.weights, (progress.remaining + 1, 1)), to_check=0)
+        self.pause = math.inf if len(progress.weights) > MAX_GUESSED_WIDTH else FIRST_PAUSE
+        self.plain_steps = math.inf if self.pause == math.inf else 0
+        self.last_move = np.zeros_like(progress.weights)
+        self._start_guessing()
+
+    def _start_guessing(self) -> None:
+        self.recently_confirmed = deque(maxlen=STALL_PASSES)
+        self._adopt(np.tile(self.progress.weights, (self.progress.remaining + 1, 1)), to_check=0)
 
     def _adopt(self, guess: np.ndarray, to_check: int) -> None:
         self.guess = guess
@@ -83,11 +107,35 @@ class SmoothStepper:
     def probe(self) -> PathProbe:
         """What the next pass is to measure."""
         descent = self.progress.descent
-        n_losses = self.checked if descent.record_losses else 0
-        return PathProbe(descent.loss, self.guess[self.measured], n_losses, self.guess[self.anchors])
+        if self.plain_steps:
+            points, checked, anchors = self.progress.weights[None], 1, self.guess[:0]
+        else:
+            points, checked, anchors = self.guess[self.measured], self.checked, self.guess[self.anchors]
+        return PathProbe(descent.loss, points, checked if descent.record_losses else 0, anchors)
 
     def advance(self, gradients: np.ndarray, losses: np.ndarray, triangles: np.ndarray) -> None:
-        """Accept the steps that the measurements confirm, and improve the guess for the others."""
+        """Take the steps that the measurements of a pass allow."""
+        if self.plain_steps:
+            self._step_plainly(gradients[0], losses)
+            return
+        self.recently_confirmed.append(self._check_guess(gradients, losses, triangles))
+        if len(self.recently_confirmed) == STALL_PASSES and sum(self.recently_confirmed) < STALL_STEPS:
+            self.plain_steps = self.pause
+
+    def _step_plainly(self, gradient: np.ndarray, losses: np.ndarray) -> None:
+        """Take one step. One that turns back on the step before starts the pause anew."""
+        weights = self.progress.weights
+        stepped = self.progress.step_from(weights, gradient)
+        self.progress.accept(np.array([weights, stepped]), losses)
+        move = (stepped - weights) * self.feature_sizes
+        self.plain_steps = self.pause if move @ self.last_move < 0 else self.plain_steps - 1
+        self.last_move = move
+        if not self.plain_steps:
+            self.pause *= PAUSE_GROWTH
+            self._start_guessing()
+
+    def _check_guess(self, gradients: np.ndarray, losses: np.ndarray, triangles: np.ndarray) -> int:
+        """Accept the steps that the measurements confirm and return their number; improve the guess for the others."""
         with np.errstate(over="ignore", invalid="ignore"):
             replay = self._replay(*self._gradient_of_every_step(gradients), triangles)
             moves = replay - self.guess
@@ -102,6 +150,7 @@ class SmoothStepper:
         replay[trusted:] = replay[trusted - 1]
         limits = np.where(np.arange(len(drift)) < self.checked, KEEP_CHECKING_DRIFT, START_CHECKING_DRIFT)
         self._adopt(replay[confirmed:], _leading((drift <= limits)[confirmed:]))
+        return confirmed
 
     def _gradient_of_every_step(self, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Weights near the guess and the gradient there: as measured for checked steps, else interpolated."""

@@ -27,6 +27,7 @@ class _Census:
     """Counts a descent's rows and sums the squares of its features."""
 
     merge = staticmethod(add_parts)
+    summary_bytes = 0
 
     @staticmethod
     def measure(rows: np.ndarray) -> tuple[int, np.ndarray]:
@@ -94,8 +95,11 @@ def _measure(blocks: RowBlocks, probes: Sequence[tuple]) -> list[tuple]:
             summaries.append(probe.measure(rows))
         return summaries
 
+    def merge_all(left: list[tuple], right: list[tuple]) -> list[tuple]:
+        return [merge(a, b) for merge, a, b in zip(merges, left, right)]
+
     merges = [probe.merge for _, probe in probes]
-    found = blocks.reduce(summarise, lambda left, right: [merge(a, b) for merge, a, b in zip(merges, left, right)])
+    found = blocks.reduce(summarise, merge_all, sum(probe.summary_bytes for _, probe in probes))
     if found is None:
         raise ValueError("There are no rows to train on.")
     return found

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import constant, local_table, quote
@@ -53,9 +53,15 @@ def with_scores(frame: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     The models are one literal in the plan, so there is no join and the generated code does not grow with their
     number. Where they bring their own scaling, the feature columns are replaced by what each model sees.
     """
+    return with_group_scores(frame, [models], F.lit(0))
+
+
+def with_group_scores(frame: DataFrame, groups: Sequence[Sequence[LinearModel]], group_no: Column) -> DataFrame:
+    """Like `with_scores`, but a row meets only the models of its own group, and is left out if there is none."""
+    models = [model for group in groups for model in group]
     features = list(dict.fromkeys(feature for model in models for feature in model.features))
-    entries = [_as_entry(model, features) for model in models]
-    paired = frame.withColumn("_model", F.explode(constant(entries, f"array<{MODEL_TYPE}>")))
+    entries = [[_as_entry(model, features) for model in group] for group in groups]
+    paired = frame.withColumn("_model", F.explode(F.get(constant(entries, f"array<array<{MODEL_TYPE}>>"), group_no)))
     if any(model.scaler for model in models):
         paired = paired.withColumns(
             {

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import lookup
 from fitloom.operators import sampling
 from fitloom.operators.descent import Descent, train
 from fitloom.operators.evaluation import accuracy
-from fitloom.operators.linear import with_scores
+from fitloom.operators.linear import with_group_scores
 
 
 def cross_validate(
@@ -25,13 +25,7 @@ def cross_validate(
         raise ValueError(f"Cross-validation needs at least {folds} training rows.")
     rows = deal.assign(frame, "_fold")
 
-    fits, origins = [], {}
-    for fold in range(folds):
-        for descent in descents:
-            fits.append(replace(descent, name=f"{descent.name}/{fold}", where=f"({descent.where}) AND _fold <> {fold}"))
-            origins[fits[-1].name] = {"name": descent.name, "fold": fold}
-
-    origin = lookup("model", origins, "struct<name string, fold int>")
-    held_out = with_scores(rows, train(rows, fits)).where(origin["fold"] == F.col("_fold"))
+    fits = [replace(each, where=f"({each.where}) AND _fold <> {fold}") for fold in range(folds) for each in descents]
+    held_out = with_group_scores(rows, list(batched(train(rows, fits), len(descents))), F.col("_fold"))
     # Folds are equally large, so the pooled accuracy is their mean, and equal counts give exact ties.
-    return dict(held_out.groupBy(origin["name"]).agg(accuracy(correct)).collect())
+    return dict(held_out.groupBy("model").agg(accuracy(correct)).collect())

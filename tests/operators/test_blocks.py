@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from fitloom.operators.blocks import FAN_IN, RowBlocks, add_parts, cached, spread
+from fitloom.operators.blocks import FAN_IN, FAN_IN_BYTES, RowBlocks, add_parts, cached, spread
 
 
 @pytest.mark.parametrize("partitions", [1, 3, FAN_IN + 9])
@@ -19,6 +19,15 @@ def test_no_rows_give_no_summary(spark, partitions):
     assert RowBlocks.of(spark.range(0, 99, 1, partitions).where("id % 2 = 5")).reduce(len, max) is None
 
 
+def test_large_summaries_are_merged_by_the_executors(spark):
+    def merge(left, right):
+        return left[0] + right[0], left[1] + right[1] + (TaskContext.get() is None)
+
+    blocks = RowBlocks.of(spark.range(0, 1000, 1, FAN_IN))
+    n_rows, merged_outside_tasks = blocks.reduce(lambda block: (len(block["id"]), 0), merge, FAN_IN_BYTES // 2)
+    assert n_rows == 1000 and merged_outside_tasks < 4
+
+
 def test_null_arrives_as_nan(spark):
     frame = spark.sql("SELECT explode(array(1D, NULL)) AS x")
     assert RowBlocks.of(frame).reduce(lambda block: (np.isnan(block["x"]).sum(),), add_parts) == (1,)

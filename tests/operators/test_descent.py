@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from fitloom.functions.columns import local_table
-from fitloom.operators.descent import CROSS_ENTROPY, HINGE, LOGISTIC, SQUARED_ERROR, Descent, descend, hinge
+from fitloom.operators.descent import CROSS_ENTROPY, HINGE, LOGISTIC, SQUARED_ERROR, Descent, descend, hinge, smooth
+from fitloom.operators.descent.progress import Progress
 from tests import brute_force
 
 FEATURES = ("a", "b", "c")
@@ -65,6 +66,45 @@ def test_awkward_settings(spark, sizes, changes):
         assert_step_by_step(progress, features, positive)
 
 
+@pytest.fixture
+def probes(monkeypatch):
+    """All that smooth descents ask the tasks to measure."""
+    asked, probe = [], smooth.SmoothStepper.probe
+    monkeypatch.setattr(smooth.SmoothStepper, "probe", lambda stepper: asked.append(probe(stepper)) or asked[-1])
+    return asked
+
+
+@pytest.mark.parametrize("lam", [0.0, 0.1])
+def test_outliers_that_spoil_every_guess_cost_at_most_twice_the_gradients(probes, lam):
+    features, positive = make_rows()
+    features[-8:, 2], positive[-8:] = 90, [0, 1] * 4
+    rows = brute_force.with_ones(features) * (2 * positive - 1)[:, None]
+    progress = Progress(replace(BASE, steps=1000, step_size=0.1, lam=lam), len(rows), np.zeros(4))
+    stepper = smooth.SmoothStepper(progress, np.sqrt(np.square(rows).mean(axis=0)))
+    while progress.remaining:
+        stepper.advance(*stepper.probe().measure(rows))
+    assert_step_by_step(progress, features, positive)
+    assert sum(len(probe.points) for probe in probes) <= 2000
+    assert sum(len(probe.anchors) > 0 for probe in probes) < 20 < len(probes)
+
+
+def test_guessing_resumes_once_the_path_is_calm(spark, monkeypatch, probes):
+    monkeypatch.setattr(smooth, "STALL_PASSES", 2)
+    monkeypatch.setattr(smooth, "FIRST_PAUSE", 2)
+    features, positive = make_rows()
+    (progress,) = descend(as_frame(spark, features, positive), [replace(BASE, steps=20)])
+    assert_step_by_step(progress, features, positive)
+    assert "".join("g" if len(probe.anchors) else "p" for probe in probes).startswith("ggppggppppppppg")
+
+
+def test_a_wide_model_needs_no_hessians(spark, monkeypatch, probes):
+    monkeypatch.setattr(smooth, "MAX_GUESSED_WIDTH", 3)
+    features, positive = make_rows()
+    (progress,) = descend(as_frame(spark, features, positive), [replace(BASE, steps=5)])
+    assert_step_by_step(progress, features, positive)
+    assert [(len(probe.points), len(probe.anchors)) for probe in probes] == [(1, 0)] * 6
+
+
 @pytest.mark.parametrize("budget", [0, 12])
 def test_the_hinge_is_exact_on_any_budget(spark, monkeypatch, budget):
     monkeypatch.setattr(hinge, "MAX_LISTED_ROWS", budget)
