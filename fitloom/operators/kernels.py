@@ -38,6 +38,11 @@ class RbfKernel:
 
     gamma: float
 
+    @property
+    def width(self) -> float:
+        """The distance at which the similarity has fallen to 1 / e."""
+        return self.gamma**-0.5
+
     def __call__(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
         exponents = np.zeros((len(points), len(centres)))
         for x, c in zip(points.T, centres.T.copy()):

@@ -1,8 +1,9 @@
 """The choice of centres for a kernel model that is about to be trained.
 
 A centre for every training row would mean an n by n kernel matrix. Polynomial kernels need only a handful to
-be exact. RBF kernels get as many as it takes to span the region that the data occupies, up to a budget: the
-Nystrom method (Williams and Seeger, 2001). Every row still trains.
+be exact. RBF kernels get as many as it takes to explain all but a given share of the kernel's variance over the
+rows: the Nystrom method (Williams and Seeger, 2001). Their number depends on the region that the data occupies, and
+not on the number of rows. Every row still trains.
 """
 
 import math
@@ -16,24 +17,34 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import quote, sql_double
 from fitloom.operators.kernels import Kernel, PolynomialKernel, RbfKernel
 
-MAX_CENTRES = 1024
-CELLS_PER_CENTRE = 8
-# The side of a grid cell, in units of the kernel's width 1 / sqrt(gamma).
+# In units of the kernel's width: the side of a grid cell, and how far around a patch its earlier centres count.
 CELL_SIDE = 0.25
-# Centres are added until they leave this share of the kernel's variance over the rows unexplained ...
-UNEXPLAINED_SHARE = 1e-5
-# ... but none that the others already explain to within this, since it would make their matrix singular.
+PATCH_SURROUNDINGS = 3.0
+# Centres are chosen for one patch of so many cells a side at a time.
+PATCH_CELLS = 32
+# No centre is added that the others already explain to within this, since it would make their matrix singular.
 MIN_NOVELTY = 1e-5
 
 
 def choose_centres(
-    points: DataFrame, features: Sequence[str], count: str, kernel: Kernel, max_centres: int = MAX_CENTRES
+    points: DataFrame, features: Sequence[str], count: str, kernel: Kernel, unexplained_share: float
 ) -> np.ndarray:
-    """Centres for points that each stand for `count` rows."""
+    """Centres for points that each stand for `count` rows.
+
+    Every occupied cell of a fine grid is a candidate. Half of the variance that may stay unexplained is shared
+    among the patches of the grid by their rows, and half equally. A patch within its allowance is not even fetched.
+    """
     if isinstance(kernel, PolynomialKernel):
         return spanning_directions(len(features), kernel.degree)
-    side = CELL_SIDE / math.sqrt(kernel.gamma)
-    return _select(*_fullest_cells(points, features, count, side, CELLS_PER_CENTRE * max_centres), kernel, max_centres)
+    patches = _patches(points, features, count, CELL_SIDE * kernel.width)
+    mean_rows = patches.agg(F.avg("rows")).first()[0]
+    allowed = patches.withColumn("allowance", unexplained_share * (F.col("rows") + mean_rows) / 2)
+    centres = np.empty((0, len(features)))
+    for patch in sorted(allowed.where("rows > allowance").collect(), key=lambda row: (-row.rows, row.patch)):
+        cells = np.array(patch.cells)
+        around = centres[near_box(centres, cells[:, 1:], PATCH_SURROUNDINGS * kernel.width)]
+        centres = np.vstack([centres, _select(cells[:, 1:], cells[:, 0], around, kernel, patch.allowance)])
+    return centres
 
 
 def spanning_directions(dimensions: int, degree: int) -> np.ndarray:
@@ -43,32 +54,34 @@ def spanning_directions(dimensions: int, degree: int) -> np.ndarray:
     return lattice / np.linalg.norm(lattice, axis=1, keepdims=True)
 
 
-def _fullest_cells(
-    points: DataFrame, features: Sequence[str], count: str, side: float, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The centre of mass and the number of rows of the fullest cells of a grid."""
+def near_box(centres: np.ndarray, points: np.ndarray, distance: float) -> np.ndarray:
+    """Which centres lie within a distance of the smallest box around some points."""
+    outside = centres - centres.clip(points.min(axis=0), points.max(axis=0))
+    return np.square(outside).sum(axis=1) <= distance**2
+
+
+def _patches(points: DataFrame, features: Sequence[str], count: str, side: float) -> DataFrame:
+    """Each occupied `patch` with its `rows` and its `cells`, of which each is its rows and their centre of mass."""
     cell = F.expr(f"array({', '.join(f'floor({quote(name)} / {sql_double(side)})' for name in features)})")
     n = quote(count)
-    cells = points.groupBy(cell.alias("_cell")).agg(
-        F.expr(f"sum({n}) AS _rows"),
-        *(F.expr(f"sum({n} * {quote(name)}) / sum({n}) AS {quote(name)}") for name in features),
+    means = (F.expr(f"sum({n} * {quote(name)}) / sum({n})") for name in features)
+    cells = points.groupBy(cell.alias("_cell")).agg(F.array(F.expr(f"sum({n})"), *means).alias("_mass"))
+    patch = F.transform("_cell", lambda index: F.floor(index / PATCH_CELLS + 0.5))
+    return cells.groupBy(patch.alias("patch")).agg(
+        F.expr("sum(_mass[0]) AS rows"), F.sort_array(F.collect_list("_mass")).alias("cells")
     )
-    fullest = cells.orderBy(F.desc("_rows"), "_cell").limit(limit).toArrow()
-    return np.column_stack([fullest[name].to_numpy() for name in features]), fullest["_rows"].to_numpy()
-
-
-def _select(candidates: np.ndarray, rows: np.ndarray, kernel: RbfKernel, budget: int) -> np.ndarray:
-    """Pivoted Cholesky: each next centre is the candidate with the most unexplained variance over its rows."""
-    unexplained = np.ones(len(candidates))
-    factor = np.empty((budget, len(candidates)))
-    chosen = []
-    while len(chosen) < budget:
-        gains = np.where(unexplained > MIN_NOVELTY, unexplained * rows, 0)
-        if gains.sum() <= UNEXPLAINED_SHARE * rows.sum():
-            break
-        best, earlier = int(gains.argmax()), factor[: len(chosen)]
-        novel = kernel(candidates[[best]], candidates)[0] - earlier[:, best] @ earlier
-        factor[len(chosen)] = novel / math.sqrt(unexplained[best])
-        unexplained -= factor[len(chosen)] ** 2
+
+
+def _select(cells: np.ndarray, rows: np.ndarray, around: np.ndarray, kernel: RbfKernel, allowance: float) -> np.ndarray:
+    """Pivoted Cholesky: after the centres `around`, each next one is the cell with the most unexplained variance."""
+    strengths, directions = np.linalg.eigh(kernel(around, around))
+    factor = np.empty((len(around) + len(cells), len(cells)))
+    factor[: len(around)] = (directions / np.sqrt(np.maximum(strengths, MIN_NOVELTY**2))).T @ kernel(around, cells)
+    unexplained, chosen = 1 - np.square(factor[: len(around)]).sum(axis=0), []
+    while (gains := np.where(unexplained > MIN_NOVELTY, unexplained * rows, 0)).sum() > allowance:
+        best, earlier = int(gains.argmax()), factor[: len(around) + len(chosen)]
+        novel = kernel(cells[[best]], cells)[0] - earlier[:, best] @ earlier
+        factor[len(earlier)] = novel / math.sqrt(unexplained[best])
+        unexplained -= factor[len(earlier)] ** 2
         chosen.append(best)
-    return candidates[chosen]
+    return cells[chosen]

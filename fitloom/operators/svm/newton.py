@@ -5,16 +5,18 @@ Training ends when an estimate of the duality gap puts the true objective within
 which typically takes 5 to 25 passes, however many rows there are.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
-from fitloom.operators.blocks import TILE_SIZE, tiles
+from fitloom.operators.blocks import TILE_SIZE, add_parts, tiles
 from fitloom.operators.descent.losses import miss_probability, softplus
 from fitloom.operators.kernels import LINEAR, Kernel, KernelModel, RbfKernel
-from fitloom.operators.svm.centres import MAX_CENTRES
+from fitloom.operators.svm.centres import near_box
 
 # Each sharpening multiplies the width of the softplus by this.
 SHARPENING = 0.5
@@ -31,18 +33,27 @@ OBJECTIVE_NOISE = 1e-12
 HESSIAN_NOISE = 1e-13
 # No point is near two centres that are less similar than this, so their entry in the Hessian is noise.
 MIN_SIMILARITY = HESSIAN_NOISE**2
+# In units of an RBF kernel's width: the distance beyond which a similarity is noise, and the side of the squares
+# whose points together meet the centres within that reach.
+REACH = math.sqrt(-math.log(HESSIAN_NOISE))
+SQUARE_SIDE = 5.0
+# A task expands this many points to their similarities at a time.
+POINTS_PER_TILE = 500
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A model to train. `tolerance` is how far, relatively, its objective may stay above the minimum."""
+    """A model to train. `tolerance` is how far, relatively, its objective may stay above the minimum.
+
+    The centres of an RBF model may leave `unexplained_share` of the kernel's variance over the rows unexplained.
+    """
 
     name: str
     kernel: Kernel = LINEAR
     loss: str = "hinge"
     c: float = 1.0
     tolerance: float = 1e-5
-    max_centres: int = MAX_CENTRES
+    unexplained_share: float = 1e-5
 
     def __post_init__(self):
         if self.loss not in ("hinge", "logistic"):
@@ -93,12 +104,37 @@ class Trial:
         return self.weights + np.outer(STEP_SHARES, self.step)
 
     def measure(self, points: np.ndarray, signs: np.ndarray, counts: np.ndarray) -> tuple:
-        """The `Sums`, as a plain tuple, over a few thousand points that each stand for some rows."""
-        terms = np.ones((len(points), len(self.weights)))
-        for tile in tiles(len(points), max(1, TILE_SIZE // len(self.weights))):
-            terms[tile, 1:] = self.classifier.kernel(points[tile], self.centres)
+        """The `Sums`, as a plain tuple, over points that each stand for some rows."""
+        size = len(self.weights)
+        totals, slopes, hessian = (0.0, 0.0, 0.0), np.zeros((2, size)), np.zeros((size, size))
+        for members, active in self._neighbourhoods(points):
+            parts = (members[tile] for tile in tiles(len(members), POINTS_PER_TILE))
+            sums = (self._measure_tile(points[part], signs[part], counts[part], active) for part in parts)
+            *losses, own_slopes, own_hessian = reduce(add_parts, sums)
+            totals = add_parts(totals, losses)
+            slopes[:, active] += own_slopes
+            hessian[np.ix_(active, active)] += own_hessian
+        return tuple(Sums(*totals, *slopes, hessian.take(self.entries)))
+
+    def _neighbourhoods(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Groups of points that lie close together, each with the positions of the weights that can affect it."""
+        kernel = self.classifier.kernel
+        if not isinstance(kernel, RbfKernel):
+            yield np.arange(len(points)), np.arange(len(self.weights))
+            return
+        squares = np.rint(points / (SQUARE_SIDE * kernel.width))
+        order = np.lexsort(squares.T)
+        for members in np.split(order, 1 + np.flatnonzero(np.diff(squares[order], axis=0).any(axis=1))):
+            in_reach = near_box(self.centres, points[members], REACH * kernel.width)
+            yield members, np.flatnonzero(np.append(True, in_reach))
+
+    def _measure_tile(self, points: np.ndarray, signs: np.ndarray, counts: np.ndarray, active: np.ndarray) -> tuple:
+        """The three kinds of loss; and for the `active` weights only, both slopes and the Hessian."""
+        terms, centres = np.ones((len(points), len(active))), self.centres[active[1:] - 1]
+        for tile in tiles(len(points), max(1, TILE_SIZE // len(active))):
+            terms[tile, 1:] = self.classifier.kernel(points[tile], centres)
         costs = self.classifier.c * counts
-        shortfalls = self.classifier.wanted_margin - signs * (self.tried @ terms.T)
+        shortfalls = self.classifier.wanted_margin - signs * (self.tried[:, active] @ terms.T)
         losses = self.width * softplus(shortfalls / self.width) @ costs
 
         shortfall = shortfalls[0]
@@ -108,8 +144,7 @@ class Trial:
 
         bounding_curvature = np.abs(pull - 0.5) / np.maximum(np.abs(shortfall), self.width)
         terms *= np.sqrt(costs * np.maximum(curvature, self.damping * bounding_curvature))[:, None]
-        hessian_entries = (terms.T @ terms).take(self.entries)
-        return tuple(Sums(losses, hinge @ costs, (hinge - pull * shortfall) @ costs, *slopes, hessian_entries))
+        return losses, hinge @ costs, (hinge - pull * shortfall) @ costs, slopes, terms.T @ terms
 
 
 class Newton:

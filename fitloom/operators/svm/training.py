@@ -1,22 +1,19 @@
 """Trains any number of classifiers on one table, all sharing each pass."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import quote
-from fitloom.operators.blocks import Block, RowBlocks, add_parts, cached, tiles
+from fitloom.operators.blocks import Block, RowBlocks, add_parts, cached
 from fitloom.operators.svm.centres import choose_centres
 from fitloom.operators.svm.newton import Classifier, Newton, Solution, Sums, Trial
 
 MAX_PASSES = 200
 # Every task returns a Hessian per model, which is only worth it for a fair number of points.
 MIN_POINTS_PER_TASK = 750
-# A task expands this many points to their similarities with all centres at a time.
-POINTS_PER_TILE = 500
 
 
 def fit_classifiers(
@@ -28,11 +25,12 @@ def fit_classifiers(
     """
     sign = F.expr(f"2 * double(double({quote(label)}) > 0) - 1 AS _sign")
     distinct = frame.groupBy(*(F.expr(f"double({quote(name)}) AS {quote(name)}") for name in features), sign)
-    with cached(distinct.agg(F.count("*").alias("_rows"))) as points:
+    # In this order, the points of a block lie close together and are within reach of few RBF centres.
+    with cached(distinct.agg(F.count("*").alias("_rows")).sortWithinPartitions(*map(quote, features))) as points:
         tasks = min(_count_checked(points, features) // MIN_POINTS_PER_TASK + 1, points.rdd.getNumPartitions())
         blocks = RowBlocks.of(points.coalesce(tasks))
         solvers = [
-            Newton(each, features, choose_centres(points, features, "_rows", each.kernel, each.max_centres))
+            Newton(each, features, choose_centres(points, features, "_rows", each.kernel, each.unexplained_share))
             for each in classifiers
         ]
         for _ in range(MAX_PASSES):
@@ -59,7 +57,7 @@ def _count_checked(points: DataFrame, features: Sequence[str]) -> int:
 def _measure(blocks: RowBlocks, features: Sequence[str], trials: Sequence[Trial]) -> list[tuple]:
     def summarise(block: Block) -> list[tuple]:
         points = np.column_stack([block[name] for name in features])
-        parts = [(points[at], block["_sign"][at], block["_rows"][at]) for at in tiles(len(points), POINTS_PER_TILE)]
-        return [reduce(add_parts, (trial.measure(*part) for part in parts)) for trial in trials]
+        return [trial.measure(points, block["_sign"], block["_rows"]) for trial in trials]
 
-    return blocks.reduce(summarise, lambda left, right: list(map(add_parts, left, right)))
+    n_bytes = 8 * sum(len(trial.entries) for trial in trials)
+    return blocks.reduce(summarise, lambda left, right: list(map(add_parts, left, right)), n_bytes)

@@ -21,14 +21,15 @@ LABEL = "target"
 # The polynomial degrees and RBF widths that are compared.
 DEGREES = (2, 3, 5)
 GAMMAS = (0.1, 1.0, 10.0, 100.0)
+# A wide kernel shapes its boundary with its faintest components, while a narrow one can spare them.
+UNEXPLAINED_SHARES = (1e-5, 1e-5, 2e-3, 0.05)
 
 LOGISTIC = Classifier("logistic", loss="logistic", tolerance=1e-16)
 LINEAR_SVM = Classifier("linear")
 POLYNOMIAL_SVMS = [Classifier(f"poly_{degree}", PolynomialKernel(1 / len(FEATURES), degree)) for degree in DEGREES]
-# Only the narrowest kernel needs more than 512 centres to classify like the exact model.
 RBF_SVMS = {
-    gamma: Classifier(f"rbf_{gamma:g}", RbfKernel(gamma), tolerance=2e-4, max_centres=1024 if gamma > 10 else 512)
-    for gamma in GAMMAS
+    gamma: Classifier(f"rbf_{gamma:g}", RbfKernel(gamma), tolerance=2e-4, unexplained_share=share)
+    for gamma, share in zip(GAMMAS, UNEXPLAINED_SHARES)
 }
 
 # A standardised point far from any exam, at which an RBF model has nothing left but its bias.

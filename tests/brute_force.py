@@ -93,6 +93,21 @@ def exact_svm(gram: np.ndarray, signs: np.ndarray, c: float = 1.0) -> tuple[np.n
     return alpha * signs, bias, alpha.sum() - alpha @ quadratic @ alpha / 2
 
 
+def exact_rbf_svm(points: np.ndarray, signs: np.ndarray, gamma: float) -> tuple[np.ndarray, float]:
+    """Coefficients of all rows and bias for C = 1, by always optimising the pair of rows that is furthest off."""
+    lowest, highest = np.minimum(signs, 0), np.maximum(signs, 0)
+    coefficients, residuals = np.zeros(len(signs)), signs.copy()
+    while True:
+        up = np.where(coefficients < highest, residuals, -np.inf).argmax()
+        down = np.where(coefficients > lowest, residuals, np.inf).argmin()
+        if (gap := residuals[up] - residuals[down]) < 1e-3:
+            return coefficients, residuals[[up, down]].mean()
+        of_up, of_down = rbf_matrix(points[[up, down]], points, gamma)
+        step = min(gap / (2 - 2 * of_up[down]), highest[up] - coefficients[up], coefficients[down] - lowest[down])
+        coefficients[[up, down]] += step, -step
+        residuals -= step * (of_up - of_down)
+
+
 def exact_logistic(design: np.ndarray, positive: np.ndarray) -> np.ndarray:
     """The weights that minimise |w|^2 / 2 plus the summed logistic loss, with a free bias in column 0."""
     penalty = np.arange(design.shape[1]) > 0

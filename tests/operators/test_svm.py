@@ -1,11 +1,15 @@
 """Kernel classifiers beyond the two features and C = 1 of the heart jobs."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from fitloom.functions.columns import local_table
 from fitloom.operators.kernels import LINEAR, PolynomialKernel, RbfKernel
 from fitloom.operators.svm import Classifier, fit_classifiers
+from fitloom.operators.svm.centres import choose_centres
+from fitloom.plans.heart.experiment import RBF_SVMS
 from tests import brute_force
 
 
@@ -52,11 +56,37 @@ def test_many_distinct_points_train_in_several_tasks_on_few_centres(spark):
     random = np.random.default_rng(1)
     points, held_out = random.normal(size=(2, 6000, 2))
     inside = np.hypot(*points.T) + random.normal(0, 0.2, 6000) < 1.2
-    ((model, _),) = fit(spark, points, inside * 1.0, Classifier("ring", RbfKernel(1.0), max_centres=60))
-    assert len(model.centres) == 60
+    ((model, _),) = fit(spark, points, inside * 1.0, Classifier("ring", RbfKernel(1.0), unexplained_share=0.01))
+    assert len(model.centres) < 100
     assert np.mean((model.score(held_out) > 0) == (np.hypot(*held_out.T) < 1.2)) > 0.97
 
 
+@pytest.mark.parametrize("gamma", [10.0, 100.0])
+def test_narrow_kernels_classify_like_the_exact_model_on_continuous_points(spark, gamma):
+    random = np.random.default_rng(4)
+    points, held_out = random.normal(size=(5000, 2)), random.normal(size=(1250, 2))
+    signs = np.where(random.random(5000) < brute_force.probability(points @ [1.2, -0.8]), 1.0, -1.0)
+    ((model, _),) = fit(spark, points, signs, RBF_SVMS[gamma])
+    coefficients, bias = brute_force.exact_rbf_svm(points, signs, gamma)
+    exact = replace(model, centres=points, coefficients=coefficients, bias=bias)
+    found, wanted = (np.sign(each.score(np.vstack([points, held_out]))) for each in (model, exact))
+    assert np.mean(found == wanted) > 0.95
+    assert abs(np.mean(found[:5000] == signs) - np.mean(wanted[:5000] == signs)) < 0.02
+
+
+def test_the_centres_grow_with_the_region_and_explain_what_was_asked(spark):
+    kernel, counts = RbfKernel(100.0), []
+    for side in (1, 4):
+        points = np.random.default_rng(5).uniform(0, side, (400 * side**2, 2))
+        frame = local_table(spark, [(*point, 1) for point in points.tolist()], "a double, b double, n long")
+        centres = choose_centres(frame, ["a", "b"], "n", kernel, unexplained_share=0.03)
+        similarities = kernel(centres, points)
+        explained = (similarities * np.linalg.solve(kernel(centres, centres), similarities)).sum(axis=0)
+        assert 0.96 < explained.mean() < 0.99
+        counts.append(len(centres))
+    assert counts[1] > 10 * counts[0] > 1024
+
+
 def test_training_converges_when_each_point_stands_for_millions_of_rows(spark):
     random = np.random.default_rng(2)
     points = np.round(random.normal(size=(900, 2)), 1)
