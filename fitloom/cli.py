@@ -8,14 +8,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from fitloom import storage, streaming
+from fitloom.operators.descent import Tuning
 from fitloom.plans import concrete, heart, ingest, overview, passengers, pulsar
 from fitloom.session import build_session
 from fitloom.streaming.runner import Pace
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 JOB_MODULES = (concrete, passengers, heart, pulsar, overview, ingest, streaming)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """Every job, under a name such as 'concrete.strength_study'."""
     return {
         f"{module.__name__.rpartition('.')[2]}.{name}": getattr(module, name)
@@ -24,34 +27,43 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, described by the job's own documentation."""
+def build_parser(available: Jobs | None = None) -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's own documentation, with the options that the job takes."""
     parser = argparse.ArgumentParser(prog="fitloom", description="Run a profiling, preparation or modelling job.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
-        purpose = inspect.getdoc(job)
+    for name, job in (available or jobs()).items():
+        purpose, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job, name=name)
         command.add_argument("--input", required=True, help="the folder that holds the input tables")
         command.add_argument("--output", required=True, help="the folder to write to; nothing in it is replaced")
-        if "pace" in inspect.signature(job).parameters:
+        if "pace" in parameters:
             command.add_argument("--every", help="keep running and look for new files this often, as in '1 minute'")
             command.add_argument("--files-per-batch", type=int, help="read at most this many files per batch")
+        if "tuning" in parameters:
+            command.add_argument("--steps", type=int, help="the number of descent steps")
+            command.add_argument("--step-size", type=float, help="the size of a descent step")
+            command.add_argument("--penalty", type=float, help="the L2 penalty, where the job does not compare several")
+        if "model_dir" in parameters:
+            command.add_argument("--models", help="the folder that holds the stored models, if not the input folder")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, available: Jobs | None = None) -> None:
     """Run a job and show its first rows. A job without outputs of its own has its result written to `result`."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(available).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("fitloom").setLevel(logging.INFO)
     spark = build_session(f"fitloom {options.name}")
 
-    parameters = inspect.signature(options.job).parameters
-    if "pace" in parameters:
-        result = options.job(spark, options.input, options.output, Pace(options.every, options.files_per_batch))
-    elif "output_dir" in parameters:
-        result = options.job(spark, options.input, options.output)
-    else:
-        result = storage.save(options.job(spark, options.input), f"{options.output}/result")
+    builders = {
+        "output_dir": lambda: options.output,
+        "pace": lambda: Pace(options.every, options.files_per_batch),
+        "tuning": lambda: Tuning(options.steps, options.step_size, options.penalty),
+        "model_dir": lambda: options.models,
+    }
+    arguments = {name: build() for name, build in builders.items() if name in inspect.signature(options.job).parameters}
+    result = options.job(spark, options.input, **arguments)
+    if "output_dir" not in arguments:
+        result = storage.save(result, f"{options.output}/result")
     result.show(truncate=40)

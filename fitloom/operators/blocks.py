@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from fitloom.functions.columns import vector
 
 Block = dict[str, np.ndarray]
+# How a job keeps a frame that it is going to read many times.
+Share = Callable[[DataFrame], DataFrame]
 
 # No process merges more than about this many partition summaries, or more than about this many bytes of them.
 FAN_IN = 32
@@ -29,6 +31,11 @@ def spread(frame: DataFrame, tasks_per_core: float = 0.5) -> DataFrame:
     return frame.repartition(cores) if frame.rdd.getNumPartitions() <= tasks_per_core * cores else frame
 
 
+def unshared(frame: DataFrame) -> DataFrame:
+    """The `Share` that keeps nothing, and so computes the frame anew for each use."""
+    return frame
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in memory or on disk for a while. Its lineage stays, so lost partitions are rebuilt."""

@@ -6,7 +6,7 @@ see `smooth` for differentiable losses and `hinge` for the hinge. Any number of
 """
 
 from fitloom.operators.descent.losses import CROSS_ENTROPY, HINGE, LOGISTIC, SQUARED_ERROR, Loss, SmoothLoss
-from fitloom.operators.descent.progress import Descent, Progress
+from fitloom.operators.descent.progress import UNTUNED, Descent, Progress, Tuning
 from fitloom.operators.descent.training import descend, loss_curves, train
 
 __all__ = [
@@ -14,10 +14,12 @@ __all__ = [
     "HINGE",
     "LOGISTIC",
     "SQUARED_ERROR",
+    "UNTUNED",
     "Descent",
     "Loss",
     "Progress",
     "SmoothLoss",
+    "Tuning",
     "descend",
     "loss_curves",
     "train",

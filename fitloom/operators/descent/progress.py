@@ -1,6 +1,6 @@
 """What to train, and how far training has come."""
 
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
@@ -30,6 +30,22 @@ class Descent:
     record_losses: bool = False
 
 
+@dataclass(frozen=True)
+class Tuning:
+    """A user's changes to how a job trains. Whatever is left at None stays as the job has it."""
+
+    steps: int | None = None
+    step_size: float | None = None
+    lam: float | None = None
+
+    def applied_to(self, descent: Descent, **fixed) -> Descent:
+        """The descent with these changes, and then with what the job has `fixed`, such as the penalty of a sweep."""
+        return replace(descent, **{name: value for name, value in asdict(self).items() if value is not None} | fixed)
+
+
+UNTUNED = Tuning()
+
+
 @dataclass
 class Progress:
     """The weights, bias first, that a descent over `n_rows` rows has reached.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import local_table
-from fitloom.operators.profiling import QUARTILES, quartile_fields
+from fitloom.operators.profiling import COUNTS, EXTREMES, QUARTILES, measured, quartile_fields
 from fitloom.operators.quantiles import exact_quantiles
 from fitloom.operators.series import Series, per_series
 
@@ -14,24 +14,27 @@ from fitloom.operators.series import Series, per_series
 WHISKER_REACH = 1.5
 
 
-def histograms(frame: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
+def histograms(frame: DataFrame, columns: Sequence[str], bins: int, summary: DataFrame | None = None) -> DataFrame:
     """Equal-width bins over each column's own range, empty ones included.
 
     A bin holds its lower edge but not its upper one, except that the last bin holds both. A constant column
     is given a range of width 1, and a column without values has no rows.
     """
-    return _histograms(Series.of_columns(frame, columns), bins).drop("density")
+    found = measured(frame, columns, COUNTS | EXTREMES, summary).where("n_values > 0").collect()
+    extremes = [(columns.index(row.column_name), row.min_value, row.max_value, row.n_values) for row in found]
+    return _histograms(Series.of_columns(frame, columns), extremes, bins).drop("density")
 
 
 def class_densities(frame: DataFrame, columns: Sequence[str], label: str, classes: Sequence, bins: int) -> DataFrame:
     """A histogram of each column within each class, over the class's own range and scaled to area 1."""
-    return _histograms(Series.by_class(frame, columns, label, classes), bins)
+    series = Series.by_class(frame, columns, label, classes)
+    extremes = series.values.groupBy("series").agg(F.min("value"), F.max("value"), F.count("*"))
+    return _histograms(series, extremes.collect(), bins)
 
 
-def _histograms(series: Series, bins: int) -> DataFrame:
+def _histograms(series: Series, extremes: Sequence[tuple[int, float, float, int]], bins: int) -> DataFrame:
     axes = [None] * series.count
-    extremes = series.values.groupBy("series").agg(F.min("value"), F.max("value"), F.count("*"))
-    for number, low, high, total in extremes.collect():
+    for number, low, high, total in extremes:
         if low == high:
             low, high = low - 0.5, high + 0.5
         axes[number] = {"low": low, "high": high, "width": (high - low) / bins, "total": total}

@@ -1,5 +1,6 @@
 """First looks at a table: shape, gaps, summary statistics, frequencies and class balance."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,11 @@ DISTINCT_SKETCH_BITS = 14
 # The sketches of all tasks merge in this many groups first, so that no single task receives them all.
 SKETCH_GROUPS = 512
 
+# What a summary holds about each column; `{0}` stands for the column.
+COUNTS = {"n_rows": "count(*)", "n_values": "count({0})"}
+EXTREMES = {"min_value": "double(min({0}))", "max_value": "double(max({0}))"}
+MOMENTS = {"mean": "avg({0})", "std": "stddev_samp({0})"}
+
 KINDS = ((T.IntegralType, "integer"), (T.FractionalType, "float"), (T.BooleanType, "boolean"), (T.StringType, "text"))
 
 
@@ -42,17 +48,37 @@ def column_statistics(
     )
 
 
-def overview(frame: DataFrame) -> DataFrame:
+def summarise(frame: DataFrame, usable: Column) -> DataFrame:
+    """The counts, zeros, extremes and moments of all columns, and the `usable` rows, measured now in one scan.
+
+    The reports that are given this as their `summary` need no scan of their own for any of that.
+    """
+    others = [field.name for field in frame.schema if not isinstance(field.dataType, T.NumericType)]
+    marks = {name: F.when(column(name).isNotNull(), math.nan) for name in others}
+    statistics = COUNTS | _matches(0) | EXTREMES | MOMENTS | {"n_used": "count_if(_usable)"}
+    found = column_statistics(frame.withColumn("_usable", usable).withColumns(marks), frame.columns, statistics)
+    return local_table(frame.sparkSession, found.collect(), found.schema.toDDL())
+
+
+def measured(
+    frame: DataFrame, columns: Sequence[str], statistics: Mapping[str, str], summary: DataFrame | None
+) -> DataFrame:
+    """`column_statistics`, taken from the frame's summary if there is one."""
+    if summary is None:
+        return column_statistics(frame, columns, statistics)
+    return summary.where(F.col("column_name").isin(list(columns)))
+
+
+def overview(frame: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """For each column its position, kind and number of gaps, beside the size of the table."""
     kinds = {field.name: _kind(field.dataType) for field in frame.schema}
-    counts = column_statistics(frame, frame.columns, {"n_rows": "count(*)", "n_missing": "count(*) - count({0})"})
-    return counts.select(
+    return measured(frame, frame.columns, COUNTS, summary).select(
         "column_name",
         "ordinal",
         lookup("column_name", kinds, "string").alias("kind"),
         "n_rows",
         F.lit(len(kinds)).alias("n_columns"),
-        "n_missing",
+        F.expr("n_rows - n_values AS n_missing"),
     )
 
 
@@ -60,14 +86,14 @@ def _kind(data_type: T.DataType) -> str:
     return next((kind for family, kind in KINDS if isinstance(data_type, family)), data_type.typeName())
 
 
-def missing_report(frame: DataFrame) -> DataFrame:
+def missing_report(frame: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """The columns that have gaps, worst first. Percentages have two decimals; halves go to the even digit."""
     # Whole numbers, because a double cannot tell an exact half from its neighbours.
     hundredths, rest = "(10000 * n_missing div n_rows)", "(10000 * n_missing % n_rows)"
     percent = f"({hundredths} + int(2 * {rest} + {hundredths} % 2 > n_rows)) / 100D"
     worst_first = Window.orderBy(F.desc("n_missing"), "ordinal")
     return (
-        overview(frame)
+        overview(frame, summary)
         .where("n_missing > 0")
         .select(
             "column_name",
@@ -79,10 +105,9 @@ def missing_report(frame: DataFrame) -> DataFrame:
     )
 
 
-def completeness(frame: DataFrame, usable: Column) -> DataFrame:
-    """One row: how many rows there are, how many are `usable`, and how many are therefore left out."""
-    counts = frame.agg(F.count("*").alias("n_rows"), F.count_if(usable).alias("n_used"))
-    return counts.selectExpr("*", "n_rows - n_used AS n_left_out")
+def completeness(summary: DataFrame) -> DataFrame:
+    """One row: how many rows a summary covers, how many were usable, and how many are therefore left out."""
+    return summary.where("ordinal = 1").selectExpr("n_rows", "n_used", "n_rows - n_used AS n_left_out")
 
 
 def require_no_gaps(report: DataFrame) -> None:
@@ -91,24 +116,17 @@ def require_no_gaps(report: DataFrame) -> None:
         raise ValueError(f"These columns still have gaps: {gaps}")
 
 
-def describe(frame: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
+def describe(
+    frame: DataFrame, columns: Sequence[str], exact: bool = True, summary: DataFrame | None = None
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of each column; the last are estimates unless `exact`."""
     probabilities = list(QUARTILES.values())
     if exact:
         quartiles = exact_quantiles(Series.of_columns(frame, columns), probabilities)
     else:
         quartiles = approximate_quantiles(frame, columns, probabilities)
-    moments = column_statistics(
-        frame,
-        columns,
-        {
-            "n_values": "count({0})",
-            "mean": "avg({0})",
-            "std": "stddev_samp({0})",
-            "min_value": "double(min({0}))",
-            "max_value": "double(max({0}))",
-        },
-    ).withColumn("quartiles", lookup("column_name", dict(zip(columns, quartiles)), "array<double>"))
+    moments = measured(frame, columns, COUNTS | EXTREMES | MOMENTS, summary)
+    moments = moments.withColumn("quartiles", lookup("column_name", dict(zip(columns, quartiles)), "array<double>"))
     return moments.selectExpr("column_name", "n_values", "mean", "std", "min_value", *quartile_fields(), "max_value")
 
 
@@ -134,11 +152,14 @@ def approximate_distinct(frame: DataFrame) -> DataFrame:
     )
 
 
-def value_shares(frame: DataFrame, columns: Sequence[str], value: float) -> DataFrame:
+def value_shares(frame: DataFrame, columns: Sequence[str], value: float, summary: DataFrame | None = None) -> DataFrame:
     """How many rows hold `value` in each column, and their share of all rows, those with gaps included."""
-    matches = f"count_if({{0}} = {sql_double(value)})"
-    statistics = {"n_equal": matches, "share": f"try_divide({matches}, count(*))"}
-    return column_statistics(frame, columns, statistics).drop("ordinal")
+    counts = measured(frame, columns, COUNTS | _matches(value), summary if value == 0 else None)
+    return counts.select("column_name", "n_equal", F.try_divide("n_equal", "n_rows").alias("share"))
+
+
+def _matches(value: float) -> dict[str, str]:
+    return {"n_equal": f"count_if({{0}} = {sql_double(value)})"}
 
 
 def value_counts(frame: DataFrame, name: str) -> DataFrame:

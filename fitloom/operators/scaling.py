@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import lookup, quote, sql_double
 from fitloom.operators.profiling import column_statistics
-from fitloom.operators.series import Series
 
 
 @dataclass(frozen=True)
@@ -23,13 +22,10 @@ class Scaler:
     def fit(cls, frame: DataFrame, columns: Sequence[str], offset: float = 0.0) -> "Scaler":
         """The scale is the deviation plus `offset`, or 1 where that is zero."""
         # Summing leaves a constant column with a tiny deviation, which scaling would blow up to about 1.
-        mean = F.expr("IF(min(value) < max(value), avg(value), min(value))")
-        deviation = F.expr("IF(min(value) < max(value), stddev_pop(value), 0D)")
-        moments = Series.of_columns(frame, columns).values.groupBy("series").agg(mean, deviation)
-        means, scales = [None] * len(columns), [1.0] * len(columns)
-        for number, found_mean, found_deviation in moments.collect():
-            means[number], scales[number] = found_mean, found_deviation + offset or 1.0
-        return cls(tuple(columns), tuple(means), tuple(scales))
+        moments = "IF(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), array(min({0}), 0D))"
+        found = frame.selectExpr(*(moments.format(f"double({quote(name)})") for name in columns)).first()
+        means, deviations = zip(*found)
+        return cls(tuple(columns), means, tuple(deviation + offset or 1.0 for deviation in deviations))
 
     def apply(self, frame: DataFrame) -> DataFrame:
         """Replace the columns by their standardised values."""

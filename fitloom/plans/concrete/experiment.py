@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import all_present, local_table
 from fitloom.operators import sampling
-from fitloom.operators.blocks import spread
+from fitloom.operators.blocks import Share, spread, unshared
 from fitloom.operators.evaluation import lowest_error
 from fitloom.operators.features import with_inverse_frequency_weights
 from fitloom.operators.least_squares import Factor, PolynomialModel, combine, cross_validate_ridge, factorise
@@ -43,13 +43,12 @@ class StrengthExperiment:
     test rows and for each fold of the train rows.
     """
 
-    def __init__(self, tests: DataFrame, degree: int = MAX_DEGREE, with_folds: bool = False):
+    def __init__(self, tests: DataFrame, degree: int = MAX_DEGREE, with_folds: bool = False, share: Share = unshared):
         self.spark = tests.sparkSession
         self.degree = degree
         self.with_folds = with_folds
-        self._complete = complete_tests(tests)
-        self._split = sampling.holdout_split(self._complete, "sample_id")
-        self.raw = self._split.assign(self._complete, "split")
+        complete = complete_tests(tests)
+        self.raw = share(sampling.holdout_split(complete, "sample_id").assign(complete, "split"))
         self.raw_train = self.raw.where("split = 'train'")
 
     @cached_property
@@ -58,7 +57,7 @@ class StrengthExperiment:
 
     @cached_property
     def _factors(self) -> dict[int, Factor]:
-        rows = self._split.assign(spread(self._complete), "split")
+        rows = spread(self.raw)
         if self.with_folds:
             rows = sampling.equal_folds(self.raw_train, "sample_id", FOLDS).assign(rows, "fold")
         group = F.expr(f"IF(split = 'test', {_TEST_GROUP}, {'fold' if self.with_folds else sampling.NO_FOLD})")

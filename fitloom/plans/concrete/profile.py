@@ -14,14 +14,14 @@ MANY_ZEROS_SHARE = 0.1
 TOP_FEATURES = 3
 
 
-def measurement_histograms(tests: DataFrame) -> DataFrame:
+def measurement_histograms(tests: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """A histogram of each feature and of the strength."""
-    return distributions.histograms(tests, MEASUREMENTS, BINS)
+    return distributions.histograms(tests, MEASUREMENTS, BINS, summary)
 
 
-def feature_zero_shares(tests: DataFrame) -> DataFrame:
+def feature_zero_shares(tests: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """How often each feature is zero."""
-    return profiling.value_shares(tests, FEATURES, 0).selectExpr(
+    return profiling.value_shares(tests, FEATURES, 0, summary).selectExpr(
         "column_name AS feature",
         "n_equal AS n_zero",
         "share AS zero_share",

@@ -21,15 +21,16 @@ def strength_study(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tests = read_table(spark, data_dir, CONCRETE_TESTS)
     with Reports(spark, output_folder(spark, output_dir, "strength-study")) as reports:
+        known = profiling.summarise(tests, all_present(MEASUREMENTS))
         reports.start(
-            completeness=lambda: profiling.completeness(tests, all_present(MEASUREMENTS)),
-            overview=lambda: profiling.overview(tests),
-            summary_statistics=lambda: profiling.describe(tests, MEASUREMENTS),
-            histograms=lambda: measurement_histograms(tests),
-            zero_shares=lambda: feature_zero_shares(tests),
+            completeness=lambda: profiling.completeness(known),
+            overview=lambda: profiling.overview(tests, known),
+            summary_statistics=lambda: profiling.describe(tests, MEASUREMENTS, summary=known),
+            histograms=lambda: measurement_histograms(tests, known),
+            zero_shares=lambda: feature_zero_shares(tests, known),
         )
         correlations = Correlations.of(tests, MEASUREMENTS)
-        experiment = StrengthExperiment(tests, with_folds=True)
+        experiment = StrengthExperiment(tests, with_folds=True, share=reports.share)
         lam = experiment.best_penalty
         linear = experiment.train.fit(1)
         reports.start(

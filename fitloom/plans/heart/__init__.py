@@ -8,9 +8,10 @@ from fitloom.plans.heart.models import (
     rbf_model_export,
     rbf_svm,
     support_vectors,
+    train_and_score,
     trained_surfaces,
 )
-from fitloom.plans.heart.profile import class_points, describe
+from fitloom.plans.heart.profile import class_points, describe, surface_points
 from fitloom.plans.heart.stored import decision_surfaces, kernel_scores
 from fitloom.plans.heart.study import kernel_study
 
@@ -27,5 +28,7 @@ __all__ = [
     "rbf_model_export",
     "rbf_svm",
     "support_vectors",
+    "surface_points",
+    "train_and_score",
     "trained_surfaces",
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import all_present
 from fitloom.functions.scores import positive_class
 from fitloom.operators import diagnostics, sampling, surfaces
-from fitloom.operators.blocks import spread
+from fitloom.operators.blocks import Share, spread, unshared
 from fitloom.operators.kernels import KernelModel, PolynomialKernel, RbfKernel, with_kernel_scores
 from fitloom.operators.linear import with_scores
 from fitloom.operators.scaling import Scaler
@@ -55,13 +55,15 @@ def far_probe(model: KernelModel) -> tuple[float, float]:
 class HeartExperiment:
     """The usable exams, standardised on their train part: 80% of them with `holdout`, otherwise all."""
 
-    def __init__(self, exams: DataFrame, holdout: bool):
+    def __init__(self, exams: DataFrame, holdout: bool, share: Share = unshared):
         usable = exams.where(is_usable())
         if holdout:
             split = sampling.holdout_split(usable, "exam_id").assign(usable, "split")
         else:
             split = usable.withColumn("split", F.lit("train"))
-        self.rows = Scaler.fit(split.where("split = 'train'"), FEATURES).apply(split)
+        self.raw = share(split)
+        self.scaler = Scaler.fit(self.raw.where("split = 'train'"), FEATURES)
+        self.rows = self.scaler.apply(self.raw)
         self.train = self.rows.where("split = 'train'")
 
     def solve(self, classifier: Classifier) -> Solution:

@@ -1,6 +1,7 @@
 """Training classifiers of heart disease. All use C = 1, and weights and centres are in standardised units."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,12 @@ from fitloom.plans.heart.experiment import (
     far_probe,
     is_correct,
 )
+from fitloom.plans.heart.stored import kernel_scores
 from fitloom.sources.catalog import HEART_EXAMS
+from fitloom.sources.models import write_kernel_models
 from fitloom.sources.sinks import output_folder
 from fitloom.sources.tables import read_table
+from fitloom.storage import save
 
 
 def _experiment(spark: SparkSession, data_dir: str, holdout: bool) -> HeartExperiment:
@@ -95,6 +99,13 @@ def rbf_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save an RBF classifier with its scaling as `kernel_models`, and write the `scores` that the saved one gives."""
+    experiment, folder = _experiment(spark, data_dir, holdout=False), output_folder(spark, output_dir, "rbf-classifier")
+    write_kernel_models(spark, folder, [replace(experiment.solve(RBF_SVMS[1.0]).model, scaler=experiment.scaler)])
+    return save(kernel_scores(spark, data_dir, model_dir=folder), f"{folder}/scores")
+
+
 def boundary_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score one grid with the linear support-vector and logistic models, to show where their classes differ."""
     experiment = _experiment(spark, data_dir, holdout=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators import profiling
-from fitloom.plans.heart.experiment import FEATURES, LABEL, is_usable
+from fitloom.plans.heart.experiment import FEATURES, LABEL, HeartExperiment, is_usable
 from fitloom.sources.catalog import HEART_EXAMS
 from fitloom.sources.tables import read_table
 
@@ -13,6 +13,11 @@ def points_by_class(exams: DataFrame) -> DataFrame:
     return profiling.class_points(exams.where(is_usable()), FEATURES, LABEL, {"n_healthy": 0, "n_diseased": 1})
 
 
+def scaled_train_points(experiment: HeartExperiment) -> DataFrame:
+    """`points_by_class` of the train exams, in the units `u` and `v` of the decision surfaces."""
+    return points_by_class(experiment.train).withColumnsRenamed(dict(zip(FEATURES, "uv")))
+
+
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of both features and of the label."""
     return profiling.describe(read_table(spark, data_dir, HEART_EXAMS), [*FEATURES, LABEL])
@@ -21,3 +26,8 @@ def describe(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table behind a scatter chart of the classes, which shows how far they overlap."""
     return points_by_class(read_table(spark, data_dir, HEART_EXAMS))
+
+
+def surface_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standardised train points by class, to lay over `trained_surfaces` and see what each boundary follows."""
+    return scaled_train_points(HeartExperiment(read_table(spark, data_dir, HEART_EXAMS), holdout=True))

@@ -13,11 +13,11 @@ from fitloom.sources.models import kernel_registry
 from fitloom.sources.tables import read_table
 
 
-def kernel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def kernel_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every exam with every stored model. A `bias_gap` near 0 means that no RBF centre lies near the exam."""
     exams, score = spread(read_table(spark, data_dir, HEART_EXAMS)), F.col("score")
     results = score, positive_class(score).alias("predicted"), F.abs(score - F.col("bias")).alias("bias_gap")
-    return kernel_registry(spark, data_dir, HEART_FEATURES).apply(
+    return kernel_registry(spark, model_dir or data_dir, HEART_FEATURES).apply(
         lambda models: with_kernel_scores(exams, HEART_FEATURES, models).select("model", "exam_id", *results)
     )
 

@@ -17,7 +17,7 @@ from fitloom.plans.heart.experiment import (
     is_correct,
     is_usable,
 )
-from fitloom.plans.heart.profile import points_by_class
+from fitloom.plans.heart.profile import points_by_class, scaled_train_points
 from fitloom.sources.catalog import HEART_EXAMS
 from fitloom.sources.sinks import Reports, output_folder
 from fitloom.sources.tables import read_table
@@ -30,12 +30,14 @@ def kernel_study(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     exams = read_table(spark, data_dir, HEART_EXAMS)
     with Reports(spark, output_folder(spark, output_dir, "kernel-study")) as reports:
+        known = profiling.summarise(exams, is_usable())
+        experiment = HeartExperiment(exams, holdout=True, share=reports.share)
         reports.start(
-            completeness=lambda: profiling.completeness(exams, is_usable()),
-            summary_statistics=lambda: profiling.describe(exams, [*FEATURES, LABEL]),
-            class_points=lambda: points_by_class(exams),
+            completeness=lambda: profiling.completeness(known),
+            summary_statistics=lambda: profiling.describe(exams, [*FEATURES, LABEL], summary=known),
+            class_points=lambda: points_by_class(experiment.raw),
+            surface_points=lambda: scaled_train_points(experiment),
         )
-        experiment = HeartExperiment(exams, holdout=True)
         models = experiment.fit_all()
         by_name = {model.name: model for model in models}
         flagged = experiment.support_flags(by_name[LINEAR_SVM.name])

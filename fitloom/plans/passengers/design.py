@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators import profiling, sampling
-from fitloom.operators.descent import CROSS_ENTROPY, Descent, SmoothLoss
+from fitloom.operators.blocks import Share, unshared
+from fitloom.operators.descent import CROSS_ENTROPY, UNTUNED, Descent, SmoothLoss, Tuning
 from fitloom.operators.features import pairwise_products, total_features
 from fitloom.operators.preprocessing import ColumnRoles, Preprocessor
 from fitloom.operators.scaling import Scaler
@@ -24,10 +25,11 @@ STEP_SIZE = 0.1
 
 
 def sigmoid_descent(
-    name: str, features: tuple[str, ...], loss: SmoothLoss = CROSS_ENTROPY, steps: int = STEPS, **options
+    name: str, features: tuple[str, ...], tuning: Tuning, loss: SmoothLoss = CROSS_ENTROPY, steps: int = STEPS, **fixed
 ) -> Descent:
     """Descent on the mean loss, with the bias penalised like any other weight."""
-    return Descent(name, features, LABEL, loss, steps, STEP_SIZE, average=True, penalize_bias=True, **options)
+    usual = Descent(name, features, LABEL, loss, steps, STEP_SIZE, average=True, penalize_bias=True)
+    return tuning.applied_to(usual, **fixed)
 
 
 def balance_by_split(rows: DataFrame) -> DataFrame:
@@ -43,14 +45,15 @@ class PassengerDesign:
     the logarithm of the total spend; and `full`, which adds the pairwise products of the spends.
     """
 
-    def __init__(self, passengers: DataFrame):
+    def __init__(self, passengers: DataFrame, tuning: Tuning = UNTUNED, share: Share = unshared):
         self.spark = passengers.sparkSession
+        self.tuning = tuning
         preprocessor = Preprocessor.fit(passengers, ROLES)
-        labelled = passengers.where(F.isnotnull(LABEL))
-        split = sampling.three_way_split(labelled, "passengerid").assign(labelled, "split")
+        labelled = passengers.where(F.isnotnull(LABEL)).select("passengerid", *ROLES.columns, LABEL)
+        self.raw = share(sampling.three_way_split(labelled, "passengerid").assign(labelled, "split"))
 
         _, zero_spend, log_spend = total_features(SPENDS)
-        unscaled = preprocessor.apply(split).withColumns({ZERO_SPEND: zero_spend, LOG_SPEND: log_spend})
+        unscaled = preprocessor.apply(self.raw).withColumns({ZERO_SPEND: zero_spend, LOG_SPEND: log_spend})
         scaler = Scaler.fit(unscaled.where("split = 'train'"), [*preprocessor.features, LOG_SPEND])
         products = pairwise_products(SPENDS, "Spend_inter_")
 

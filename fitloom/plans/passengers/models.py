@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.scores import sigmoid
 from fitloom.operators import descent
-from fitloom.operators.descent import CROSS_ENTROPY, SQUARED_ERROR, Progress, SmoothLoss
+from fitloom.operators.descent import CROSS_ENTROPY, SQUARED_ERROR, UNTUNED, Progress, SmoothLoss, Tuning
 from fitloom.operators.linear import with_scores
 from fitloom.operators.preprocessing import Preprocessor
 from fitloom.operators.scaling import Scaler
@@ -22,40 +22,41 @@ from fitloom.storage import save
 
 
 def _train(
-    spark: SparkSession, data_dir: str, losses: Sequence[SmoothLoss], record_losses: bool = False
+    spark: SparkSession, data_dir: str, losses: Sequence[SmoothLoss], tuning: Tuning, record_losses: bool = False
 ) -> tuple[Preprocessor, Scaler, list[Progress]]:
     passengers = read_table(spark, data_dir, PASSENGERS)
     preprocessor = Preprocessor.fit(passengers, ROLES)
     labelled = preprocessor.apply(passengers.where(F.isnotnull(LABEL)))
-    scaler = Scaler.fit(labelled, preprocessor.features)
-    descents = [sigmoid_descent(loss.name, preprocessor.features, loss, record_losses=record_losses) for loss in losses]
+    features = preprocessor.features
+    scaler = Scaler.fit(labelled, features)
+    descents = [sigmoid_descent(loss.name, features, tuning, loss, record_losses=record_losses) for loss in losses]
     return preprocessor, scaler, descent.descend(scaler.apply(labelled), descents)
 
 
-def _weights(spark: SparkSession, data_dir: str, loss: SmoothLoss) -> DataFrame:
-    preprocessor, _, (finished,) = _train(spark, data_dir, [loss])
+def _weights(spark: SparkSession, data_dir: str, loss: SmoothLoss, tuning: Tuning) -> DataFrame:
+    preprocessor, _, (finished,) = _train(spark, data_dir, [loss], tuning)
     return finished.model.to_frame(spark, preprocessor.indicator_names)
 
 
-def cross_entropy_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_entropy_fit(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """The weights of a logistic classifier after 1000 steps of descent on cross-entropy."""
-    return _weights(spark, data_dir, CROSS_ENTROPY)
+    return _weights(spark, data_dir, CROSS_ENTROPY, tuning)
 
 
-def squared_error_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def squared_error_fit(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """The weights of a sigmoid classifier after 1000 steps of descent on squared error."""
-    return _weights(spark, data_dir, SQUARED_ERROR)
+    return _weights(spark, data_dir, SQUARED_ERROR, tuning)
 
 
-def loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_curves(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """The loss after every step under cross-entropy and under squared error, to see whether each has converged."""
-    _, _, finished = _train(spark, data_dir, [CROSS_ENTROPY, SQUARED_ERROR], record_losses=True)
+    _, _, finished = _train(spark, data_dir, [CROSS_ENTROPY, SQUARED_ERROR], tuning, record_losses=True)
     return descent.loss_curves(spark, finished, after_update=True)
 
 
-def save_classifier(spark: SparkSession, data_dir: str, model_dir: str) -> None:
+def save_classifier(spark: SparkSession, data_dir: str, model_dir: str, tuning: Tuning = UNTUNED) -> None:
     """Train the logistic classifier, and store it with its fills, categories and scaling."""
-    preprocessor, scaler, (finished,) = _train(spark, data_dir, [CROSS_ENTROPY])
+    preprocessor, scaler, (finished,) = _train(spark, data_dir, [CROSS_ENTROPY], tuning)
     write_linear_models(spark, model_dir, PASSENGERS.name, [replace(finished.model, scaler=scaler)])
     write_preprocessor(spark, model_dir, preprocessor)
 
@@ -71,9 +72,11 @@ def predict(records: DataFrame, model_dir: str) -> DataFrame:
     return scored.withColumn("predicted", F.col("probability") >= 0.5)
 
 
-def train_and_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_and_predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tuning: Tuning = UNTUNED
+) -> DataFrame:
     """Save a trained classifier to `model`, load it again, and write its `predictions` for every feed record."""
     folder = output_folder(spark, output_dir, "passenger-classifier")
-    save_classifier(spark, data_dir, f"{folder}/model")
+    save_classifier(spark, data_dir, f"{folder}/model", tuning)
     predictions = predict(distinct_records(spark, data_dir, "passengerid", *ROLES.columns), f"{folder}/model")
     return save(predictions.select("record_id", "passengerid", "probability", "predicted"), f"{folder}/predictions")

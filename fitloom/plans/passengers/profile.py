@@ -18,9 +18,9 @@ def first_passengers(passengers: DataFrame) -> DataFrame:
     return first_rows(passengers, ["passengerid"], PREVIEW_ROWS)
 
 
-def number_histograms(passengers: DataFrame) -> DataFrame:
+def number_histograms(passengers: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """A histogram of age and of each spend."""
-    return distributions.histograms(passengers, ROLES.numbers, BINS)
+    return distributions.histograms(passengers, ROLES.numbers, BINS, summary)
 
 
 def transport_rates(passengers: DataFrame) -> DataFrame:

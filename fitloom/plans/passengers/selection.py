@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import local_table, lookup
 from fitloom.functions.scores import threshold_class
 from fitloom.operators import surfaces
-from fitloom.operators.descent import Descent, train
+from fitloom.operators.descent import UNTUNED, Descent, Tuning, train
 from fitloom.operators.evaluation import highest_accuracy, mark_best, split_accuracies
 from fitloom.operators.linear import LinearModel, largest_weights, with_scores
 from fitloom.operators.profiling import class_points
@@ -27,7 +27,7 @@ BOUNDARY_AXES = ("cryosleep", ZERO_SPEND)
 
 def full_descent(design: PassengerDesign, lam: float, steps: int = STEPS) -> Descent:
     """The logistic model on all features at one penalty."""
-    return sigmoid_descent(f"full_{lam}", design.full, steps=steps, lam=lam)
+    return sigmoid_descent(f"full_{lam}", design.full, design.tuning, steps=steps, lam=lam)
 
 
 def _is_correct() -> Column:
@@ -90,8 +90,8 @@ def boundary_point_table(design: PassengerDesign) -> DataFrame:
     return points.withColumnsRenamed(dict(zip(BOUNDARY_AXES, "xy")))
 
 
-def _design(spark: SparkSession, data_dir: str) -> PassengerDesign:
-    return PassengerDesign(read_table(spark, data_dir, PASSENGERS))
+def _design(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> PassengerDesign:
+    return PassengerDesign(read_table(spark, data_dir, PASSENGERS), tuning)
 
 
 def _tuned_model(design: PassengerDesign) -> LinearModel:
@@ -99,31 +99,31 @@ def _tuned_model(design: PassengerDesign) -> LinearModel:
     return model
 
 
-def l2_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def l2_sweep(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """Compare six penalties by their accuracy on the train and validation rows."""
-    return sweep_table(_sweep_accuracies(_design(spark, data_dir)))
+    return sweep_table(_sweep_accuracies(_design(spark, data_dir, tuning)))
 
 
-def logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_cv(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """Compare six penalties by five-fold cross-validation; all thirty fits share their passes over the data."""
-    return cv_table(spark, cv_accuracies(_design(spark, data_dir)))
+    return cv_table(spark, cv_accuracies(_design(spark, data_dir, tuning)))
 
 
-def selection_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_comparison(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """Show on the test rows whether cross-validation picks a better penalty than a single split does."""
-    design = _design(spark, data_dir)
+    design = _design(spark, data_dir, tuning)
     return comparison_table(_sweep_accuracies(design), highest_accuracy(cv_accuracies(design)))
 
 
-def top_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_weights(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """The three most influential features of the model at its cross-validated penalty."""
-    design = _design(spark, data_dir)
+    design = _design(spark, data_dir, tuning)
     return top_weight_table(design, _tuned_model(design))
 
 
-def boundary_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def boundary_line(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """The tuned model's decision boundary, with x the standardised sleep flag and y the no-spending flag."""
-    design = _design(spark, data_dir)
+    design = _design(spark, data_dir, tuning)
     return surfaces.boundary_line(design.split("test"), _tuned_model(design), *BOUNDARY_AXES)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import lookup
 from fitloom.operators import profiling, surfaces
-from fitloom.operators.descent import SQUARED_ERROR, descend, loss_curves
+from fitloom.operators.descent import SQUARED_ERROR, UNTUNED, Tuning, descend, loss_curves
 from fitloom.operators.evaluation import highest_accuracy
 from fitloom.plans.passengers import profile, selection
 from fitloom.plans.passengers.design import LABEL, PassengerDesign, balance_by_split, sigmoid_descent
@@ -14,7 +14,9 @@ from fitloom.sources.sinks import Reports, output_folder
 from fitloom.sources.tables import read_table
 
 
-def transport_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def transport_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tuning: Tuning = UNTUNED
+) -> DataFrame:
     """Profile and prepare the passengers, train five classifiers, and compare their accuracy on each split.
 
     The five differ in loss, in features and in penalty. Writes one table per report, and returns the last of
@@ -22,17 +24,18 @@ def transport_study(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     passengers = read_table(spark, data_dir, PASSENGERS)
     with Reports(spark, output_folder(spark, output_dir, "transport-study")) as reports:
+        known = profiling.summarise(passengers, F.isnotnull(LABEL))
         reports.start(
-            completeness=lambda: profiling.completeness(passengers, F.isnotnull(LABEL)),
-            overview=lambda: profiling.overview(passengers),
+            completeness=lambda: profiling.completeness(known),
+            overview=lambda: profiling.overview(passengers, known),
             preview=lambda: profile.first_passengers(passengers),
-            missing_report=lambda: profiling.missing_report(passengers),
-            histograms=lambda: profile.number_histograms(passengers),
+            missing_report=lambda: profiling.missing_report(passengers, known),
+            histograms=lambda: profile.number_histograms(passengers, known),
             category_rates=lambda: profile.transport_rates(passengers),
-            spend_boxes=lambda: profile.spend_box_statistics(passengers),
         )
-        design = PassengerDesign(passengers)
+        design = PassengerDesign(passengers, tuning, reports.share)
         reports.start(
+            spend_boxes=lambda: profile.spend_box_statistics(design.raw),
             prepared_features=lambda: profiling.overview(design.rows.select(*design.full)),
             split_balance=lambda: balance_by_split(design.rows),
             boundary_points=lambda: selection.boundary_point_table(design),
@@ -44,9 +47,9 @@ def transport_study(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _compare_models(design: PassengerDesign, reports: Reports) -> DataFrame:
     simpler = [
-        sigmoid_descent("ce_base", design.base, record_losses=True),
-        sigmoid_descent("mse_base", design.base, SQUARED_ERROR, record_losses=True),
-        sigmoid_descent("ce_engineered", design.engineered),
+        sigmoid_descent("ce_base", design.base, design.tuning, record_losses=True),
+        sigmoid_descent("mse_base", design.base, design.tuning, SQUARED_ERROR, record_losses=True),
+        sigmoid_descent("ce_engineered", design.engineered, design.tuning),
     ]
     sweep = {lam: selection.full_descent(design, lam) for lam in selection.PENALTIES}
     descents = [*simpler, *sweep.values()]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import lookup, signed_label
 from fitloom.functions.scores import sign_class
 from fitloom.operators import diagnostics, sampling
-from fitloom.operators.descent import HINGE, LOGISTIC, Descent, Loss, Progress, descend
+from fitloom.operators.blocks import Share, unshared
+from fitloom.operators.descent import HINGE, LOGISTIC, UNTUNED, Descent, Loss, Progress, Tuning, descend
 from fitloom.operators.evaluation import mark_best, split_accuracies
 from fitloom.operators.imputation import column_medians, fill_gaps
 from fitloom.operators.linear import LinearModel, with_scores
@@ -43,10 +44,11 @@ def append_files(train_file: DataFrame, test_file: DataFrame) -> DataFrame:
     return both.withColumnRenamed(LABEL, "label")
 
 
-def margin_descent(name: str, loss: Loss, n_rows: int, lam: float = PENALTY, label: str = "y", **options) -> Descent:
+def margin_descent(name: str, loss: Loss, n_rows: int, tuning: Tuning, **fixed) -> Descent:
     """Descent on the summed loss with a free bias. The step shrinks with the rows, or the sum would diverge."""
     step_size = min(MAX_STEP_SIZE, 1 / max(n_rows, 1))
-    return Descent(name, FEATURES, label, loss, STEPS, step_size, lam, average=False, penalize_bias=False, **options)
+    usual = Descent(name, FEATURES, "y", loss, STEPS, step_size, PENALTY, average=False, penalize_bias=False)
+    return tuning.applied_to(usual, **fixed)
 
 
 def is_correct() -> Column:
@@ -105,11 +107,13 @@ class MarginExperiment:
     `y` is the signed label, and `y_noisy` the same with a random 5% negated.
     """
 
-    def __init__(self, train_file: DataFrame):
+    def __init__(self, train_file: DataFrame, tuning: Tuning = UNTUNED, share: Share = unshared):
+        self.tuning = tuning
         self.medians = column_medians(train_file, FEATURES)
         deal = sampling.holdout_split(train_file, "candidate_id", TRAIN_SHARE, holdout="validation")
         self.sizes = deal.sizes
-        split = deal.assign(train_file, "split")
+        split = share(deal.assign(train_file, "split"))
+        self.train_file = split.drop("split")
         self.scaler = Scaler.fit(fill_gaps(split.where("split = 'train'"), self.medians), FEATURES, DEVIATION_OFFSET)
         self.rows = self.prepare(split)
         self.train = sampling.flip_labels(self.rows.where("split = 'train'"), "candidate_id", "y")
@@ -124,15 +128,15 @@ class MarginExperiment:
 
     def clean_descents(self, record_losses: bool = False) -> list[Descent]:
         """A model for each loss, named after it."""
-        return [margin_descent(loss.name, loss, self.sizes["train"], record_losses=record_losses) for loss in LOSSES]
+        return [self._descent(loss.name, loss, record_losses=record_losses) for loss in LOSSES]
 
     def noisy_descents(self) -> list[Descent]:
         """A model for each loss that learns from the noisy labels."""
-        return [margin_descent(f"{loss.name}_noisy", loss, self.sizes["train"], label="y_noisy") for loss in LOSSES]
+        return [self._descent(f"{loss.name}_noisy", loss, label="y_noisy") for loss in LOSSES]
 
     def sweep_descents(self) -> list[Descent]:
         """A logistic model for each penalty."""
-        return [margin_descent(f"sweep_{lam}", LOGISTIC, self.sizes["train"], lam) for lam in PENALTIES]
+        return [self._descent(f"sweep_{lam}", LOGISTIC, lam=lam) for lam in PENALTIES]
 
     def sweep_table(self, sweep: Sequence[Progress]) -> DataFrame:
         """The results of the `sweep_descents`, with the best on the validation rows marked."""
@@ -141,10 +145,13 @@ class MarginExperiment:
 
     def refit(self, sweep_table: DataFrame) -> Progress:
         """The logistic model at the best penalty, trained on the train and validation rows together."""
-        lam = sweep_table.where("is_best").first().lam
-        (finished,) = descend(self.rows, [margin_descent("logistic_best", LOGISTIC, sum(self.sizes.values()), lam)])
+        lam, n_rows = sweep_table.where("is_best").first().lam, sum(self.sizes.values())
+        (finished,) = descend(self.rows, [margin_descent("logistic_best", LOGISTIC, n_rows, self.tuning, lam=lam)])
         return finished
 
     def gradient_sample(self, models: Sequence[LinearModel]) -> DataFrame:
         """Margins and gradient sizes for one random sample of the train rows, small enough to plot."""
         return gradient_norm_table(margins_of(sampling.sample_rows(self.train, "candidate_id", SAMPLE_SIZE), models))
+
+    def _descent(self, name: str, loss: Loss, **fixed) -> Descent:
+        return margin_descent(name, loss, self.sizes["train"], self.tuning, **fixed)

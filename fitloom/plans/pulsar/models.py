@@ -1,4 +1,4 @@
-"""Linear classifiers of pulsars, each after 2000 steps of descent on hinge or logistic loss."""
+"""Linear classifiers of pulsars, by default after 2000 steps of descent on hinge or logistic loss."""
 
 from functools import reduce
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import signed_label
 from fitloom.functions.scores import sign_class
-from fitloom.operators.descent import HINGE, LOGISTIC, Loss, descend, loss_curves, train
+from fitloom.operators.descent import HINGE, LOGISTIC, UNTUNED, Loss, Tuning, descend, loss_curves, train
 from fitloom.operators.imputation import column_medians, fill_gaps
 from fitloom.operators.linear import with_scores
 from fitloom.operators.scaling import Scaler
@@ -37,23 +37,25 @@ def _whole_train_file(spark: SparkSession, data_dir: str) -> tuple[DataFrame, in
     return Scaler.fit(filled, FEATURES, DEVIATION_OFFSET).apply(filled), candidates.count()
 
 
-def _weights(spark: SparkSession, data_dir: str, loss: Loss) -> DataFrame:
+def _weights(spark: SparkSession, data_dir: str, loss: Loss, tuning: Tuning) -> DataFrame:
     rows, n_rows = _whole_train_file(spark, data_dir)
-    (model,) = train(rows, [margin_descent(loss.name, loss, n_rows)])
+    (model,) = train(rows, [margin_descent(loss.name, loss, n_rows, tuning)])
     return model.to_frame(spark)
 
 
-def hinge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def hinge_fit(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """The weights of a linear support-vector classifier, by subgradient descent on the whole train file."""
-    return _weights(spark, data_dir, HINGE)
+    return _weights(spark, data_dir, HINGE, tuning)
 
 
-def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_fit(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """The weights of a logistic classifier, by gradient descent on the whole train file."""
-    return _weights(spark, data_dir, LOGISTIC)
+    return _weights(spark, data_dir, LOGISTIC, tuning)
 
 
-def resumable_loss_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resumable_loss_curves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tuning: Tuning = UNTUNED
+) -> DataFrame:
     """The objective before every step under both losses, from training that survives a stop.
 
     Weights and history are saved to `progress` after each pass, and a run into the same folder goes on from
@@ -61,7 +63,7 @@ def resumable_loss_curves(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = output_folder(spark, output_dir, "pulsar-training")
     rows, n_rows = _whole_train_file(spark, data_dir)
-    descents = [margin_descent(loss.name, loss, n_rows, record_losses=True) for loss in LOSSES]
+    descents = [margin_descent(loss.name, loss, n_rows, tuning, record_losses=True) for loss in LOSSES]
     log = TrainingLog(spark, f"{folder}/progress")
     finished = descend(rows, descents, resume=log.load(descents), after_pass=log.save)
     weights = (each.model.to_frame(spark).withColumn("loss_name", F.lit(each.descent.name)) for each in finished)
@@ -69,41 +71,41 @@ def resumable_loss_curves(spark: SparkSession, data_dir: str, output_dir: str |
     return loss_curves(spark, finished, after_update=False).drop("converged")
 
 
-def _experiment(spark: SparkSession, data_dir: str) -> MarginExperiment:
-    return MarginExperiment(read_table(spark, data_dir, PULSAR_TRAIN))
+def _experiment(spark: SparkSession, data_dir: str, tuning: Tuning) -> MarginExperiment:
+    return MarginExperiment(read_table(spark, data_dir, PULSAR_TRAIN), tuning)
 
 
-def l2_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def l2_sweep(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """Compare six penalties for the logistic model by accuracy and weight size."""
-    experiment = _experiment(spark, data_dir)
+    experiment = _experiment(spark, data_dir, tuning)
     return experiment.sweep_table(descend(experiment.train, experiment.sweep_descents()))
 
 
-def refit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def refit_predictions(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """Classify the test file with the logistic model, refitted on the whole train file at its best penalty."""
     train_file, test_file = read_files(spark, data_dir)
-    experiment = MarginExperiment(train_file)
+    experiment = MarginExperiment(train_file, tuning)
     best = experiment.refit(experiment.sweep_table(descend(experiment.train, experiment.sweep_descents())))
     return with_scores(experiment.prepare(test_file), [best.model]).select(
         "candidate_id", F.lit(best.descent.lam).alias("lam"), "score", sign_class(F.col("score")).alias("predicted")
     )
 
 
-def noise_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+def noise_robustness(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """How 5% of wrong training labels change validation accuracy and weight size, under each loss."""
-    experiment = _experiment(spark, data_dir)
+    experiment = _experiment(spark, data_dir, tuning)
     finished = descend(experiment.train, [*experiment.clean_descents(), *experiment.noisy_descents()])
     return noise_table(results(experiment.rows.where("split = 'validation'"), finished, ["validation"]))
 
 
-def trained_margin_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def trained_margin_activity(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """After training under each loss, the train rows beyond the margin, to show how few rows shape a model."""
-    experiment = _experiment(spark, data_dir)
+    experiment = _experiment(spark, data_dir, tuning)
     models = train(experiment.train, experiment.clean_descents())
     return activity_by_class(margins_of(experiment.train, models), models)
 
 
-def trained_gradient_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def trained_gradient_sample(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """After training under each loss, margin against gradient size for 3000 random train rows, for a chart."""
-    experiment = _experiment(spark, data_dir)
+    experiment = _experiment(spark, data_dir, tuning)
     return experiment.gradient_sample(train(experiment.train, experiment.clean_descents()))

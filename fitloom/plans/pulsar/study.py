@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators import diagnostics
-from fitloom.operators.descent import descend, loss_curves
+from fitloom.operators.descent import UNTUNED, Tuning, descend, loss_curves
 from fitloom.operators.imputation import fill_gaps
 from fitloom.plans.pulsar import profile
 from fitloom.plans.pulsar.experiment import (
@@ -19,15 +19,18 @@ from fitloom.plans.pulsar.experiment import (
 from fitloom.sources.sinks import Reports, output_folder
 
 
-def margin_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def margin_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tuning: Tuning = UNTUNED
+) -> DataFrame:
     """Train hinge and logistic models on clean and on noisy labels, tune the penalty, refit, and compare all five.
 
     Writes one table per report, and returns `model_summary`.
     """
     train_file, test_file = read_files(spark, data_dir)
-    experiment = MarginExperiment(train_file)
-    filled = fill_gaps(append_files(train_file, test_file), experiment.medians)
     with Reports(spark, output_folder(spark, output_dir, "margin-study")) as reports:
+        experiment = MarginExperiment(train_file, tuning, reports.share)
+        train_file, test_file = experiment.train_file, reports.share(test_file)
+        filled = fill_gaps(append_files(train_file, test_file), experiment.medians)
         reports.start(
             summary_statistics=lambda: profile.summary_statistics(filled),
             class_balance=lambda: profile.balance_by_file(train_file, test_file),

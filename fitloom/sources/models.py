@@ -96,6 +96,18 @@ def kernel_registry(spark: SparkSession, data_dir: str, features: Sequence[str])
     return Registry(read_table(spark, data_dir, KERNEL_MODELS), parse)
 
 
+def write_kernel_models(spark: SparkSession, folder: str, models: Sequence[KernelModel]) -> None:
+    """Store models in two features that carry their scalers, for `kernel_registry`."""
+    rows = []
+    for model in models:
+        kernel, scaler = model.kernel, model.scaler
+        kind, degree = ("rbf", None) if isinstance(kernel, RbfKernel) else ("poly", kernel.degree)
+        terms = np.column_stack([model.centres, model.coefficients]).tolist()
+        centres = [{"u": u, "v": v, "coef": coefficient} for u, v, coefficient in terms]
+        rows.append((model.name, kind, kernel.gamma, degree, model.bias, scaler.means, scaler.scales, centres))
+    local_table(spark, rows, KERNEL_MODELS.schema).write.parquet(f"{folder}/{KERNEL_MODELS.name}.parquet")
+
+
 def _per_feature(row: Row, name: str, features: Sequence[str]) -> tuple[float, ...]:
     if len(row[name]) != len(features):
         raise SchemaError(f"Model '{row.model}' has {len(row[name])} {name} for {len(features)} features.")

@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom import storage
 from fitloom.functions.columns import local_table
+from fitloom.operators.blocks import cached
 from fitloom.operators.ranking import latest_rows, merge_latest
 
 logger = logging.getLogger(__name__)
@@ -39,6 +41,7 @@ class Reports:
         self.spark = spark
         self.folder = folder
         self._pool = ThreadPoolExecutor(CONCURRENT_REPORTS)
+        self._shared = ExitStack()
         self._started: dict[str, Future[DataFrame]] = {}
 
     def __enter__(self) -> "Reports":
@@ -46,6 +49,7 @@ class Reports:
 
     def __exit__(self, error_type: type[BaseException] | None, *_) -> None:
         self._pool.shutdown(cancel_futures=error_type is not None)
+        self._shared.close()
         if error_type is None:
             for report in self._started.values():
                 report.result()
@@ -54,6 +58,10 @@ class Reports:
         """Wait for a report that was started earlier, and return it as stored."""
         return self._started[name].result()
 
+    def share(self, frame: DataFrame) -> DataFrame:
+        """Cache a frame that several reports read, until all of them are written."""
+        return self._shared.enter_context(cached(frame))
+
     def save(self, name: str, report: DataFrame) -> DataFrame:
         """Write a report now and return it as stored, so that using it again computes nothing."""
         return storage.save(report, f"{self.folder}/{name}")

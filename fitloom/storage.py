@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_SETTING = "fitloom.localFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,8 +17,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fitloom-"))
-    return context.getCheckpointDir()
+    if not spark.conf.get(LOCAL_FOLDER_SETTING, None):
+        spark.conf.set(LOCAL_FOLDER_SETTING, tempfile.mkdtemp(prefix="fitloom-"))
+    return spark.conf.get(LOCAL_FOLDER_SETTING)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

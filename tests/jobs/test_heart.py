@@ -144,6 +144,19 @@ def test_trained_surfaces(spark, odd_dir, split):
         assert np.mean((grid.band >= 2) == (split.scores(model, grid[["u", "v"]].to_numpy()) > 0)) >= 0.97
 
 
+def test_surface_points(spark, odd_dir, split):
+    train = pd.DataFrame(split.points, columns=["u", "v"]).assign(n_healthy=split.signs < 0, n_diseased=split.signs > 0)
+    assert_same_rows(heart.surface_points(spark, odd_dir), train[split.train].groupby(["u", "v"]).sum().reset_index())
+
+
+def test_a_saved_model_scores_as_the_trained_one(spark, odd_dir, whole, tmp_path):
+    model = to_pandas(heart.rbf_model_export(spark, odd_dir))
+    expected = brute_force.rbf_matrix(whole.points, model[["u", "v"]].to_numpy(), 1) @ model.coef + model.bias[0]
+    scores = heart.train_and_score(spark, odd_dir, str(tmp_path))
+    np.testing.assert_allclose(to_pandas(scores).set_index("exam_id").score[whole.exams.exam_id], expected, atol=1e-6)
+    assert_same_rows(heart.kernel_scores(spark, odd_dir, model_dir=str(tmp_path)), scores)
+
+
 def test_study(spark, odd_dir, split, tmp_path):
     summary = to_pandas(heart.kernel_study(spark, odd_dir, str(tmp_path))).set_index("model")
     assert sorted(summary.index) == sorted(MODELS)

@@ -30,6 +30,13 @@ def test_jobs_write_to_the_output_folder(run, tmp_path, arguments, table):
     assert len(pd.read_parquet(tmp_path / table))
 
 
+def test_training_settings_reach_the_descent(run, sample_dir, tmp_path):
+    run("pulsar.hinge_fit", "--steps", "1", "--step-size", "0.5", "--penalty", "0")
+    labels = pd.read_parquet(f"{sample_dir}/pulsar_train.parquet").target_class
+    weights = pd.read_parquet(tmp_path / "result").set_index("term").weight
+    assert weights["bias"] == 0.5 * (2 * (labels == 1) - 1).sum()
+
+
 def test_only_streams_take_a_pace(run):
     with pytest.raises(SystemExit):
         run("passengers.preview", "--every", "1 minute")
