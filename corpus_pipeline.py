@@ -6,7 +6,7 @@ All but the last return those documents' own columns. Odd rows are treated as ea
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom import storage
+from fitloom import cli, storage
 from fitloom.llm import exact_dedup, jobs, simhash
 from fitloom.llm.decontamination import BenchmarkIndex
 from fitloom.llm.language_id import LanguageIdentifier
@@ -52,3 +52,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = storage.stage(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(available={"run": run})
