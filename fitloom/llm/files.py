@@ -5,6 +5,7 @@ or run twice therefore makes the same files again. Readers go by a manifest that
 """
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -34,7 +35,7 @@ class StoredFile(NamedTuple):
 
 def write_file(folder: str, stem: str, suffix: str, chunks: Iterable[bytes]) -> StoredFile:
     """Stream chunks into a hidden temporary file of a folder, given as a full URI, and then rename it."""
-    file_system, root = FileSystem.from_uri(folder)
+    file_system, root = _resolve(folder)
     file_system.create_dir(root)
     temporary, digest, size = f"{root}/.{stem}-{uuid.uuid4().hex}.open", hashlib.sha256(), 0
     with file_system.open_output_stream(temporary, compression=None) as stream:
@@ -48,7 +49,7 @@ def write_file(folder: str, stem: str, suffix: str, chunks: Iterable[bytes]) ->
 
 def open_file(folder: str, name: str, expected_bytes: int) -> pa.NativeFile:
     """Open a file that a manifest lists. One of another size is an error."""
-    file_system, root = FileSystem.from_uri(folder)
+    file_system, root = _resolve(folder)
     if (size := file_system.get_file_info(f"{root}/{name}").size) != expected_bytes:
         raise ValueError(f"{name} has {size} bytes, but its manifest says {expected_bytes}.")
     return file_system.open_input_stream(f"{root}/{name}", compression=None, buffer_size=READ_BUFFER_BYTES)
@@ -56,7 +57,8 @@ def open_file(folder: str, name: str, expected_bytes: int) -> pa.NativeFile:
 
 def commit_manifest(files: DataFrame, folder: str) -> DataFrame:
     """Run the tasks that write the files, and store their list. A folder that has a manifest is never written to."""
-    return storage.save(files, f"{folder}/manifest")
+    files.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{folder}/manifest")
+    return read_manifest(files.sparkSession, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +107,8 @@ class KeyRanges:
 def by_range(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
     """The number of the range that `KeyRanges.sort` gave to a task, with its batches; nothing if it has no rows."""
     return groupby((batch for batch in batches if batch.num_rows), lambda batch: batch["range"][0].as_py())
+
+
+def _resolve(folder: str) -> tuple[FileSystem, str]:
+    """Arrow knows Hadoop's URIs for local and HDFS folders and for Google's storage, but spells S3 differently."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))

@@ -7,14 +7,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom import storage
-from fitloom.llm import bpe, exact_dedup, language_model, sharding, simhash, token_files, warc
+from fitloom.llm import bpe, exact_dedup, sharding, simhash, token_files, warc
 from fitloom.llm.decontamination import BenchmarkIndex
 from fitloom.llm.language_id import LanguageIdentifier
+from fitloom.llm.language_model import LanguageModel
 from fitloom.llm.pii.detection import Detector
 from fitloom.llm.pii.rules import RULES
 from fitloom.llm.rows import text_or_empty
 from fitloom.llm.word_tokenizer import WordTokenizer
 
+__all__ = [
+    "balanced_shards",
+    "benchmark_leaks",
+    "bpe_round_trip",
+    "exact_copies",
+    "language_model_scores",
+    "languages",
+    "near_copies",
+    "personal_data",
+    "token_store",
+    "web_archive",
+]
+
 SHARDS = 8
 FOLDS = 5
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -51,7 +65,8 @@ def in_fold(fold: int) -> Column:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document by a log-bilinear model and by word counts, both learnt from four fifths of the corpus."""
-    return language_model.score_documents(read(spark, data_dir, "documents"), learn_from=~in_fold(1))
+    _, scores = LanguageModel.fit_and_score(read(spark, data_dir, "documents"), learn_from=~in_fold(1))
+    return scores
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -63,46 +63,72 @@ class Settings:
         return UNKNOWN + 1 + self.frequent_words + self.ending_classes
 
 
-def score_documents(docs: DataFrame, learn_from: Column | None = None, settings: Settings = Settings()) -> DataFrame:
-    """Train on every token of the rows where `learn_from` is true (by default all), and score all rows.
-
-    Returns `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, and two log10
-    probabilities of the whole text: `base_score` from smoothed word counts alone, and `score` from the network.
-    Both are normalised over the training vocabulary plus one unknown word.
-
-    A null or empty text is just its end, and long texts are scored whole. Null and repeated ids are passed on;
-    repeated rows each count and are each scored. Without training rows, every token is the unknown word and all
-    scores are 0. An empty table gives no rows.
-    """
-    learn = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
+@dataclass(frozen=True, eq=False)
+class LanguageModel:
+    """The `count` and `word_class` of every training `word`, their plain and smoothed totals, and the network."""
+
+    vocabulary: DataFrame
+    train_tokens: int
+    total_mass: float
+    network: LogBilinear
+
+    @classmethod
+    def fit_and_score(
+        cls, docs: DataFrame, learn_from: Column | None = None, settings: Settings = Settings()
+    ) -> tuple["LanguageModel", DataFrame]:
+        """Train on every token of the rows where `learn_from` is true, by default all; and `score` all the rows.
+
+        The texts are read once for both. Repeated rows each count. Without training rows, every token is the unknown
+        word and all scores are 0.
+        """
+        blocks = _blocks(docs, F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False)))
+        vocabulary = _vocabulary(blocks, settings)
+        masses, train_tokens = _class_masses(vocabulary, settings)
+        classed = _classed_texts(blocks, vocabulary, masses.sum(), settings.shares)
+        network = LogBilinear.untrained(masses / masses.sum(), settings.dimensions, settings.seed)
+        for share in range(settings.shares):
+            network = _train(network, classed.where(F.col("share") == share), share, settings.seed)
+        model = cls(vocabulary, train_tokens, masses.sum(), network)
+        return model, model._scores(classed)
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """One row per input row, with two log10 probabilities of its whole text.
+
+        The columns are `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`,
+        `base_score` from smoothed word counts alone, and `score` from the network. Both are normalised over the
+        training vocabulary plus one unknown word.
+
+        A null or empty text is just its end, and long texts are scored whole. Null and repeated ids, and repeated
+        rows, are passed on. An empty table gives no rows.
+        """
+        return self._scores(_classed_texts(_blocks(docs, F.lit(False)), self.vocabulary, self.total_mass, n_shares=1))
+
+    def _scores(self, classed: DataFrame) -> DataFrame:
+        shared = per_worker(classed.sparkSession, self.network)
+
+        @F.arrow_udf("double")
+        def gain_from_context(texts: pa.Array) -> pa.Array:
+            gains = []
+            for rows in byte_slices(texts, BYTES_AT_ONCE):
+                classes, bounds = unpack(texts[rows], np.int16)
+                gains.append(np.add.reduceat(shared().log_ratios(trigrams(classes, bounds)), bounds[:-1], dtype=float))
+            return pa.array(np.concatenate(gains) / math.log(10))
+
+        return classed.select(
+            "doc_id",
+            (~F.col("learn")).alias("held_out"),
+            "n_tokens",
+            "n_known",
+            F.lit(self.train_tokens).cast("long").alias("train_tokens"),
+            "base_score",
+            (F.col("base_score") + gain_from_context("classes")).alias("score"),
+        )
+
+
+def _blocks(docs: DataFrame, learn: Column) -> DataFrame:
+    """The documents as a staged table of `BLOCK_SCHEMA`."""
     texts = spread(docs.select(doc_id(), learn.alias("learn"), valid_text()))
-    blocks = storage.stage(texts.mapInArrow(_cut_blocks, from_arrow_schema(BLOCK_SCHEMA)), "blocks", "zstd")
-    vocabulary = _vocabulary(blocks, settings)
-    masses, train_tokens = _class_masses(vocabulary, settings)
-    classed = _classed_texts(blocks, vocabulary, masses.sum(), settings)
-
-    network = LogBilinear.untrained(masses / masses.sum(), settings.dimensions, settings.seed)
-    for share in range(settings.shares):
-        network = _train(network, classed.where(F.col("share") == share), share, settings.seed)
-    shared = per_worker(docs.sparkSession, network)
-
-    @F.arrow_udf("double")
-    def gain_from_context(texts: pa.Array) -> pa.Array:
-        gains = []
-        for rows in byte_slices(texts, BYTES_AT_ONCE):
-            classes, bounds = unpack(texts[rows], np.int16)
-            gains.append(np.add.reduceat(shared().log_ratios(trigrams(classes, bounds)), bounds[:-1], dtype=float))
-        return pa.array(np.concatenate(gains) / math.log(10))
-
-    return classed.select(
-        "doc_id",
-        (~F.col("learn")).alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        (F.col("base_score") + gain_from_context("classes")).alias("score"),
-    )
+    return storage.stage(texts.mapInArrow(_cut_blocks, from_arrow_schema(BLOCK_SCHEMA)), "blocks", compression="zstd")
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +182,7 @@ def _class_masses(vocabulary: DataFrame, settings: Settings) -> tuple[np.ndarray
     return masses, sum(total.tokens for total in totals)
 
 
-def _classed_texts(blocks: DataFrame, vocabulary: DataFrame, total_mass: float, settings: Settings) -> DataFrame:
+def _classed_texts(blocks: DataFrame, vocabulary: DataFrame, total_mass: float, n_shares: int) -> DataFrame:
     """Each text as the `classes` of its tokens, with what its word counts give, stored by its `share` of training."""
 
     def look_up(texts: pa.Table, words: pa.Table) -> pa.Table:
@@ -185,7 +211,7 @@ def _classed_texts(blocks: DataFrame, vocabulary: DataFrame, total_mass: float,
     texts = blocks.where("learn IS NOT NULL").select("block", "doc_id", "learn", "slots")
     schema = "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, classes binary"
     classed = texts.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(look_up, schema)
-    share = F.when(F.col("learn"), F.pmod(F.hash("doc_id", "classes"), settings.shares)).otherwise(settings.shares)
+    share = F.when(F.col("learn"), F.pmod(F.hash("doc_id", "classes"), n_shares)).otherwise(n_shares)
     folder = storage.new_folder(blocks.sparkSession, "classed-texts")
     return storage.save(classed.withColumn("share", share), folder, partition_by="share", compression="zstd")
 

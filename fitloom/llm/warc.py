@@ -19,6 +19,8 @@ from fitloom.operators.blocks import tiles
 
 RECORD_OVERHEAD_BYTES = 600
 RECORDS_AT_ONCE = 64
+# A revisit names a response with a longer address by its record id alone, which bounds what may be broadcast.
+MAX_REPEATED_URL_BYTES = 2048
 MANIFEST_SCHEMA = "range int, serial long, file string, bytes long, sha256 string, records long"
 PAGE_SCHEMA = pa.schema({
     "page_id": pa.int64(),
@@ -58,7 +60,7 @@ def write_archive(
     pages = pages.select(
         F.concat(files.sortable(page_id), digest).alias("key"),
         page_id.alias("page_id"),
-        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
+        F.make_valid_utf8(text_or_empty("url")).alias("url"),
         digest.alias("digest"),
         payload.alias("payload"),
     )
@@ -109,6 +111,8 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     index = stage_numbered(pages.withColumns(measures).drop("payload"), "page-digests")
     shared = index.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy(F.col("digest").alias("key"))
     groups = shared.agg(F.count("*").alias("size"), F.max(F.struct("page_id", "url", "row")).alias("response"))
+    short_url = F.when(F.octet_length("response.url") <= MAX_REPEATED_URL_BYTES, F.col("response.url"))
+    groups = groups.withColumn("response", F.col("response").withField("url", short_url))
     joined = join_groups(index, storage.stage(groups.where("size > 1"), "shared-payloads"), "digest", spread_by="row")
 
     is_revisit = F.col("row") != F.col("group.response.row")

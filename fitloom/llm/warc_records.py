@@ -70,7 +70,7 @@ def page_record(page: Mapping, payload: bytes, date: str) -> Record:
         fields |= {
             "WARC-Profile": IDENTICAL_PAYLOAD_PROFILE,
             "WARC-Refers-To": record_id(f"{date} {original['name']}"),
-            "WARC-Refers-To-Target-URI": _target(original["url"]),
+            "WARC-Refers-To-Target-URI": None if original["url"] is None else _target(original["url"]),
             "WARC-Refers-To-Date": date,
             ORIGINAL_PAGE_ID: original["page_id"],
         }
@@ -114,8 +114,8 @@ def _labelled(sha1: bytes) -> str:
     return f"sha1:{base64.b32encode(sha1).decode()}"
 
 
-def _target(url: str | None) -> str:
-    return re.sub(UNSAFE_IN_HEADER, lambda unsafe: quote(unsafe[0]), url) if url else NO_URL
+def _target(url: str) -> str:
+    return re.sub(UNSAFE_IN_HEADER, lambda unsafe: quote(unsafe[0]), url) or NO_URL
 
 
 def _field_lines(fields: Mapping[str, object]) -> bytes:

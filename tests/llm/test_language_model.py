@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.llm.language_model import Settings, score_documents
+from fitloom.llm.language_model import LanguageModel, Settings
 from fitloom.llm.log_bilinear import START, LogBilinear, trigrams
 from tests.llm.brute_force import ascii_words
 from tests.llm.made_up import ODD_DOCUMENTS, documents
@@ -25,6 +25,10 @@ def network():
     return LogBilinear(np.array([0, 0.1, 0.2, 0.3, 0.15, 0.25]), weights)
 
 
+def score_documents(docs, learn_from, settings):
+    return LanguageModel.fit_and_score(docs, learn_from, settings)[1]
+
+
 def energy(weights, far, near, target):
     predicted = np.concatenate([weights[far], weights[near]]) @ weights[2 * N_CLASSES :]
     return np.append(predicted[:-1], 1) @ weights[N_CLASSES + target]
@@ -91,7 +95,16 @@ def test_word_order_is_learnt_from_the_training_rows_alone(spark):
         assert gain > 0.8 if row.doc_id < 520 else gain < 0
 
 
+def test_all_texts_of_a_tiny_vocabulary_share_a_probability_of_one(spark):
+    training = documents(spark, enumerate(["", "", "", "a", "a", "b a"] * 300))
+    model, own_scores = LanguageModel.fit_and_score(training, settings=Settings(1, 1, 4, 1))
+    texts = [" ".join(words) for size in range(8) for words in product(["a", "b", "unknown"], repeat=size)]
+    scores = {texts[row.doc_id]: row.score for row in model.score(documents(spark, enumerate(texts))).collect()}
+    assert 0.995 < sum(10**score for score in scores.values()) < 1 + 1e-5
+    assert own_scores.where("doc_id = 5").first().score == pytest.approx(scores["b a"])
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     scored = score_documents(documents(spark, [(1, "a b")]), F.lit(False), SMALL).collect()
     assert list(map(tuple, scored)) == [(1, True, 3, 0, 0, 0.0, 0.0)]
-    assert score_documents(documents(spark, []), settings=SMALL).count() == 0
+    assert score_documents(documents(spark, []), None, SMALL).count() == 0

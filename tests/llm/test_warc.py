@@ -9,8 +9,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import TaskContext
 
-from fitloom.llm import warc_records
+from fitloom.llm import files, warc_records
 from fitloom.llm.warc import read_archive, write_archive
 from tests.llm.made_up import ODD_DOCUMENTS, documents, id_order, prose
 
@@ -23,6 +24,8 @@ PAGES = [
     (60, "a\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", None),
     (61, "b", "https://example.org/a b\r\nWARC-Type: revisit"),
     (61, "b", "https://example.org/c"),
+    (62, "c", ""),
+    (63, "c", "https://example.org/" + "long/" * 500),
 ]
 
 
@@ -99,7 +102,8 @@ def test_files_are_sorted_rolled_and_well_formed(written):
     for revisit in (fields for fields in headers if fields["WARC-Type"] == "revisit"):
         response = by_record_id[revisit["WARC-Refers-To"]]
         assert (response["WARC-Type"], response["WARC-Payload-Digest"]) == ("response", revisit["WARC-Payload-Digest"])
-        assert response["WARC-Target-URI"] == revisit["WARC-Refers-To-Target-URI"]
+        address = response["WARC-Target-URI"]
+        assert revisit.get("WARC-Refers-To-Target-URI") == (address if len(address) < 2000 else None)
 
 
 def test_other_partitions_give_the_same_bytes(pages, written, setting, tmp_path):
@@ -107,6 +111,22 @@ def test_other_partitions_give_the_same_bytes(pages, written, setting, tmp_path)
     assert sorted(archive(pages.repartition(5), tmp_path)) == written[1]
 
 
+def test_tasks_that_die_in_the_middle_of_a_file_change_nothing(spark, pages, written, monkeypatch, tmp_path):
+    write_file = files.write_file
+
+    def dying(chunks):
+        yield next(chunks)
+        raise OSError("This failure is made up for the test.")
+
+    def write_or_die(folder, stem, suffix, chunks):
+        is_doomed = stem.endswith("1") and TaskContext.get().attemptNumber() == 0
+        return write_file(folder, stem, suffix, dying(chunks) if is_doomed else chunks)
+
+    monkeypatch.setattr(files, "write_file", write_or_die)
+    assert sorted(archive(pages, tmp_path)) == written[1]
+    assert list(tmp_path.glob(".*.open")) and len(list(tmp_path.glob("*.warc.gz"))) == len(written[1])
+
+
 def test_damage_is_noticed():
     stored = gzip.decompress(warc_records.info_record("name", "2020-01-01T00:00:00Z").compressed(6))
     assert len(list(warc_records.read_records(io.BytesIO(stored * 2)))) == 2
