@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom import storage
-from fitloom.llm.rows import doc_id, join_groups, kept_rows, row_key, stage_numbered, text_or_empty
+from fitloom.llm.rows import MAX_BROADCAST_KEYS, doc_id, join_groups, kept_rows, row_key, stage_numbered, text_or_empty
 
 # Every run of ASCII white space except a lone blank, which needs no replacing.
 IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
@@ -71,9 +71,13 @@ def _group_by_key(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _collisions(texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """The keys of groups whose members differ in their bytes. Each task sends on only one copy of each text."""
-    variants = texts.select("key", "content").distinct().select("key").join(groups, "key", "left_semi")
-    return variants.groupBy("key").count().where("count > 1").select("key")
+    """The keys of groups whose members differ in their bytes. Each task sends on only one copy of each text.
+
+    Texts without a copy are left out beforehand if that takes no shuffle of its own.
+    """
+    if groups.count() <= MAX_BROADCAST_KEYS:
+        texts = texts.join(F.broadcast(groups.select("key")), "key", "left_semi")
+    return texts.select("key", "content").distinct().groupBy("key").count().where("count > 1").select("key")
 
 
 def _separated(texts: DataFrame, collisions: DataFrame) -> DataFrame:
