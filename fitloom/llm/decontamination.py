@@ -64,18 +64,19 @@ class BenchmarkIndex:
         width = F.when(n_words.between(MIN_PHRASE_WORDS, shingle_words), n_words).otherwise(shingle_words)
         size_bound = F.pow(F.lit(2), F.ceil(F.log2(size))).cast("int")
         sketch_length = size_bound - required(size_bound) + MIN_AGREEMENT
-        hashes = F.transform("shingles", lambda shingle: F.xxhash64(shingle))
+        shingles = F.array_distinct(F.transform(_shingle_starts(), lambda start: F.array_join(_shingle(start), " ")))
+        hashes = F.array_distinct(F.transform(_shingle_starts(), lambda start: F.xxhash64(_shingle(start))))
         items = (
             benchmark.select("item_id", _words().alias("words"))
             .where(n_words > 0)
             .distinct()
             .withColumn("width", width)
-            .withColumn("shingles", F.array_distinct(F.transform(_shingle_starts(), _shingle)))
+            .withColumn("shingles", shingles)
             .withColumns({"size": size, "size_bound": size_bound, "required": required(size)})
             .withColumn("sketch", F.slice(F.sort_array(hashes), 1, sketch_length))
         )
         items = stage_numbered(items.drop("words"), "benchmark").withColumnRenamed("row", "item")
-        item_bytes = F.octet_length(F.array_join(F.flatten("shingles"), " ")) + F.col("size") * BYTES_PER_INDEX_ROW
+        item_bytes = F.octet_length(F.array_join("shingles", " ")) + F.col("size") * BYTES_PER_INDEX_ROW
         partitions = items.groupBy("width", "size_bound").agg(
             F.max(F.array_max("sketch")).alias("cutoff"),
             F.min("required").alias("fewest_shingles"),
@@ -110,7 +111,6 @@ class BenchmarkIndex:
     def _verified(self, texts: DataFrame, candidates: DataFrame) -> DataFrame:
         """Count the shared shingles of each candidate. A document is shingled once, however many items it may hold."""
         item_shingles = self.items.select("item", "item_id", "size", "required", F.explode("shingles").alias("shingle"))
-        item_shingles = item_shingles.withColumn("shingle", F.array_join("shingle", " "))
         suspects = _shingled(texts.join(key_set(candidates), "key", "left_semi"), self._probes())
         present = (
             suspects.select("key", F.array_join("shingle", " ").alias("shingle"))
