@@ -5,7 +5,7 @@ A MinHash sketch of one fixed length would miss a short item in a long document,
 tiny. So the items are partitioned by size, and each partition has its own bottom-k sketches:
 
 - An item's sketch is its k smallest shingle hashes. The partition's largest size sets k, which is more than the
-  number of shingles that such an item may lack.
+  number of shingles that such an item may lack. Hashes that many items share are taken last.
 - A document's sketch is its smallest hashes up to the partition's cutoff, the largest hash in any of its sketches.
   It therefore grows with the document. Partitions of items that are too large for the document are skipped.
 
@@ -26,6 +26,8 @@ from fitloom.llm.rows import key_set, row_key, stage_numbered, text_or_empty, wi
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # The sketches of a candidate agree in at least this many hashes, so that one stock phrase does not make one.
 MIN_AGREEMENT = 2
+# A shingle in more items than this, as from a common preamble, would pair all of them with every text that has it.
+MAX_SHARING_ITEMS = 8
 # Fewer words than this occur everywhere, and are no evidence of a leak when found inside a longer text.
 MIN_PHRASE_WORDS = 3
 MAX_BROADCAST_BYTES = 64 << 20
@@ -71,11 +73,11 @@ class BenchmarkIndex:
             .where(n_words > 0)
             .distinct()
             .withColumn("width", width)
-            .withColumn("shingles", shingles)
+            .withColumns({"shingles": shingles, "hashes": hashes})
             .withColumns({"size": size, "size_bound": size_bound, "required": required(size)})
-            .withColumn("sketch", F.slice(F.sort_array(hashes), 1, sketch_length))
         )
         items = stage_numbered(items.drop("words"), "benchmark").withColumnRenamed("row", "item")
+        items = storage.stage(_with_sketches(items, sketch_length), "benchmark-sketches")
         item_bytes = F.octet_length(F.array_join("shingles", " ")) + F.col("size") * BYTES_PER_INDEX_ROW
         partitions = items.groupBy("width", "size_bound").agg(
             F.max(F.array_max("sketch")).alias("cutoff"),
@@ -138,6 +140,15 @@ class BenchmarkIndex:
         return F.broadcast(index) if self.broadcast else index
 
 
+def _with_sketches(items: DataFrame, length: Column) -> DataFrame:
+    """Replace each item's `hashes` by its `sketch`."""
+    entries = items.select("item", F.explode("hashes").alias("hash"))
+    shared = entries.groupBy("hash").agg((F.count("*") > MAX_SHARING_ITEMS).alias("is_common"))
+    in_order = F.sort_array(F.collect_list(F.struct("is_common", "hash")))["hash"]
+    ranked = entries.join(shared, "hash").groupBy("item").agg(in_order.alias("sketch"))
+    return items.drop("hashes").join(ranked, "item").withColumn("sketch", F.slice("sketch", 1, length))
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD), 0)
 
