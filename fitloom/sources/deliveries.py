@@ -58,8 +58,8 @@ class DeliveryLoader:
         """The lines that are not accepted now, with text and reason: the quarantine, and those still waiting."""
         headed = self.files.read().where("has_header").select("file_name", "has_header").distinct()
         waiting = join_lookup(self.waiting.read(), headed, "file_name", "left").where("has_header IS NULL")
-        verdict = {"status": F.lit(STATUS_BY_REASON[NO_HEADER]), "reason": F.lit(NO_HEADER)}
-        return self.quarantine.read().unionByName(waiting.drop("has_header").withColumns(verdict))
+        outcome = {"status": F.lit(STATUS_BY_REASON[NO_HEADER]), "reason": F.lit(NO_HEADER)}
+        return self.quarantine.read().unionByName(waiting.drop("has_header").withColumns(outcome))
 
     def outcomes(self) -> DataFrame:
         """Every line loaded so far with its `status` and, if that is 'ok', its values."""
