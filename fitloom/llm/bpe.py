@@ -19,7 +19,9 @@ from fitloom.llm.tasks import bounds_of, pack, per_worker, small_batches, unpack
 from fitloom.llm.words import BYTE_SPELLING, WordCache, encode_words, spell_bytes, split_before_spaces
 from fitloom.operators.blocks import spread
 
-TEXT_BYTES_AT_ONCE = 4 << 20
+ID_TYPE = np.dtype(np.int32)
+TEXT_BYTES_AT_ONCE = 1 << 20
+CACHE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         packed = encode_words(*split_before_spaces(texts), self._stems.lookup, self._rests.lookup)
-        ids, bounds = unpack(packed, np.int32)
+        ids, bounds = unpack(packed, ID_TYPE)
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -68,11 +70,11 @@ class ByteBpe:
 
     @cached_property
     def _stems(self) -> WordCache:
-        return WordCache(lambda stems: self._trie_encoder.encode(list(map(spell_bytes, stems))), np.dtype(np.int32))
+        return WordCache(lambda stems: self._trie_encoder.encode(list(map(spell_bytes, stems))), ID_TYPE, CACHE_BYTES)
 
     @cached_property
     def _rests(self) -> WordCache:
-        return WordCache(self._encode_mixed, np.dtype(np.int32))
+        return WordCache(self._encode_mixed, ID_TYPE, CACHE_BYTES)
 
     @cached_property
     def _token_bytes(self) -> pa.Array:
@@ -113,6 +115,7 @@ def encode_documents(docs: DataFrame, tokenizer: ByteBpe, with_decoded: bool = F
         for batch in small_batches(batches, "text", TEXT_BYTES_AT_ONCE):
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": shared().encode(batch["text"])})
             yield encoded.append_column("decoded", shared().decode(encoded["ids"])) if with_decoded else encoded
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
     return spread(docs.select(doc_id(), valid_text())).mapInArrow(encode, schema)

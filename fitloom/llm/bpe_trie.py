@@ -8,7 +8,7 @@ before it (Berglund and van der Merwe, 2023). Each node of the trie finds that t
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-MAX_REMEMBERED_PAIRS = 500_000
+MAX_REMEMBERED_PAIRS = 170_000
 UNMERGED = -1
 
 

@@ -21,7 +21,7 @@ PLAIN_STEM = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # The last byte but one of each white space character that takes several bytes in UTF-8.
 WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 MAX_CACHE_BYTES = 48 << 20
-NEW_WORDS_AT_ONCE = 65_536
+NEW_WORDS_AT_ONCE = 16_384
 
 EncodeWords = Callable[[list[str]], Iterable[Sequence[int]]]
 
