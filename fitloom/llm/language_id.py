@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import lookup
-from fitloom.llm.rows import doc_id, valid_text
+from fitloom.llm.rows import doc_id, random_draw, valid_text
 from fitloom.llm.tasks import per_worker, sum_counts, text_function
 from fitloom.operators.blocks import spread
 
@@ -141,14 +141,9 @@ class LanguageIdentifier:
         return classify(valid_text())
 
 
-def _draw() -> Column:
-    """A repeatable number between 0 and 1 for each id."""
-    return F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
-
-
 def _sampling_cutoffs(rows: DataFrame, size: int) -> dict[str, float]:
     """For each language, the draw up to which it has about `size` rows, and at least one. No text is read."""
-    cutoffs = rows.groupBy("lang").agg(F.greatest(size / F.count("*"), F.min(_draw()))).head(MAX_LANGUAGES + 1)
+    cutoffs = rows.groupBy("lang").agg(F.greatest(size / F.count("*"), F.min(random_draw()))).head(MAX_LANGUAGES + 1)
     if len(cutoffs) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values, so it does not hold languages.")
     return dict(cutoffs)
@@ -175,7 +170,7 @@ def _sample_vectors(rows: DataFrame, cutoffs: dict[str, float], size: int, idf:
             columns = [batch["lang"], batch["digest"], pa.array(features).cast(pa.list_(pa.int32())), pa.array(values)]
             yield pa.record_batch(columns, ["lang", "digest", "features", "values"])
 
-    drawn = rows.where(_draw() <= lookup("lang", cutoffs, "double"))
+    drawn = rows.where(random_draw() <= lookup("lang", cutoffs, "double"))
     different = drawn.select("lang", F.xxhash64("text").alias("digest"), "text").distinct()
     vectors = different.mapInArrow(vectorise, "lang string, digest long, features array<int>, values array<float>")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("digest"))

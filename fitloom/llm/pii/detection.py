@@ -14,13 +14,14 @@ from fitloom.llm.pii.crf import SkipChainField
 from fitloom.llm.pii.examples import Example, make_examples
 from fitloom.llm.pii.graph import OUTSIDE, GraphBuilder
 from fitloom.llm.pii.rules import Span, find_by_rules, in_order
-from fitloom.llm.rows import doc_id, valid_text
+from fitloom.llm.rows import doc_id, random_draw, valid_text
 from fitloom.llm.tasks import per_worker, text_function
 from fitloom.operators.blocks import spread
 
 SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_rule": pa.bool_()}))
 SPANS_SQL_TYPE = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
 EXAMPLES_PER_STEP = 10
+OVERSAMPLING = 5
 # Small enough for the messages of its tokens to stay in a core's cache.
 TEXT_BYTES_AT_ONCE = 64 << 10
 
@@ -45,8 +46,10 @@ class Detector:
     @classmethod
     def for_corpus(cls, docs: DataFrame, sample_size: int = 2000, max_bytes: int = 1500, seed: int = 0) -> "Detector":
         """Learn without annotations, by `make_examples`, from at most `sample_size` texts of at most `max_bytes`."""
-        short = docs.select(doc_id(), valid_text()).where(F.octet_length("text").between(1, max_bytes))
-        sample = short.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "text").limit(sample_size).collect()
+        # Rows are thinned out first, since every task would otherwise offer a whole sample of its own.
+        drawn = docs.where(random_draw() * docs.count() <= OVERSAMPLING * sample_size).select(valid_text())
+        short = drawn.where(F.octet_length("text").between(1, max_bytes)).distinct()
+        sample = short.orderBy(F.xxhash64("text")).limit(sample_size).collect()
         return cls.fit(make_examples([row.text for row in sample], sample_size, seed), seed=seed)
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:

@@ -30,6 +30,11 @@ def row_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
+def random_draw() -> Column:
+    """A repeatable number between 0 and 1 for each id."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id()), 11) / float(1 << 53)
+
+
 def stage_numbered(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Stage rows with a unique `row` number that breaks ties. Once written, no retry can change it."""
     return storage.stage(rows.withColumn("row", F.monotonically_increasing_id()), label, compression)
