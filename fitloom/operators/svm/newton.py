@@ -17,6 +17,7 @@ from fitloom.operators.blocks import TILE_SIZE, add_parts, tiles
 from fitloom.operators.descent.losses import miss_probability, softplus
 from fitloom.operators.kernels import LINEAR, Kernel, KernelModel, RbfKernel
 from fitloom.operators.svm.centres import near_box
+from fitloom.operators.svm.fields import POINTS_PER_TILE, Field, add_fields, field_of, squared_length, squares
 
 # Each sharpening multiplies the width of the softplus by this.
 SHARPENING = 0.5
@@ -33,12 +34,8 @@ OBJECTIVE_NOISE = 1e-12
 HESSIAN_NOISE = 1e-13
 # No point is near two centres that are less similar than this, so their entry in the Hessian is noise.
 MIN_SIMILARITY = HESSIAN_NOISE**2
-# In units of an RBF kernel's width: the distance beyond which a similarity is noise, and the side of the squares
-# whose points together meet the centres within that reach.
+# The distance beyond which a similarity is noise, in units of an RBF kernel's width.
 REACH = math.sqrt(-math.log(HESSIAN_NOISE))
-SQUARE_SIDE = 5.0
-# A task expands this many points to their similarities at a time.
-POINTS_PER_TILE = 500
 
 
 @dataclass(frozen=True)
@@ -46,6 +43,7 @@ class Classifier:
     """A model to train. `tolerance` is how far, relatively, its objective may stay above the minimum.
 
     The centres of an RBF model may leave `unexplained_share` of the kernel's variance over the rows unexplained.
+    With a `centre_gap`, that share is lowered until no other centres could save more than that part of the objective.
     """
 
     name: str
@@ -54,6 +52,7 @@ class Classifier:
     c: float = 1.0
     tolerance: float = 1e-5
     unexplained_share: float = 1e-5
+    centre_gap: float | None = None
 
     def __post_init__(self):
         if self.loss not in ("hinge", "logistic"):
@@ -116,15 +115,22 @@ class Trial:
             hessian[np.ix_(active, active)] += own_hessian
         return tuple(Sums(*totals, *slopes, hessian.take(self.entries)))
 
+    def pull_field(self, points: np.ndarray, signs: np.ndarray, counts: np.ndarray) -> Field:
+        """The field of the points, each weighted by how hard it pulls on an RBF model at the end of the step."""
+        kernel, weights, scores = self.classifier.kernel, self.tried[0], np.empty(len(points))
+        for members, active in self._neighbourhoods(points):
+            near = KernelModel("", (), kernel, self.centres[active[1:] - 1], weights[active[1:]], weights[0])
+            scores[members] = near.score(points[members])
+        pulls = miss_probability((signs * scores - self.classifier.wanted_margin) / self.width)
+        return field_of(points, self.classifier.c * counts * signs * pulls, kernel)
+
     def _neighbourhoods(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Groups of points that lie close together, each with the positions of the weights that can affect it."""
         kernel = self.classifier.kernel
         if not isinstance(kernel, RbfKernel):
             yield np.arange(len(points)), np.arange(len(self.weights))
             return
-        squares = np.rint(points / (SQUARE_SIDE * kernel.width))
-        order = np.lexsort(squares.T)
-        for members in np.split(order, 1 + np.flatnonzero(np.diff(squares[order], axis=0).any(axis=1))):
+        for _, members in squares(points, kernel):
             in_reach = near_box(self.centres, points[members], REACH * kernel.width)
             yield members, np.flatnonzero(np.append(True, in_reach))
 
@@ -161,6 +167,7 @@ class Newton:
         entries, zeros = np.flatnonzero(wanted).astype(np.int32), np.zeros(len(self.penalty))
         self.trial = Trial(classifier, centres, entries, weights=zeros, step=zeros, damping=damping)
         self.solution: Solution | None = None
+        self.loss_gradient = zeros
 
     def advance(self, sums: Sums) -> None:
         """Shorten a step that overshot; otherwise take it, and either finish or plan the next."""
@@ -172,7 +179,7 @@ class Newton:
             self.trial = replace(trial, step=shorter, damping=min(DAMPING_GROWTH * trial.damping, 1))
             return
 
-        weights = tried[0]
+        weights, self.loss_gradient = tried[0], sums.gradient
         gradient = sums.gradient + self.penalty @ weights
         slopes = np.column_stack([gradient, sums.gradient_per_log_width])
         newton_step, step_per_log_width = -np.linalg.solve(self._hessian(sums), slopes).T
@@ -190,6 +197,15 @@ class Newton:
         else:
             self.trial = replace(trial, weights=weights, step=newton_step)
 
+    def centre_gap(self, pulls: Field) -> float:
+        """The share of the solution's objective that any further centres could save, given the rows' `pull_field`.
+
+        By duality, that is at most half the squared length of the part of the pulls that the centres cannot express.
+        """
+        opposed = np.linalg.solve(self.penalty[1:, 1:], self.loss_gradient[1:])
+        left_over = add_fields(pulls, field_of(self.trial.centres, opposed, self.classifier.kernel))
+        return squared_length(left_over) / 2 / self.solution.objective
+
     def _hessian(self, sums: Sums) -> np.ndarray:
         hessian, entries = self.penalty.copy(), self.trial.entries
         hessian.flat[entries] = hessian.T.flat[entries] = hessian.take(entries) + sums.hessian_entries

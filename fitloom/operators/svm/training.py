@@ -1,6 +1,8 @@
 """Trains any number of classifiers on one table, all sharing each pass."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -8,9 +10,13 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import quote
 from fitloom.operators.blocks import Block, RowBlocks, add_parts, cached
+from fitloom.operators.kernels import RbfKernel
 from fitloom.operators.svm.centres import choose_centres
+from fitloom.operators.svm.fields import add_fields
 from fitloom.operators.svm.newton import Classifier, Newton, Solution, Sums, Trial
 
+logger = logging.getLogger(__name__)
+
 MAX_PASSES = 200
 # Every task returns a Hessian per model, which is only worth it for a fair number of points.
 MIN_POINTS_PER_TASK = 750
@@ -29,20 +35,46 @@ def fit_classifiers(
     with cached(distinct.agg(F.count("*").alias("_rows")).sortWithinPartitions(*map(quote, features))) as points:
         tasks = min(_count_checked(points, features) // MIN_POINTS_PER_TASK + 1, points.rdd.getNumPartitions())
         blocks = RowBlocks.of(points.coalesce(tasks))
-        solvers = [
-            Newton(each, features, choose_centres(points, features, "_rows", each.kernel, each.unexplained_share))
-            for each in classifiers
-        ]
-        for _ in range(MAX_PASSES):
-            unfinished = [solver for solver in solvers if solver.solution is None]
-            if not unfinished:
-                return [solver.solution for solver in solvers]
-            for solver, sums in zip(unfinished, _measure(blocks, features, [each.trial for each in unfinished])):
-                solver.advance(Sums(*sums))
+
+        def start(classifier: Classifier) -> Newton:
+            centres = choose_centres(points, features, "_rows", classifier.kernel, classifier.unexplained_share)
+            return Newton(classifier, features, centres)
+
+        solvers = list(map(start, classifiers))
+        while unsolved := [place for place, solver in enumerate(solvers) if solver.solution is None]:
+            _solve(blocks, features, solvers)
+            for place in unsolved:
+                solvers[place] = _with_enough_centres(blocks, solvers[place], start)
+        return [solver.solution for solver in solvers]
+
+
+def _solve(blocks: RowBlocks, features: Sequence[str], solvers: Sequence[Newton]) -> None:
+    for _ in range(MAX_PASSES):
+        unfinished = [solver for solver in solvers if solver.solution is None]
+        if not unfinished:
+            return
+        for solver, sums in zip(unfinished, _measure(blocks, features, [each.trial for each in unfinished])):
+            solver.advance(Sums(*sums))
     names = [solver.classifier.name for solver in unfinished]
     raise ArithmeticError(f"{names} did not reach their tolerance in {MAX_PASSES} passes.")
 
 
+def _with_enough_centres(blocks: RowBlocks, solved: Newton, start: Callable[[Classifier], Newton]) -> Newton:
+    """The same solver if it is within its classifier's `centre_gap`, and otherwise a new one with more centres."""
+    classifier, trial, features = solved.classifier, solved.trial, solved.features
+    if classifier.centre_gap is None or not isinstance(classifier.kernel, RbfKernel):
+        return solved
+    gap = solved.centre_gap(blocks.reduce(lambda block: trial.pull_field(*_points(block, features)), add_fields))
+    logger.info("'%s' has %d centres; more could save %.2g of its objective.", classifier.name, len(trial.centres), gap)
+    if gap <= classifier.centre_gap:
+        return solved
+    finer = start(replace(classifier, unexplained_share=classifier.unexplained_share * classifier.centre_gap / gap / 2))
+    if len(finer.trial.centres) > len(trial.centres):
+        return finer
+    logger.warning("'%s' may be %.2g above its minimum, but more centres would be singular.", classifier.name, gap)
+    return solved
+
+
 def _count_checked(points: DataFrame, features: Sequence[str]) -> int:
     n_points, n_complete, both_classes = points.selectExpr(
         "count(*)", f"count(_sign, {', '.join(map(quote, features))})", "min(_sign) < max(_sign)"
@@ -56,8 +88,13 @@ def _count_checked(points: DataFrame, features: Sequence[str]) -> int:
 
 def _measure(blocks: RowBlocks, features: Sequence[str], trials: Sequence[Trial]) -> list[tuple]:
     def summarise(block: Block) -> list[tuple]:
-        points = np.column_stack([block[name] for name in features])
-        return [trial.measure(points, block["_sign"], block["_rows"]) for trial in trials]
+        points = _points(block, features)
+        return [trial.measure(*points) for trial in trials]
 
     n_bytes = 8 * sum(len(trial.entries) for trial in trials)
     return blocks.reduce(summarise, lambda left, right: list(map(add_parts, left, right)), n_bytes)
+
+
+def _points(block: Block, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's coordinates, signs and numbers of rows."""
+    return np.column_stack([block[name] for name in features]), block["_sign"], block["_rows"]

@@ -9,6 +9,7 @@ from fitloom.functions.columns import local_table
 from fitloom.operators.kernels import LINEAR, PolynomialKernel, RbfKernel
 from fitloom.operators.svm import Classifier, fit_classifiers
 from fitloom.operators.svm.centres import choose_centres
+from fitloom.operators.svm.fields import add_fields, field_of, squared_length
 from fitloom.plans.heart.experiment import RBF_SVMS
 from tests import brute_force
 
@@ -87,6 +88,26 @@ def test_the_centres_grow_with_the_region_and_explain_what_was_asked(spark):
     assert counts[1] > 10 * counts[0] > 1024
 
 
+@pytest.mark.parametrize(("dimensions", "gamma"), [(1, 3.0), (2, 0.1), (2, 100.0), (3, 2.0)])
+def test_a_field_has_the_length_that_all_pairs_give(dimensions, gamma):
+    random = np.random.default_rng(6)
+    points, coefficients = random.normal(size=(700, dimensions)), random.normal(size=700)
+    points[0] = 500
+    parts = (field_of(points[part], coefficients[part], RbfKernel(gamma)) for part in (np.s_[:600], np.s_[600:]))
+    expected = coefficients @ brute_force.rbf_matrix(points, points, gamma) @ coefficients
+    assert squared_length(add_fields(*parts)) == pytest.approx(expected, rel=1e-8)
+
+
+def test_centres_are_added_until_no_others_could_save_much(spark):
+    random = np.random.default_rng(7)
+    points = np.round(random.normal(size=(300, 2)), 1)
+    signs = np.sign(points[:, 0] + random.normal(size=300))
+    coarse = Classifier("model", RbfKernel(10.0), tolerance=2e-4, unexplained_share=0.4)
+    unchecked, checked = fit(spark, points, signs, coarse, replace(coarse, centre_gap=0.005))
+    minimum = brute_force.exact_svm(brute_force.rbf_matrix(points, points, 10.0), signs)[2]
+    assert 1 <= checked.objective / minimum <= 1.006 < 1.05 < unchecked.objective / minimum
+
+
 def test_training_converges_when_each_point_stands_for_millions_of_rows(spark):
     random = np.random.default_rng(2)
     points = np.round(random.normal(size=(900, 2)), 1)
