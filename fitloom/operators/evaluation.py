@@ -51,3 +51,13 @@ def lowest_error(errors: Mapping[float, float], tolerance: float = 1e-9) -> floa
 def highest_accuracy(accuracies: Mapping[float, float]) -> float:
     """The parameter with the highest accuracy, the smallest on ties."""
     return max(sorted(accuracies), key=accuracies.get)
+
+
+def confirmed_accuracies(scored: DataFrame, correct: Column, tolerance: float = 1e-9) -> dict[str, float]:
+    """The accuracy of each reloaded `model`. It is an error if any row's `score` is not its `trained_score`."""
+    agrees = F.abs(F.col("score") - F.col("trained_score")) <= tolerance * (1 + F.abs("trained_score"))
+    n_differing = F.count_if(~agrees.eqNullSafe(True) | F.isnan("trained_score"))
+    found = scored.groupBy("model").agg(accuracy(correct).alias("accuracy"), n_differing.alias("n_differing")).collect()
+    if differing := {row.model: row.n_differing for row in found if row.n_differing}:
+        raise ValueError(f"Reloaded models do not give their trained scores in so many rows: {differing}")
+    return {row.model: row.accuracy for row in found}

@@ -11,7 +11,8 @@ from fitloom.plans.heart.models import (
     train_and_score,
     trained_surfaces,
 )
-from fitloom.plans.heart.profile import class_points, describe, surface_points
+from fitloom.plans.heart.profile import class_points, describe, scaled_train_points, surface_points
+from fitloom.plans.heart.publishing import train_and_publish
 from fitloom.plans.heart.stored import decision_surfaces, kernel_scores
 from fitloom.plans.heart.study import kernel_study
 
@@ -27,8 +28,10 @@ __all__ = [
     "polynomial_svm",
     "rbf_model_export",
     "rbf_svm",
+    "scaled_train_points",
     "support_vectors",
     "surface_points",
+    "train_and_publish",
     "train_and_score",
     "trained_surfaces",
 ]

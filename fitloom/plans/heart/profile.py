@@ -13,7 +13,7 @@ def points_by_class(exams: DataFrame) -> DataFrame:
     return profiling.class_points(exams.where(is_usable()), FEATURES, LABEL, {"n_healthy": 0, "n_diseased": 1})
 
 
-def scaled_train_points(experiment: HeartExperiment) -> DataFrame:
+def train_points_by_class(experiment: HeartExperiment) -> DataFrame:
     """`points_by_class` of the train exams, in the units `u` and `v` of the decision surfaces."""
     return points_by_class(experiment.train).withColumnsRenamed(dict(zip(FEATURES, "uv")))
 
@@ -30,4 +30,10 @@ def class_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surface_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised train points by class, to lay over `trained_surfaces` and see what each boundary follows."""
-    return scaled_train_points(HeartExperiment(read_table(spark, data_dir, HEART_EXAMS), holdout=True))
+    return train_points_by_class(HeartExperiment(read_table(spark, data_dir, HEART_EXAMS), holdout=True))
+
+
+def scaled_train_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train exam with its class, in the standardised units `u` and `v` of the trained decision surfaces."""
+    train = HeartExperiment(read_table(spark, data_dir, HEART_EXAMS), holdout=True).train
+    return train.select("exam_id", *FEATURES, LABEL).withColumnsRenamed(dict(zip(FEATURES, "uv")))

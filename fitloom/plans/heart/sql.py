@@ -1,9 +1,10 @@
 """What the heart jobs return, as DuckDB SQL."""
 
-from fitloom.plans.sql_parts import finite_table, summary_statistics
+from fitloom.plans.sql_parts import finite_table, ranked, standardised, summary_statistics
 from fitloom.sources.catalog import HEART_FEATURES
 
 _EXAMS = finite_table("heart_exams", HEART_FEATURES)
+_USABLE = f"(SELECT * FROM {_EXAMS} WHERE thalach IS NOT NULL AND oldpeak IS NOT NULL AND target IN (0, 1))"
 _EACH_MODEL = "unnest((SELECT list(model) FROM kernel_models)) AS model"
 _SCORE = """bias + coalesce(list_sum([
     c.coef * IF(kernel = 'rbf', exp(-gamma * ((u - c.u) ** 2 + (v - c.v) ** 2)),
@@ -14,7 +15,11 @@ SUMMARY_STATISTICS = summary_statistics(_EXAMS, [*HEART_FEATURES, "target"])
 
 CLASS_POINTS = f"""
     SELECT thalach, oldpeak, count(*) FILTER (target = 0) AS n_healthy, count(*) FILTER (target = 1) AS n_diseased
-    FROM {_EXAMS} WHERE thalach IS NOT NULL AND oldpeak IS NOT NULL AND target IN (0, 1) GROUP BY ALL"""
+    FROM {_USABLE} GROUP BY ALL"""
+
+SCALED_TRAIN_POINTS = f"""
+    WITH train AS (SELECT * FROM {ranked(_USABLE, "split", "exam_id")} WHERE draw_rank < n_drawn * 4 // 5)
+    SELECT exam_id, thalach AS u, oldpeak AS v, target FROM {standardised("train", HEART_FEATURES)}"""
 
 KERNEL_SCORES = f"""
     WITH points AS (

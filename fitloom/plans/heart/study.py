@@ -17,7 +17,7 @@ from fitloom.plans.heart.experiment import (
     is_correct,
     is_usable,
 )
-from fitloom.plans.heart.profile import points_by_class, scaled_train_points
+from fitloom.plans.heart.profile import points_by_class, train_points_by_class
 from fitloom.sources.catalog import HEART_EXAMS
 from fitloom.sources.sinks import Reports, output_folder
 from fitloom.sources.tables import read_table
@@ -36,7 +36,7 @@ def kernel_study(spark: SparkSession, data_dir: str, output_dir: str | None = No
             completeness=lambda: profiling.completeness(known),
             summary_statistics=lambda: profiling.describe(exams, [*FEATURES, LABEL], summary=known),
             class_points=lambda: points_by_class(experiment.raw),
-            surface_points=lambda: scaled_train_points(experiment),
+            surface_points=lambda: train_points_by_class(experiment),
         )
         models = experiment.fit_all()
         by_name = {model.name: model for model in models}

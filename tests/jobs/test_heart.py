@@ -157,6 +157,25 @@ def test_a_saved_model_scores_as_the_trained_one(spark, odd_dir, whole, tmp_path
     assert_same_rows(heart.kernel_scores(spark, odd_dir, model_dir=str(tmp_path)), scores)
 
 
+def test_published_models_are_near_their_minimum_and_score_as_stored_ones(spark, odd_dir, split, tmp_path):
+    published = to_pandas(heart.train_and_publish(spark, odd_dir, str(tmp_path)))
+    stored = to_pandas(heart.kernel_scores(spark, odd_dir, model_dir=str(tmp_path))).set_index(["model", "exam_id"])
+    assert sorted(published.model) == sorted(MODELS[1:])
+    for row in published.itertuples():
+        centres, coefficients = np.hsplit(pd.DataFrame(list(row.centers)).to_numpy(), [2])
+        points = np.vstack([(split.exams[["thalach", "oldpeak"]] - row.means) / row.scales, centres])
+        if row.kernel == "rbf":
+            similarities = brute_force.rbf_matrix(points, centres, row.gamma)
+        else:
+            similarities = (row.gamma * points @ centres.T) ** row.degree
+        of_exams, of_centres = np.split(similarities @ coefficients.ravel(), [len(split.exams)])
+        scores = of_exams + row.bias
+        objective = of_centres @ coefficients.ravel() / 2 + hinge_sum(scores[split.train], split.signs[split.train])
+        assert 1 <= objective / split.minimum(row.model) <= 1.006
+        assert row.test_accuracy == pytest.approx(np.mean(((scores > 0) == (split.signs > 0))[~split.train]))
+        np.testing.assert_allclose(stored.score[row.model][split.exams.exam_id], scores, atol=1e-6)
+
+
 def test_study(spark, odd_dir, split, tmp_path):
     summary = to_pandas(heart.kernel_study(spark, odd_dir, str(tmp_path))).set_index("model")
     assert sorted(summary.index) == sorted(MODELS)
