@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from fitloom import storage, streaming
 from fitloom.operators.descent import Tuning
 from fitloom.plans import concrete, heart, ingest, overview, passengers, pulsar
+from fitloom.plans.pulsar.publishing import Run
 from fitloom.session import build_session
 from fitloom.streaming.runner import Pace
 
@@ -44,8 +45,11 @@ def build_parser(available: Jobs | None = None) -> argparse.ArgumentParser:
             command.add_argument("--steps", type=int, help="the number of descent steps")
             command.add_argument("--step-size", type=float, help="the size of a descent step")
             command.add_argument("--penalty", type=float, help="the L2 penalty, where the job does not compare several")
+        if "runs" in parameters:
+            form = "MODEL,LOSS,PENALTY,STEP_SIZE,STEPS"
+            command.add_argument("--run", action="append", type=Run.parse, metavar=form, help="one model to train")
         if "model_dir" in parameters:
-            command.add_argument("--models", help="the folder that holds the stored models, if not the input folder")
+            command.add_argument("--models", help="a folder of stored models to use instead of the job's own")
     return parser
 
 
@@ -60,6 +64,7 @@ def main(argv: Sequence[str] | None = None, available: Jobs | None = None) -> No
         "output_dir": lambda: options.output,
         "pace": lambda: Pace(options.every, options.files_per_batch),
         "tuning": lambda: Tuning(options.steps, options.step_size, options.penalty),
+        "runs": lambda: options.run or (),
         "model_dir": lambda: options.models,
     }
     arguments = {name: build() for name, build in builders.items() if name in inspect.signature(options.job).parameters}

@@ -18,6 +18,7 @@ from fitloom.plans.pulsar.preparation import (
     row_sample,
 )
 from fitloom.plans.pulsar.profile import approx_quartiles, class_balance, class_densities, combined_profile
+from fitloom.plans.pulsar.publishing import train_and_publish
 from fitloom.plans.pulsar.stored import (
     batch_scoring,
     gradient_norms,
@@ -50,6 +51,7 @@ __all__ = [
     "resumable_loss_curves",
     "row_sample",
     "stored_model_ranking",
+    "train_and_publish",
     "trained_gradient_sample",
     "trained_margin_activity",
     "vanishing_gradients",

@@ -44,9 +44,19 @@ def append_files(train_file: DataFrame, test_file: DataFrame) -> DataFrame:
     return both.withColumnRenamed(LABEL, "label")
 
 
+def training_medians(train_file: DataFrame) -> dict[str, float]:
+    """What a model takes a gap for: the feature's exact median, or 0 if the feature has no values at all."""
+    return {name: median or 0.0 for name, median in column_medians(train_file, FEATURES).items()}
+
+
+def usual_step_size(n_rows: int) -> float:
+    """A step that shrinks with the rows, since descent on their summed loss would otherwise diverge."""
+    return min(MAX_STEP_SIZE, 1 / max(n_rows, 1))
+
+
 def margin_descent(name: str, loss: Loss, n_rows: int, tuning: Tuning, **fixed) -> Descent:
-    """Descent on the summed loss with a free bias. The step shrinks with the rows, or the sum would diverge."""
-    step_size = min(MAX_STEP_SIZE, 1 / max(n_rows, 1))
+    """Descent on the summed loss with a free bias."""
+    step_size = usual_step_size(n_rows)
     usual = Descent(name, FEATURES, "y", loss, STEPS, step_size, PENALTY, average=False, penalize_bias=False)
     return tuning.applied_to(usual, **fixed)
 
@@ -109,10 +119,10 @@ class MarginExperiment:
 
     def __init__(self, train_file: DataFrame, tuning: Tuning = UNTUNED, share: Share = unshared):
         self.tuning = tuning
-        self.medians = column_medians(train_file, FEATURES)
+        self.medians = training_medians(train_file)
         deal = sampling.holdout_split(train_file, "candidate_id", TRAIN_SHARE, holdout="validation")
         self.sizes = deal.sizes
-        split = share(deal.assign(train_file, "split"))
+        self.raw = split = share(deal.assign(train_file, "split"))
         self.train_file = split.drop("split")
         self.scaler = Scaler.fit(fill_gaps(split.where("split = 'train'"), self.medians), FEATURES, DEVIATION_OFFSET)
         self.rows = self.prepare(split)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import signed_label
 from fitloom.functions.scores import sign_class
 from fitloom.operators.descent import HINGE, LOGISTIC, UNTUNED, Loss, Tuning, descend, loss_curves, train
-from fitloom.operators.imputation import column_medians, fill_gaps
+from fitloom.operators.imputation import fill_gaps
 from fitloom.operators.linear import with_scores
 from fitloom.operators.scaling import Scaler
 from fitloom.plans.pulsar.experiment import (
@@ -23,6 +23,7 @@ from fitloom.plans.pulsar.experiment import (
     noise_table,
     read_files,
     results,
+    training_medians,
 )
 from fitloom.sources.catalog import PULSAR_TRAIN
 from fitloom.sources.models import TrainingLog
@@ -33,7 +34,7 @@ from fitloom.sources.tables import read_table
 def _whole_train_file(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """The train file without a split, filled and standardised, and its number of rows."""
     candidates = read_table(spark, data_dir, PULSAR_TRAIN)
-    filled = fill_gaps(candidates, column_medians(candidates, FEATURES)).withColumn("y", signed_label(LABEL))
+    filled = fill_gaps(candidates, training_medians(candidates)).withColumn("y", signed_label(LABEL))
     return Scaler.fit(filled, FEATURES, DEVIATION_OFFSET).apply(filled), candidates.count()
 
 

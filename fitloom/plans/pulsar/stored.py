@@ -27,6 +27,7 @@ from fitloom.sources.catalog import PULSAR_TEST, PULSAR_TRAIN
 from fitloom.sources.models import Registry, linear_registry
 from fitloom.sources.tables import read_table
 
+DATASET = "pulsar"
 IS_LABELLED = f"{LABEL} IN (0, 1)"
 OBJECTIVES = {
     "cross_entropy": Objective(losses.cross_entropy, average=True),
@@ -38,7 +39,7 @@ OBJECTIVES = {
 
 def stored_models(spark: SparkSession, data_dir: str) -> Registry[LinearModel]:
     """The stored pulsar models."""
-    return linear_registry(spark, data_dir, "pulsar", FEATURES)
+    return linear_registry(spark, data_dir, DATASET, FEATURES)
 
 
 def _diagnose(

@@ -37,6 +37,12 @@ def test_training_settings_reach_the_descent(run, sample_dir, tmp_path):
     assert weights["bias"] == 0.5 * (2 * (labels == 1) - 1).sum()
 
 
+def test_each_run_trains_with_its_own_settings(run, tmp_path):
+    run("pulsar.train_and_publish", "--run", "long,hinge,0,0.5,1", "--run", "short, smooth,logistic,0,0.25,1")
+    biases = pd.read_parquet(tmp_path / "linear_models.parquet").set_index("model").bias
+    assert biases["long"] == pytest.approx(4 * biases["short, smooth"]) != 0
+
+
 def test_only_streams_take_a_pace(run):
     with pytest.raises(SystemExit):
         run("passengers.preview", "--every", "1 minute")
