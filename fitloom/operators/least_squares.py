@@ -55,6 +55,19 @@ class PolynomialModel:
         return predict(vector(self.features))
 
 
+@dataclass(frozen=True)
+class RidgeModel:
+    """A polynomial that was fitted at the penalty `lam`, with the scaling that takes raw features to its units."""
+
+    scaler: Scaler
+    lam: float
+    polynomial: PolynomialModel
+
+    def predict(self, frame: DataFrame) -> DataFrame:
+        """Standardise the features of a frame, and add `lam` and `predicted`."""
+        return self.scaler.apply(frame).withColumns({"lam": F.lit(self.lam), "predicted": self.polynomial.prediction()})
+
+
 @dataclass(frozen=True)
 class Factor:
     """All that least squares needs to know about a set of rows."""

@@ -1,5 +1,6 @@
 """Regression of the strength of concrete on its recipe and age."""
 
+from fitloom.plans.concrete.deliveries import delivery_predictions
 from fitloom.plans.concrete.models import (
     best_ridge_predictions,
     least_squares,
@@ -33,6 +34,7 @@ __all__ = [
     "age_weights",
     "best_ridge_predictions",
     "correlation_matrix",
+    "delivery_predictions",
     "describe",
     "fold_assignment",
     "holdout_split",

@@ -14,6 +14,7 @@ class Dataset:
 
     `headers` gives the CSV spelling of columns where it differs. `optional` columns may be absent, and are then
     null. CSV files may also leave out the integer `row_id`, in which case their rows are numbered in order.
+    A delivered line is rejected if it has a gap in one of the columns `never_missing`.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Dataset:
     row_id: str | None = None
     headers: Mapping[str, str] = field(default_factory=dict)
     optional: tuple[str, ...] = ()
+    never_missing: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -139,6 +141,7 @@ CSV_LINES = Dataset(
     "csv_lines", {"file_name": "string", "line_no": "bigint", "dataset": "string", "line_text": "string"}
 )
 CONCRETE_DELIVERY = Dataset("concrete", _doubles(*CONCRETE_FEATURES, "csmpa"), headers=CONCRETE_TESTS.headers)
+MIX_DELIVERY = Dataset("concrete", _doubles(*CONCRETE_FEATURES), never_missing=CONCRETE_FEATURES)
 PASSENGER_DELIVERY = Dataset("passengers", PASSENGERS.columns, headers=PASSENGERS.headers, optional=("transported",))
 HEART_DELIVERY = Dataset("heart", _doubles(*HEART_FEATURES, "target"))
 PULSAR_DELIVERY = Dataset(

@@ -33,6 +33,7 @@ STATUS_BY_REASON = {
     "broken quoting": "bad_shape",
     "wrong number of fields": "bad_shape",
     "unreadable value": "bad_value",
+    "missing value": "bad_value",
 }
 
 
@@ -71,7 +72,10 @@ def parse_lines(lines: DataFrame, headers: DataFrame, dataset: Dataset) -> DataF
         for kind in by_type
         if kind not in ("string", "boolean")
     ]
-    faults = "usable IS NULL", "NOT usable", "fields IS NULL", "size(fields) <> n_fields", " OR ".join(unreadable)
+    values = {name: f"{kind}_values[{by_type[kind].index(name)}]" for name, kind in dataset.columns.items()}
+    missing = [f"{values[name]} IS NULL" for name in dataset.never_missing]
+    misshapen = "usable IS NULL", "NOT usable", "fields IS NULL", "size(fields) <> n_fields"
+    faults = *misshapen, " OR ".join(unreadable), " OR ".join(missing)
     reason = " ".join(f"WHEN {fault} THEN '{reason}'" for fault, reason in zip(faults, STATUS_BY_REASON) if fault)
     status = " ".join(f"WHEN '{reason}' THEN '{status}'" for reason, status in STATUS_BY_REASON.items())
     return typed.withColumn("reason", F.expr(f"CASE {reason} END")).selectExpr(
@@ -79,10 +83,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame, dataset: Dataset) -> DataF
         f"CASE reason {status} ELSE 'ok' END AS status",
         "reason",
         "IF(reason IS NULL, NULL, line_text) AS line_text",
-        *(
-            f"IF(reason IS NULL, {kind}_values[{by_type[kind].index(name)}], NULL) AS {quote(name)}"
-            for name, kind in dataset.columns.items()
-        ),
+        *(f"IF(reason IS NULL, {value}, NULL) AS {quote(name)}" for name, value in values.items()),
     )
 
 

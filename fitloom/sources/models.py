@@ -12,6 +12,7 @@ from fitloom import storage
 from fitloom.functions.columns import local_table
 from fitloom.operators.descent import Descent, Progress
 from fitloom.operators.kernels import Kernel, KernelModel, PolynomialKernel, RbfKernel
+from fitloom.operators.least_squares import PolynomialModel, RidgeModel
 from fitloom.operators.linear import LinearModel
 from fitloom.operators.preprocessing import ColumnRoles, Preprocessor
 from fitloom.operators.ranking import number_rows
@@ -23,6 +24,11 @@ from fitloom.sources.tables import read_table
 # Stored models travel with every task, so a registry is worked through in groups of about this size.
 MAX_GROUP_BYTES = 2 << 20
 
+RIDGE_SCHEMA = (
+    "features array<string>, means array<double>, scales array<double>, "
+    "lam double, degree int, terms array<string>, weights array<double>"
+)
+
 
 @dataclass(frozen=True)
 class Registry[Model]:
@@ -73,6 +79,20 @@ def write_linear_models(spark: SparkSession, folder: str, dataset: str, models:
     local_table(spark, rows, LINEAR_MODELS.schema).write.parquet(f"{folder}/{LINEAR_MODELS.name}.parquet")
 
 
+def write_ridge_model(spark: SparkSession, folder: str, model: RidgeModel) -> None:
+    """Store a ridge model as the one row of the table `ridge_model`, with the name of each weight's term."""
+    scaler, polynomial = model.scaler, model.polynomial
+    row = scaler.columns, scaler.means, scaler.scales, model.lam, polynomial.degree, *zip(*polynomial.terms.items())
+    local_table(spark, [row], RIDGE_SCHEMA).write.parquet(f"{folder}/ridge_model")
+
+
+def read_ridge_model(spark: SparkSession, folder: str) -> RidgeModel:
+    """The model that `write_ridge_model` stored."""
+    row = spark.read.schema(RIDGE_SCHEMA).parquet(f"{folder}/ridge_model").first()
+    scaler = Scaler(tuple(row.features), tuple(row.means), tuple(row.scales))
+    return RidgeModel(scaler, row.lam, PolynomialModel(scaler.columns, row.degree, np.array(row.weights)))
+
+
 def write_preprocessor(spark: SparkSession, folder: str, preprocessor: Preprocessor) -> None:
     """Store fitted preparation as the newest version of the table `preparation`."""
     Versions(spark, f"{folder}/preparation").publish(preprocessor.to_frame(spark))

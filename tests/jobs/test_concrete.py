@@ -4,13 +4,14 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from fitloom.plans import concrete
 from fitloom.plans.concrete import sql
 from fitloom.sources.catalog import CONCRETE_FEATURES
 from tests import brute_force, made_up
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 FEATURES = list(CONCRETE_FEATURES)
 PENALTIES = [1e-4, 1e-3, 0.01, 0.1, 1.0, 10.0, 100.0]
@@ -117,6 +118,43 @@ def test_best_ridge_predictions(spark, odd_dir, split, cv):
     assert_same_rows(found, expected[["sample_id", "lam", "csmpa", "predicted"]])
 
 
+def test_delivery_predictions(spark, whole, tmp_path):
+    header, first, second = FEATURES, *whole.tests[FEATURES][:2].astype(str).to_numpy().tolist()
+    # These deliveries and their faults are made up for the test.
+    files = {
+        "measured": [[*header, "csMPa", "age"], [*first, "junk", "NA\r"], [*second, "", ""], [""], first],
+        "planned": [header[::-1], first[::-1], ["NA", *first[1:]], ["1e999", *first[1:]], ['"1', *first[1:]]],
+        "short": [header[1:], first[1:]],
+        "headless": [[""], first],
+    }
+    lines = [
+        {"file_name": name, "line_no": number, "dataset": "concrete", "line_text": ",".join(fields)}
+        for name, records in files.items()
+        for number, fields in enumerate(records, start=1)
+    ]
+    delivered = {"csv_lines": pa.Table.from_pylist(lines * 2)}
+    made_up.write_tables(tmp_path / "both", delivered | {"concrete_tests": made_up.TABLES["concrete_tests"]})
+    made_up.write_tables(tmp_path / "lines", delivered)
+
+    found = concrete.delivery_predictions(spark, f"{tmp_path}/both", f"{tmp_path}/out")
+
+    lam = whole.ridge_cv().query("is_best").lam.item()
+    keys = pd.DataFrame({"file_name": ["measured", "measured", "planned"], "line_no": [2, 3, 2]})
+    assert_same_rows(found, keys.assign(lam=lam, predicted=whole.design[[0, 1, 0]] @ whole.fit(3, lam)))
+    assert_same_rows(concrete.delivery_predictions(spark, f"{tmp_path}/lines", model_dir=f"{tmp_path}/out"), found)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine").drop("status")) == [
+        (name, number, reason, ",".join(files[name][number - 1]))
+        for name, number, reason in [
+            ("headless", 2, "no header line"),
+            ("measured", 5, "wrong number of fields"),
+            ("planned", 3, "missing value"),
+            ("planned", 4, "unreadable value"),
+            ("planned", 5, "broken quoting"),
+            ("short", 2, "header lacks a column"),
+        ]
+    ]
+
+
 def test_holdout_split_writes_whole_rows_by_split(spark, odd_dir, tmp_path):
     concrete.holdout_split(spark, odd_dir, str(tmp_path))
     train, test = (pd.read_parquet(tmp_path / "tests" / f"split={name}") for name in ("train", "test"))
