@@ -1,19 +1,24 @@
-"""Jobs that turn delivered CSV lines into typed tables.
+"""Jobs that turn delivered CSV lines and files into typed tables.
 
-Each load keeps the tables of a `DeliveryLoader` in its output folder, and returns every line loaded so far
+Each load of lines keeps the tables of a `DeliveryLoader` in its output folder, and returns every line loaded so far
 with its status and values. Loading the same lines again adds nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.columns import local_table
 from fitloom.sources import csv_lines
 from fitloom.sources.catalog import CONCRETE_DELIVERY, CSV_LINES, PASSENGER_DELIVERY, PULSAR_DELIVERY, Dataset
+from fitloom.sources.csv_inference import read_inferred
 from fitloom.sources.deliveries import DeliveryLoader
-from fitloom.sources.sinks import output_folder
+from fitloom.sources.sinks import Reports, output_folder
 from fitloom.sources.tables import read_table
 
-__all__ = ["infer_schemas", "load_concrete", "load_passengers", "load_pulsars"]
+__all__ = ["infer_schemas", "load_concrete", "load_inferred", "load_passengers", "load_pulsars"]
+
+SCHEMA_REPORT = "ordinal int, column_name string, header string, inferred_type string, n_missing bigint"
+SHAPE_REPORT = "n_files int, n_rows bigint, n_columns int"
 
 
 def load_concrete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,3 +45,15 @@ def _load(spark: SparkSession, data_dir: str, output_dir: str | None, delivery:
 def infer_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, types and gaps of every delivered file, from all its lines, as a basis for declaring a schema."""
     return csv_lines.infer_schemas(csv_lines.clean_lines(read_table(spark, data_dir, CSV_LINES)))
+
+
+def load_inferred(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load any folder of headed CSV files into a typed `table`, and report the `schema` and `shape` that it found."""
+    with Reports(spark, output_folder(spark, output_dir, "inferred-load")) as reports:
+        table = read_inferred(spark, data_dir)
+        columns = [(ordinal, *column) for ordinal, column in enumerate(table.columns, start=1)]
+        reports.start(
+            schema=lambda: local_table(spark, columns, SCHEMA_REPORT),
+            shape=lambda: local_table(spark, [(table.n_files, table.n_rows, len(columns))], SHAPE_REPORT),
+        )
+        return reports.save("table", table.rows)

@@ -1,12 +1,12 @@
 """Reads headed CSV files with Spark's reader, matching columns by each file's own header."""
 
 import csv
-from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom import storage
@@ -16,6 +16,34 @@ from fitloom.sources.catalog import Dataset, SchemaError
 
 # Quotes are doubled, as in RFC 4180. Without pruning, a record is checked against all the fields of its header.
 READER_OPTIONS = {"header": True, "escape": '"', "columnNameOfCorruptRecord": "malformed", "columnPruning": False}
+# A text up to its first carriage return outside quotes.
+FIRST_RECORD = r'\A(?:"[^"]*+"?+|[^"\r]++)*+'
+
+
+@dataclass(frozen=True)
+class FileGroup:
+    """Files with the same column `names` and line ending. They are `multi_line` if quotes hold a line break."""
+
+    files: list[str]
+    names: list[str]
+    line_ending: str
+    multi_line: bool
+
+    @property
+    def fields(self) -> list[str]:
+        return [f"field_{place}" for place in range(len(self.names))]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The `fields` of every record as text, and as `malformed` the whole of one with another number of them."""
+        schema = ", ".join(f"{field} string" for field in [*self.fields, "malformed"])
+        # Unless it is told the line ending, Spark rewrites the line breaks inside quotes.
+        breaks = {"multiLine": True, "lineSep": self.line_ending} if self.multi_line else {}
+        return spark.read.options(**READER_OPTIONS, **breaks).csv(self.files, schema)
+
+    def text(self, place: int) -> Column:
+        """The text of one field of a record, or null if it spells a missing value."""
+        field = F.col(self.fields[place])
+        return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
 def read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
@@ -24,17 +52,9 @@ def read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     Only files that have a line break inside quotes are read as `multiLine`, which keeps Spark from splitting them.
     A record that does not fit is an error. To set such records aside, use `deliveries.DeliveryLoader`.
     """
-    groups, with_ids = [], set()
-    for header, multi_line, unclosed_quote, files in _layouts(spark, path).collect():
-        files, names = sorted(map(unquote, files)), next(csv.reader([header]))
-        if unclosed_quote:
-            raise SchemaError(f"{files[0]} does not fit {dataset.name}: broken quoting.")
-        groups.append(_read_group(spark, files, names, multi_line, dataset))
-        with_ids.add(dataset.row_id in names)
-    if not groups:
-        raise SchemaError(f"{path} has no header.")
-
-    records = reduce(DataFrame.union, groups)
+    groups = file_groups(spark, path)
+    with_ids = {dataset.row_id in group.names for group in groups}
+    records = reduce(DataFrame.union, (_declared_columns(spark, group, dataset) for group in groups))
     if dataset.row_id and with_ids == {False}:
         rows = number_runs(records.drop(dataset.row_id), dataset.row_id, "piece", reused=True)
     else:
@@ -48,42 +68,68 @@ def read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     return rows.select(*dataset.columns)
 
 
-def _layouts(spark: SparkSession, path: str) -> DataFrame:
-    """The files, grouped by their header, by whether a quote stays open past a line, and past the whole file."""
-    lines = spark.read.text(path).where("trim(value) <> ''")
-    odd_quotes = F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2""")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    marked = lines.select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
-    files = marked.groupBy("file").agg(
-        F.min_by("value", "place").alias("header"),
-        (F.max(odd_quotes) == 1).alias("multi_line"),
-        (F.bit_xor(odd_quotes) == 1).alias("unclosed_quote"),
+def file_groups(spark: SparkSession, path: str) -> list[FileGroup]:
+    """The files that are not empty, grouped by how they have to be read, in the order of their paths."""
+    lines = _lines(spark, path).where(r"trim(' \r' FROM line) <> ''")
+    starts = lines.groupBy("file").agg(
+        F.min_by("line", "place").alias("start"),
+        F.expr(r"bool_or(odd_quotes OR contains(trim(TRAILING '\r' FROM line), '\r')) AS multi_line"),
+        F.expr("count_if(odd_quotes) % 2 = 1 AS unclosed_quote"),
     )
-    return files.groupBy("header", "multi_line", "unclosed_quote").agg(F.collect_list("file"))
+    groups = []
+    for files, header, ending, multi_line, unclosed_quote in _by_header(starts, "multi_line", "unclosed_quote"):
+        if unclosed_quote:
+            raise SchemaError(f"{files[0]} has broken quoting.")
+        whole = _by_header(_long_starts(spark, files)) if header.count('"') % 2 else [(files, header, ending)]
+        groups += (FileGroup(paths, next(csv.reader([text])), end, multi_line) for paths, text, end in whole)
+    if not groups:
+        raise SchemaError(f"{path} has no header.")
+    return sorted(groups, key=lambda group: group.files[0])
+
+
+def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each `line` up to a line feed, with its `file`, its `place` there, and whether it has `odd_quotes`."""
+    return spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        "value AS line",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS odd_quotes""",
+    )
+
+
+def _long_starts(spark: SparkSession, files: list[str]) -> DataFrame:
+    """For each file whose first line leaves a quote open, its `start` as far as the line that closes it."""
+    earlier = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    lines = _lines(spark, files).where("place.file_block_start = 0")
+    leading = lines.withColumn("odd_before", F.count_if("odd_quotes").over(earlier)).where("odd_before < 2")
+    joined = r"array_join(sort_array(collect_list(struct(place, line))).line, '\n')"
+    return leading.groupBy("file").agg(F.expr(rf"trim(LEADING '\r\n' FROM {joined}) AS start"))
+
+
+def _by_header(starts: DataFrame, *traits: str) -> list[tuple]:
+    """(files, header, line ending, *traits) for each combination of the latter that the `start` of some file has."""
+    ending = F.expr(r"CASE length(start) - length(header) WHEN 0 THEN '\n' WHEN 1 THEN '\r\n' ELSE '\r' END")
+    headed = starts.withColumn("header", F.regexp_extract("start", FIRST_RECORD, 0))
+    found = headed.groupBy("header", ending, *traits).agg(F.collect_list("file")).collect()
+    return [(sorted(map(unquote, files)), *layout) for *layout, files in found]
 
 
-def _read_group(
-    spark: SparkSession, files: list[str], names: Sequence[str], multi_line: bool, dataset: Dataset
-) -> DataFrame:
+def _declared_columns(spark: SparkSession, group: FileGroup, dataset: Dataset) -> DataFrame:
     """The declared columns of files with one header, each record with its `piece` of a file and its `fault`."""
-    fields = [f"field_{place}" for place in range(len(names))]
     texts = {}
     for name in dataset.columns:
-        if spelling := next((each for each in (dataset.header(name), name) if each in names), None):
-            field = F.col(fields[names.index(spelling)])
-            texts[name] = F.when(~field.isin(*MISSING_TOKENS), field)
+        if spelling := next((each for each in (dataset.header(name), name) if each in group.names), None):
+            texts[name] = group.text(group.names.index(spelling))
         elif name in (*dataset.optional, dataset.row_id):
             texts[name] = F.lit(None).cast("string")
         else:
-            raise SchemaError(f"The header of {files[0]} lacks the column '{dataset.header(name)}'.")
+            raise SchemaError(f"The header of {group.files[0]} lacks the column '{dataset.header(name)}'.")
     values = {name: typed_value(texts[name], data_type) for name, data_type in dataset.columns.items()}
 
     # A flag that is neither True nor False is a gap, not a fault.
     checked = [name for name, data_type in dataset.columns.items() if data_type != "boolean"]
     unreadable = reduce(or_, (texts[name].isNotNull() & F.isnull(name) for name in checked))
     reason = F.when(F.isnotnull("malformed"), "wrong number of fields").when(unreadable, "unreadable value")
-    schema = ", ".join(f"{field} string" for field in [*fields, "malformed"])
-    read = spark.read.options(**READER_OPTIONS).csv(files, schema, multiLine=multi_line)
     piece = F.expr("struct(_metadata.file_path AS file, _metadata.file_block_start AS start)")
-    fault = F.concat(reason, F.lit(" in "), F.coalesce("malformed", F.concat_ws(",", *fields)))
-    return read.withColumns({"piece": piece, **values}).select("piece", fault.alias("fault"), *values)
+    fault = F.concat(reason, F.lit(" in "), F.coalesce("malformed", F.concat_ws(",", *group.fields)))
+    return group.read(spark).withColumns({"piece": piece, **values}).select("piece", fault.alias("fault"), *values)
