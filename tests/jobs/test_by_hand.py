@@ -74,3 +74,14 @@ def test_sketches_keep_their_bounds_on_many_partitions(spark):
     np.testing.assert_allclose(np.cbrt(estimates) / size, [0.25, 0.5, 0.75, 0.5], atol=0.001)
     distinct = [estimate for _, _, estimate in rows_of(profiling.approximate_distinct(table))]
     np.testing.assert_allclose(distinct, [size, size / 3], rtol=0.03)
+
+
+def test_columns_without_values_fill_with_zero_and_give_no_indicators(spark, tmp_path):
+    known = made_up.TABLES["passengers"]
+    blank = {field.name: pa.nulls(1, field.type) for field in known.schema} | {"passengerid": ["1_01"]}
+    feed = made_up.TABLES["passenger_feed"]
+    records = [{"record_id": 1}, {"record_id": 2, "age": 30.0, "vip": "True", "cryosleep": "yes", "homeplanet": "Arvo"}]
+    made_up.add_file(tmp_path, "passengers", pa.table(blank), 0)
+    made_up.add_file(tmp_path, "passenger_feed", pa.Table.from_pylist(records, feed.schema), 0)
+    vectors = {row.record_id: row.features for row in passengers.preprocess_apply(spark, str(tmp_path)).collect()}
+    assert vectors == {1: [0] * 8, 2: [30, 0, 0, 0, 0, 0, 0, 1]}
