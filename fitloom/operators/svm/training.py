@@ -68,9 +68,11 @@ def _with_enough_centres(blocks: RowBlocks, solved: Newton, start: Callable[[Cla
     logger.info("'%s' has %d centres; more could save %.2g of its objective.", classifier.name, len(trial.centres), gap)
     if gap <= classifier.centre_gap:
         return solved
-    finer = start(replace(classifier, unexplained_share=classifier.unexplained_share * classifier.centre_gap / gap / 2))
-    if len(finer.trial.centres) > len(trial.centres):
-        return finer
+    # The gap is about proportional to the unexplained share.
+    for share in (classifier.unexplained_share * classifier.centre_gap / gap / 2, 0.0):
+        finer = start(replace(classifier, unexplained_share=share))
+        if len(finer.trial.centres) > len(trial.centres):
+            return finer
     logger.warning("'%s' may be %.2g above its minimum, but more centres would be singular.", classifier.name, gap)
     return solved
 
