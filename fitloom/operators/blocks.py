@@ -2,14 +2,16 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.functions.columns import vector
 
@@ -20,6 +22,8 @@ Share = Callable[[DataFrame], DataFrame]
 # No process merges more than about this many partition summaries, or more than about this many bytes of them.
 FAN_IN = 32
 FAN_IN_BYTES = 128 << 20
+# Summaries that may add up to more than this are merged into one by the executors, at the cost of a further stage.
+MAX_COLLECTED_BYTES = 4 << 20
 MIN_CACHED_BLOCK_ROWS = 8192
 # Intermediate matrices of this many numbers stay in a core's cache.
 TILE_SIZE = 32_768
@@ -103,27 +107,52 @@ class RowBlocks:
         with cached(source.mapInArrow(pack, "matrix binary")) as packed:
             yield RowBlocks(names, packed)
 
-    def reduce[Summary](
-        self, summarise: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary], n_bytes: int = 0
-    ) -> Summary | None:
-        """Summarise all rows in one job; None if there are none. Give the `n_bytes` of a summary if it is large."""
+    def reduce[Summary, Result](
+        self,
+        summarise: Callable[[Block], Summary],
+        merge: Callable[[Summary, Summary], Summary],
+        n_bytes: int = 0,
+        conclude: Callable[[Summary], Result] = lambda summary: summary,
+    ) -> Result | None:
+        """What `conclude` makes of the summary of all rows, in one pass; None if there are no rows.
+
+        Give the `n_bytes` of a summary if it is large. Large ones are merged and concluded by the executors, so that
+        only the result is collected, however many partitions there are.
+        """
         names = self.names
 
-        def merge_found(left: Summary | None, right: Summary | None) -> Summary | None:
-            return right if left is None else left if right is None else merge(left, right)
-
-        def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summary = reduce(merge_found, map(summarise, _blocks(batches, names)), None)
-            if summary is not None:
-                yield pa.record_batch({"summary": [pickle.dumps(summary)]})
-
-        partials = self.frame.mapInArrow(summarise_partition, "summary binary")
-        fan_in = min(max(FAN_IN_BYTES // (n_bytes + 1), 2), FAN_IN)
-        if self.partitions <= fan_in:
-            return reduce(merge_found, (pickle.loads(cell.as_buffer()) for cell in partials.toArrow()["summary"]), None)
-        depth = math.ceil(math.log(self.partitions, fan_in))
-        summaries = partials.rdd.map(lambda row: pickle.loads(row.summary))
-        return summaries.treeAggregate(None, merge_found, merge_found, depth)
+        def summaries_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
+            return map(summarise, _blocks(batches, names))
+
+        def merged(frame: DataFrame, summaries_of: Callable, is_last: bool) -> DataFrame:
+            def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                if (summary := _merge_all(summaries_of(batches), merge)) is not None:
+                    packed = pickle.dumps(conclude(summary) if is_last else summary)
+                    yield pa.record_batch({"part": [TaskContext.get().partitionId()], "summary": [packed]})
+
+            return frame.mapInArrow(merge_partition, "part long, summary binary")
+
+        fan_in, n_parts = min(max(FAN_IN_BYTES // (n_bytes + 1), 2), FAN_IN), self.partitions
+        partials = merged(self.frame, summaries_of_rows, is_last=False)
+        while n_parts > fan_in or n_parts * n_bytes > MAX_COLLECTED_BYTES:
+            n_parts = math.ceil(n_parts / fan_in)
+            neighbours = partials.repartitionById(n_parts, F.expr(f"int(part div {fan_in})"))
+            partials = merged(neighbours, _summaries, is_last=n_parts == 1)
+            if n_parts == 1:
+                return next(_summaries(partials.toArrow().to_batches()), None)
+        summary = _merge_all(_summaries(partials.toArrow().to_batches()), merge)
+        return None if summary is None else conclude(summary)
+
+
+def _summaries(batches: Iterable[pa.RecordBatch]) -> Iterator:
+    """Packed summaries in the order of their partitions, so that rounding does not depend on which came first."""
+    cells = {part: cell for batch in batches for part, cell in zip(batch["part"].to_pylist(), batch["summary"])}
+    return (pickle.loads(cells[part].as_buffer()) for part in sorted(cells))
+
+
+def _merge_all[Summary](summaries: Iterator[Summary], merge: Callable[[Summary, Summary], Summary]) -> Summary | None:
+    found = (summary for summary in summaries if summary is not None)
+    return reduce(merge, found, next(found, None))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], names: Sequence[str]) -> Iterator[Block]:

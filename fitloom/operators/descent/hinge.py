@@ -5,7 +5,8 @@ the weights stay near the course that they are expected to take next. Descent th
 rows that can cross, until the weights leave the region in which the sum is proven to hold.
 
 In a large table those rows are a band that is cached on the executors and treated in the same way, ever more
-narrowly. Only the few rows nearest the margin of a small table or band are listed in the result of a pass.
+narrowly. Only the few rows nearest the margin of a small table or band are listed. The steps are taken where that
+list is merged, so all that a pass over a large table sends back is the weights and losses of its steps.
 The sizes chosen here decide how many passes are needed, never the outcome: every row counts in every step.
 """
 
@@ -75,6 +76,18 @@ class Tally(NamedTuple):
     band_radii: float = 0.0
 
 
+class Stride(NamedTuple):
+    """The steps that a pass over `n_rows` rows has proven: none if the rows must first be narrowed to a band."""
+
+    path: np.ndarray
+    losses: np.ndarray
+    # The `active_sums` at the start of the path: of the whole table, and of the part that the pass did not read.
+    table_sums: np.ndarray
+    outside_sums: np.ndarray | float
+    n_rows: int
+    band_radius: float
+
+
 def active_sums(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The sum of the rows whose margin is below 1, followed by their number."""
     active = rows @ weights < 1
@@ -83,10 +96,15 @@ def active_sums(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class MarginProbe:
-    """What a task measures about `n_rows` rows along a course: a `Tally`, as a plain tuple."""
+    """What a pass makes of about `n_rows` rows along a course: a `Tally` and then a `Stride`, as plain tuples."""
 
     course: Course
     n_rows: int
+    progress: Progress
+    bounds: Sequence[tuple[Course, float]]
+    outside_sums: np.ndarray | float
+    # Given in the first pass over a band, which finds the sums outside it as the difference to these.
+    table_sums: np.ndarray | None
 
     @property
     def budget(self) -> int:
@@ -118,6 +136,23 @@ class MarginProbe:
             sums += dropped_sums
         return sums, listed, radius, left.n_rows + right.n_rows, left.band_radii + right.band_radii
 
+    def conclude(self, summary: tuple) -> tuple:
+        """Take as many steps as the tally of all rows has proven, and at least one, unless a band is due."""
+        tally, progress = Tally(*summary), self.progress
+        path, losses, bounds = [self.course.origins[0]], [], [(self.course, tally.radius), *self.bounds]
+        inside_sums = tally.sums + active_sums(tally.listed, path[0])
+        outside_sums = self.outside_sums if self.table_sums is None else self.table_sums - inside_sums
+        # A band that equal rows have kept from shrinking is not narrowed again.
+        if not (MAX_DIRECT_ROWS < tally.n_rows < self.n_rows / BAND_SHARE / 2 and tally.band_radii):
+            while not losses or (len(losses) < progress.remaining and _within(bounds, path[-1])):
+                weights = path[-1]
+                sums = outside_sums + tally.sums + active_sums(tally.listed, weights)
+                pull, n_active = sums[:-1], sums[-1]
+                losses.append(n_active - pull @ weights)
+                path.append(progress.step_from(weights, -pull))
+        band_radius = tally.band_radii / max(tally.n_rows, 1)
+        return np.array(path), np.array(losses), outside_sums + inside_sums, outside_sums, tally.n_rows, band_radius
+
     def _split(self, rows: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights = self.course.origins[0]
         return active_sums(rows, weights) - active_sums(rows[near], weights), rows[near]
@@ -143,33 +178,26 @@ class HingeStepper:
         standing = Course(np.array([progress.weights]), np.zeros_like(progress.weights))
         return cls(progress, blocks, rows_of, progress.n_rows, [progress.weights], standing)
 
-    def probe(self) -> MarginProbe:
+    def probe(self, table_sums: np.ndarray | None = None) -> MarginProbe:
         """What the next pass is to measure."""
-        return MarginProbe(self.course, self.n_rows)
+        return MarginProbe(self.course, self.n_rows, self.progress, self.bounds, self.outside_sums, table_sums)
 
     def advance(self, *measurements) -> None:
-        """Take as many steps as the pass has proven, and at least one."""
-        tally, start = Tally(*measurements), len(self.path)
-        # A band that equal rows have kept from shrinking is not narrowed again.
-        if MAX_DIRECT_ROWS < tally.n_rows < self.n_rows / BAND_SHARE / 2 and tally.band_radii:
-            self._step_in_band(tally)
+        """Accept the steps of a pass, or take them in a band."""
+        stride, start = Stride(*measurements), len(self.path)
+        self.outside_sums = stride.outside_sums
+        if len(stride.losses):
+            self._step_on_list(stride)
         else:
-            self._step_on_list(tally)
+            self._step_in_band(stride)
         self.course = Course.after(self.path, len(self.path) - start)
 
-    def _step_on_list(self, tally: Tally) -> None:
-        progress, bounds = self.progress, [(self.course, tally.radius), *self.bounds]
-        losses = []
-        while not losses or (len(losses) < progress.remaining and _within(bounds, self.path[-1])):
-            weights = self.path[-1]
-            sums = self.outside_sums + tally.sums + active_sums(tally.listed, weights)
-            pull, n_active = sums[:-1], sums[-1]
-            losses.append(n_active - pull @ weights)
-            self.path.append(progress.step_from(weights, -pull))
-        progress.accept(np.array(self.path[-1 - len(losses) :]), np.array(losses))
+    def _step_on_list(self, stride: Stride) -> None:
+        self.path.extend(stride.path[1:])
+        self.progress.accept(stride.path, stride.losses)
 
-    def _step_in_band(self, tally: Tally) -> None:
-        course, radius, rows_of = self.course, tally.band_radii / tally.n_rows, self.rows_of
+    def _step_in_band(self, stride: Stride) -> None:
+        course, radius, rows_of = self.course, stride.band_radius, self.rows_of
 
         def band_of(block: Block) -> np.ndarray:
             rows = rows_of(block)
@@ -181,23 +209,20 @@ class HingeStepper:
                 self,
                 blocks=band,
                 rows_of=_band_rows,
-                n_rows=math.ceil(BAND_SHARE * tally.n_rows),
+                n_rows=math.ceil(BAND_SHARE * stride.n_rows),
                 course=Course(course.origins, FIRST_STRETCH_IN_BAND * course.stretch),
                 bounds=[(course, radius), *self.bounds],
             )
-            first = inner._measure()
-            inner.outside_sums = self.outside_sums + self._total(tally) - self._total(first)
-            inner.advance(*first)
+            inner.advance(*inner._measure(stride.table_sums))
             while self.progress.remaining and _within(inner.bounds, self.path[-1]):
                 inner.advance(*inner._measure())
 
-    def _total(self, tally: Tally) -> np.ndarray:
-        return tally.sums + active_sums(tally.listed, self.path[-1])
-
-    def _measure(self) -> Tally:
-        probe, rows_of = self.probe(), self.rows_of
-        found = self.blocks.reduce(lambda block: probe.measure(rows_of(block)), probe.merge)
-        return Tally(*(found or probe.measure(np.empty((0, len(self.path[-1]))))))
+    def _measure(self, table_sums: np.ndarray | None = None) -> tuple:
+        probe, rows_of = self.probe(table_sums), self.rows_of
+        found = self.blocks.reduce(
+            lambda block: probe.measure(rows_of(block)), probe.merge, probe.summary_bytes, probe.conclude
+        )
+        return found or probe.conclude(probe.measure(np.empty((0, len(self.path[-1])))))
 
 
 def _band_rows(block: Block) -> np.ndarray:

@@ -55,6 +55,7 @@ class PathProbe:
     anchors: np.ndarray
 
     merge = staticmethod(add_parts)
+    conclude = tuple
 
     @property
     def summary_bytes(self) -> int:

@@ -27,6 +27,7 @@ class _Census:
     """Counts a descent's rows and sums the squares of its features."""
 
     merge = staticmethod(add_parts)
+    conclude = tuple
     summary_bytes = 0
 
     @staticmethod
@@ -96,10 +97,12 @@ def _measure(blocks: RowBlocks, probes: Sequence[tuple]) -> list[tuple]:
         return summaries
 
     def merge_all(left: list[tuple], right: list[tuple]) -> list[tuple]:
-        return [merge(a, b) for merge, a, b in zip(merges, left, right)]
+        return [probe.merge(a, b) for (_, probe), a, b in zip(probes, left, right)]
 
-    merges = [probe.merge for _, probe in probes]
-    found = blocks.reduce(summarise, merge_all, sum(probe.summary_bytes for _, probe in probes))
+    def conclude_all(summaries: list[tuple]) -> list[tuple]:
+        return [probe.conclude(summary) for (_, probe), summary in zip(probes, summaries)]
+
+    found = blocks.reduce(summarise, merge_all, sum(probe.summary_bytes for _, probe in probes), conclude_all)
     if found is None:
         raise ValueError("There are no rows to train on.")
     return found

@@ -40,6 +40,22 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def collected_bytes(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The size of the summaries that each pass over blocks of rows has collected."""
+    sizes, frame_type = [], type(spark.range(0))
+    to_arrow = frame_type.toArrow
+
+    def note_size(frame):
+        table = to_arrow(frame)
+        if "summary" in table.column_names:
+            sizes.append(table["summary"].nbytes)
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", note_size)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the provided sample datasets."""

@@ -28,6 +28,20 @@ def test_large_summaries_are_merged_by_the_executors(spark):
     assert n_rows == 1000 and merged_outside_tasks < 4
 
 
+@pytest.mark.parametrize(("partitions", "n_bytes"), [(1, 8 << 20), (6, 1 << 20), (6, FAN_IN_BYTES // 2)])
+def test_large_summaries_are_merged_in_order_and_concluded_once_in_a_task(spark, partitions, n_bytes):
+    def conclude(summary):
+        return summary[0], TaskContext.get() is not None
+
+    blocks = RowBlocks.of(spark.range(0, 60, 1, partitions).where("id < 10 OR id >= 20"))
+    found = blocks.reduce(lambda block: (block["id"].tolist(),), add_parts, n_bytes, conclude)
+    assert found == ([*range(10), *range(20, 60)], True)
+
+
+def test_no_rows_give_nothing_to_conclude(spark):
+    assert RowBlocks.of(spark.range(0, 99, 1, 2).where("id % 2 = 5")).reduce(len, max, 8 << 20, str) is None
+
+
 def test_null_arrives_as_nan(spark):
     frame = spark.sql("SELECT explode(array(1D, NULL)) AS x")
     assert RowBlocks.of(frame).reduce(lambda block: (np.isnan(block["x"]).sum(),), add_parts) == (1,)

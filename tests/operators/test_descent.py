@@ -131,6 +131,16 @@ def test_the_hinge_is_exact_in_nested_bands(spark, monkeypatch, step_size, depth
     assert max(depths) >= depth
 
 
+@pytest.mark.parametrize("direct_rows", [hinge.MAX_DIRECT_ROWS, 5000], ids=["table", "band"])
+def test_the_rows_near_the_margin_stay_on_the_executors(spark, monkeypatch, collected_bytes, direct_rows):
+    monkeypatch.setattr(hinge, "MAX_DIRECT_ROWS", direct_rows)
+    monkeypatch.setattr(hinge, "LISTED_PER_ROOT", 1000)
+    features, positive = make_rows(30_000)
+    (progress,) = descend(as_frame(spark, features, positive), [replace(BASE, loss=HINGE, steps=12)])
+    assert_step_by_step(progress, features, positive)
+    assert max(collected_bytes) < 2000
+
+
 def test_each_descent_sees_only_its_own_rows(spark):
     features, positive = make_rows()
     descents = [replace(BASE, where="id % 2 = 0"), replace(BASE, loss=HINGE, where="id = 599", steps=5)]
