@@ -44,6 +44,11 @@ def field_of(points: np.ndarray, coefficients: np.ndarray, kernel: RbfKernel) ->
     return field
 
 
+def field_bytes(points: np.ndarray, kernel: RbfKernel) -> int:
+    """The size of a field over the region of these points."""
+    return sum(values.nbytes for values in field_of(points, np.ones(len(points)), kernel).values())
+
+
 def add_fields(left: Field, right: Field) -> Field:
     """The field of both sets of points together."""
     return {key: left.get(key, 0) + right.get(key, 0) for key in left.keys() | right.keys()}

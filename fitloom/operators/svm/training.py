@@ -12,7 +12,7 @@ from fitloom.functions.columns import quote
 from fitloom.operators.blocks import Block, RowBlocks, add_parts, cached
 from fitloom.operators.kernels import RbfKernel
 from fitloom.operators.svm.centres import choose_centres
-from fitloom.operators.svm.fields import add_fields
+from fitloom.operators.svm.fields import add_fields, field_bytes
 from fitloom.operators.svm.newton import Classifier, Newton, Solution, Sums, Trial
 
 logger = logging.getLogger(__name__)
@@ -64,7 +64,9 @@ def _with_enough_centres(blocks: RowBlocks, solved: Newton, start: Callable[[Cla
     classifier, trial, features = solved.classifier, solved.trial, solved.features
     if classifier.centre_gap is None or not isinstance(classifier.kernel, RbfKernel):
         return solved
-    gap = solved.centre_gap(blocks.reduce(lambda block: trial.pull_field(*_points(block, features)), add_fields))
+    n_bytes = field_bytes(trial.centres, classifier.kernel)
+    pulls = blocks.reduce(lambda block: trial.pull_field(*_points(block, features)), add_fields, n_bytes)
+    gap = solved.centre_gap(pulls)
     logger.info("'%s' has %d centres; more could save %.2g of its objective.", classifier.name, len(trial.centres), gap)
     if gap <= classifier.centre_gap:
         return solved

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from fitloom.functions.columns import local_table
+from fitloom.operators import blocks
 from fitloom.operators.kernels import LINEAR, PolynomialKernel, RbfKernel
 from fitloom.operators.svm import Classifier, fit_classifiers
 from fitloom.operators.svm.centres import choose_centres
@@ -108,6 +109,22 @@ def test_centres_are_added_until_no_others_could_save_much(spark):
     assert 1 <= checked.objective / minimum <= 1.006 < 1.05 < unchecked.objective / minimum
 
 
+def test_more_tasks_do_not_send_back_more_hessians_or_fields(spark, setting, monkeypatch, collected_bytes):
+    monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 0, raising=False)
+    random = np.random.default_rng(8)
+    points = random.normal(size=(3000, 2))
+    signs = np.sign(points[:, 0] + random.normal(size=3000))
+    classifier = Classifier("model", RbfKernel(3.0), tolerance=0.05, unexplained_share=0.01, centre_gap=0.5)
+    sizes, objectives = [], []
+    for tasks in ("1", "4"):
+        setting("spark.sql.shuffle.partitions", tasks)
+        collected_bytes.clear()
+        objectives.append(fit(spark, points, signs, classifier)[0].objective)
+        sizes.append(list(collected_bytes))
+    assert sizes[0] and sizes[1] == pytest.approx(sizes[0], rel=0.05)
+    assert objectives[1] == pytest.approx(objectives[0], rel=1e-9)
+
+
 def test_training_converges_when_each_point_stands_for_millions_of_rows(spark):
     random = np.random.default_rng(2)
     points = np.round(random.normal(size=(900, 2)), 1)
