@@ -178,6 +178,10 @@ class HingeStepper:
         standing = Course(np.array([progress.weights]), np.zeros_like(progress.weights))
         return cls(progress, blocks, rows_of, progress.n_rows, [progress.weights], standing)
 
+    def joins_pass(self) -> bool:
+        """Whether to take part in the next pass; a hinge descent waits for no other."""
+        return True
+
     def probe(self, table_sums: np.ndarray | None = None) -> MarginProbe:
         """What the next pass is to measure."""
         return MarginProbe(self.course, self.n_rows, self.progress, self.bounds, self.outside_sums, table_sums)

@@ -7,7 +7,10 @@ is the next guess. This is Newton's method applied to the whole path. It typical
 steps in about a dozen passes, and never fewer than one per pass, because the path starts at known weights.
 
 Only checking needs the gradient at every step. While a part of the guess is still moving, its gradients are
-interpolated from a mesh of steps. Hessians only ever steer the guess, so a coarser mesh and single precision do.
+interpolated from a mesh of steps. Hessians only ever steer the guess, so a coarser mesh and single precision do,
+and they are measured anew only when the guess has moved far or settles slowly. Descents that differ only in their
+rows, penalty or length, as in a cross-validation, wait until one of them has a good guess and start from that. Each
+still checks every one of its steps on all its own rows.
 
 A few far outliers can throw the weights back and forth in a way that no guess follows. Guessing then stalls, and
 gives way to plain steps of one gradient each until the path has run calmly for a while.
@@ -16,6 +19,7 @@ gives way to plain steps of one gradient each until the path has run calmly for
 import math
 from collections import deque
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -29,13 +33,24 @@ START_CHECKING_DRIFT = 1e-6
 KEEP_CHECKING_DRIFT = 1e-2
 TRUSTED_DRIFT = 4.0
 MIN_CHECKED_STEPS = 16
+# A check that fails costs many meshes, so it waits for a second calm pass unless the first was as calm as this.
+CHECK_AT_ONCE_DRIFT = 5e-9
+# A guess is shared once it moves by less than this, and Hessians serve until it has moved by more in all.
+SETTLED_DRIFT = 3e-2
+# They also serve no longer if a pass leaves more than this share of the drift before it.
+SLOW_SETTLING = 0.2
 
 # Descent slows down as it goes, so each step of a mesh is later than the one before by this factor.
 GRADIENT_SPACING = 1.08
 HESSIAN_SPACING = 1.5
 INTERPOLATION_POINTS = 10
+# Below this drift the mesh is finer, so that the error of interpolating does not fail the check that follows.
+FINE_DRIFT, FINE_SPACING = 1e-6, 1.05
 
+# Matrix products are fastest on tiles that are narrow in neither direction.
 MIN_TILE_ROWS = 64
+TILE_POINTS, TILE_ROWS = 64, 448
+TILE_PRODUCTS = 12 * TILE_SIZE
 
 # Guessing has stalled if so many passes confirm fewer than so many steps.
 STALL_PASSES, STALL_STEPS = 12, 96
@@ -64,22 +79,27 @@ class PathProbe:
     def measure(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sums over rows of y * [1, x]. Of each Hessian, only the upper triangle is returned."""
         gradients, losses = np.zeros_like(self.points), np.zeros(self.n_losses)
-        for tile in tiles(len(rows), max(MIN_TILE_ROWS, TILE_SIZE // len(self.points))):
-            margins = self.points @ rows[tile].T
-            gradients -= self.loss.pull(margins) @ rows[tile]
-            if self.n_losses:
-                losses += self.loss.value(margins[: self.n_losses]).sum(axis=1)
-        if not len(self.anchors):
-            return gradients, losses, self.anchors
-
-        firsts, seconds = np.triu_indices(rows.shape[1])
-        triangles = np.zeros((len(self.anchors), len(firsts)), dtype=np.float32)
-        for tile in tiles(len(rows), max(MIN_TILE_ROWS, 2 * TILE_SIZE // len(firsts))):
+        for tile in tiles(len(rows), TILE_ROWS * max(1, TILE_POINTS // len(self.points))):
+            by_row, by_feature = rows[tile], rows[tile].T
+            if len(self.points) > TILE_POINTS:
+                by_row, by_feature = np.ascontiguousarray(by_row), np.ascontiguousarray(by_feature)
+            for group in tiles(len(self.points), TILE_POINTS):
+                margins = self.points[group] @ by_feature
+                gradients[group] -= self.loss.pull(margins) @ by_row
+                if group.start < self.n_losses:
+                    losses[group] += self.loss.value(margins[: self.n_losses - group.start]).sum(axis=1)
+        return gradients, losses, self._triangles(rows) if len(self.anchors) else self.anchors
+
+    def _triangles(self, rows: np.ndarray) -> np.ndarray:
+        starts = [0, *accumulate(range(rows.shape[1], 0, -1))]
+        triangles = np.zeros((starts[-1], len(self.anchors)), dtype=np.float32)
+        for tile in tiles(len(rows), max(MIN_TILE_ROWS, TILE_PRODUCTS // starts[-1])):
             features = np.ascontiguousarray(rows[tile].T, dtype=np.float32)
-            products = features[firsts]
-            products *= features[seconds]
-            triangles += self.loss.curvature(self.anchors @ rows[tile].T).astype(np.float32) @ products.T
-        return gradients, losses, triangles
+            products = np.empty((starts[-1], features.shape[1]), dtype=np.float32)
+            for first, (start, end) in enumerate(pairwise(starts)):
+                np.multiply(features[first], features[first:], out=products[start:end])
+            triangles += products @ self.loss.curvature(rows[tile] @ self.anchors.T).astype(np.float32)
+        return triangles.T
 
 
 class SmoothStepper:
@@ -91,20 +111,39 @@ class SmoothStepper:
         self.pause = math.inf if len(progress.weights) > MAX_GUESSED_WIDTH else FIRST_PAUSE
         self.plain_steps = math.inf if self.pause == math.inf else 0
         self.last_move = np.zeros_like(progress.weights)
+        self.leader: SmoothStepper | None = None
         self._start_guessing()
 
     def _start_guessing(self) -> None:
         self.recently_confirmed = deque(maxlen=STALL_PASSES)
+        self.confirmed_paths, width = [], len(self.progress.weights)
+        self.hessians, self.hessian_log_steps = np.empty((0, width, width)), np.empty(0)
+        self.last_drift = self.hessian_drift = math.inf
+        self.was_calm = False
         self._adopt(np.tile(self.progress.weights, (self.progress.remaining + 1, 1)), to_check=0)
 
     def _adopt(self, guess: np.ndarray, to_check: int) -> None:
         self.guess = guess
         self.checked = min(len(guess) - 1, max(to_check, MIN_CHECKED_STEPS))
         self.log_steps = np.log1p(self.progress.visited + np.arange(len(guess)))
-        self.mesh = _mesh(self.log_steps, GRADIENT_SPACING, at_least=INTERPOLATION_POINTS)
-        self.anchors = _mesh(self.log_steps, HESSIAN_SPACING, at_least=3)
+        spacing = FINE_SPACING if self.last_drift <= FINE_DRIFT else GRADIENT_SPACING
+        self.mesh = _mesh(self.log_steps, spacing, at_least=INTERPOLATION_POINTS)
+        is_fresh = self.hessian_drift <= SETTLED_DRIFT
+        self.anchors = self.mesh[:0] if is_fresh else _mesh(self.log_steps, HESSIAN_SPACING, at_least=3)
         self.measured = np.union1d(np.arange(self.checked), self.mesh)
 
+    def joins_pass(self) -> bool:
+        """Whether to take part in the next pass. The wait for a `leader` ends with its guess, or when it finds none."""
+        if leader := self.leader:
+            if leader.plain_steps or len(leader.recently_confirmed) == STALL_PASSES:
+                self.leader = None
+            elif leader.last_drift <= SETTLED_DRIFT or not leader.progress.remaining:
+                self.hessians, self.hessian_log_steps = leader.hessians, leader.hessian_log_steps
+                self.hessian_drift = 0.0
+                self._adopt(np.vstack([*leader.confirmed_paths, leader.guess])[: len(self.guess)], to_check=0)
+                self.leader = None
+        return self.leader is None
+
     def probe(self) -> PathProbe:
         """What the next pass is to measure."""
         descent = self.progress.descent
@@ -138,7 +177,9 @@ class SmoothStepper:
     def _check_guess(self, gradients: np.ndarray, losses: np.ndarray, triangles: np.ndarray) -> int:
         """Accept the steps that the measurements confirm and return their number; improve the guess for the others."""
         with np.errstate(over="ignore", invalid="ignore"):
-            replay = self._replay(*self._gradient_of_every_step(gradients), triangles)
+            if len(triangles):
+                self._keep_hessians(triangles)
+            replay = self._replay(*self._gradient_of_every_step(gradients))
             moves = replay - self.guess
             drift = np.abs(moves * self.feature_sizes).max(axis=1)
 
@@ -146,10 +187,16 @@ class SmoothStepper:
         if len(losses):
             losses = losses[:confirmed] + (gradients[:confirmed] * moves[:confirmed]).sum(axis=1)
         self.progress.accept(replay[: confirmed + 1].copy(), losses)
+        self.confirmed_paths.append(replay[:confirmed].copy())
+        is_slow = drift.max() > max(SLOW_SETTLING * self.last_drift, CHECK_AT_ONCE_DRIFT)
+        self.last_drift = drift.max()
+        self.hessian_drift += math.inf if is_slow else self.last_drift
 
         trusted = max(confirmed + 1, _leading(drift <= TRUSTED_DRIFT))
         replay[trusted:] = replay[trusted - 1]
-        limits = np.where(np.arange(len(drift)) < self.checked, KEEP_CHECKING_DRIFT, START_CHECKING_DRIFT)
+        limits = np.where(self.was_calm, START_CHECKING_DRIFT, CHECK_AT_ONCE_DRIFT)
+        limits = np.where(np.arange(len(drift)) < self.checked, KEEP_CHECKING_DRIFT, limits)
+        self.was_calm = drift[confirmed:] <= START_CHECKING_DRIFT
         self._adopt(replay[confirmed:], _leading((drift <= limits)[confirmed:]))
         return confirmed
 
@@ -160,23 +207,30 @@ class SmoothStepper:
         on_mesh = measured[np.searchsorted(self.measured, self.mesh)]
         return np.hsplit(np.vstack([measured[: self.checked], shares @ on_mesh]), 2)
 
-    def _replay(self, points: np.ndarray, gradients: np.ndarray, triangles: np.ndarray) -> np.ndarray:
-        """Descend with each step's gradient taken as a linear function of the weights around its point."""
-        progress, width = self.progress, points.shape[1]
+    def _keep_hessians(self, triangles: np.ndarray) -> None:
+        """Keep the mean Hessian at each anchor. Those of steps already taken stay as long as others may follow."""
+        earlier = (self.hessian_log_steps < self.log_steps[0]) & (len(self.recently_confirmed) < STALL_PASSES)
+        width = self.guess.shape[1]
         firsts, seconds = np.triu_indices(width)
         hessians = np.empty((len(triangles), width, width))
         hessians[:, firsts, seconds] = hessians[:, seconds, firsts] = triangles
-        curvatures = progress.loss_scale * hessians + np.diag(progress.penalty)
+        self.hessians = np.concatenate([self.hessians[earlier], hessians / self.progress.n_rows])
+        self.hessian_log_steps = np.append(self.hessian_log_steps[earlier], self.log_steps[self.anchors])
+        self.hessian_drift = 0.0
+
+    def _replay(self, points: np.ndarray, gradients: np.ndarray) -> np.ndarray:
+        """Descend with each step's gradient taken as a linear function of the weights around its point."""
+        progress = self.progress
+        curvatures = progress.loss_scale * progress.n_rows * self.hessians + np.diag(progress.penalty)
         # What one step makes of a small offset from its point.
-        carries = np.eye(width) - progress.descent.step_size * curvatures
+        carries = np.eye(points.shape[1]) - progress.descent.step_size * curvatures
 
-        stepped = progress.step_from(points, gradients)
+        places = np.interp(self.log_steps[:-1], self.hessian_log_steps, np.arange(len(carries)))
+        befores = np.minimum(places.astype(int), len(carries) - 2)
+        blends = np.column_stack([befores + 1 - places, places - befores])
         path = [progress.weights]
-        for first, last, before, after in zip(self.anchors, self.anchors[1:], carries, carries[1:]):
-            both = np.array([before, after])
-            share = np.interp(self.log_steps[first:last], self.log_steps[[first, last]], [0, 1])
-            for blend, point, landing in zip(np.column_stack([1 - share, share]), points[first:], stepped[first:]):
-                path.append(landing + blend.dot(both @ (path[-1] - point)))
+        for before, blend, point, landing in zip(befores, blends, points, progress.step_from(points, gradients)):
+            path.append(landing + blend.dot(carries[before : before + 2] @ (path[-1] - point)))
         return np.array(path)
 
 

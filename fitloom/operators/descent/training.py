@@ -57,9 +57,10 @@ def descend(
         censuses = _measure(blocks, [(descent, _Census) for descent in descents])
         steppers = [_stepper(blocks, descent, *census, resume or {}) for descent, census in zip(descents, censuses)]
         everything = [stepper.progress for stepper in steppers]
-        while unfinished := [stepper for stepper in steppers if stepper.progress.remaining]:
-            probes = [(stepper.progress.descent, stepper.probe()) for stepper in unfinished]
-            for stepper, measurements in zip(unfinished, _measure(blocks, probes)):
+        _appoint_leaders(steppers)
+        while active := [stepper for stepper in steppers if stepper.progress.remaining and stepper.joins_pass()]:
+            probes = [(stepper.progress.descent, stepper.probe()) for stepper in active]
+            for stepper, measurements in zip(active, _measure(blocks, probes)):
                 stepper.advance(*measurements)
             logger.info("Descent pass done; at most %d steps remain.", max(each.remaining for each in everything))
             if after_pass:
@@ -84,6 +85,18 @@ def _stepper(
     raise ValueError(f"The loss of '{descent.name}' is neither smooth nor the hinge.")
 
 
+def _appoint_leaders(steppers: Sequence[SmoothStepper | HingeStepper]) -> None:
+    """Let each new smooth descent follow the longest that differs only in its rows, or else also in its penalty."""
+    leaders = {}
+    for stepper in sorted(steppers, key=lambda each: -each.progress.remaining):
+        if isinstance(stepper, SmoothStepper) and not stepper.progress.visited:
+            descent = stepper.progress.descent
+            kind = *descent.features, descent.label, descent.loss, descent.step_size, descent.average
+            stepper.leader = leaders.get((kind, descent.lam)) or leaders.get(kind)
+            leaders.setdefault((kind, descent.lam), stepper)
+            leaders.setdefault(kind, stepper)
+
+
 def _measure(blocks: RowBlocks, probes: Sequence[tuple]) -> list[tuple]:
     """One pass, in which each (descent, probe) pair measures that descent's rows."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fitloom.operators import sampling
 from fitloom.operators.descent import Descent, train
 from fitloom.operators.evaluation import accuracy
-from fitloom.operators.linear import with_group_scores
+from fitloom.operators.linear import LinearModel, with_group_scores
 
 
 def cross_validate(
@@ -20,12 +20,25 @@ def cross_validate(
 
     The fits for all descents and folds share their passes, and no fold is ever copied.
     """
+    return cross_validate_and_train(frame, row_id, descents, correct, (), folds)[0]
+
+
+def cross_validate_and_train(
+    frame: DataFrame,
+    row_id: str,
+    descents: Sequence[Descent],
+    correct: Column,
+    on_all_folds: Sequence[Descent],
+    folds: int = 5,
+) -> tuple[dict[str, float], list[LinearModel]]:
+    """The result of `cross_validate`, and the models of further descents `on_all_folds` from the same passes."""
     deal = sampling.equal_folds(frame, row_id, folds)
     if not deal.sizes[0]:
         raise ValueError(f"Cross-validation needs at least {folds} training rows.")
     rows = deal.assign(frame, "_fold")
 
     fits = [replace(each, where=f"({each.where}) AND _fold <> {fold}") for fold in range(folds) for each in descents]
-    held_out = with_group_scores(rows, list(batched(train(rows, fits), len(descents))), F.col("_fold"))
+    models = train(rows, [*fits, *on_all_folds])
+    held_out = with_group_scores(rows, list(batched(models[: len(fits)], len(descents))), F.col("_fold"))
     # Folds are equally large, so the pooled accuracy is their mean, and equal counts give exact ties.
-    return dict(held_out.groupBy("model").agg(accuracy(correct)).collect())
+    return dict(held_out.groupBy("model").agg(accuracy(correct)).collect()), models[len(fits) :]

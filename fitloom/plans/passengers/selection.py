@@ -12,7 +12,7 @@ from fitloom.operators.descent import UNTUNED, Descent, Tuning, train
 from fitloom.operators.evaluation import highest_accuracy, mark_best, split_accuracies
 from fitloom.operators.linear import LinearModel, largest_weights, with_scores
 from fitloom.operators.profiling import class_points
-from fitloom.operators.validation import cross_validate
+from fitloom.operators.validation import cross_validate, cross_validate_and_train
 from fitloom.plans.passengers.design import LABEL, SPLITS, STEPS, ZERO_SPEND, PassengerDesign, sigmoid_descent
 from fitloom.sources.catalog import PASSENGERS
 from fitloom.sources.tables import read_table
@@ -58,9 +58,13 @@ def sweep_table(sweep: DataFrame) -> DataFrame:
     return _mark_validated(sweep).select("lam", "train_accuracy", "validation_accuracy", "is_best")
 
 
+def _cv_descents(design: PassengerDesign) -> list[Descent]:
+    return [full_descent(design, lam, CV_STEPS) for lam in PENALTIES]
+
+
 def cv_accuracies(design: PassengerDesign) -> dict[float, float]:
     """The five-fold accuracy on the train rows at each penalty."""
-    descents = [full_descent(design, lam, CV_STEPS) for lam in PENALTIES]
+    descents = _cv_descents(design)
     found = cross_validate(design.split("train"), "passengerid", descents, _is_correct())
     return {each.lam: found[each.name] for each in descents}
 
@@ -112,7 +116,10 @@ def logistic_cv(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) ->
 def selection_comparison(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """Show on the test rows whether cross-validation picks a better penalty than a single split does."""
     design = _design(spark, data_dir, tuning)
-    return comparison_table(_sweep_accuracies(design), highest_accuracy(cv_accuracies(design)))
+    descents, sweep = _cv_descents(design), [full_descent(design, lam) for lam in PENALTIES]
+    found, models = cross_validate_and_train(design.split("train"), "passengerid", descents, _is_correct(), sweep)
+    cv_penalty = highest_accuracy({each.lam: found[each.name] for each in descents})
+    return comparison_table(accuracies(design, sweep, models), cv_penalty)
 
 
 def top_weights(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:

@@ -97,6 +97,25 @@ def test_guessing_resumes_once_the_path_is_calm(spark, monkeypatch, probes):
     assert "".join("g" if len(probe.anchors) else "p" for probe in probes).startswith("ggppggppppppppg")
 
 
+def test_folds_and_penalties_share_a_guess_but_take_their_own_steps(spark, probes):
+    features, positive = make_rows(6000)
+    fits = [(fold, lam) for fold in range(5) for lam in (0.0, 1e-3, 0.1)]
+    descents = [replace(BASE, where=f"id % 5 <> {fold}", lam=lam) for fold, lam in fits]
+    for (fold, _), progress in zip(fits, descend(as_frame(spark, features, positive), descents)):
+        own = np.arange(6000) % 5 != fold
+        assert_step_by_step(progress, features[own], positive[own])
+    assert sum(len(probe.anchors) > 0 for probe in probes) <= 2 * len(descents)
+
+
+def test_a_guess_from_quite_different_rows_changes_no_step(spark):
+    features, positive = make_rows()
+    features[1::2] *= -3
+    descents = [replace(BASE, where="id % 2 = 0", steps=120), replace(BASE, where="id % 2 = 1")]
+    even, odd = descend(as_frame(spark, features, positive), descents)
+    assert_step_by_step(even, features[::2], positive[::2])
+    assert_step_by_step(odd, features[1::2], positive[1::2])
+
+
 def test_a_wide_model_needs_no_hessians(spark, monkeypatch, probes):
     monkeypatch.setattr(smooth, "MAX_GUESSED_WIDTH", 3)
     features, positive = make_rows()
