@@ -12,6 +12,8 @@ and they are measured anew only when the guess has moved far or settles slowly.
 rows, penalty or length, as in a cross-validation, wait until one of them has a good guess and start from that. Each
 still checks every one of its steps on all its own rows.
 
+A guess that has settled on a smooth `Curve` is checked along that curve, which costs no more than a mesh.
+
 A few far outliers can throw the weights back and forth in a way that no guess follows. Guessing then stalls, and
 gives way to plain steps of one gradient each until the path has run calmly for a while.
 """
@@ -24,6 +26,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 
 from fitloom.operators.blocks import TILE_SIZE, add_parts, tiles
+from fitloom.operators.descent.curves import Curve
 from fitloom.operators.descent.losses import SmoothLoss
 from fitloom.operators.descent.progress import Progress
 
@@ -39,6 +42,12 @@ CHECK_AT_ONCE_DRIFT = 5e-9
 SETTLED_DRIFT = 3e-2
 # They also serve no longer if a pass leaves more than this share of the drift before it.
 SLOW_SETTLING = 0.2
+# Below this drift a guess is checked along a curve, if one misses it by no more than that share of the drift.
+CURVE_DRIFT, CURVE_MISFIT = 1e-5, 1e-4
+# However small the drift, a curve may miss the guess by this.
+MIN_CURVE_MISFIT = CONFIRMED_DRIFT / 4
+# The first steps of a descent may be too rough for a curve, so it starts at the earliest of these that suits.
+CURVE_STARTS = (20, 32, 48, 64, 96, 128, 192, 256)
 
 # Descent slows down as it goes, so each step of a mesh is later than the one before by this factor.
 GRADIENT_SPACING = 1.08
@@ -46,13 +55,17 @@ HESSIAN_SPACING = 1.5
 INTERPOLATION_POINTS = 10
 # Below this drift the mesh is finer, so that the error of interpolating does not fail the check that follows.
 FINE_DRIFT, FINE_SPACING = 1e-6, 1.05
+# Above this drift it is coarser, since the guess is still much further off than the interpolation.
+COARSE_DRIFT, COARSE_SPACING = 1e-3, 1.25
+# A coarse mesh may leave a guess off by this, which is then no fault of the Hessians.
+COARSE_ERROR = 1e-4
 
 # Matrix products are fastest on tiles that are narrow in neither direction.
 MIN_TILE_ROWS = 64
 TILE_POINTS, TILE_ROWS = 64, 448
 TILE_PRODUCTS = 12 * TILE_SIZE
 
-# Guessing has stalled if so many passes confirm fewer than so many steps.
+# Guessing has stalled if so many passes confirm fewer than so many steps, unless the guess is about to settle.
 STALL_PASSES, STALL_STEPS = 12, 96
 # The calm steps that it takes to guess again, and the factor by which each stall raises that number.
 FIRST_PAUSE, PAUSE_GROWTH = 32, 4
@@ -62,12 +75,16 @@ MAX_GUESSED_WIDTH = 256
 
 @dataclass(frozen=True)
 class PathProbe:
-    """What a task measures: gradients at `points`, losses at the first `n_losses`, Hessians at `anchors`."""
+    """What a task measures: gradients at `points`, losses at the first `n_losses`, Hessians at `anchors`.
+
+    If there is a `curve`, its steps are the last of the points.
+    """
 
     loss: SmoothLoss
     points: np.ndarray
     n_losses: int
     anchors: np.ndarray
+    curve: Curve | None = None
 
     merge = staticmethod(add_parts)
     conclude = tuple
@@ -78,17 +95,29 @@ class PathProbe:
 
     def measure(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sums over rows of y * [1, x]. Of each Hessian, only the upper triangle is returned."""
-        gradients, losses = np.zeros_like(self.points), np.zeros(self.n_losses)
-        for tile in tiles(len(rows), TILE_ROWS * max(1, TILE_POINTS // len(self.points))):
+        triangles = self._triangles(rows) if len(self.anchors) else self.anchors
+        if self.curve is None:
+            return *self._point_by_point(rows, self.points, self.n_losses), triangles
+        start = len(self.points) - len(self.curve.places)
+        n_later = max(self.n_losses - start, 0)
+        first_gradients, first_losses = self._point_by_point(rows, self.points[:start], self.n_losses - n_later)
+        curve_gradients, curve_losses, left_over = self.curve.measure(self.loss, rows, n_later > 0)
+        gradients, losses = self._point_by_point(left_over, self.points[start:], n_later)
+        gradients, losses = gradients + curve_gradients, losses + curve_losses[:n_later]
+        return np.vstack([first_gradients, gradients]), np.append(first_losses, losses), triangles
+
+    def _point_by_point(self, rows: np.ndarray, points: np.ndarray, n_losses: int) -> tuple[np.ndarray, np.ndarray]:
+        gradients, losses = np.zeros_like(points), np.zeros(n_losses)
+        for tile in tiles(len(rows), TILE_ROWS * max(1, TILE_POINTS // len(points))):
             by_row, by_feature = rows[tile], rows[tile].T
-            if len(self.points) > TILE_POINTS:
+            if len(points) > TILE_POINTS:
                 by_row, by_feature = np.ascontiguousarray(by_row), np.ascontiguousarray(by_feature)
-            for group in tiles(len(self.points), TILE_POINTS):
-                margins = self.points[group] @ by_feature
+            for group in tiles(len(points), TILE_POINTS):
+                margins = points[group] @ by_feature
                 gradients[group] -= self.loss.pull(margins) @ by_row
-                if group.start < self.n_losses:
-                    losses[group] += self.loss.value(margins[: self.n_losses - group.start]).sum(axis=1)
-        return gradients, losses, self._triangles(rows) if len(self.anchors) else self.anchors
+                if group.start < n_losses:
+                    losses[group] += self.loss.value(margins[: n_losses - group.start]).sum(axis=1)
+        return gradients, losses
 
     def _triangles(self, rows: np.ndarray) -> np.ndarray:
         starts = [0, *accumulate(range(rows.shape[1], 0, -1))]
@@ -119,7 +148,7 @@ class SmoothStepper:
         self.confirmed_paths, width = [], len(self.progress.weights)
         self.hessians, self.hessian_log_steps = np.empty((0, width, width)), np.empty(0)
         self.last_drift = self.hessian_drift = math.inf
-        self.was_calm = False
+        self.was_calm, self.mesh_error = False, 0.0
         self._adopt(np.tile(self.progress.weights, (self.progress.remaining + 1, 1)), to_check=0)
 
     def _adopt(self, guess: np.ndarray, to_check: int) -> None:
@@ -127,11 +156,24 @@ class SmoothStepper:
         self.checked = min(len(guess) - 1, max(to_check, MIN_CHECKED_STEPS))
         self.log_steps = np.log1p(self.progress.visited + np.arange(len(guess)))
         spacing = FINE_SPACING if self.last_drift <= FINE_DRIFT else GRADIENT_SPACING
+        spacing = COARSE_SPACING if self.last_drift > COARSE_DRIFT else spacing
         self.mesh = _mesh(self.log_steps, spacing, at_least=INTERPOLATION_POINTS)
         is_fresh = self.hessian_drift <= SETTLED_DRIFT
         self.anchors = self.mesh[:0] if is_fresh else _mesh(self.log_steps, HESSIAN_SPACING, at_least=3)
+        self.curve = self._curve_of_guess() if self.last_drift <= CURVE_DRIFT else None
+        if self.curve:
+            self.guess = np.vstack([guess[: -len(self.curve.places)], self.curve.weights_at(self.curve.places)])
+            self.checked = len(guess) - 1
         self.measured = np.union1d(np.arange(self.checked), self.mesh)
 
+    def _curve_of_guess(self) -> Curve | None:
+        """A curve through the end of the guess. It never includes the current weights, which must stay as they are."""
+        with np.errstate(divide="ignore"):
+            tolerances = max(CURVE_MISFIT * self.last_drift, MIN_CURVE_MISFIT) / self.feature_sizes
+        starts = sorted({max(start - self.progress.visited, 1) for start in CURVE_STARTS})
+        curves = (Curve.through(self.guess[start:], self.log_steps[start:], tolerances) for start in starts)
+        return next(filter(None, curves), None)
+
     def joins_pass(self) -> bool:
         """Whether to take part in the next pass. The wait for a `leader` ends with its guess, or when it finds none."""
         if leader := self.leader:
@@ -148,10 +190,9 @@ class SmoothStepper:
         """What the next pass is to measure."""
         descent = self.progress.descent
         if self.plain_steps:
-            points, checked, anchors = self.progress.weights[None], 1, self.guess[:0]
-        else:
-            points, checked, anchors = self.guess[self.measured], self.checked, self.guess[self.anchors]
-        return PathProbe(descent.loss, points, checked if descent.record_losses else 0, anchors)
+            return PathProbe(descent.loss, self.progress.weights[None], int(descent.record_losses), self.guess[:0])
+        n_losses = self.checked if descent.record_losses else 0
+        return PathProbe(descent.loss, self.guess[self.measured], n_losses, self.guess[self.anchors], self.curve)
 
     def advance(self, gradients: np.ndarray, losses: np.ndarray, triangles: np.ndarray) -> None:
         """Take the steps that the measurements of a pass allow."""
@@ -159,7 +200,9 @@ class SmoothStepper:
             self._step_plainly(gradients[0], losses)
             return
         self.recently_confirmed.append(self._check_guess(gradients, losses, triangles))
-        if len(self.recently_confirmed) == STALL_PASSES and sum(self.recently_confirmed) < STALL_STEPS:
+        is_behind = len(self.recently_confirmed) == STALL_PASSES and sum(self.recently_confirmed) < STALL_STEPS
+        is_settling = CHECK_AT_ONCE_DRIFT < self.last_drift <= COARSE_DRIFT and self.hessian_drift <= SETTLED_DRIFT
+        if is_behind and not is_settling:
             self.plain_steps = self.pause
 
     def _step_plainly(self, gradient: np.ndarray, losses: np.ndarray) -> None:
@@ -188,7 +231,8 @@ class SmoothStepper:
             losses = losses[:confirmed] + (gradients[:confirmed] * moves[:confirmed]).sum(axis=1)
         self.progress.accept(replay[: confirmed + 1].copy(), losses)
         self.confirmed_paths.append(replay[:confirmed].copy())
-        is_slow = drift.max() > max(SLOW_SETTLING * self.last_drift, CHECK_AT_ONCE_DRIFT)
+        is_slow = drift.max() > max(SLOW_SETTLING * self.last_drift, CHECK_AT_ONCE_DRIFT, self.mesh_error)
+        self.mesh_error = COARSE_ERROR if self.last_drift > COARSE_DRIFT else 0.0
         self.last_drift = drift.max()
         self.hessian_drift += math.inf if is_slow else self.last_drift
 

@@ -98,9 +98,19 @@ def _design(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> Pas
     return PassengerDesign(read_table(spark, data_dir, PASSENGERS), tuning)
 
 
+def _cv_penalty_and_refits(design: PassengerDesign) -> tuple[float, list[Descent], list[LinearModel]]:
+    """The cross-validated penalty, and each penalty's descent and model on all train rows.
+
+    Beside the folds, whose passes and guesses they share, six refits cost less than one would afterwards.
+    """
+    descents, refits = _cv_descents(design), [full_descent(design, lam) for lam in PENALTIES]
+    found, models = cross_validate_and_train(design.split("train"), "passengerid", descents, _is_correct(), refits)
+    return highest_accuracy({each.lam: found[each.name] for each in descents}), refits, models
+
+
 def _tuned_model(design: PassengerDesign) -> LinearModel:
-    (model,) = train(design.split("train"), [full_descent(design, highest_accuracy(cv_accuracies(design)))])
-    return model
+    cv_penalty, _, models = _cv_penalty_and_refits(design)
+    return models[PENALTIES.index(cv_penalty)]
 
 
 def l2_sweep(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
@@ -116,9 +126,7 @@ def logistic_cv(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) ->
 def selection_comparison(spark: SparkSession, data_dir: str, tuning: Tuning = UNTUNED) -> DataFrame:
     """Show on the test rows whether cross-validation picks a better penalty than a single split does."""
     design = _design(spark, data_dir, tuning)
-    descents, sweep = _cv_descents(design), [full_descent(design, lam) for lam in PENALTIES]
-    found, models = cross_validate_and_train(design.split("train"), "passengerid", descents, _is_correct(), sweep)
-    cv_penalty = highest_accuracy({each.lam: found[each.name] for each in descents})
+    cv_penalty, sweep, models = _cv_penalty_and_refits(design)
     return comparison_table(accuracies(design, sweep, models), cv_penalty)
 
 

@@ -7,6 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fitloom.operators.blocks import RowBlocks
+from fitloom.operators.descent import Tuning
 from fitloom.plans import passengers
 from fitloom.plans.passengers import sql
 from fitloom.plans.passengers.design import ROLES
@@ -84,6 +86,14 @@ def dense(odd_dir):
     return DenseSelection(odd_dir)
 
 
+@pytest.fixture
+def cached_blocks(monkeypatch):
+    """Each set of rows that has been cached for training."""
+    found, cached = [], RowBlocks.cached
+    monkeypatch.setattr(RowBlocks, "cached", lambda blocks: found.append(blocks) or cached(blocks))
+    return found
+
+
 @pytest.fixture(scope="module")
 def labelled(odd_dir):
     """The unscaled base features of all labelled passengers, their design matrix, and their labels."""
@@ -125,6 +135,11 @@ def test_top_weights(spark, odd_dir, dense):
     assert_same_rows(passengers.top_weights(spark, odd_dir), dense.top_weights())
 
 
+def test_top_weights_prepare_the_rows_once_for_folds_and_refit(spark, odd_dir, cached_blocks):
+    assert passengers.top_weights(spark, odd_dir, Tuning(steps=1)).count() == 3
+    assert len(cached_blocks) == 1
+
+
 def test_boundary_line(spark, odd_dir, dense):
     assert_same_rows(passengers.boundary_line(spark, odd_dir), dense.boundary_line())
 

@@ -107,6 +107,47 @@ def test_folds_and_penalties_share_a_guess_but_take_their_own_steps(spark, probe
     assert sum(len(probe.anchors) > 0 for probe in probes) <= 2 * len(descents)
 
 
+def descend_in_one_block(descent, features, positive):
+    rows = brute_force.with_ones(features) * (2 * positive - 1)[:, None]
+    progress = Progress(descent, len(rows), np.zeros(rows.shape[1]))
+    stepper = smooth.SmoothStepper(progress, np.sqrt(np.square(rows).mean(axis=0)))
+    while progress.remaining:
+        stepper.advance(*stepper.probe().measure(rows))
+    return progress
+
+
+def counting(loss, sizes):
+    return replace(loss, pull=lambda margins: sizes.append(margins.size) or loss.pull(margins))
+
+
+def test_a_long_smooth_descent_evaluates_a_row_less_often_than_it_steps():
+    (features, positive), sizes = make_rows(), []
+    descent = replace(BASE, loss=counting(CROSS_ENTROPY, sizes), steps=1000, step_size=0.1)
+    assert_step_by_step(descend_in_one_block(descent, features, positive), features, positive)
+    assert sum(sizes) / len(positive) < descent.steps / 2
+
+
+@pytest.mark.parametrize("loss", [CROSS_ENTROPY, SQUARED_ERROR, LOGISTIC], ids=lambda loss: loss.name)
+def test_outliers_that_cross_the_boundary_on_a_curve_are_evaluated_at_every_step(loss):
+    features, positive = make_rows()
+    features[-20:] *= 300
+    rows = brute_force.with_ones(features) * (2 * positive - 1)[:, None]
+    times = np.log1p(np.arange(19, 500))
+    path = np.cos(np.outer(times, [0.1, 0.4, 0.7, 1.0]))
+    curve = smooth.Curve.through(path[1:], times[1:], np.full(4, 1e-10))
+    path[1:] = curve.weights_at(curve.places)
+    gradients, losses, _ = smooth.PathProbe(loss, path, len(path), path[:0], curve).measure(rows)
+    np.testing.assert_allclose(gradients, -loss.pull(path @ rows.T) @ rows, rtol=0, atol=1e-12 * len(rows))
+    np.testing.assert_allclose(losses, loss.value(path @ rows.T).sum(axis=1), rtol=1e-12)
+    assert 0 < len(curve.measure(loss, rows, with_losses=True)[2]) < len(rows)
+
+
+def test_no_curve_is_laid_through_a_path_that_zigzags():
+    steps = np.arange(20, 500)
+    path = np.column_stack([np.log1p(steps), 1e-8 * (-1.0) ** steps])
+    assert smooth.Curve.through(path, np.log1p(steps), np.full(2, 1e-9)) is None
+
+
 def test_a_guess_from_quite_different_rows_changes_no_step(spark):
     features, positive = make_rows()
     features[1::2] *= -3
