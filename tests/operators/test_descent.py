@@ -127,6 +127,21 @@ def test_a_long_smooth_descent_evaluates_a_row_less_often_than_it_steps():
     assert sum(sizes) / len(positive) < descent.steps / 2
 
 
+def test_a_fold_that_follows_another_evaluates_a_row_less_often_than_it_steps():
+    (features, positive), sizes = make_rows(6000), []
+    descent = replace(BASE, loss=counting(CROSS_ENTROPY, sizes), steps=500, step_size=0.1)
+    rows, leader = brute_force.with_ones(features) * (2 * positive - 1)[:, None], None
+    for fold in range(2):
+        own = np.arange(len(rows)) % 5 != fold
+        stepper = smooth.SmoothStepper(Progress(descent, own.sum(), np.zeros(4)), np.ones(4))
+        stepper.leader, leader = leader, stepper
+        sizes.clear()
+        while stepper.progress.remaining and stepper.joins_pass():
+            stepper.advance(*stepper.probe().measure(rows[own]))
+        assert_step_by_step(stepper.progress, features[own], positive[own])
+    assert sum(sizes) / own.sum() < descent.steps / 2
+
+
 @pytest.mark.parametrize("loss", [CROSS_ENTROPY, SQUARED_ERROR, LOGISTIC], ids=lambda loss: loss.name)
 def test_outliers_that_cross_the_boundary_on_a_curve_are_evaluated_at_every_step(loss):
     features, positive = make_rows()
