@@ -127,6 +127,14 @@ def test_a_long_smooth_descent_evaluates_a_row_less_often_than_it_steps():
     assert sum(sizes) / len(positive) < descent.steps / 2
 
 
+def test_a_squared_error_curve_needs_fewer_losses_of_a_row_than_it_has_steps():
+    (features, positive), sizes = make_rows(), []
+    loss = replace(SQUARED_ERROR, value=lambda margins: sizes.append(margins.size) or SQUARED_ERROR.value(margins))
+    descent = replace(BASE, loss=loss, steps=1000, step_size=0.1)
+    assert_step_by_step(descend_in_one_block(descent, features, positive), features, positive)
+    assert sum(sizes) / len(positive) < descent.steps / 2
+
+
 def test_a_fold_that_follows_another_evaluates_a_row_less_often_than_it_steps():
     (features, positive), sizes = make_rows(6000), []
     descent = replace(BASE, loss=counting(CROSS_ENTROPY, sizes), steps=500, step_size=0.1)
