@@ -144,6 +144,11 @@ def test_boundary_line(spark, odd_dir, dense):
     assert_same_rows(passengers.boundary_line(spark, odd_dir), dense.boundary_line())
 
 
+def test_boundary_line_prepares_the_rows_once_for_folds_and_refit(spark, odd_dir, cached_blocks):
+    assert passengers.boundary_line(spark, odd_dir, Tuning(steps=1)).count() == 200
+    assert len(cached_blocks) == 1
+
+
 def test_study(spark, odd_dir, dense, tmp_path):
     models = [
         ("ce_base", 0.0, dense.fit(width=len(BASE_TERMS))),
