@@ -27,12 +27,18 @@ MAX_COLLECTED_BYTES = 4 << 20
 MIN_CACHED_BLOCK_ROWS = 8192
 # Intermediate matrices of this many numbers stay in a core's cache.
 TILE_SIZE = 32_768
+# A slow core holds up a whole pass unless others can take over, so many rows are cut into several tasks per core.
+MIN_TASK_ROWS, MAX_TASKS_PER_CORE = 125_000, 4
 
 
-def spread(frame: DataFrame, tasks_per_core: float = 0.5) -> DataFrame:
-    """Share an input evenly among all cores, unless its scan already yields more tasks per core than this."""
+def spread(frame: DataFrame, tasks_per_core: float = 0.5, n_rows: int = 0) -> DataFrame:
+    """Share an input evenly among all cores, unless its scan already yields more tasks per core than this.
+
+    If `n_rows` is known to be large, each core gets several tasks, and the scan must yield as many times more.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() <= tasks_per_core * cores else frame
+    tasks = cores * min(max(n_rows // (cores * MIN_TASK_ROWS), 1), MAX_TASKS_PER_CORE)
+    return frame.repartition(tasks) if frame.rdd.getNumPartitions() <= tasks_per_core * tasks else frame
 
 
 def unshared(frame: DataFrame) -> DataFrame:

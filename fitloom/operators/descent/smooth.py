@@ -12,7 +12,9 @@ and they are measured anew only when the guess has moved far or settles slowly.
 rows, penalty or length, as in a cross-validation, wait until one of them has a good guess and start from that. Each
 still checks every one of its steps on all its own rows.
 
-A guess that has settled on a smooth `Curve` is checked along that curve, which costs no more than a mesh.
+While a guess is too rough to be confirmed, its gradients only steer it, and are taken in single precision too. No
+step is ever accepted on one of those. A guess that has settled on a smooth `Curve` is checked along that curve,
+which costs no more than a mesh.
 
 A few far outliers can throw the weights back and forth in a way that no guess follows. Guessing then stalls, and
 gives way to plain steps of one gradient each until the path has run calmly for a while.
@@ -43,7 +45,7 @@ SETTLED_DRIFT = 3e-2
 # They also serve no longer if a pass leaves more than this share of the drift before it.
 SLOW_SETTLING = 0.2
 # Below this drift a guess is checked along a curve, if one misses it by no more than that share of the drift.
-CURVE_DRIFT, CURVE_MISFIT = 1e-5, 1e-4
+CURVE_DRIFT, CURVE_MISFIT = 1e-5, 5e-3
 # However small the drift, a curve may miss the guess by this.
 MIN_CURVE_MISFIT = CONFIRMED_DRIFT / 4
 # The first steps of a descent may be too rough for a curve, so it starts at the earliest of these that suits.
@@ -52,17 +54,17 @@ CURVE_STARTS = (20, 32, 48, 64, 96, 128, 192, 256)
 # Descent slows down as it goes, so each step of a mesh is later than the one before by this factor.
 GRADIENT_SPACING = 1.08
 HESSIAN_SPACING = 1.5
-INTERPOLATION_POINTS = 10
+INTERPOLATION_POINTS, HESSIAN_POINTS = 10, 4
 # Below this drift the mesh is finer, so that the error of interpolating does not fail the check that follows.
 FINE_DRIFT, FINE_SPACING = 1e-6, 1.05
 # Above this drift it is coarser, since the guess is still much further off than the interpolation.
 COARSE_DRIFT, COARSE_SPACING = 1e-3, 1.25
-# A coarse mesh may leave a guess off by this, which is then no fault of the Hessians.
-COARSE_ERROR = 1e-4
+# A coarse mesh and single precision may each leave a guess off by this, which is then no fault of the Hessians.
+COARSE_ERROR, ROUGH_ERROR = 1e-4, 5e-6
 
 # Matrix products are fastest on tiles that are narrow in neither direction.
 MIN_TILE_ROWS = 64
-TILE_POINTS, TILE_ROWS = 64, 448
+TILE_POINTS, TILE_ROWS = 128, 448
 TILE_PRODUCTS = 12 * TILE_SIZE
 
 # Guessing has stalled if so many passes confirm fewer than so many steps, unless the guess is about to settle.
@@ -77,7 +79,8 @@ MAX_GUESSED_WIDTH = 256
 class PathProbe:
     """What a task measures: gradients at `points`, losses at the first `n_losses`, Hessians at `anchors`.
 
-    If there is a `curve`, its steps are the last of the points.
+    If there is a `curve`, its steps are the last of the points. Otherwise the last `n_rough` points only steer the
+    guess, and are measured in single precision.
     """
 
     loss: SmoothLoss
@@ -85,6 +88,7 @@ class PathProbe:
     n_losses: int
     anchors: np.ndarray
     curve: Curve | None = None
+    n_rough: int = 0
 
     merge = staticmethod(add_parts)
     conclude = tuple
@@ -97,7 +101,12 @@ class PathProbe:
         """Sums over rows of y * [1, x]. Of each Hessian, only the upper triangle is returned."""
         triangles = self._triangles(rows) if len(self.anchors) else self.anchors
         if self.curve is None:
-            return *self._point_by_point(rows, self.points, self.n_losses), triangles
+            exact, rough = np.split(self.points, [len(self.points) - self.n_rough])
+            gradients, losses = self._point_by_point(rows, exact, self.n_losses)
+            if len(rough):
+                with np.errstate(over="ignore", invalid="ignore"):
+                    gradients = np.vstack([gradients, self._point_by_point(_single(rows), _single(rough), 0)[0]])
+            return gradients, losses, triangles
         start = len(self.points) - len(self.curve.places)
         n_later = max(self.n_losses - start, 0)
         first_gradients, first_losses = self._point_by_point(rows, self.points[:start], self.n_losses - n_later)
@@ -107,7 +116,7 @@ class PathProbe:
         return np.vstack([first_gradients, gradients]), np.append(first_losses, losses), triangles
 
     def _point_by_point(self, rows: np.ndarray, points: np.ndarray, n_losses: int) -> tuple[np.ndarray, np.ndarray]:
-        gradients, losses = np.zeros_like(points), np.zeros(n_losses)
+        gradients, losses = np.zeros(points.shape), np.zeros(n_losses)
         for tile in tiles(len(rows), TILE_ROWS * max(1, TILE_POINTS // len(points))):
             by_row, by_feature = rows[tile], rows[tile].T
             if len(points) > TILE_POINTS:
@@ -160,16 +169,21 @@ class SmoothStepper:
         self.mesh = _mesh(self.log_steps, spacing, at_least=INTERPOLATION_POINTS)
         is_fresh = self.hessian_drift <= SETTLED_DRIFT
         self.anchors = self.mesh[:0] if is_fresh else _mesh(self.log_steps, HESSIAN_SPACING, at_least=3)
-        self.curve = self._curve_of_guess() if self.last_drift <= CURVE_DRIFT else None
+        doubt = max(self.last_drift, self.mesh_error)
+        self.is_rough = not doubt <= CURVE_DRIFT
+        self.curve = None if self.is_rough else self._curve_of_guess(doubt)
         if self.curve:
             self.guess = np.vstack([guess[: -len(self.curve.places)], self.curve.weights_at(self.curve.places)])
             self.checked = len(guess) - 1
         self.measured = np.union1d(np.arange(self.checked), self.mesh)
+        self.n_exact = (1 if is_fresh else self.checked) if self.is_rough else len(self.measured)
+        self.points = self.guess[self.measured]
+        self.points[self.n_exact :] = _single(self.points[self.n_exact :])
 
-    def _curve_of_guess(self) -> Curve | None:
+    def _curve_of_guess(self, doubt: float) -> Curve | None:
         """A curve through the end of the guess. It never includes the current weights, which must stay as they are."""
         with np.errstate(divide="ignore"):
-            tolerances = max(CURVE_MISFIT * self.last_drift, MIN_CURVE_MISFIT) / self.feature_sizes
+            tolerances = max(CURVE_MISFIT * doubt, MIN_CURVE_MISFIT) / self.feature_sizes
         starts = sorted({max(start - self.progress.visited, 1) for start in CURVE_STARTS})
         curves = (Curve.through(self.guess[start:], self.log_steps[start:], tolerances) for start in starts)
         return next(filter(None, curves), None)
@@ -191,8 +205,9 @@ class SmoothStepper:
         descent = self.progress.descent
         if self.plain_steps:
             return PathProbe(descent.loss, self.progress.weights[None], int(descent.record_losses), self.guess[:0])
-        n_losses = self.checked if descent.record_losses else 0
-        return PathProbe(descent.loss, self.guess[self.measured], n_losses, self.guess[self.anchors], self.curve)
+        n_losses = min(self.checked, self.n_exact) if descent.record_losses else 0
+        n_rough = len(self.points) - self.n_exact
+        return PathProbe(descent.loss, self.points, n_losses, self.guess[self.anchors], self.curve, n_rough)
 
     def advance(self, gradients: np.ndarray, losses: np.ndarray, triangles: np.ndarray) -> None:
         """Take the steps that the measurements of a pass allow."""
@@ -226,13 +241,13 @@ class SmoothStepper:
             moves = replay - self.guess
             drift = np.abs(moves * self.feature_sizes).max(axis=1)
 
-        confirmed = min(self.checked, _leading(drift <= CONFIRMED_DRIFT))
+        confirmed = min(self.checked, self.n_exact, _leading(drift <= CONFIRMED_DRIFT))
         if len(losses):
             losses = losses[:confirmed] + (gradients[:confirmed] * moves[:confirmed]).sum(axis=1)
         self.progress.accept(replay[: confirmed + 1].copy(), losses)
         self.confirmed_paths.append(replay[:confirmed].copy())
         is_slow = drift.max() > max(SLOW_SETTLING * self.last_drift, CHECK_AT_ONCE_DRIFT, self.mesh_error)
-        self.mesh_error = COARSE_ERROR if self.last_drift > COARSE_DRIFT else 0.0
+        self.mesh_error = COARSE_ERROR if self.last_drift > COARSE_DRIFT else ROUGH_ERROR * self.is_rough
         self.last_drift = drift.max()
         self.hessian_drift += math.inf if is_slow else self.last_drift
 
@@ -240,20 +255,22 @@ class SmoothStepper:
         replay[trusted:] = replay[trusted - 1]
         limits = np.where(self.was_calm, START_CHECKING_DRIFT, CHECK_AT_ONCE_DRIFT)
         limits = np.where(np.arange(len(drift)) < self.checked, KEEP_CHECKING_DRIFT, limits)
-        self.was_calm = drift[confirmed:] <= START_CHECKING_DRIFT
+        self.was_calm = (drift[confirmed:] <= START_CHECKING_DRIFT) & (self.n_exact >= self.checked)
         self._adopt(replay[confirmed:], _leading((drift <= limits)[confirmed:]))
         return confirmed
 
     def _gradient_of_every_step(self, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Weights near the guess and the gradient there: as measured for checked steps, else interpolated."""
         shares = _interpolation(self.log_steps[self.mesh], self.log_steps[self.checked :])
-        measured = np.hstack([self.guess[self.measured], gradients])
+        measured = np.hstack([self.points, gradients])
         on_mesh = measured[np.searchsorted(self.measured, self.mesh)]
         return np.hsplit(np.vstack([measured[: self.checked], shares @ on_mesh]), 2)
 
     def _keep_hessians(self, triangles: np.ndarray) -> None:
         """Keep the mean Hessian at each anchor. Those of steps already taken stay as long as others may follow."""
-        earlier = (self.hessian_log_steps < self.log_steps[0]) & (len(self.recently_confirmed) < STALL_PASSES)
+        # One that is very close to the first anchor would make the interpolation swing.
+        earlier = self.hessian_log_steps < self.log_steps[0] - math.log(HESSIAN_SPACING) / 2
+        earlier &= len(self.recently_confirmed) < STALL_PASSES
         width = self.guess.shape[1]
         firsts, seconds = np.triu_indices(width)
         hessians = np.empty((len(triangles), width, width))
@@ -269,12 +286,10 @@ class SmoothStepper:
         # What one step makes of a small offset from its point.
         carries = np.eye(points.shape[1]) - progress.descent.step_size * curvatures
 
-        places = np.interp(self.log_steps[:-1], self.hessian_log_steps, np.arange(len(carries)))
-        befores = np.minimum(places.astype(int), len(carries) - 2)
-        blends = np.column_stack([befores + 1 - places, places - befores])
-        path = [progress.weights]
-        for before, blend, point, landing in zip(befores, blends, points, progress.step_from(points, gradients)):
-            path.append(landing + blend.dot(carries[before : before + 2] @ (path[-1] - point)))
+        stencils, blends = _stencils(self.hessian_log_steps, self.log_steps[:-1], HESSIAN_POINTS)
+        path, size = [progress.weights], len(stencils)
+        for first, blend, point, landing in zip(stencils[0], blends.T, points, progress.step_from(points, gradients)):
+            path.append(landing + blend.dot(carries[first : first + size] @ (path[-1] - point)))
         return np.array(path)
 
 
@@ -284,9 +299,9 @@ def _mesh(log_steps: np.ndarray, spacing: float, at_least: int) -> np.ndarray:
     return np.unique(np.searchsorted(log_steps, np.linspace(log_steps[0], log_steps[-1], count)))
 
 
-def _interpolation(nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The share of each node in each target's value, by the Lagrange polynomial through the nodes around it."""
-    size = min(INTERPOLATION_POINTS, len(nodes))
+def _stencils(nodes: np.ndarray, targets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `size` nodes around each target, and their shares in its value by the Lagrange polynomial through them."""
+    size = min(size, len(nodes))
     starts = np.clip(np.searchsorted(nodes, targets) - size // 2, 0, len(nodes) - size)
     stencils = np.add.outer(np.arange(size), starts)
     distances = targets - nodes[stencils]
@@ -294,11 +309,23 @@ def _interpolation(nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
     for shift in range(1, size):
         others = distances[np.arange(size) - shift]
         shares *= others / (others - distances)
+    return stencils, shares
+
+
+def _interpolation(nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The share of each node in each target's value."""
+    stencils, shares = _stencils(nodes, targets, INTERPOLATION_POINTS)
     matrix = np.zeros((len(targets), len(nodes)))
     matrix[np.arange(len(targets)), stencils] = shares
     return matrix
 
 
+def _single(values: np.ndarray) -> np.ndarray:
+    """The values in single precision; infinite where they are too large for it."""
+    with np.errstate(over="ignore"):
+        return values.astype(np.float32)
+
+
 def _leading(holds: np.ndarray) -> int:
     """How many entries are true before the first that is not."""
     return len(holds) if holds.all() else int(holds.argmin())

@@ -45,11 +45,15 @@ def descend(
     descents: Sequence[Descent],
     resume: Mapping[str, Progress] | None = None,
     after_pass: Callable[[list[Progress]], None] | None = None,
+    n_rows: int = 0,
 ) -> list[Progress]:
-    """Run the descents to their last step. Those named in `resume` continue from where they were saved."""
+    """Run the descents to their last step. Those named in `resume` continue from where they were saved.
+
+    Give the frame's `n_rows` if they are known; they only decide into how many tasks a pass is cut.
+    """
     conditions = dict.fromkeys(descent.where for descent in descents)
     columns = dict.fromkeys(name for descent in descents for name in (*descent.features, descent.label))
-    inputs = spread(frame, tasks_per_core=1).selectExpr(
+    inputs = spread(frame, tasks_per_core=1, n_rows=n_rows).selectExpr(
         *map(quote, columns),
         *(f"({condition}) AS {quote(_mask_column(condition))}" for condition in conditions),
     )
@@ -131,7 +135,11 @@ def _signed_rows(descent: Descent, block: Block) -> np.ndarray:
     chosen = np.flatnonzero(block[_mask_column(descent.where)] == 1)
     labels = block[descent.label][chosen]
     signs = np.select([labels > 0, labels <= 0], [1.0, -1.0], np.nan)
-    return np.array([signs, *(block[name][chosen] * signs for name in descent.features)]).T
+    terms = np.empty((1 + len(descent.features), len(chosen)))
+    terms[0] = signs
+    for term, name in zip(terms[1:], descent.features):
+        np.multiply(block[name].take(chosen, mode="clip"), signs, out=term)
+    return terms.T
 
 
 def loss_curves(spark: SparkSession, finished: Sequence[Progress], after_update: bool) -> DataFrame:

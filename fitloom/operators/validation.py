@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators import sampling
-from fitloom.operators.descent import Descent, train
+from fitloom.operators.descent import Descent, descend
 from fitloom.operators.evaluation import accuracy
 from fitloom.operators.linear import LinearModel, with_group_scores
 
@@ -38,7 +38,8 @@ def cross_validate_and_train(
     rows = deal.assign(frame, "_fold")
 
     fits = [replace(each, where=f"({each.where}) AND _fold <> {fold}") for fold in range(folds) for each in descents]
-    models = train(rows, [*fits, *on_all_folds])
+    finished = descend(rows, [*fits, *on_all_folds], n_rows=sum(deal.sizes.values()))
+    models = [progress.model for progress in finished]
     held_out = with_group_scores(rows, list(batched(models[: len(fits)], len(descents))), F.col("_fold"))
     # Folds are equally large, so the pooled accuracy is their mean, and equal counts give exact ties.
     return dict(held_out.groupBy("model").agg(accuracy(correct)).collect()), models[len(fits) :]

@@ -72,6 +72,13 @@ def test_only_narrow_inputs_are_spread(spark):
     assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize(("rows_per_core", "tasks_per_core"), [(25, 1), (300_000, 2), (10**9, 4)])
+def test_many_rows_give_each_core_several_tasks(spark, rows_per_core, tasks_per_core):
+    cores = spark.sparkContext.defaultParallelism
+    shared = spread(spark.range(0, 100, 1, cores), tasks_per_core=1, n_rows=rows_per_core * cores)
+    assert (shared.rdd.getNumPartitions(), shared.count()) == (tasks_per_core * cores, 100)
+
+
 def test_the_cache_is_released_after_an_error(spark):
     frame = spark.range(17)
     with pytest.raises(ZeroDivisionError), cached(frame):

@@ -127,6 +127,21 @@ def test_a_long_smooth_descent_evaluates_a_row_less_often_than_it_steps():
     assert sum(sizes) / len(positive) < descent.steps / 2
 
 
+def test_single_precision_steers_a_guess_but_never_confirms_a_step():
+    (features, positive), rough_sizes = make_rows(), []
+
+    def pull(margins):
+        if margins.dtype == np.float64:
+            return CROSS_ENTROPY.pull(margins)
+        rough_sizes.append(margins.size)
+        # A made-up error, far above that of rounding, which would show in any step that relied on it.
+        return CROSS_ENTROPY.pull(margins) + 2e-6
+
+    descent = replace(BASE, loss=replace(CROSS_ENTROPY, pull=pull), steps=500, step_size=0.1)
+    assert_step_by_step(descend_in_one_block(descent, features, positive), features, positive)
+    assert sum(rough_sizes) / len(positive) > 100
+
+
 def test_a_squared_error_curve_needs_fewer_losses_of_a_row_than_it_has_steps():
     (features, positive), sizes = make_rows(), []
     loss = replace(SQUARED_ERROR, value=lambda margins: sizes.append(margins.size) or SQUARED_ERROR.value(margins))
