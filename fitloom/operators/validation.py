@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators import sampling
-from fitloom.operators.descent import Descent, descend
+from fitloom.operators.descent import Descent, Progress, descend
 from fitloom.operators.evaluation import accuracy
-from fitloom.operators.linear import LinearModel, with_group_scores
+from fitloom.operators.linear import with_group_scores
 
 
 def cross_validate(
@@ -30,8 +30,8 @@ def cross_validate_and_train(
     correct: Column,
     on_all_folds: Sequence[Descent],
     folds: int = 5,
-) -> tuple[dict[str, float], list[LinearModel]]:
-    """The result of `cross_validate`, and the models of further descents `on_all_folds` from the same passes."""
+) -> tuple[dict[str, float], list[Progress]]:
+    """The result of `cross_validate`, and further descents `on_all_folds`, finished in the same passes."""
     deal = sampling.equal_folds(frame, row_id, folds)
     if not deal.sizes[0]:
         raise ValueError(f"Cross-validation needs at least {folds} training rows.")
@@ -39,7 +39,7 @@ def cross_validate_and_train(
 
     fits = [replace(each, where=f"({each.where}) AND _fold <> {fold}") for fold in range(folds) for each in descents]
     finished = descend(rows, [*fits, *on_all_folds], n_rows=sum(deal.sizes.values()))
-    models = [progress.model for progress in finished]
-    held_out = with_group_scores(rows, list(batched(models[: len(fits)], len(descents))), F.col("_fold"))
+    models = [progress.model for progress in finished[: len(fits)]]
+    held_out = with_group_scores(rows, list(batched(models, len(descents))), F.col("_fold"))
     # Folds are equally large, so the pooled accuracy is their mean, and equal counts give exact ties.
-    return dict(held_out.groupBy("model").agg(accuracy(correct)).collect()), models[len(fits) :]
+    return dict(held_out.groupBy("model").agg(accuracy(correct)).collect()), finished[len(fits) :]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import local_table, lookup
 from fitloom.functions.scores import threshold_class
 from fitloom.operators import surfaces
-from fitloom.operators.descent import UNTUNED, Descent, Tuning, train
+from fitloom.operators.descent import UNTUNED, Descent, Progress, Tuning, train
 from fitloom.operators.evaluation import highest_accuracy, mark_best, split_accuracies
 from fitloom.operators.linear import LinearModel, largest_weights, with_scores
 from fitloom.operators.profiling import class_points
@@ -69,6 +69,15 @@ def cv_accuracies(design: PassengerDesign) -> dict[float, float]:
     return {each.lam: found[each.name] for each in descents}
 
 
+def cv_accuracies_and_fits(
+    design: PassengerDesign, fits: Sequence[Descent]
+) -> tuple[dict[float, float], list[Progress]]:
+    """`cv_accuracies`, and further fits on all train rows, which share the rows, passes and guesses of the folds."""
+    descents = _cv_descents(design)
+    found, finished = cross_validate_and_train(design.split("train"), "passengerid", descents, _is_correct(), fits)
+    return {each.lam: found[each.name] for each in descents}, finished
+
+
 def cv_table(spark: SparkSession, by_penalty: dict[float, float]) -> DataFrame:
     """`cv_accuracies` as a table, with the best marked."""
     rows = [(lam, accuracy, lam == highest_accuracy(by_penalty)) for lam, accuracy in by_penalty.items()]
@@ -103,9 +112,9 @@ def _cv_penalty_and_refits(design: PassengerDesign) -> tuple[float, list[Descent
 
     Beside the folds, whose passes and guesses they share, six refits cost less than one would afterwards.
     """
-    descents, refits = _cv_descents(design), [full_descent(design, lam) for lam in PENALTIES]
-    found, models = cross_validate_and_train(design.split("train"), "passengerid", descents, _is_correct(), refits)
-    return highest_accuracy({each.lam: found[each.name] for each in descents}), refits, models
+    refits = [full_descent(design, lam) for lam in PENALTIES]
+    by_penalty, finished = cv_accuracies_and_fits(design, refits)
+    return highest_accuracy(by_penalty), refits, [progress.model for progress in finished]
 
 
 def _tuned_model(design: PassengerDesign) -> LinearModel:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import lookup
 from fitloom.operators import profiling, surfaces
-from fitloom.operators.descent import SQUARED_ERROR, UNTUNED, Tuning, descend, loss_curves
+from fitloom.operators.descent import SQUARED_ERROR, UNTUNED, Tuning, loss_curves
 from fitloom.operators.evaluation import highest_accuracy
 from fitloom.plans.passengers import profile, selection
 from fitloom.plans.passengers.design import LABEL, PassengerDesign, balance_by_split, sigmoid_descent
@@ -39,7 +39,6 @@ def transport_study(
             prepared_features=lambda: profiling.overview(design.rows.select(*design.full)),
             split_balance=lambda: balance_by_split(design.rows),
             boundary_points=lambda: selection.boundary_point_table(design),
-            cross_validation=lambda: selection.cv_table(spark, selection.cv_accuracies(design)),
         )
         profiling.require_no_gaps(reports["prepared_features"])
         return _compare_models(design, reports)
@@ -53,15 +52,16 @@ def _compare_models(design: PassengerDesign, reports: Reports) -> DataFrame:
     ]
     sweep = {lam: selection.full_descent(design, lam) for lam in selection.PENALTIES}
     descents = [*simpler, *sweep.values()]
-    finished = descend(design.split("train"), descents)
+    by_penalty, finished = selection.cv_accuracies_and_fits(design, descents)
     models = {each.descent.name: each.model for each in finished}
     accuracies = reports.save("accuracies", selection.accuracies(design, descents, list(models.values())))
 
     # The sweep has already fitted every penalty on the train rows, so the chosen one needs no refit.
-    cv_penalty = highest_accuracy({row.lam: row.cv_accuracy for row in reports["cross_validation"].collect()})
+    cv_penalty = highest_accuracy(by_penalty)
     tuned = models[sweep[cv_penalty].name]
     swept = accuracies.where(F.col("model").isin([each.name for each in sweep.values()]))
     reports.start(
+        cross_validation=lambda: selection.cv_table(design.spark, by_penalty),
         loss_curves=lambda: loss_curves(design.spark, finished, after_update=True),
         penalty_sweep=lambda: selection.sweep_table(swept),
         selection_comparison=lambda: selection.comparison_table(swept, cv_penalty),

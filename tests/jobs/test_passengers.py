@@ -149,6 +149,11 @@ def test_boundary_line_prepares_the_rows_once_for_folds_and_refit(spark, odd_dir
     assert len(cached_blocks) == 1
 
 
+def test_study_prepares_the_rows_once_for_folds_and_models(spark, odd_dir, cached_blocks, tmp_path):
+    assert passengers.transport_study(spark, odd_dir, str(tmp_path), Tuning(steps=1)).count() == 5
+    assert len(cached_blocks) == 1
+
+
 def test_study(spark, odd_dir, dense, tmp_path):
     models = [
         ("ce_base", 0.0, dense.fit(width=len(BASE_TERMS))),
