@@ -16,7 +16,7 @@ from fitloom.operators.blocks import TILE_SIZE, tiles
 from fitloom.operators.descent.losses import SmoothLoss
 
 # The numbers of terms that are tried for the weights, and how many more a row's loss gets.
-SERIES_LENGTHS = (13, 17, 21, 25, 29)
+SERIES_LENGTHS = (13, 17, 21, 25, 29, 33, 37, 41)
 FURTHER_TERMS = 14
 # A row's series has converged if so many last terms add up to no more than this.
 LAST_TERMS, ROW_ERROR = 3, 1e-12
@@ -55,7 +55,7 @@ class Curve:
         """Each step's gradient and loss over those rows of y * [1, x] whose series converge, and the other rows."""
         nodes, to_last_terms, to_steps = self._tables
         gradients, losses, left_over = np.zeros_like(nodes), np.zeros(len(nodes)), np.zeros(len(rows), dtype=bool)
-        for tile in tiles(len(rows), TILE_SIZE // len(nodes)):
+        for tile in tiles(len(rows), 2 * TILE_SIZE // len(nodes)):
             margins = nodes @ rows[tile].T
             pulls = loss.pull(margins)
             errors = np.abs(to_last_terms @ pulls).sum(axis=0)
