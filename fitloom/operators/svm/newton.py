@@ -2,7 +2,8 @@
 
 The hinge is replaced by a softplus that is sharpened from pass to pass; the logistic loss is a softplus already.
 Training ends when an estimate of the duality gap puts the true objective within the tolerance of its minimum,
-which typically takes 5 to 25 passes, however many rows there are.
+which typically takes 5 to 25 passes, however many rows there are. The next step is solved for where a pass merges
+its Hessians, so all that a large pass sends back is a few numbers per weight.
 """
 
 import math
@@ -84,13 +85,27 @@ class Sums(NamedTuple):
     hessian_entries: np.ndarray
 
 
+class Outcome(NamedTuple):
+    """The `share` of a trial's step that is worth taking and, if that is all of it, how things stand at its end."""
+
+    share: float
+    objective: float | None = None
+    # The parts of the duality gap that further steps and a sharper softplus would close.
+    newton_gap: float | None = None
+    smoothing_gap: float | None = None
+    loss_gradient: np.ndarray | None = None
+    # The next step, and how it changes with the logarithm of the width.
+    newton_step: np.ndarray | None = None
+    step_per_log_width: np.ndarray | None = None
+
+
 @dataclass(frozen=True)
 class Trial:
     """A `step` from `weights` (the bias, then a coefficient per centre), under a softplus of the given `width`."""
 
     classifier: Classifier
     centres: np.ndarray
-    # The flat positions in the Hessian that are worth sending back.
+    # The flat positions in the Hessian that are worth adding up.
     entries: np.ndarray
     weights: np.ndarray
     step: np.ndarray
@@ -115,6 +130,25 @@ class Trial:
             hessian[np.ix_(active, active)] += own_hessian
         return tuple(Sums(*totals, *slopes, hessian.take(self.entries)))
 
+    def conclude(self, summary: tuple) -> tuple:
+        """The `Outcome`, as a plain tuple, given the `Sums` of all rows."""
+        sums, tried = Sums(*summary), self.tried
+        penalty = np.pad(self.classifier.kernel(self.centres, self.centres), (1, 0))
+        penalties = ((tried @ penalty) * tried).sum(axis=1) / 2
+        objectives = sums.losses + penalties
+        if objectives[0] > objectives[-1] * (1 + OBJECTIVE_NOISE):
+            return tuple(Outcome(STEP_SHARES[objectives.argmin()]))
+
+        gradient = sums.gradient + penalty @ tried[0]
+        slopes = np.column_stack([gradient, sums.gradient_per_log_width])
+        newton_step, step_per_log_width = -np.linalg.solve(self._into_hessian(penalty, sums), slopes).T
+        newton_gap = abs(gradient @ newton_step)
+        if self.classifier.loss == "hinge":
+            objective, smoothing_gap = penalties[0] + sums.hinge_loss, sums.smoothing_gap
+        else:
+            objective, smoothing_gap = objectives[0], 0.0
+        return tuple(Outcome(1.0, objective, newton_gap, smoothing_gap, sums.gradient, newton_step, step_per_log_width))
+
     def pull_field(self, points: np.ndarray, signs: np.ndarray, counts: np.ndarray) -> Field:
         """The field of the points, each weighted by how hard it pulls on an RBF model at the end of the step."""
         kernel, weights, scores = self.classifier.kernel, self.tried[0], np.empty(len(points))
@@ -152,6 +186,12 @@ class Trial:
         terms *= np.sqrt(costs * np.maximum(curvature, self.damping * bounding_curvature))[:, None]
         return losses, hinge @ costs, (hinge - pull * shortfall) @ costs, slopes, terms.T @ terms
 
+    def _into_hessian(self, matrix: np.ndarray, sums: Sums) -> np.ndarray:
+        """Turn the matrix of the penalty into the Hessian of the objective, in place."""
+        matrix.flat[self.entries] = matrix.T.flat[self.entries] = matrix.take(self.entries) + sums.hessian_entries
+        matrix[np.diag_indices_from(matrix)] *= 1 + HESSIAN_NOISE
+        return matrix
+
 
 class Newton:
     """The state of one classifier between passes: its next `trial` or, in the end, its `solution`."""
@@ -159,59 +199,42 @@ class Newton:
     def __init__(self, classifier: Classifier, features: Sequence[str], centres: np.ndarray):
         self.classifier = classifier
         self.features = tuple(features)
-        self.penalty = np.pad(classifier.kernel(centres, centres), (1, 0))
-        wanted, damping = np.tri(len(self.penalty), dtype=bool), POLYNOMIAL_DAMPING
+        wanted, damping = np.tri(1 + len(centres), dtype=bool), POLYNOMIAL_DAMPING
         if isinstance(classifier.kernel, RbfKernel):
-            wanted[1:, 1:] &= self.penalty[1:, 1:] > MIN_SIMILARITY
+            wanted[1:, 1:] &= classifier.kernel(centres, centres) > MIN_SIMILARITY
             damping = RBF_DAMPING
-        entries, zeros = np.flatnonzero(wanted).astype(np.int32), np.zeros(len(self.penalty))
+        entries, zeros = np.flatnonzero(wanted).astype(np.int32), np.zeros(len(wanted))
         self.trial = Trial(classifier, centres, entries, weights=zeros, step=zeros, damping=damping)
         self.solution: Solution | None = None
         self.loss_gradient = zeros
 
-    def advance(self, sums: Sums) -> None:
+    def advance(self, outcome: Outcome) -> None:
         """Shorten a step that overshot; otherwise take it, and either finish or plan the next."""
-        trial, tried = self.trial, self.trial.tried
-        penalties = ((tried @ self.penalty) * tried).sum(axis=1) / 2
-        objectives = sums.losses + penalties
-        if objectives[0] > objectives[-1] * (1 + OBJECTIVE_NOISE):
-            shorter = STEP_SHARES[objectives.argmin()] * trial.step
+        trial = self.trial
+        if outcome.share < 1:
+            shorter = outcome.share * trial.step
             self.trial = replace(trial, step=shorter, damping=min(DAMPING_GROWTH * trial.damping, 1))
             return
 
-        weights, self.loss_gradient = tried[0], sums.gradient
-        gradient = sums.gradient + self.penalty @ weights
-        slopes = np.column_stack([gradient, sums.gradient_per_log_width])
-        newton_step, step_per_log_width = -np.linalg.solve(self._hessian(sums), slopes).T
-        newton_gap = abs(gradient @ newton_step)
-        if self.classifier.loss == "hinge":
-            objective, smoothing_gap = penalties[0] + sums.hinge_loss, sums.smoothing_gap
-        else:
-            objective, smoothing_gap = objectives[0], 0.0
-
-        if newton_gap + smoothing_gap <= self.classifier.tolerance * objective:
-            self.solution = Solution(self._model(weights), float(objective))
-        elif newton_gap < smoothing_gap / 2:
-            step = newton_step + (SHARPENING - 1) * step_per_log_width
+        weights, self.loss_gradient = trial.tried[0], outcome.loss_gradient
+        if outcome.newton_gap + outcome.smoothing_gap <= self.classifier.tolerance * outcome.objective:
+            self.solution = Solution(self._model(weights), float(outcome.objective))
+        elif outcome.newton_gap < outcome.smoothing_gap / 2:
+            step = outcome.newton_step + (SHARPENING - 1) * outcome.step_per_log_width
             self.trial = replace(trial, weights=weights, step=step, width=SHARPENING * trial.width)
         else:
-            self.trial = replace(trial, weights=weights, step=newton_step)
+            self.trial = replace(trial, weights=weights, step=outcome.newton_step)
 
     def centre_gap(self, pulls: Field) -> float:
         """The share of the solution's objective that any further centres could save, given the rows' `pull_field`.
 
         By duality, that is at most half the squared length of the part of the pulls that the centres cannot express.
         """
-        opposed = np.linalg.solve(self.penalty[1:, 1:], self.loss_gradient[1:])
-        left_over = add_fields(pulls, field_of(self.trial.centres, opposed, self.classifier.kernel))
+        kernel, centres = self.classifier.kernel, self.trial.centres
+        opposed = np.linalg.solve(kernel(centres, centres), self.loss_gradient[1:])
+        left_over = add_fields(pulls, field_of(centres, opposed, kernel))
         return squared_length(left_over) / 2 / self.solution.objective
 
-    def _hessian(self, sums: Sums) -> np.ndarray:
-        hessian, entries = self.penalty.copy(), self.trial.entries
-        hessian.flat[entries] = hessian.T.flat[entries] = hessian.take(entries) + sums.hessian_entries
-        hessian[np.diag_indices_from(hessian)] *= 1 + HESSIAN_NOISE
-        return hessian
-
     def _model(self, weights: np.ndarray) -> KernelModel:
         name, kernel = self.classifier.name, self.classifier.kernel
         return KernelModel(name, self.features, kernel, self.trial.centres, weights[1:], float(weights[0]))

@@ -13,7 +13,7 @@ from fitloom.operators.blocks import Block, RowBlocks, add_parts, cached
 from fitloom.operators.kernels import RbfKernel
 from fitloom.operators.svm.centres import choose_centres
 from fitloom.operators.svm.fields import add_fields, field_bytes
-from fitloom.operators.svm.newton import Classifier, Newton, Solution, Sums, Trial
+from fitloom.operators.svm.newton import Classifier, Newton, Outcome, Solution, Trial
 
 logger = logging.getLogger(__name__)
 
@@ -53,8 +53,8 @@ def _solve(blocks: RowBlocks, features: Sequence[str], solvers: Sequence[Newton]
         unfinished = [solver for solver in solvers if solver.solution is None]
         if not unfinished:
             return
-        for solver, sums in zip(unfinished, _measure(blocks, features, [each.trial for each in unfinished])):
-            solver.advance(Sums(*sums))
+        for solver, outcome in zip(unfinished, _measure(blocks, features, [each.trial for each in unfinished])):
+            solver.advance(Outcome(*outcome))
     names = [solver.classifier.name for solver in unfinished]
     raise ArithmeticError(f"{names} did not reach their tolerance in {MAX_PASSES} passes.")
 
@@ -95,8 +95,11 @@ def _measure(blocks: RowBlocks, features: Sequence[str], trials: Sequence[Trial]
         points = _points(block, features)
         return [trial.measure(*points) for trial in trials]
 
+    def conclude(summaries: list[tuple]) -> list[tuple]:
+        return [trial.conclude(summary) for trial, summary in zip(trials, summaries)]
+
     n_bytes = 8 * sum(len(trial.entries) for trial in trials)
-    return blocks.reduce(summarise, lambda left, right: list(map(add_parts, left, right)), n_bytes)
+    return blocks.reduce(summarise, lambda left, right: list(map(add_parts, left, right)), n_bytes, conclude)
 
 
 def _points(block: Block, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

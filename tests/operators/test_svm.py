@@ -125,6 +125,19 @@ def test_more_tasks_do_not_send_back_more_hessians_or_fields(spark, setting, mon
     assert objectives[1] == pytest.approx(objectives[0], rel=1e-9)
 
 
+def test_large_hessians_are_solved_on_the_executors_with_the_same_result(spark, monkeypatch, collected_bytes):
+    random = np.random.default_rng(9)
+    points = random.normal(size=(400, 2))
+    signs = np.sign(points[:, 0] + random.normal(size=400))
+    (small,) = fit(spark, points, signs, RBF_SVMS[10.0])
+    monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 0)
+    collected_bytes.clear()
+    (large,) = fit(spark, points, signs, RBF_SVMS[10.0])
+    assert max(collected_bytes) < 32 * len(large.model.centres)
+    assert large.objective == pytest.approx(small.objective, rel=1e-9)
+    np.testing.assert_allclose(large.model.score(points), small.model.score(points), atol=1e-9)
+
+
 def test_training_converges_when_each_point_stands_for_millions_of_rows(spark):
     random = np.random.default_rng(2)
     points = np.round(random.normal(size=(900, 2)), 1)
