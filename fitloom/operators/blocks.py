@@ -31,13 +31,18 @@ TILE_SIZE = 32_768
 MIN_TASK_ROWS, MAX_TASKS_PER_CORE = 125_000, 4
 
 
+def task_count(frame: DataFrame, n_rows: int) -> int:
+    """The tasks that keep all cores busy in a pass over so many rows: one for each core, or several for many rows."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return cores * min(max(n_rows // (cores * MIN_TASK_ROWS), 1), MAX_TASKS_PER_CORE)
+
+
 def spread(frame: DataFrame, tasks_per_core: float = 0.5, n_rows: int = 0) -> DataFrame:
     """Share an input evenly among all cores, unless its scan already yields more tasks per core than this.
 
     If `n_rows` is known to be large, each core gets several tasks, and the scan must yield as many times more.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * min(max(n_rows // (cores * MIN_TASK_ROWS), 1), MAX_TASKS_PER_CORE)
+    tasks = task_count(frame, n_rows)
     return frame.repartition(tasks) if frame.rdd.getNumPartitions() <= tasks_per_core * tasks else frame
 
 

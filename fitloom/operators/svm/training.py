@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import quote
-from fitloom.operators.blocks import Block, RowBlocks, add_parts, cached
+from fitloom.operators.blocks import Block, RowBlocks, add_parts, cached, task_count
 from fitloom.operators.kernels import RbfKernel
 from fitloom.operators.svm.centres import choose_centres
 from fitloom.operators.svm.fields import add_fields, field_bytes
@@ -33,7 +33,8 @@ def fit_classifiers(
     distinct = frame.groupBy(*(F.expr(f"double({quote(name)}) AS {quote(name)}") for name in features), sign)
     # In this order, the points of a block lie close together and are within reach of few RBF centres.
     with cached(distinct.agg(F.count("*").alias("_rows")).sortWithinPartitions(*map(quote, features))) as points:
-        tasks = min(_count_checked(points, features) // MIN_POINTS_PER_TASK + 1, points.rdd.getNumPartitions())
+        n_points = _count_checked(points, features)
+        tasks = min(n_points // MIN_POINTS_PER_TASK + 1, task_count(points, n_points), points.rdd.getNumPartitions())
         blocks = RowBlocks.of(points.coalesce(tasks))
 
         def start(classifier: Classifier) -> Newton:

@@ -138,6 +138,25 @@ def test_large_hessians_are_solved_on_the_executors_with_the_same_result(spark,
     np.testing.assert_allclose(large.model.score(points), small.model.score(points), atol=1e-9)
 
 
+def test_the_hessians_of_a_pass_follow_the_cores_and_not_the_shuffle_partitions(spark, setting, monkeypatch):
+    tasks, reduce = [], blocks.RowBlocks.reduce
+
+    def note_tasks(rows, *arguments):
+        tasks.append(rows.partitions)
+        return reduce(rows, *arguments)
+
+    monkeypatch.setattr(blocks.RowBlocks, "reduce", note_tasks)
+    setting("spark.sql.shuffle.partitions", "16")
+    random = np.random.default_rng(10)
+    points = random.normal(size=(12_000, 2))
+    positive = points[:, 0] + random.normal(size=12_000) > 0
+    frame = local_table(spark, zip(*points.T, positive * 1.0), "a double, b double, y double").repartition(2)
+    ((model, _),) = fit_classifiers(frame, ["a", "b"], "y", [Classifier("model", loss="logistic", tolerance=1e-16)])
+    assert set(tasks) == {spark.sparkContext.defaultParallelism}
+    exact = brute_force.exact_logistic(brute_force.with_ones(points), positive)
+    np.testing.assert_allclose([model.bias, *model.as_linear().weights], exact, atol=1e-7)
+
+
 def test_training_converges_when_each_point_stands_for_millions_of_rows(spark):
     random = np.random.default_rng(2)
     points = np.round(random.normal(size=(900, 2)), 1)
