@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fitloom.operators import blocks
 from fitloom.plans import heart
 from fitloom.plans.heart import sql
 from tests import brute_force
@@ -192,3 +193,12 @@ def test_study(spark, odd_dir, split, tmp_path):
     assert set(reports["decision_surfaces"].model) == set(MODELS)
     assert len(reports["support_vectors"]) == reports["support_vector_count"].n_support_vectors.item() > 0
     assert reports["far_point"].far_score.item() == pytest.approx(split.solve("rbf_1")[1], abs=0.02)
+
+
+def test_the_surfaces_collect_a_few_numbers_per_weight_in_each_pass(spark, odd_dir, monkeypatch, collected_bytes):
+    monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 0)
+    drawn = heart.trained_surfaces(spark, odd_dir).select("model").distinct()
+    assert sorted(row.model for row in drawn.collect()) == sorted(MODELS)
+    exams = DenseExams(odd_dir, holdout=True)
+    most_centres = len(np.unique(exams.points[exams.train], axis=0)) * sum("rbf" in model for model in MODELS)
+    assert max(collected_bytes) < 32 * most_centres
